@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock
+from swipewatch.functions.fence import with_columns_once
 
 LEGACY_FIELDS = ("transaction_id", "user_id", "amount", "currency", "country", "type")
 PAYMENT_FIELDS = (*LEGACY_FIELDS, "merchant")
@@ -83,9 +84,7 @@ def _decode(messages: DataFrame, fields: Sequence[str], derived: dict[str, Colum
     if "amount" in columns:
         # Written as JSON again, only a number reads as a double: text keeps its quotes.
         columns["amount"] = F.to_json("amount").try_cast("double")
-    # Filters cannot sink through a generator, so they never parse a message a second time.
-    record = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return parsed.select(*messages.columns, F.inline(F.array(record)))
+    return with_columns_once(parsed, columns)
 
 
 def _parse_in_envelope(value: Column, fields: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.fence import with_columns_once
 from swipewatch.models.classifiers import Classifier
 from swipewatch.operators import features, predictions
 from swipewatch.operators.evaluation import SERVING_THRESHOLD
@@ -24,12 +25,12 @@ def land_predicted_frauds(
     threshold: float = SERVING_THRESHOLD,
 ) -> DataFrame:
     """Score a feed of landed rows, and append those at or above the threshold."""
-    # A filter cannot sink through a generator, where it would have the trees evaluated again.
-    probability = F.explode(F.array(model.probability())).alias("fraud_probability")
-    scored = features.scoring_features(feed.stream).select(
-        "transaction_id", "user_id", "event_time", probability
+    rows = features.scoring_features(feed.stream)
+    alerts = (
+        with_columns_once(rows, {"fraud_probability": model.probability()})
+        .where(F.col("fraud_probability") >= threshold)
+        .select("transaction_id", "user_id", "event_time", "fraud_probability")
     )
-    alerts = scored.where(F.col("fraud_probability") >= threshold)
     return append_to_parquet(feed, alerts, output, checkpoint)
 
 
