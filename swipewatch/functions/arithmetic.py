@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, as ``select`` and ``agg`` take them."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def indicator(condition: Column) -> Column:
     """1 if the condition holds, 0 if it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -44,9 +44,15 @@ def utc_clock(instant: Column) -> Column:
     return from_epoch(F.unix_micros(instant), "MICROSECOND")
 
 
+def utc_instant(utc_time: Column) -> Column:
+    """UTC clock time as a zoned timestamp, which watermarks require."""
+    return F.timestamp_micros(epoch_micros(utc_time))
+
+
 def local_clock(utc_time: Column, zone: str = LOCAL_ZONE) -> Column:
     """UTC clock time as the clock time of ``zone``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+    # Unlike convert_timezone, this looks the zone up once and not for every row.
+    return utc_clock(F.from_utc_timestamp(utc_instant(utc_time), zone))
 
 
 def hour_or_zero(time: Column | str) -> Column:

@@ -53,9 +53,10 @@ class RiskRules:
         abroad = ~F.col("country").isin(*self.home_countries)
         return indicator((F.col("currency") != self.home_currency) & abroad)
 
-    def anomaly_limit(self) -> Column:
-        """The amount above which a payment is unusual for its user."""
-        return F.col("avg_amount_user") + self.anomaly_deviations * F.col("std_amount_user")
+    def anomaly_limit(self, prefix: str = "") -> Column:
+        """The amount above which a payment is unusual by the user's baseline with that prefix."""
+        mean, deviation = F.col(f"{prefix}avg_amount_user"), F.col(f"{prefix}std_amount_user")
+        return mean + self.anomaly_deviations * deviation
 
     def is_anomaly(self, amount: Column) -> Column:
         """1 for an amount strictly above the user's limit; 0 otherwise or without a limit."""

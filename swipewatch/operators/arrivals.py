@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions import clock
 from swipewatch.operators.ordering import with_running_max
 from swipewatch.operators.risk import with_local_time
-from swipewatch.operators.skew import attach
+from swipewatch.operators.skew import look_up
 from swipewatch.sources.messages import PAYMENT_FIELDS, decode_payments
 
 ARRIVAL_ORDER = ("broker_time", "message_id")
@@ -25,15 +25,12 @@ def with_lag(messages: DataFrame, time: str) -> DataFrame:
 
     The lag is how far a message lies behind its frontier, and 0 if it does not.
     """
-    stamped = messages.withColumn("_arrived", clock.epoch_micros(F.col("broker_time")))
-    arrivals = stamped.groupBy("_arrived").agg(
-        F.count("*").alias("_size"), F.max(time).alias("latest")
-    )
-    frontiers = with_running_max(arrivals, [], ["_arrived"], "latest").select(
-        "_arrived", "_size", F.col("latest_before").alias("frontier")
+    arrivals = messages.groupBy("broker_time").agg(F.max(time).alias("latest"))
+    frontiers = with_running_max(arrivals, [], ["broker_time"], "latest").select(
+        "broker_time", F.col("latest_before").alias("frontier")
     )
     behind = clock.epoch_micros(F.col("frontier")) - clock.epoch_micros(F.col(time))
-    seen = attach(stamped, frontiers, ["_arrived"], "_size").drop("_arrived", "_size")
+    seen = look_up(messages, frontiers, ["broker_time"])
     return seen.withColumn("lag_micros", F.greatest(behind, F.lit(0)))
 
 

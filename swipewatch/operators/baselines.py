@@ -7,47 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.arithmetic import all_present
+from swipewatch.functions.arithmetic import all_present, named
 from swipewatch.functions.rules import FIVE_FLAG_RULES, RiskRules
-from swipewatch.operators.skew import attach
+from swipewatch.operators.skew import with_group_figures
 
 
-def amount_aggregates(amount: str = "amount") -> dict[str, Column]:
+def amount_aggregates(amount: str = "amount", prefix: str = "") -> dict[str, Column]:
     """The aggregates of a baseline, by name. Pass their result through :func:`settle_baseline`."""
     return {
-        "avg_amount_user": F.avg(amount),
-        "std_amount_user": F.stddev_samp(amount),
-        "lowest_amount": F.min(amount),
-        "highest_amount": F.max(amount),
+        f"{prefix}avg_amount_user": F.avg(amount),
+        f"{prefix}std_amount_user": F.stddev_samp(amount),
+        f"{prefix}lowest_amount": F.min(amount),
+        f"{prefix}highest_amount": F.max(amount),
     }
 
 
-def settle_baseline(figures: DataFrame) -> DataFrame:
+def settle_baseline(figures: DataFrame, prefix: str = "") -> DataFrame:
     """Make mean and deviation exact where all amounts are equal.
 
     Sums of doubles leave a last-digit error, by which an amount could exceed its own copies.
     """
-    constant = F.col("lowest_amount") == F.col("highest_amount")
-    mean, deviation = F.col("avg_amount_user"), F.col("std_amount_user")
+    mean, deviation = f"{prefix}avg_amount_user", f"{prefix}std_amount_user"
+    lowest = F.col(f"{prefix}lowest_amount")
+    constant = (lowest == F.col(f"{prefix}highest_amount")) & F.col(deviation).isNotNull()
     return figures.withColumns(
         {
-            "avg_amount_user": F.when(constant, F.col("lowest_amount")).otherwise(mean),
-            "std_amount_user": F.when(constant & deviation.isNotNull(), 0.0).otherwise(deviation),
+            mean: F.when(constant, lowest).otherwise(F.col(mean)),
+            deviation: F.when(constant, 0.0).otherwise(F.col(deviation)),
         }
     )
 
 
-def amount_profiles(
-    payments: DataFrame,
-    amount: str = "amount",
-    keys: Sequence[str] = ("user_id",),
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per non-null key: counts, mean, sample deviation, extremes and ``extra``."""
-    figures = [column.alias(name) for name, column in amount_aggregates(amount).items()]
-    counts = [F.count("*").alias("tx_count"), F.count(amount).alias("amount_count")]
-    grouped = payments.where(all_present(keys)).groupBy(*keys)
-    return settle_baseline(grouped.agg(*counts, *figures, *extra))
+def amount_profiles(payments: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """One row per user: counts, mean, sample deviation and extremes of amounts, and ``extra``."""
+    counts = {"tx_count": F.count("*"), "amount_count": F.count("amount")}
+    grouped = payments.where(F.col("user_id").isNotNull()).groupBy("user_id")
+    return settle_baseline(grouped.agg(*named(counts | amount_aggregates()), *extra))
 
 
 def merge_profiles(known: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -82,23 +77,18 @@ def merge_profiles(known: DataFrame, fresh: DataFrame) -> DataFrame:
     return settle_baseline(merged)
 
 
-def merchant_counts(payments: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """One row per non-null key and merchant, with its payments in ``merchant_count_user``."""
-    pair = [*keys, "merchant"]
+def merchant_counts(payments: DataFrame) -> DataFrame:
+    """One row per user and merchant, with their payments counted in ``merchant_count_user``."""
+    pair = ["user_id", "merchant"]
     grouped = payments.where(all_present(pair)).groupBy(*pair)
     return grouped.agg(F.count("*").alias("merchant_count_user"))
 
 
 def unusual_payments(
-    payments: DataFrame,
-    amount: str = "amount",
-    keys: Sequence[str] = ("user_id",),
-    rules: RiskRules = FIVE_FLAG_RULES,
+    payments: DataFrame, amount: str = "amount", rules: RiskRules = FIVE_FLAG_RULES
 ) -> DataFrame:
-    """The payments above the anomaly limit of their group, with the group's profile."""
-    priced = payments.where(all_present([*keys, amount]))
-    # No member of a group of n lies as much as sqrt(n) deviations from the group's mean.
-    large_enough = F.col("tx_count") > rules.anomaly_deviations**2
-    profiles = amount_profiles(priced, amount, keys).where(large_enough)
-    profiled = attach(priced, profiles, keys, "tx_count")
-    return profiled.where(rules.is_anomaly(F.col(amount)) == 1)
+    """The payments above their user's anomaly limit, with the user's baseline and ``z_score``."""
+    priced = payments.where(all_present(["user_id", amount]))
+    profiled = settle_baseline(with_group_figures(priced, ["user_id"], amount_aggregates(amount)))
+    z_score = F.try_divide(F.col(amount) - F.col("avg_amount_user"), "std_amount_user")
+    return profiled.where(rules.is_anomaly(F.col(amount)) == 1).withColumn("z_score", z_score)

@@ -11,11 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.arithmetic import ratio_or_zero
+from swipewatch.functions.arithmetic import named, ratio_or_zero
 from swipewatch.operators.features import labelled
 from swipewatch.operators.ordering import with_running_sums
 from swipewatch.operators.skew import broadcast_if_small
-from swipewatch.sources.storage import pin
 
 CELLS = ("tp", "fp", "fn", "tn")
 
@@ -104,7 +103,7 @@ def class_metrics(scores: DataFrame, by: By, threshold: float = NEUTRAL_THRESHOL
             *by,
             "label",
             support.alias("support"),
-            *[column.alias(name) for name, column in metrics.items()],
+            *named(metrics),
             ratio_or_zero(weighted, F.sum(support).over(both_labels)).alias("weighted_f1"),
         )
     )
@@ -201,7 +200,7 @@ def near_best_threshold(scores: DataFrame, by: By) -> DataFrame:
     The candidates are quantiles of the positives' scores. The first one above the best threshold
     gives up at most 1/1024 + 2/5000 of the positives and admits no further negative.
     """
-    sketches = pin(
+    sketches = (
         labelled(scores, "label")
         .groupBy(*by)
         .agg(

@@ -45,7 +45,7 @@ def burst_features(payments: DataFrame, limit: VelocityLimit = SPREE) -> DataFra
     dated = with_calendar_features(quality.complete_payments(payments))
     counted = velocity.with_fixed_window_count(
         dated, "timestamp_ts", limit.seconds, "user_tx_count"
-    )
+    ).fillna(0, subset=["user_tx_count"])
     return counted.withColumn(BURST_LABEL, limit.exceeded_by(F.col("user_tx_count")))
 
 

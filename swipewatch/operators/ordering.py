@@ -12,8 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.arithmetic import named
+from swipewatch.operators.skew import broadcast_if_small
 from swipewatch.sources.storage import pin
 
+# Up to this many totals, a few numbers each, are broadcast to the rows.
+MAX_BROADCAST_TOTALS = 200_000
+
 Order = Sequence[Column | str]
 
 
@@ -88,5 +93,5 @@ def _join_ranges(
 ) -> DataFrame:
     # As a struct, the key also matches where a grouping value is null.
     part = F.struct("_range", *by).alias("_part")
-    lookup = ranges.select(part, *[column.alias(name) for name, column in offsets.items()])
+    lookup = broadcast_if_small(ranges.select(part, *named(offsets)), MAX_BROADCAST_TOTALS)
     return rows.select("*", part).join(lookup, "_part")

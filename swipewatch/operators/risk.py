@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock
-from swipewatch.functions.arithmetic import add_up, indicator
+from swipewatch.functions.arithmetic import add_up, indicator, named
 from swipewatch.functions.rules import (
     FIVE_FLAG_RULES,
     FIVE_FLAGS,
@@ -19,7 +19,6 @@ from swipewatch.functions.rules import (
 from swipewatch.operators import baselines, velocity
 from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.skew import with_group_figures
-from swipewatch.sources.tables import small_frame
 
 # What `with_five_flags` adds to a payment.
 RISK_COLUMNS = {
@@ -37,8 +36,8 @@ RISK_COLUMNS = {
     "is_fraudulent": "int",
 }
 
-# Batch lengths in seconds; None takes everything as one batch.
-BATCH_SCOPES = {"minute": 60, "hour": 3_600, "day": 86_400, "all": None}
+# Batch lengths in seconds, each a whole multiple of the next.
+BATCH_LENGTHS = {"day": 86_400, "hour": 3_600, "minute": 60}
 
 
 def with_local_time(payments: DataFrame, time: str, zone: str = clock.LOCAL_ZONE) -> DataFrame:
@@ -57,13 +56,14 @@ def with_five_flags(
     a user or a time the velocity is unknown, and so are the score and the label.
     """
     window = clock.window_second(F.col(time), rules.velocity.seconds)
-    figures = {
-        (): baselines.amount_aggregates(),
-        ("_window",): {"tx_count_5s": F.count("*")},
-        ("merchant",): {"merchant_count_user": F.count("*")},
-    }
     measured = with_group_figures(
-        rates.convert(payments).withColumn("_window", window), "user_id", figures
+        payments.withColumn("_window", window),
+        ["user_id"],
+        baselines.amount_aggregates(),
+        finer={
+            ("_window",): {"tx_count_5s": F.count("*")},
+            ("merchant",): {"merchant_count_user": F.count("*")},
+        },
     )
     flags = {
         "is_high_value": rules.is_high_value(F.col("amount_usd")),
@@ -74,7 +74,7 @@ def with_five_flags(
     }
     score = add_up(map(F.col, FIVE_FLAGS))
     return (
-        baselines.settle_baseline(measured)
+        rates.convert(baselines.settle_baseline(measured))
         .withColumns(flags)
         .withColumns({"flag_score": score, "is_fraudulent": rules.is_fraud(score).cast("int")})
         .select(*payments.columns, *RISK_COLUMNS)
@@ -103,15 +103,14 @@ def compare_rules(
     new: RiskRules = FIVE_FLAG_RULES,
 ) -> DataFrame:
     """Count the placed payments by their three-flag score and their five-flag score."""
-    rows = velocity.placed(payments, time)
-    under_new = with_five_flags(rows, time, rates, new).select(
-        *rows.columns, F.col("flag_score").alias("new_score")
-    )
-    peaks = velocity.with_peak_count(under_new, time, old.velocity.seconds, among=rows)
+    flagged = with_five_flags(velocity.placed(payments, time), time, rates, new)
+    static_flags = old.is_high_value(F.col("amount")) + old.is_foreign()
+    apart = [static_flags.alias("_static_flags"), F.col("flag_score").alias("new_score")]
+    old_score = F.col("_static_flags") + old.velocity.exceeded_by(F.array_max("window_counts"))
     return (
-        with_three_flags(peaks.withColumnRenamed("peak_count", "tx_count_5s"), old)
-        .groupBy(F.col("flag_score").alias("old_score"), "new_score")
-        .agg(F.count("*").alias("row_count"))
+        velocity.occupied_seconds(flagged, time, old.velocity.seconds, apart)
+        .groupBy(old_score.alias("old_score"), "new_score")
+        .agg(F.sum("tx_count").alias("row_count"))
         .select(
             "old_score",
             "new_score",
@@ -125,37 +124,32 @@ def compare_rules(
 def flags_by_batch_scope(
     payments: DataFrame,
     time: str,
-    scopes: Mapping[str, int | None] = BATCH_SCOPES,
+    lengths: Mapping[str, int] = BATCH_LENGTHS,
     rules: RiskRules = FIVE_FLAG_RULES,
 ) -> DataFrame:
-    """For each batch length, how many placed payments the merchant and amount rules would flag."""
-    batches = [
-        F.struct(
-            F.lit(name).alias("batch_scope"),
-            (clock.window_second(F.col(time), seconds) if seconds else F.lit(0)).alias("batch"),
-        )
-        for name, seconds in scopes.items()
-    ]
-    scoped = velocity.placed(payments, time).select(
-        "user_id", "merchant", "amount", F.inline(F.array(*batches))
-    )
-    keys = ["user_id", "batch_scope", "batch"]
-    tallies = {
-        "row_count": F.count("*"),
-        "no_deviation_rows": F.when(F.count("amount") < 2, F.count("*")),
-    }
-    users = scoped.groupBy(*keys).agg(*[column.alias(name) for name, column in tallies.items()])
-    first_visits = baselines.merchant_counts(scoped, keys).where(F.col("merchant_count_user") == 1)
-    anomalies = baselines.unusual_payments(scoped, "amount", keys, rules)
-
-    result = small_frame(payments.sparkSession, [(name,) for name in scopes], "batch_scope string")
-    for part in (
-        users.select("batch_scope", *tallies),
-        first_visits.select("batch_scope", F.lit(1).alias("new_merchant_rows")),
-        anomalies.select("batch_scope", F.lit(1).alias("anomaly_rows")),
-    ):
-        result = result.unionByName(part, allowMissingColumns=True)
-    totals = ("row_count", "new_merchant_rows", "anomaly_rows", "no_deviation_rows")
-    return result.groupBy("batch_scope").agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals]
-    )
+    """How many placed payments the merchant and amount rules would flag in batches of each length.
+
+    A further row, 'all', takes them as one batch. Each length is a whole multiple of the next.
+    """
+    starts = {f"_{name}": clock.window_second(F.col(time), size) for name, size in lengths.items()}
+    scopes = ["all", *lengths]
+    finer = {}
+    for depth, scope in enumerate(scopes):
+        batch = tuple(starts)[:depth]
+        finer[batch] = baselines.amount_aggregates(prefix=f"{scope}_")
+        finer[("merchant", *batch)] = {f"{scope}_visits": F.count("*")}
+    rows = velocity.placed(payments, time).withColumns(starts)
+    measured = with_group_figures(rows, ["user_id"], finer.pop(()), finer)
+
+    tallies = []
+    for scope in scopes:
+        measured = baselines.settle_baseline(measured, f"{scope}_")
+        counts = {
+            "batch_scope": F.lit(scope),
+            "row_count": F.count("*"),
+            "new_merchant_rows": F.count_if(F.col(f"{scope}_visits") == 1),
+            "anomaly_rows": F.count_if(F.col("amount") > rules.anomaly_limit(f"{scope}_")),
+            "no_deviation_rows": F.count_if(F.isnull(f"{scope}_std_amount_user")),
+        }
+        tallies.append(F.struct(*named(counts)))
+    return measured.agg(F.array(*tallies).alias("_tallies")).select(F.inline("_tallies"))

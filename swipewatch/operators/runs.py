@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators.ordering import with_positions, with_running_sums
-from swipewatch.operators.skew import attach
+from swipewatch.operators.skew import look_up
 from swipewatch.sources.storage import pin
 
 # Report column and the key under which training logs it.
@@ -47,7 +47,7 @@ def final_metrics(runs: DataFrame, entries: DataFrame) -> DataFrame:
     keys = ["experiment", "_f1"]
     ties = report.where(F.col("_f1").isNotNull()).groupBy(*keys).count()
     better = with_running_sums(ties, ["experiment"], [F.desc("_f1")], ["count"])
-    return attach(report, better, keys, "count").select(
+    return look_up(report, better, keys).select(
         *listed.columns, (F.col("count_before") + 1).alias("f1_rank")
     )
 

@@ -2,119 +2,144 @@
 
 A payment aggregator, a missing user id or a storm of resent copies each put a good part of the data
 under one key. Aggregating such a key is harmless, because every task combines its own rows first.
-Joining the result back or windowing over the key is not: it sends all those rows to one task. The
-functions here are the only way in which this library does either.
+Joining the result back or windowing over the key is not: it sends all those rows to one task.
+
+So one narrow job first looks for *hot* groups in a sample of the keys. Rows of all other groups
+are shuffled once and get their figures from a window. Hot groups are aggregated, and the result is
+joined back in a way that leaves their rows spread out. The sample only chooses a row's route:
+every row is kept, and its figures are exact on either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.arithmetic import all_present
+from swipewatch.functions.arithmetic import all_present, named
 
+# A group is hot from about this many rows on.
 HOT_ROWS_SETTING = "spark.swipewatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 200_000
 
-# Bounds what is broadcast or collected. A key beyond it holds less than 1/2000 of the rows.
-MAX_HOT_KEYS = 2_000
-
-
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Left-join ``summary``, which has one row per key and counts the key's rows in ``size``.
-
-    Rows of hot keys take their values from a broadcast of bounded size. They and the rows with a
-    null key need nothing from the main join, so they pass it under their task's number instead of
-    their key, which leaves them as widely spread as they came. The first key must therefore be
-    text or a number.
-    """
-    names = [name for name in summary.columns if name not in keys]
-    aliases = [f"_key_{position}" for position in range(len(keys))]
-    lookup = summary.where(all_present(keys)).select(
-        *[F.col(key).alias(alias) for key, alias in zip(keys, aliases)],
-        F.struct(*names).alias("_found"),
-    )
-
-    def matching(leading: Column) -> list[Column]:
-        own = [leading, *map(F.col, keys[1:])]
-        return [column == F.col(alias) for column, alias in zip(own, aliases)]
-
-    hot = _hottest(lookup, F.col("_found")[size]).withColumnRenamed("_found", "_hot")
-    marked = rows.join(F.broadcast(hot), matching(F.col(keys[0])), "left").drop(*aliases)
-    settled = F.col("_hot").isNotNull() | ~all_present(keys)
-    route = F.when(settled, F.spark_partition_id().cast(rows.schema[keys[0]].dataType))
-    return (
-        marked.withColumn("_route", route.otherwise(F.col(keys[0])))
-        .join(lookup, matching(F.col("_route")), "left")
-        .withColumn("_found", F.when(settled, F.col("_hot")).otherwise(F.col("_found")))
-        .select(*rows.columns, "_found.*")
+# How many rows of a group that is just hot the sample should hold.
+SAMPLED_PER_HOT_GROUP = 50
+
+# Bounds what is collected and broadcast. Any further group is smaller than this many others.
+MAX_HOT_GROUPS = 10_000
+
+Keys = Sequence[str]
+Figures = Mapping[str, Column]
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def find_hot(rows: DataFrame, *groupings: Keys) -> list[Column | None]:
+    """For each grouping, the condition that a row lies in a hot group; None if there is none."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    share = min(1.0, SAMPLED_PER_HOT_GROUP / hot_rows)
+    digests = [F.xxhash64(*keys) for keys in groupings]
+    hottest = (
+        rows.sample(share, seed=0)
+        .select(F.posexplode(F.array(*digests)).alias("grouping", "digest"))
+        .groupBy("grouping", "digest")
+        .count()
+        .where(F.col("count") > hot_rows * share)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_GROUPS)
     )
+    found: list[list[int]] = [[] for _ in groupings]
+    for group in hottest:
+        found[group.grouping].append(group.digest)
+    return [digest.isin(values) if values else None for digest, values in zip(digests, found)]
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
-) -> DataFrame:
-    """Left-join a table of any size that has one row per key, splitting the hot keys of ``rows``.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Keys, hot: Column | None) -> DataFrame:
+    """Left-join a table of any size with one row per key, given ``hot`` from :func:`find_hot`.
 
-    ``key_source`` may name a frame with the same keys as ``rows`` that is cheaper to compute.
+    A hot key's rows join in lanes named after the task that they come from, which a task that is
+    run again repeats. The table's row for such a key is copied to every lane.
     """
-    counted = rows if key_source is None else key_source
-    wanted = counted.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return attach(rows, wanted.join(table, list(keys), "left"), keys, "_size").drop("_size")
+    added = [name for name in table.columns if name not in keys]
+    if hot is None:
+        return rows.join(table, list(keys), "left").select(*rows.columns, *added)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(hot, partitions).otherwise(1)
+    spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    # A key is recognised as hot by its hash, which depends on its type.
+    alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    copied = alike.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copied, [*keys, "_lane"], "left").select(*rows.columns, *added)
 
 
-def with_group_figures(
-    rows: DataFrame, key: str, figures: Mapping[tuple[str, ...], Mapping[str, Column]]
-) -> DataFrame:
-    """Add aggregates over groups within ``key`` to every row; null where a grouping value is null.
-
-    ``figures`` maps the further grouping columns, possibly none, to plain aggregates by name. One
-    narrow job finds the hot keys. All other rows are shuffled once, by ``key``, however many
-    groupings there are. The rows of hot keys are aggregated and joined back by :func:`attach`.
-    """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot_keys = [row[key] for row in _hottest(sizes, F.col("count")).collect()]
-    if not hot_keys:
-        return _figures_by_window(rows, key, figures)
-    is_hot = F.col(key).isin(hot_keys)
-    ordinary = _figures_by_window(rows.where(F.col(key).isNull() | ~is_hot), key, figures)
-    return ordinary.unionByName(_figures_by_join(rows.where(is_hot), key, figures))
+def look_up(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
+    """Left-join a table of any size with one row per key, splitting the hot keys of ``rows``."""
+    return salted_join(rows, table, keys, *find_hot(rows, keys))
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``frame`` for broadcast if it has at most ``max_rows``, and else for a shuffle join."""
-    fits = frame.limit(max_rows + 1).count() <= max_rows
-    return frame.hint("broadcast" if fits else "merge")
-
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return frame.hint("merge")
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
-def _hottest(summary: DataFrame, size: Column) -> DataFrame:
-    limit = int(summary.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    return summary.where(size > limit).orderBy(size.desc()).limit(MAX_HOT_KEYS)
 
-
-def _figures_by_window(
-    rows: DataFrame, key: str, figures: Mapping[tuple[str, ...], Mapping[str, Column]]
+def with_group_figures(
+    rows: DataFrame,
+    keys: Keys,
+    figures: Figures,
+    finer: Mapping[tuple[str, ...], Figures] | None = None,
 ) -> DataFrame:
-    lane = F.when(F.col(key).isNull(), F.spark_partition_id())
-    columns = {
-        name: F.when(
-            all_present([key, *group]), aggregate.over(Window.partitionBy(key, "_lane", *group))
-        )
-        for group, aggregates in figures.items()
-        for name, aggregate in aggregates.items()
-    }
-    spread = rows.withColumn("_lane", lane).repartition(key, "_lane")
-    return spread.withColumns(columns).drop("_lane")
-
-
-def _figures_by_join(
-    rows: DataFrame, key: str, figures: Mapping[tuple[str, ...], Mapping[str, Column]]
+    """Add the aggregates ``figures`` of each row's group; null where a grouping value is null.
+
+    ``finer`` maps further grouping columns to the aggregates of those parts of a group. Rows of
+    ordinary groups are still shuffled only once.
+    """
+    levels = {tuple(keys): figures} | {(*keys, *more): each for more, each in (finer or {}).items()}
+    hot = dict(zip(levels, find_hot(rows, *levels)))
+    is_hot = hot[tuple(keys)]
+
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    if finer:
+        ordinary = ordinary.repartition(*keys)
+    # Rows that are sorted for a fine level are sorted for the levels above it, too.
+    for level in sorted(levels, reverse=True):
+        ordinary = _with_windowed(ordinary, level, levels[level])
+    if is_hot is None:
+        return ordinary
+
+    crowded = measured = rows.where(is_hot)
+    # Rows that are partitioned for a coarse level are partitioned for the levels below it, too.
+    for level in sorted(levels)[1:]:
+        if hot[level] is None:
+            measured = _with_windowed(measured, level, levels[level])
+        else:
+            parts = crowded.groupBy(*level).agg(*named(levels[level]))
+            measured = salted_join(measured, parts, level, hot[level])
+    hot_groups = crowded.groupBy(*keys).agg(*named(figures))
+    return ordinary.unionByName(measured.join(F.broadcast(hot_groups), list(keys), "left"))
+
+
+def with_step_figures(
+    rows: DataFrame, keys: Keys, step: str, from_rows: Transform, from_steps: Transform
 ) -> DataFrame:
-    result = rows
-    for group, aggregates in figures.items():
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        summary = rows.groupBy(key, *group).agg(F.count("*").alias("_size"), *named)
-        result = attach(result, summary, [key, *group], "_size").drop("_size")
-    return result
+    """Add figures that depend on a row's group and on its ``step`` there, such as its second.
+
+    ``from_rows`` adds them to the rows of ordinary groups. ``from_steps`` adds the same to a
+    summary of the hot groups that has one row per step, with the step's rows counted in ``copies``.
+    """
+    is_hot, is_hot_step = find_hot(rows, keys, [*keys, step])
+    if is_hot is None:
+        return from_rows(rows)
+    crowded = rows.where(is_hot)
+    steps = from_steps(crowded.groupBy(*keys, step).agg(F.count("*").alias("copies")))
+    measured = salted_join(crowded, steps.drop("copies"), [*keys, step], is_hot_step)
+    return from_rows(rows.where(~is_hot)).unionByName(measured)
+
+
+def _with_windowed(rows: DataFrame, keys: Keys, figures: Figures) -> DataFrame:
+    known, group = all_present(keys), Window.partitionBy(*keys)
+    return rows.withColumns(
+        {name: F.when(known, aggregate.over(group)) for name, aggregate in figures.items()}
+    )

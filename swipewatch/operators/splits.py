@@ -92,10 +92,14 @@ class ClassCounts(NamedTuple):
         counts = dict(labelled(rows, label).groupBy(label).agg(size).collect())
         return cls(counts.get(0, 0), counts.get(1, 0))
 
-    def positive_weight(self) -> float:
-        """Negatives per positive; a ``ValueError`` if there is no positive."""
+    def require_positives(self) -> None:
+        """Raise a ``ValueError`` if there is no positive row."""
         if not self.positives:
             raise ValueError("Cannot weigh the classes: there is no positive row")
+
+    def positive_weight(self) -> float:
+        """Negatives per positive; a ``ValueError`` if there is no positive."""
+        self.require_positives()
         return self.negatives / self.positives
 
 

@@ -1,7 +1,7 @@
 """How fast a user pays: counts in fixed, sliding and rolling windows.
 
 Windows include their start and exclude their end. A payment is *placed* if it has a user and a
-time; other payments are in no window. No function here gives all of a user's payments to one task.
+time; other payments are in no window. No function here gives a hot user's payments to one task.
 """
 
 from __future__ import annotations
@@ -12,17 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock
-from swipewatch.functions.arithmetic import all_present
+from swipewatch.functions.arithmetic import all_present, named
 from swipewatch.functions.rules import BURST, SPREE, VelocityLimit
-from swipewatch.operators.skew import attach, with_group_figures
+from swipewatch.operators.ordering import with_running_sums
+from swipewatch.operators.skew import with_group_figures, with_step_figures
 
-# A user's time line is cut into blocks of this length, each with at most one row per second.
+# For sliding and rolling windows, a user's time line is cut into blocks of this length.
 BLOCK_SECONDS = 3_600
 
+_USER_BLOCK = ("user_id", "_block")
+
 
 def placed(payments: DataFrame, time: str) -> DataFrame:
     """The payments that have a user and a time."""
-    return payments.where(all_present(["user_id", time]))
+    return payments.where(_is_placed(time))
 
 
 def fixed_window_counts(
@@ -55,7 +58,7 @@ def fixed_window_counts(
 def with_fixed_window_count(payments: DataFrame, time: str, seconds: int, name: str) -> DataFrame:
     """Add ``window_start`` and, as ``name``, the user's count in that window; null if unplaced."""
     windowed = payments.withColumn("window_start", clock.window_start(F.col(time), seconds))
-    return with_group_figures(windowed, "user_id", {("window_start",): {name: F.count("*")}})
+    return with_group_figures(windowed, ["user_id", "window_start"], {name: F.count("*")})
 
 
 def with_closed_window_counts(payments: DataFrame, time: str, seconds: int, name: str) -> DataFrame:
@@ -64,21 +67,16 @@ def with_closed_window_counts(payments: DataFrame, time: str, seconds: int, name
     Windows still count half-open. A payment exactly on an edge comes out twice if its user also
     paid in the window that just ended. Unplaced payments come out once, with nulls.
     """
-    is_placed = all_present(["user_id", time])
     own = F.col("_own_start")
     just_ended = own - F.expr(f"INTERVAL {seconds} SECONDS")
     starts = F.when(own == F.col(time), F.array(own, just_ended)).otherwise(F.array(own))
     candidates = payments.withColumn(
-        "_own_start", F.when(is_placed, clock.window_start(F.col(time), seconds))
+        "_own_start", F.when(_is_placed(time), clock.window_start(F.col(time), seconds))
     ).select(*payments.columns, F.posexplode(starts).alias("_windows_back", "window_start"))
 
-    keys = ["user_id", "window_start"]
     inside = F.col("_windows_back") == 0
-    counts = candidates.groupBy(*keys).agg(
-        F.count("*").alias("_size"), F.count_if(inside).alias(name)
-    )
-    paired = attach(candidates, counts, keys, "_size")
-    return paired.where(inside | (F.col(name) > 0)).drop("_windows_back", "_size")
+    paired = with_group_figures(candidates, ["user_id", "window_start"], {name: F.count_if(inside)})
+    return paired.where(inside | (F.col(name) > 0)).drop("_windows_back")
 
 
 def with_user_window_summary(
@@ -88,29 +86,58 @@ def with_user_window_summary(
 
     Adds ``own_tx_count``, ``paired_windows``, ``rapid_windows`` and ``peak_tx_count``.
     """
-    rows = placed(payments, time).withColumn(
-        "_start", clock.window_second(F.col(time), limit.seconds)
-    )
     count = F.col("own_tx_count")
-    windows = rows.groupBy("user_id", "_start").agg(F.count("*").alias("own_tx_count"))
-    users = windows.groupBy("user_id").agg(
-        F.sum(count).alias("_size"),
-        F.count("*").alias("paired_windows"),
-        F.sum(limit.exceeded_by(count)).alias("rapid_windows"),
-        F.max(count).alias("peak_tx_count"),
-    )
-    with_own = attach(rows, windows, ["user_id", "_start"], "own_tx_count")
-    return attach(with_own, users, ["user_id"], "_size").drop("_start", "_size")
+
+    def user_figures(once_per_window: Column) -> dict[str, Column]:
+        return {
+            "paired_windows": F.count_if(once_per_window),
+            "rapid_windows": F.count_if(once_per_window & (count > limit.max_payments)),
+            "peak_tx_count": F.max(count),
+        }
+
+    def from_rows(rows: DataFrame) -> DataFrame:
+        user, window = Window.partitionBy("user_id"), Window.partitionBy("user_id", "_start")
+        is_first = ~F.lag("_start").over(user.orderBy("_start")).eqNullSafe(F.col("_start"))
+        figures = user_figures(F.col("_is_first"))
+        return (
+            rows.repartition("user_id")
+            .withColumns({"own_tx_count": F.count("*").over(window), "_is_first": is_first})
+            .withColumns({name: figure.over(user) for name, figure in figures.items()})
+            .drop("_is_first")
+        )
+
+    def from_steps(steps: DataFrame) -> DataFrame:
+        windows = steps.withColumnRenamed("copies", "own_tx_count")
+        hot_users = windows.groupBy("user_id").agg(*named(user_figures(F.lit(True))))
+        return windows.join(F.broadcast(hot_users), "user_id")
+
+    start = clock.window_second(F.col(time), limit.seconds)
+    rows = placed(payments, time).withColumn("_start", start)
+    return with_step_figures(rows, ["user_id"], "_start", from_rows, from_steps).drop("_start")
+
+
+def occupied_seconds(
+    payments: DataFrame, time: str, seconds: int, apart: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per user and ``second`` with payments, and what the sliding windows around it hold.
+
+    ``tx_count`` counts the second's payments, and ``window_counts[k]`` those of the window that
+    starts k seconds earlier. Payments that differ in a column of ``apart`` get rows of their own.
+    """
+    return _counted_seconds(payments, time, seconds, apart).where(_is_at_home()).drop("_block")
 
 
 def sliding_window_counts(
     payments: DataFrame, time: str, limit: VelocityLimit = BURST
 ) -> DataFrame:
-    """One row per user and occupied window, with a window starting at every whole second."""
+    """One row per user and occupied window, with a window starting at every whole second.
+
+    Rows are multiplied by the number of windows only after the last shuffle.
+    """
     start = F.col("second") - F.col("_seconds_back")
     return (
-        _occupied_seconds(payments, time, limit.seconds)
-        .select("user_id", "second", F.posexplode(_opened()).alias("_seconds_back", "tx_count"))
+        _window_openers(payments, time, limit.seconds)
+        .select("user_id", "second", F.posexplode("opened").alias("_seconds_back", "tx_count"))
         .select(
             "user_id",
             clock.from_epoch(start).alias("window_start"),
@@ -121,17 +148,14 @@ def sliding_window_counts(
     )
 
 
-def with_peak_count(
-    payments: DataFrame, time: str, seconds: int, among: DataFrame | None = None
-) -> DataFrame:
+def with_peak_count(payments: DataFrame, time: str, seconds: int) -> DataFrame:
     """Add the user's count in the payment's busiest sliding window and in its fixed window.
 
     The columns are ``peak_count`` and ``fixed_count``. An unplaced payment counts only itself.
-    ``among`` may name the same payments in a form that is cheaper to compute.
     """
     counts = F.col("window_counts")
     aligned = F.get(counts, F.pmod("second", F.lit(seconds)).cast("int"))
-    return _with_window_counts(payments, time, seconds, among).select(
+    return _with_window_counts(payments, time, seconds).select(
         *payments.columns,
         F.coalesce(F.array_max(counts), F.lit(1)).alias("peak_count"),
         F.coalesce(aligned, F.lit(1)).alias("fixed_count"),
@@ -165,14 +189,14 @@ def burst_episodes(payments: DataFrame, time: str, limit: VelocityLimit = BURST)
         "window_counts", lambda count, back: F.when(is_rapid(count), F.col("second") - back)
     )
     spans = (
-        _occupied_seconds(payments, time, limit.seconds)
+        _window_openers(payments, time, limit.seconds)
         .withColumn("peak_count", F.array_max("window_counts"))
         .where(is_rapid(F.col("peak_count")))
         .withColumns(
             {
                 "_start": F.array_min(rapid_starts),
                 "_end": F.array_max(rapid_starts) + limit.seconds,
-                "rapid_windows": F.size(F.filter(_opened(), is_rapid)),
+                "rapid_windows": F.size(F.filter("opened", is_rapid)),
             }
         )
     )
@@ -195,92 +219,104 @@ def burst_episodes(payments: DataFrame, time: str, limit: VelocityLimit = BURST)
 def with_rolling_count(payments: DataFrame, time: str, seconds: int, name: str) -> DataFrame:
     """Add the user's count over the ``seconds`` up to and including each payment; 0 if unplaced.
 
-    A range frame would add up the whole window again for every payment. Instead time is cut into
-    blocks of the window's length. A block starts with the payments of the block before it, and
-    a running sum adds each payment as it arrives and takes it off as it expires.
+    A moving frame would add up the whole window again for every payment. The count is instead the
+    difference of two running totals: the payments that have arrived, and those that have expired.
     """
-    instants = placed(payments, time).groupBy("user_id", time).agg(F.count("*").alias("_size"))
-    at, size = F.col(time), F.col("_size")
-    expires_at = at + F.expr(f"INTERVAL {seconds} SECONDS")
-    arrival, expiry = F.struct(at, size), F.struct(expires_at.alias(time), (-size).alias("_size"))
-    changes = instants.select("user_id", F.inline(F.array(arrival, expiry)))
-
-    block = Window.partitionBy("user_id", "_block").orderBy(time)
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried_in = F.sum(F.greatest(-size, F.lit(0))).over(whole_block)
-    counts = (
-        changes.withColumn("_block", clock.window_second(at, seconds))
-        .select("user_id", time, "_size", (carried_in + F.sum(size).over(block)).alias(name))
-        .where((size > 0) & (F.col(name) > 1))
+    at, length = F.col("_micros"), seconds * 1_000_000
+
+    def from_rows(rows: DataFrame) -> DataFrame:
+        block = Window.partitionBy(*_USER_BLOCK).orderBy(at)
+        arrived = F.count("*").over(block.rangeBetween(Window.unboundedPreceding, 0))
+        expired = F.count("*").over(block.rangeBetween(Window.unboundedPreceding, -length))
+        return rows.withColumn(name, arrived - expired)
+
+    def from_steps(instants: DataFrame) -> DataFrame:
+        arrival = F.struct(at, F.col("copies").alias("change"))
+        expiry = F.struct((at + length).alias("_micros"), (-F.col("copies")).alias("change"))
+        changes = (
+            instants.select(*_USER_BLOCK, F.inline(F.array(arrival, expiry)))
+            .groupBy(*_USER_BLOCK, at)
+            .agg(F.sum("change").alias("change"))
+        )
+        totals = with_running_sums(changes, _USER_BLOCK, [at], ["change"])
+        count = F.col("change_before") + F.col("change")
+        return totals.select(*_USER_BLOCK, at, count.alias(name))
+
+    timed = payments.withColumns(
+        {"second": clock.epoch_second(F.col(time)), "_micros": clock.epoch_micros(F.col(time))}
     )
-    alone = all_present(["user_id", time]).cast("long")
-    counted = attach(payments, counts, ["user_id", time], "_size").drop("_size")
-    return counted.withColumn(name, F.coalesce(name, alone))
+    blocks = _in_blocks(timed, earlier=0, later=seconds)
+    counted = with_step_figures(blocks, _USER_BLOCK, "_micros", from_rows, from_steps)
+    known = F.when(_is_placed(time), F.col(name)).otherwise(0)
+    return counted.where(_is_at_home()).select(*payments.columns, known.alias(name))
 
 
-def _occupied_seconds(payments: DataFrame, time: str, seconds: int) -> DataFrame:
-    """One row per user and ``second`` with payments, and what the sliding windows around it hold.
+def _is_placed(time: str) -> Column:
+    return all_present(["user_id", time])
 
-    ``tx_count`` counts the second's payments, and ``window_counts[k]`` those of the window that
-    starts k seconds earlier. ``idle_seconds`` is the distance from the user's previous occupied
-    second, at most a window's length. Seconds near the edge of a block are lent to its neighbour,
-    so rows are multiplied by the number of windows only after the last shuffle, if at all.
-    """
-    if not 0 < 2 * seconds <= BLOCK_SECONDS:
-        raise ValueError(f"Sliding windows last 1 to {BLOCK_SECONDS // 2} seconds, not {seconds}")
-    second, reach = F.col("second"), seconds - 1
-    neighbours = F.sequence(
-        F.floor((second - reach) / BLOCK_SECONDS), F.floor((second + reach) / BLOCK_SECONDS)
-    )
-    block = Window.partitionBy("user_id", "_block").orderBy("second")
-    counts = [
-        F.sum("tx_count").over(block.rangeBetween(-back, reach - back)) for back in range(seconds)
-    ]
-    return (
+
+def _in_blocks(rows: DataFrame, earlier: int, later: int) -> DataFrame:
+    """Put each row in the ``_block`` of its ``second``, and lend it to the blocks within reach."""
+    second = F.col("second")
+    first, last = ((second + offset) / BLOCK_SECONDS for offset in (-earlier, later))
+    return rows.withColumn("_block", F.explode_outer(F.sequence(F.floor(first), F.floor(last))))
+
+
+def _is_at_home() -> Column:
+    """Whether a row of :func:`_in_blocks` is in its own block, and not a copy that was lent."""
+    return F.col("_block").eqNullSafe(F.floor(F.col("second") / BLOCK_SECONDS))
+
+
+def _window_counts(size: Column, seconds: int) -> Column:
+    """The sums of ``size`` over the windows that start 0, 1, 2, ... seconds before the row's."""
+    block = Window.partitionBy(*_USER_BLOCK).orderBy("second")
+    frames = [block.rangeBetween(-back, seconds - 1 - back) for back in range(seconds)]
+    return F.array(*map(F.sum(size).over, frames))
+
+
+def _counted_seconds(
+    payments: DataFrame, time: str, seconds: int, apart: Sequence[Column] = ()
+) -> DataFrame:
+    """The rows of :func:`occupied_seconds` in their blocks, those that were lent included."""
+    counts = (
         placed(payments, time)
-        .groupBy("user_id", clock.epoch_second(F.col(time)).alias("second"))
+        .groupBy("user_id", clock.epoch_second(F.col(time)).alias("second"), *apart)
         .agg(F.count("*").alias("tx_count"))
-        .withColumn("_block", F.explode(neighbours))
-        .withColumns(
-            {
-                "window_counts": F.array(*counts),
-                "idle_seconds": F.least(second - F.lag(second).over(block), F.lit(seconds)),
-            }
-        )
-        .where(F.col("_block") == F.floor(second / BLOCK_SECONDS))
     )
+    blocks = _in_blocks(counts, earlier=seconds - 1, later=seconds - 1)
+    return blocks.withColumn("window_counts", _window_counts(F.col("tx_count"), seconds))
 
 
-def _opened() -> Column:
-    """Counts of the windows in which this is the first occupied second: each window has one."""
-    return F.slice("window_counts", 1, F.col("idle_seconds").cast("int"))
+def _window_openers(payments: DataFrame, time: str, seconds: int) -> DataFrame:
+    """The occupied seconds, with ``opened``: the counts of the windows in which each is the first."""
+    second = F.col("second")
+    idle = second - F.lag(second).over(Window.partitionBy(*_USER_BLOCK).orderBy(second))
+    opened = F.slice("window_counts", 1, F.least(idle, F.lit(seconds)).cast("int"))
+    return _counted_seconds(payments, time, seconds).withColumn("opened", opened).where(_is_at_home())
 
 
-def _with_window_counts(
-    payments: DataFrame, time: str, seconds: int, among: DataFrame | None = None
-) -> DataFrame:
-    """Add ``second`` and ``window_counts`` as in :func:`_occupied_seconds`; null if unplaced."""
-    # Most payments are alone in all their windows, and need not be looked up.
-    crowded = (
-        _occupied_seconds(payments if among is None else among, time, seconds)
-        .where(F.array_max("window_counts") > 1)
-        .select("user_id", "second", "window_counts", F.col("tx_count").alias("_size"))
-    )
-    keys = ["user_id", "second"]
+def _with_window_counts(payments: DataFrame, time: str, seconds: int) -> DataFrame:
+    """Add ``second`` and ``window_counts`` as in :func:`occupied_seconds`; null if unplaced."""
     timed = payments.withColumn("second", clock.epoch_second(F.col(time)))
-    alone = F.when(all_present(keys), F.array_repeat(F.lit(1).cast("long"), seconds))
-    counted = attach(timed, crowded, keys, "_size").drop("_size")
-    return counted.withColumn("window_counts", F.coalesce("window_counts", alone))
+    counted = with_step_figures(
+        _in_blocks(timed, earlier=seconds - 1, later=seconds - 1),
+        _USER_BLOCK,
+        "second",
+        lambda rows: rows.withColumn("window_counts", _window_counts(F.lit(1), seconds)),
+        lambda steps: steps.withColumn("window_counts", _window_counts(F.col("copies"), seconds)),
+    )
+    known = F.when(_is_placed(time), F.col("window_counts"))
+    return counted.where(_is_at_home()).withColumn("window_counts", known)
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Merge the spans from ``_start`` to ``_end`` that overlap or touch within a user's block."""
-    in_order = Window.partitionBy("user_id", "_block").orderBy("_start")
+    in_order = Window.partitionBy(*_USER_BLOCK).orderBy("_start")
     reached = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("_after_gap", F.col("_start") > reached)
         .withColumn("_stretch", F.count_if("_after_gap").over(in_order))
-        .groupBy("user_id", "_block", "_stretch")
+        .groupBy(*_USER_BLOCK, "_stretch")
         .agg(
             F.min("_start").alias("_start"),
             F.max("_end").alias("_end"),

@@ -17,9 +17,10 @@ def backfill(
     payments: DataFrame, rates: DollarRates, output: str, rules: RiskRules = FIVE_FLAG_RULES
 ) -> DataFrame:
     """Flag and label stored payments as one batch, and replace the landed dataset with them."""
-    dated = risk.with_local_time(payments, "timestamp_ts")
-    flagged = risk.with_five_flags(dated, "timestamp_ts", rates, rules)
-    return datasets.replace_dataset(flagged, output, ["event_date"])
+    flagged = risk.with_five_flags(payments, "timestamp_ts", rates, rules)
+    dated = risk.with_local_time(flagged, "timestamp_ts")
+    columns = [*payments.columns, "event_time", "event_date", *risk.RISK_COLUMNS]
+    return datasets.replace_dataset(dated.select(*columns), output, ["event_date"])
 
 
 def unify_layouts(current: DataFrame, legacy: DataFrame, output: str) -> DataFrame:
@@ -50,7 +51,7 @@ def load_by_arrival_day(raw: DataFrame, output: str) -> DataFrame:
     with storage.scratch_folder(spark, "arrivals") as by_day:
         # Sorting the messages into days first lets every load read only its own.
         dated = raw.withColumn("arrival_day", F.col("broker_time").cast("date"))
-        datasets.replace_dataset(dated, by_day, ["arrival_day"])
+        dated.write.mode("append").partitionBy("arrival_day").parquet(by_day)
         for folder in storage.matching_paths(spark, f"{by_day}/arrival_day=*"):
             payments = local_payments(datasets.read_dataset(spark, folder, raw.schema))
             datasets.append_load(payments, output, folder.rpartition("=")[2], ["event_date"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.operators import features, quality, quantiles
 from swipewatch.operators.scaling import Scaling, scaled_name
-from swipewatch.sources import datasets, storage
+from swipewatch.sources import datasets
 from swipewatch.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
@@ -46,17 +46,17 @@ def prepare_burst_features(payments: DataFrame, output: str) -> DataFrame:
     ``scaled_features``. The scaling is saved with them, for payments that come later.
     """
     quality.log_schema(payments, f"{payments.count()} payments before cleaning")
-    with storage.cached(features.burst_features(payments)) as featured:
-        per_column = quality.null_counts(featured).collect()
-        nulls = {column.column_name: column.null_count for column in per_column}
-        quality.log_schema(featured, f"{per_column[0].row_count} payments after cleaning")
-        log.info("Nulls before scaling: %s", nulls)
-
-        with_gaps = [name for name in IMPUTED_FEATURES if nulls[name]]
-        medians = quantiles.exact_medians(featured, with_gaps)
-        imputed = quantiles.with_imputed(featured, IMPUTED_FEATURES, medians)
-        scaling = Scaling.fit(featured, features.BURST_FEATURES)
-        stored = datasets.replace_dataset(_with_vectors(scaling.apply(imputed)), output)
+    featured = features.burst_features(payments)
+    per_column = quality.null_counts(featured).collect()
+    nulls = {column.column_name: column.null_count for column in per_column}
+    quality.log_schema(featured, f"{per_column[0].row_count} payments after cleaning")
+    log.info("Nulls before scaling: %s", nulls)
+
+    # Nothing is cached: each figure reads only the columns it needs, and only the write all.
+    medians = quantiles.exact_medians(featured, [name for name in IMPUTED_FEATURES if nulls[name]])
+    imputed = quantiles.with_imputed(featured, IMPUTED_FEATURES, medians)
+    scaling = Scaling.fit(featured, features.BURST_FEATURES)
+    stored = datasets.replace_dataset(_with_vectors(scaling.apply(imputed)), output)
     scaling.save(payments.sparkSession, f"{output}/{SCALING_FILE}")
     return stored
 

@@ -90,14 +90,13 @@ MERCHANT_COUNTS_SQL = """
 
 def usd_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments far above their user's usual spending, judged in dollars across currencies."""
-    mean, deviation = F.col("avg_amount_user"), F.col("std_amount_user")
     return baselines.unusual_payments(_in_dollars(spark, data_dir), "amount_usd").select(
         "transaction_id",
         "user_id",
         "amount_usd",
-        mean.alias("avg_usd"),
-        deviation.alias("std_usd"),
-        F.try_divide(F.col("amount_usd") - mean, deviation).alias("z_score"),
+        F.col("avg_amount_user").alias("avg_usd"),
+        F.col("std_amount_user").alias("std_usd"),
+        "z_score",
     )
 
 

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording where in Python each column was made takes longer than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A chain of jobs generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps window state on disk, where a large backlog cannot exhaust the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,9 +49,29 @@ def object_store_settings(environment: Mapping[str, str] = os.environ) -> dict[s
 def build_session(
     app_name: str = "swipewatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session. ``settings`` and the cluster's own outrank :data:`SQL_DEFAULTS`."""
+    """Get or start a session.
+
+    ``settings`` outrank all defaults, and the cluster's own settings outrank :data:`SQL_DEFAULTS`.
+    """
+    settings = dict(settings or {})
     conf = SparkConf().setAppName(app_name)
-    conf.setAll(list({**object_store_settings(), **(settings or {})}.items()))
+    conf.setAll(list((STARTUP_DEFAULTS | object_store_settings() | settings).items()))
     configured = SparkContext.getOrCreate(conf).getConf()
     missing = {key: value for key, value in SQL_DEFAULTS.items() if not configured.contains(key)}
-    return SparkSession.builder.config(map={**missing, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map=missing | settings).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

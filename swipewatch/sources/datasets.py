@@ -43,12 +43,20 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: object) ->
     return read_dataset(spark, folder, content.schema).withColumn(column, F.lit(value))
 
 
-def append_load(rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = ()) -> None:
+def append_load(
+    rows: DataFrame,
+    path: str,
+    load_id: str,
+    partition_by: Sequence[str] = (),
+    few_files: bool = True,
+) -> None:
     """Add one load to the dataset. Repeating a load replaces its own files and nobody else's.
 
     The files go to a folder ``load_id=<id>`` below each partition that the load has rows for.
+    Without ``few_files`` nothing is shuffled, and every task writes its own file to each of them.
     """
-    tagged = _gathered(rows, partition_by).withColumn(LOAD_COLUMN, F.lit(load_id))
+    arranged = _gathered(rows, partition_by) if few_files else rows
+    tagged = arranged.withColumn(LOAD_COLUMN, F.lit(load_id))
     _overwrite(tagged, path, [*partition_by, LOAD_COLUMN], "dynamic")
 
 

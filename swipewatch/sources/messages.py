@@ -19,8 +19,8 @@ LEGACY_FIELDS = ("transaction_id", "user_id", "amount", "currency", "country", "
 PAYMENT_FIELDS = (*LEGACY_FIELDS, "merchant")
 
 # How the two layouts spell the time of payment.
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+_OFFSET = r"[+-]\d\d:\d\d"
 _LEGACY_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}"
 
 _STRICT_JSON = {
@@ -36,10 +36,11 @@ def decode_payments(messages: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS)
     The time is ISO 8601; an offset is converted to UTC, and no zone means UTC.
     """
     text = F.col("timestamp_utc")
-    zoned = F.when(_spelled(text, _ISO_TIME + _ZONE), text).when(
-        _spelled(text, _ISO_TIME), F.concat(text, F.lit("Z"))
+    in_utc = F.btrim(text, F.lit("Z")).try_cast("timestamp_ntz")
+    shifted = clock.utc_clock(text.try_cast("timestamp_ltz"))
+    time = F.when(_spelled(text, _ISO_TIME + "Z?"), in_utc).when(
+        _spelled(text, _ISO_TIME + _OFFSET), shifted
     )
-    time = clock.utc_clock(zoned.try_cast("timestamp_ltz"))
     return _decode(messages, [*fields, "timestamp_utc"], {"timestamp_utc": time})
 
 

@@ -72,7 +72,8 @@ class DailyFeed(Feed):
         spark, waiting = self.stream.sparkSession, f"{self._folder}/waiting"
 
         def sort_into_days(batch: DataFrame, load_id: str) -> None:
-            datasets.append_load(batch.withColumn("day", self._day), waiting, load_id, ["day"])
+            dated = batch.withColumn("day", self._day)
+            datasets.append_load(dated, waiting, load_id, ["day"], few_files=False)
 
         sorting = each_batch(self._backlog.stream, sort_into_days, f"{self._folder}/checkpoint")
         self._backlog.run(sorting)

@@ -10,7 +10,7 @@ from swipewatch.functions.arithmetic import all_present, indicator
 from swipewatch.functions.rules import FIVE_FLAG_RULES, RiskRules
 from swipewatch.operators import arrivals, baselines, quality, risk
 from swipewatch.operators.currency import DollarRates
-from swipewatch.operators.skew import look_up
+from swipewatch.operators.skew import find_hot, salted_join
 from swipewatch.sources import datasets, messages, storage
 from swipewatch.streaming.feeds import Feed, append_to_parquet, each_batch
 
@@ -111,7 +111,9 @@ def land_with_history_flags(
             "is_amount_anomaly": rules.is_anomaly(F.col("amount")),
         }
         with storage.cached(batch):
-            known = look_up(look_up(batch, profiles, ["user_id"]), visits, pair, key_source=batch)
+            hot_user, hot_pair = find_hot(batch, ["user_id"], pair)
+            profiled = salted_join(batch, profiles, ["user_id"], hot_user)
+            known = salted_join(profiled, visits, pair, hot_pair)
             flagged = known.withColumns(flags).drop("merchant_count_user")
             datasets.append_load(flagged, output, load_id)
 

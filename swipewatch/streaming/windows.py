@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock
 from swipewatch.functions.rules import BURST, VelocityLimit
 from swipewatch.operators import velocity
+from swipewatch.session import overridden
 from swipewatch.sources import datasets, messages, storage
 from swipewatch.streaming.feeds import Feed, append_to_parquet, each_batch
 
@@ -44,7 +45,9 @@ def track_fixed_counts(
         datasets.append_load(batch, output, load_id)
 
     storage.make_folder(spark, output)
-    feed.run(each_batch(changes, land, checkpoint).outputMode("update"))
+    # A batch without messages would only forget old windows, which the next one does anyway.
+    with overridden(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        feed.run(each_batch(changes, land, checkpoint).outputMode("update"))
     # A count only ever grows, so its last value is its greatest.
     return (
         datasets.read_dataset(spark, output, changes.schema)
@@ -54,16 +57,11 @@ def track_fixed_counts(
     )
 
 
-def instant(time: str) -> Column:
-    """A UTC clock time, to the second, as the zoned timestamp that watermarks require."""
-    return F.timestamp_seconds(clock.epoch_second(F.col(time)))
-
-
 def _window_counts(raw: DataFrame, seconds: int, slide: int, lateness_seconds: int) -> DataFrame:
     """Counts per user and window, whose state Spark forgets once the allowance has passed."""
     payments = velocity.placed(messages.decode_legacy_payments(raw, ["user_id"]), "timestamp_ts")
     return (
-        payments.select("user_id", instant("timestamp_ts").alias("paid_at"))
+        payments.select("user_id", clock.utc_instant(F.col("timestamp_ts")).alias("paid_at"))
         .withWatermark("paid_at", f"{lateness_seconds} seconds")
         .groupBy("user_id", F.window("paid_at", f"{seconds} seconds", f"{slide} seconds"))
         .agg(F.count("*").alias("tx_count"))

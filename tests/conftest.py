@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from swipewatch.operators.skew import HOT_ROWS_SETTING
+from swipewatch.session import overridden
 from tests.awkward_tables import write_tables
-from tests.support import settings
+
+# The tests' jobs are too short to gain from the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,7 +36,7 @@ def strained(spark):
 
     Its time zone skips the very hour in which the tests' payments lie.
     """
-    with settings(
+    with overridden(
         spark,
         {
             HOT_ROWS_SETTING: "40",
