@@ -1,54 +1,29 @@
-"""Fitting class-weighted boosted trees with Spark ML, and searching for their best settings.
-
-Boosting passes over its input several times per tree, and a search fits thousands of trees. But a
-tree only asks on which side of a bin edge a feature lies, so rows that share all their bins and
-their label are interchangeable. One pass therefore reduces the rows to *cells* with a count, of
-which the nine features allow a few million whatever the number of rows, and Spark ML fits those.
-"""
+"""Fitting class-weighted boosted trees to training cells with Spark ML."""
 
 from __future__ import annotations
 
-import itertools
 import math
-import random
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from statistics import fmean
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.models.classifiers import Split, TreeEnsemble
-from swipewatch.operators import evaluation, splits
+from swipewatch.models.cells import split_after_bin
+from swipewatch.models.classifiers import Tree, TreeEnsemble
 from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
+from swipewatch.operators.splits import FOLDS, SEED, ClassCounts
 from swipewatch.sources.storage import pin
 
-# Amounts span many orders of magnitude, so their bins double in width. Being fixed, the edges
-# tell nothing about held-out rows. The other features are small whole numbers, a bin each.
-AMOUNT_FEATURES = ("avg_amount_user", "std_amount_user")
-AMOUNT_EDGES = (0.0, 0.01, *(2.0**power for power in range(23)))
-
 CELLS_PER_TASK = 25_000
 CONCURRENT_FITS = 16
 
-# The values among which the search chooses.
-SEARCH_SPACE = {
-    "trees": (100, 200, 300),
-    "depth": (3, 4, 5),
-    "learning_rate": (0.05, 0.1, 0.2),
-    "row_share": (0.6, 0.8, 1.0),
-    "feature_share": (0.6, 0.8, 1.0),
-    "min_gain": (0.0, 0.1, 0.5, 1.0),
-    "min_child_weight": (1.0, 3.0, 5.0),
-}
-
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 Item = TypeVar("Item")
@@ -59,7 +34,8 @@ Result = TypeVar("Result")
 class TreeSettings:
     """How to grow the trees. The defaults take few, long steps, which suits nine coarse features.
 
-    ``min_gain`` and ``min_child_weight`` are totals over the weighted rows, not shares of them.
+    ``row_share`` is drawn among cells. ``min_gain`` and ``min_child_weight`` are totals over the
+    weighted rows, not shares of them.
     """
 
     trees: int = 12
@@ -73,55 +49,22 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class FittedTrees:
-    """A Spark ML model over binned features, and what it was fitted with."""
+    """Trees, what they were fitted with, and each feature's share of their splits' improvement."""
 
-    model: GBTClassificationModel
+    ensemble: TreeEnsemble
     settings: TreeSettings
-    classes: splits.ClassCounts
-
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of fraud as ``name`` to rows that have the risk features, filled."""
-        bins = {f"_bin_{feature}": _bin_number(feature) for feature in RISK_FEATURES}
-        scored = self.model.transform(_with_vector(rows.withColumns(bins), list(bins)))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the improvement that the splits bring."""
-        return dict(zip(RISK_FEATURES, self.model.featureImportances.toArray().tolist()))
-
-    def ensemble(self) -> TreeEnsemble:
-        """The same trees over unbinned features. A null goes where 0 does, as in training."""
-        # Python sees the nodes only in this description, which lists each tree in pre-order.
-        nodes = _NODE.findall(self.model.toDebugString)
-        if len(nodes) != self.model.totalNumNodes:
-            raise RuntimeError("Spark ML describes its trees in an unknown form")
-        remaining = iter(nodes)
-        # Spark ML's trees add up to half the log odds.
-        trees = [_next_tree(remaining, 2 * weight) for weight in self.model.treeWeights]
-        return TreeEnsemble(RISK_FEATURES, 0.0, tuple(trees))
-
-
-def training_cells(rows: DataFrame) -> DataFrame:
-    """Reduce labelled rows with filled features to cells, keeping apart their folds, if any."""
-    keys = [RISK_LABEL, *(["fold"] if "fold" in rows.columns else [])]
-    bins = [_bin_number(feature).alias(feature) for feature in RISK_FEATURES]
-    counted = pin(rows.groupBy(*bins, *keys).agg(F.count("*").alias("copies")))
-    tasks = max(1, math.ceil(counted.count() / CELLS_PER_TASK))
-    # A fixed layout makes Spark ML's seeded sampling, and so the model, repeatable.
-    layout = [*RISK_FEATURES, *keys]
-    arranged = counted.repartition(tasks, *layout).sortWithinPartitions(*layout)
-    return pin(_with_vector(arranged, RISK_FEATURES).select("features", *keys, "copies"))
+    classes: ClassCounts
+    importances: dict[str, float]
 
 
 def fit_trees(cells: DataFrame, settings: TreeSettings = TreeSettings()) -> FittedTrees:
     """Fit boosted trees in which all positives together weigh as much as all negatives."""
-    classes = splits.ClassCounts.of(cells, copies="copies")
+    classes = ClassCounts.of(cells, copies="copies")
     # Without negatives there is nothing to balance, and a weight of 0 would leave nothing to fit.
     positive_weight = classes.positive_weight() or 1.0
     total_weight = classes.negatives + positive_weight * classes.positives
     class_weight = F.when(F.col(RISK_LABEL) == 1, positive_weight).otherwise(1.0)
-    weighted = cells.withColumn("weight", F.col("copies") * class_weight)
-    booster = GBTClassifier(
+    model = GBTClassifier(
         labelCol=RISK_LABEL,
         weightCol="weight",
         maxIter=settings.trees,
@@ -132,45 +75,28 @@ def fit_trees(cells: DataFrame, settings: TreeSettings = TreeSettings()) -> Fitt
         # Spark ML measures gain per unit of weight, on labels that are twice as far apart.
         minInfoGain=4 * settings.min_gain / total_weight,
         minWeightFractionPerNode=min(settings.min_child_weight / total_weight, 0.49),
-        seed=splits.SEED,
-    )
-    return FittedTrees(booster.fit(weighted), settings, classes)
+        seed=SEED,
+    ).fit(_as_vectors(cells).withColumn("weight", F.col("copies") * class_weight))
+    importances = dict(zip(RISK_FEATURES, model.featureImportances.toArray().tolist()))
+    return FittedTrees(as_ensemble(model), settings, classes, importances)
 
 
 def fit_per_fold(cells: DataFrame, settings: TreeSettings) -> list[FittedTrees]:
     """For each fold, the trees fitted to all other folds."""
-    others = [cells.where(F.col("fold") != fold) for fold in range(splits.FOLDS)]
+    others = [cells.where(F.col("fold") != fold) for fold in range(FOLDS)]
     return side_by_side(cells.sparkSession, lambda part: fit_trees(part, settings), others)
 
 
-def random_settings(count: int = 20, seed: int = splits.SEED) -> list[TreeSettings]:
-    """Different settings, drawn evenly from :data:`SEARCH_SPACE`."""
-    drawn = random.Random(seed).sample(list(itertools.product(*SEARCH_SPACE.values())), count)
-    return [TreeSettings(**dict(zip(SEARCH_SPACE, values))) for values in drawn]
-
-
-def cross_validate(
-    cells: DataFrame, candidates: Sequence[TreeSettings]
-) -> dict[TreeSettings, float]:
-    """Each candidate's mean F1 over the folds of ``cells``, every fold held out once."""
-
-    def held_out_f1(trial: tuple[TreeSettings, int]) -> float:
-        settings, fold = trial
-        fitted = fit_trees(cells.where(F.col("fold") != fold), settings)
-        judged = fitted.model.transform(cells.where(F.col("fold") == fold))
-        counts = evaluation.confusion_cells(
-            F.col(RISK_LABEL), F.col("prediction") == 1, F.col("copies")
-        )
-        return judged.agg(*counts).select(evaluation.confusion_metrics()["f1_score"]).first()[0]
-
-    # The longest fits start first, so that none is left to run alone at the end.
-    by_effort = sorted(candidates, key=lambda settings: -settings.trees * settings.depth)
-    trials = list(itertools.product(by_effort, range(splits.FOLDS)))
-    scores = dict(zip(trials, side_by_side(cells.sparkSession, held_out_f1, trials)))
-    return {
-        settings: fmean(scores[settings, fold] for fold in range(splits.FOLDS))
-        for settings in candidates
-    }
+def as_ensemble(model: GBTClassificationModel) -> TreeEnsemble:
+    """A Spark ML model over bin numbers as the same trees over the unbinned features."""
+    # Python sees the nodes only in this description, which lists each tree in pre-order.
+    nodes = _NODE.findall(model.toDebugString)
+    if len(nodes) != model.totalNumNodes:
+        raise RuntimeError("Spark ML describes its trees in an unknown form")
+    remaining = iter(nodes)
+    # Spark ML's trees add up to half the log odds.
+    trees = [_next_tree(remaining, 2 * weight) for weight in model.treeWeights]
+    return TreeEnsemble(RISK_FEATURES, 0.0, tuple(trees))
 
 
 def side_by_side(
@@ -185,20 +111,17 @@ def side_by_side(
         pool.shutdown(cancel_futures=True)
 
 
-def _bin_number(feature: str) -> Column:
-    if feature not in AMOUNT_FEATURES:
-        return F.col(feature)
-    return F.expr(" + ".join(f"int({feature} >= {edge}D)" for edge in AMOUNT_EDGES))
-
-
-def _with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
+def _as_vectors(cells: DataFrame) -> DataFrame:
+    """Add ``features``. The fixed layout makes Spark ML's seeded sampling repeatable."""
+    tasks = max(1, math.ceil(cells.count() / CELLS_PER_TASK))
+    arranged = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+    assembler = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features")
+    return assembler.transform(pin(arranged))
 
 
-def _next_tree(nodes: Iterator[tuple[str, str, str]], scale: float) -> Split | float:
+def _next_tree(nodes: Iterator[tuple[str, str, str]], scale: float) -> Tree:
     index, threshold, leaf = next(nodes)
     if leaf:
         return scale * float(leaf)
-    feature, last_left_bin = RISK_FEATURES[int(index)], math.floor(float(threshold))
-    below = AMOUNT_EDGES[last_left_bin] if feature in AMOUNT_FEATURES else last_left_bin + 1.0
-    return Split(feature, below, below > 0, _next_tree(nodes, scale), _next_tree(nodes, scale))
+    left, right = _next_tree(nodes, scale), _next_tree(nodes, scale)
+    return split_after_bin(int(index), math.floor(float(threshold)), left, right)

@@ -1,0 +1,55 @@
+"""Reducing any number of training rows to a table of bounded size.
+
+Boosting passes over its input several times per tree. But a tree only asks on which side of a bin
+edge a feature lies, so rows that share all their bins are interchangeable. One aggregation
+therefore counts the rows of each such *cell*, and all fitting works on these counts. The bins of
+the nine features allow 4.2 million cells, however many rows there are.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from swipewatch.functions.rules import FIVE_FLAGS
+from swipewatch.models.classifiers import Split, Tree
+from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
+from swipewatch.sources.storage import pin
+
+# Amounts span many orders of magnitude, so their bins double in width.
+_AMOUNT_EDGES = (0.0, 0.01, *(2.0**power for power in range(23)))
+
+# Where a feature's bins after the first begin. Being fixed, they tell nothing of held-out rows.
+BIN_EDGES = {
+    **{flag: (1,) for flag in FIVE_FLAGS},
+    "hour_of_day": tuple(range(1, 24)),
+    "day_of_week": tuple(range(1, 8)),
+    "avg_amount_user": _AMOUNT_EDGES,
+    "std_amount_user": _AMOUNT_EDGES,
+}
+
+
+def training_cells(rows: DataFrame) -> DataFrame:
+    """Count labelled rows with filled features, as ``copies``, by their bins, label and any fold."""
+    keys = [name for name in (RISK_LABEL, "fold") if name in rows.columns]
+    bins = [_bin_number(feature).alias(feature) for feature in RISK_FEATURES]
+    return pin(rows.groupBy(*bins, *keys).agg(F.count("*").alias("copies")))
+
+
+def with_lowest_values(cells: DataFrame) -> DataFrame:
+    """Replace each bin number by the lowest value in that bin, so that trees can score the cells."""
+    lowest = {name: F.lit([-math.inf, *map(float, edges)]) for name, edges in BIN_EDGES.items()}
+    return cells.withColumns({name: F.get(values, name) for name, values in lowest.items()})
+
+
+def split_after_bin(feature_index: int, last_left_bin: int, left: Tree, right: Tree) -> Split:
+    """A fork between two bins as one over the unbinned feature. A null goes where 0 does."""
+    feature = RISK_FEATURES[feature_index]
+    below = float(BIN_EDGES[feature][last_left_bin])
+    return Split(feature, below, below > 0, left, right)
+
+
+def _bin_number(feature: str) -> Column:
+    return F.expr(" + ".join(f"int({feature} >= {edge}D)" for edge in BIN_EDGES[feature]))

@@ -37,8 +37,11 @@ class Split(NamedTuple):
     feature: str
     below: float
     null_left: bool
-    left: Split | float
-    right: Split | float
+    left: Tree
+    right: Tree
+
+
+Tree = Split | float
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class TreeEnsemble:
 
     features: tuple[str, ...]
     intercept: float
-    trees: tuple[Split | float, ...]
+    trees: tuple[Tree, ...]
 
     def probability(self) -> Column:
         """The probability of label 1, computed in the JVM with no join and no Python worker."""
@@ -61,7 +64,7 @@ class TreeEnsemble:
 Classifier = LogisticModel | TreeEnsemble
 
 
-def _tree_sql(node: Split | float) -> str:
+def _tree_sql(node: Tree) -> str:
     """A tree as SQL text, which reaches the JVM in one call instead of several per node."""
     if not isinstance(node, Split):
         return _double_sql(node)

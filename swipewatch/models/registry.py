@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.models.classifiers import Classifier, LogisticModel, Split, TreeEnsemble
+from swipewatch.models.classifiers import Classifier, LogisticModel, Split, Tree, TreeEnsemble
 from swipewatch.sources import storage, tables
 
 STAGES = ("None", "Staging", "Production", "Archived")
@@ -77,7 +77,7 @@ class ModelRegistry:
     def load_archived(self, path: str) -> TreeEnsemble:
         """The model in a file written by :meth:`archive`."""
 
-        def subtree(node: list | float) -> Split | float:
+        def subtree(node: list | float) -> Tree:
             return Split(*node[:3], *map(subtree, node[3:])) if isinstance(node, list) else node
 
         stored = storage.read_json(self.spark, path)
@@ -98,14 +98,14 @@ class ModelRegistry:
             model = TreeEnsemble(features, row.intercept, self._load_trees(row.model_id))
         return ModelVersion(row.model_name, row.model_version, row.stage, row.run_id, model)
 
-    def _load_trees(self, model_id: int) -> tuple[Split | float, ...]:
+    def _load_trees(self, model_id: int) -> tuple[Tree, ...]:
         stored = tables.read_table(self.spark, self.folder, "tree_nodes")
         rows = stored.where(F.col("model_id") == model_id).take(MAX_TREE_NODES + 1)
         if len(rows) > MAX_TREE_NODES:
             raise ValueError(f"Model {model_id} has more than {MAX_TREE_NODES} nodes")
         nodes = {(row.tree_no, row.node_no): row for row in rows}
 
-        def subtree(node: Row) -> Split | float:
+        def subtree(node: Row) -> Tree:
             if node.feature == "leaf":
                 return node.node_value
             children = [subtree(nodes[node.tree_no, no]) for no in (node.left_no, node.right_no)]

@@ -1,0 +1,108 @@
+"""One trial of the settings search, as a task runs it on the counts of the training cells.
+
+The trees take Newton steps on the logistic loss, as in Chen and Guestrin (KDD 2016).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+
+# Positions of the flags, the clock features and the amount features. Each set takes few joint
+# values, so one histogram over those serves all of its features.
+_FEATURE_SETS = (range(5), range(5, 7), range(7, 9))
+
+# The penalty on squared leaf values, and the gain below which a split is only rounding error.
+_RIDGE = 1.0
+_LEAST_GAIN = 1e-6
+
+
+class Trial:
+    """One setting on cells with ``bins`` by feature, and ``negatives`` and ``positives`` by fold."""
+
+    def __init__(self, cells: pa.Table, settings: Mapping[str, float], seed: int):
+        bins, negatives, positives = (
+            cells[name].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+            for name in ("bins", "negatives", "positives")
+        )
+        # The draws must not depend on the order in which the shuffle delivered the cells.
+        order = np.lexsort(bins.T)
+        bins, self._negatives, self._positives = bins[order], negatives[order], positives[order]
+        self._settings, self._random = settings, np.random.default_rng(seed)
+        self._sizes = bins.max(axis=0) + 1
+        self._cut_features = np.repeat(range(len(self._sizes)), self._sizes)
+        self._cut_bins = np.concatenate([np.arange(size) for size in self._sizes])
+        codes, sides = [], []
+        for positions in _FEATURE_SETS:
+            joint = np.ravel_multi_index(bins[:, positions].T, self._sizes[positions])
+            _, examples, code = np.unique(joint, return_index=True, return_inverse=True)
+            codes.append(code + sum(map(len, sides)))
+            above = bins[examples][:, self._cut_features] > self._cut_bins
+            sides.append(above & np.isin(self._cut_features, positions))
+        self._codes, self._right_of_cut = np.stack(codes), np.vstack(sides).astype(float)
+
+    def mean_f1(self) -> float:
+        """The mean F1 of the folds, each predicted by trees that were grown on the others."""
+        scores = []
+        for held_out in np.eye(self._positives.shape[1]):
+            _, log_odds = self._boost(folds=1 - held_out)
+            positives, negatives = self._positives @ held_out, self._negatives @ held_out
+            tp, fp = positives[log_odds > 0].sum(), negatives[log_odds > 0].sum()
+            scores.append(2 * tp / (tp + fp + positives.sum()) if tp else 0.0)
+        return float(np.mean(scores))
+
+    def trees(self) -> pa.Table:
+        """A row per tree grown on all folds. Forks are in level order; without gain, all go left."""
+        return pa.Table.from_pylist(self._boost(folds=np.ones(self._positives.shape[1]))[0])
+
+    def _boost(self, folds: np.ndarray) -> tuple[list[dict], np.ndarray]:
+        """The trees for the folds that are marked with 1, and the log odds they give every cell."""
+        positives, negatives = self._positives @ folds, self._negatives @ folds
+        if positives.any() and negatives.any():
+            positives *= negatives.sum() / positives.sum()
+        trees, log_odds, weights = [], np.zeros(len(positives)), positives + negatives
+        for _ in range(self._settings["trees"]):
+            drawn = self._random.random(len(weights)) < self._settings["row_share"]
+            probability = 1 / (1 + np.exp(-log_odds))
+            expected = weights * probability * drawn
+            tree, leaf = self._grow(expected - positives * drawn, expected * (1 - probability))
+            log_odds += tree["leaves"].take(leaf)
+            trees.append(tree)
+        return trees, log_odds
+
+    def _grow(self, slope: np.ndarray, curvature: np.ndarray) -> tuple[dict, np.ndarray]:
+        """The tree for these derivatives of every cell's loss, and the leaf of every cell."""
+        settings, width, sets = self._settings, len(self._right_of_cut), len(_FEATURE_SETS)
+        ranks = self._random.permutation(len(self._sizes))
+        usable = ranks[self._cut_features] < max(1, int(settings["feature_share"] * len(ranks)))
+        derivatives = np.tile(slope, sets), np.tile(curvature, sets)
+        node, cuts, gains = np.zeros(len(slope), dtype=np.intp), [], []
+        for level in range(settings["depth"]):
+            slots = self._codes + node * width
+            sums = [np.bincount(slots.ravel(), each, width << level) for each in derivatives]
+            histograms = np.reshape(sums, (2, -1, width))
+            whole = histograms.sum(axis=2, keepdims=True) / sets
+            right = histograms @ self._right_of_cut
+            left = whole - right
+            allowed = usable & (np.minimum(left[1], right[1]) >= settings["min_child_weight"])
+            gain = (_merit(*left) + _merit(*right) - _merit(*whole)) * allowed
+            worthwhile = gain.max(axis=1) > max(settings["min_gain"], _LEAST_GAIN)
+            cuts.append(gain.argmax(axis=1))
+            gains.append(gain.max(axis=1) * worthwhile)
+            turns_right = (self._right_of_cut.T[cuts[-1]] > 0) & worthwhile[:, None]
+            node = 2 * node + turns_right.ravel().take(slots).any(axis=0)
+        cut = np.concatenate(cuts)
+        slopes, curvatures = (np.bincount(node, each, len(cut) + 1) for each in (slope, curvature))
+        tree = {
+            "features": self._cut_features[cut],
+            "last_left_bins": self._cut_bins[cut],
+            "gains": np.concatenate(gains),
+            "leaves": -settings["learning_rate"] * slopes / (curvatures + _RIDGE),
+        }
+        return tree, node
+
+
+def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope**2 / (curvature + _RIDGE)

@@ -10,11 +10,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.models import boosting
-from swipewatch.models.boosting import FittedTrees, TreeSettings
+from swipewatch.models.boosting import FittedTrees, TreeSettings, fit_trees
+from swipewatch.models.cells import training_cells
 from swipewatch.models.logistic import fit_logistic
 from swipewatch.models.registry import ModelRegistry, ModelVersion
 from swipewatch.models.run_log import Run, RunLog
+from swipewatch.models.search import search
 from swipewatch.operators import evaluation, features, quality, splits
 from swipewatch.operators.features import BURST_FEATURES, BURST_LABEL, RISK_FEATURES, RISK_LABEL
 from swipewatch.operators.predictions import decision
@@ -72,24 +73,16 @@ def train_trees(
     """Learn the fraud label with boosted trees from a stratified 80% of the labelled rows.
 
     ``source`` holds landed or model-ready rows. Of several ``candidates``, such as those of
-    :func:`~swipewatch.models.boosting.random_settings`, the best by cross-validated F1 is used.
+    :func:`~swipewatch.models.search.random_settings`, the best by cross-validated F1 is used.
     The other 20% choose the decision threshold and give the metrics.
     """
     with RunLog(spark, tracking).start_run("card_risk_training", model_name) as run:
         featured = features.risk_features(spark.read.parquet(source))
         context = ["transaction_id"] if "transaction_id" in featured.columns else []
         rows = splits.with_stratified_split(featured.select(*context, *RISK_FEATURES, RISK_LABEL))
-        cells = boosting.training_cells(_part(rows, "train"))
+        fitted = _fit_best(run, training_cells(_part(rows, "train")), candidates)
 
-        best = candidates[0]
-        if len(candidates) > 1:
-            mean_f1 = boosting.cross_validate(cells, candidates)
-            best = max(candidates, key=mean_f1.get)
-            run.metrics["cross_validated_f1"] = mean_f1[best]
-            run.save_json("search", [asdict(each) | {"f1": f1} for each, f1 in mean_f1.items()])
-        fitted = boosting.fit_trees(cells, best)
-
-        scored = rows.withColumn("fraud_probability", fitted.ensemble().probability())
+        scored = rows.withColumn("fraud_probability", fitted.ensemble.probability())
         summary = evaluation.curve_summary(_held_out(scored, RISK_LABEL, "fraud_probability"), [])
         result = summary.select("*", evaluation.named_confusion_matrix()).first()
         run.params["best_threshold"] = result.best_threshold
@@ -118,10 +111,9 @@ def register_trees(
         spark_version=run.spark.version,
     )
     run.save_json("feature_map", dict(enumerate(RISK_FEATURES)))
-    run.save_json("feature_importances", fitted.importances())
-    ensemble = fitted.ensemble()
-    run.params["archive"] = registry.archive(model_name, ensemble, run.started)
-    return registry.register(model_name, ensemble, run.run_id, stage)
+    run.save_json("feature_importances", fitted.importances)
+    run.params["archive"] = registry.archive(model_name, fitted.ensemble, run.started)
+    return registry.register(model_name, fitted.ensemble, run.run_id, stage)
 
 
 def record_best_thresholds(holdout: DataFrame, tracking: str) -> DataFrame:
@@ -161,12 +153,23 @@ def odds_factors(landed: DataFrame, penalty: float = 0.005) -> DataFrame:
     return small_frame(landed.sparkSession, list(zip(terms, factors)), schema)
 
 
+def _fit_best(run: Run, cells: DataFrame, candidates: Sequence[TreeSettings]) -> FittedTrees:
+    if len(candidates) == 1:
+        return fit_trees(cells, candidates[0])
+    found = search(cells, candidates)
+    run.metrics["cross_validated_f1"] = found.mean_f1[found.best.settings]
+    run.save_json("search", [asdict(each) | {"f1": f1} for each, f1 in found.mean_f1.items()])
+    return found.best
+
+
 def _part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
 def _held_out(scored: DataFrame, label: str, score: str) -> DataFrame:
-    return _part(scored, "test").select(F.col(label).alias("label"), F.col(score).alias("score"))
+    """The test rows' labels and scores, pinned so that the model is planned and run only once."""
+    columns = F.col(label).alias("label"), F.col(score).alias("score")
+    return storage.pin(_part(scored, "test").select(*columns))
 
 
 def _logged_metrics(result: Row) -> dict[str, float]:

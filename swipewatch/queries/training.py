@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipewatch.models import boosting
+from swipewatch.models.search import random_settings
 from swipewatch.operators import runs
 from swipewatch.plans import chains, preparation, training, validation
 from swipewatch.plans.chains import Locations
@@ -30,7 +30,7 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the best of 20 random tree settings; return each labelled row's split and score."""
     source, tracking = table_path(data_dir, "landed_features"), new_folder(spark, "search")
-    trained = training.train_trees(spark, source, tracking, candidates=boosting.random_settings())
+    trained = training.train_trees(spark, source, tracking, candidates=random_settings())
     return trained.scored.select(
         "transaction_id",
         "is_fraudulent",
