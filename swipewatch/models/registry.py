@@ -59,6 +59,14 @@ class ModelRegistry:
         tables.append_rows(self.spark, self.folder, "model_versions", [row])
         return ModelVersion(name, version, stage, run_id, model)
 
+    def promote(self, name: str, stage: str, version: int | None = None) -> ModelVersion:
+        """Register a version, by default the latest, again as the highest version in ``stage``.
+
+        Promoting an earlier version is how a stage is rolled back.
+        """
+        chosen = self.load(name, version=version)
+        return self.register(name, chosen.model, chosen.run_id, stage)
+
     def load(self, name: str, stage: str | None = None, version: int | None = None) -> ModelVersion:
         """The highest version of ``name``, among those with the given stage or number, if any."""
         wanted = {"model_name": name, "stage": stage, "model_version": version}

@@ -50,9 +50,19 @@ class RunLog:
         """One row per run that has ended."""
         return tables.read_table_if_any(self.spark, self.folder, "tracking_runs")
 
-    def entries(self) -> DataFrame:
-        """One row per run, kind and key."""
-        return tables.read_table_if_any(self.spark, self.folder, "run_entries")
+    def entries(self, run_id: str | None = None) -> DataFrame:
+        """One row per kind and key, of one run or of every run."""
+        stored = tables.read_table_if_any(self.spark, self.folder, "run_entries")
+        return stored if run_id is None else stored.where(F.col("run_id") == run_id)
+
+    def param(self, run_id: str, key: str) -> str:
+        """The text that a run last logged for a parameter; a ``LookupError`` if there is none."""
+        wanted = (F.col("kind") == "param") & (F.col("entry_key") == key)
+        logged = self.entries(run_id).where(wanted & F.col("text_value").isNotNull())
+        latest = logged.orderBy(F.desc("logged_at")).first()
+        if latest is None:
+            raise LookupError(f"Run {run_id} in {self.folder} has logged no {key}")
+        return latest.text_value
 
     def notices(self) -> DataFrame:
         """What people should be told. Delivering it is left to whoever reads this table."""
@@ -116,7 +126,8 @@ class RunLog:
 
     def _store(self, run: Run, experiment: str, run_name: str, status: str) -> None:
         ended = utc_now()
-        entries = [("param", key, str(value), None) for key, value in run.params.items()]
+        params = {key: value for key, value in run.params.items() if value is not None}
+        entries = [("param", key, str(value), None) for key, value in params.items()]
         entries += [("metric", key, None, value) for key, value in run.metrics.items()]
         rows = [(run.run_id, *entry, ended) for entry in entries]
         tables.append_rows(self.spark, self.folder, "run_entries", rows)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators.skew import look_up
+from swipewatch.sources.tables import SCHEMAS, small_frame
+
+# US dollars per unit, for jobs that are given no table of rates.
+DEFAULT_RATES = {"USD": 1.0, "EUR": 1.1, "GBP": 1.25, "JPY": 0.0067, "SGD": 0.73, "MYR": 0.21}
 
 # More than there are currencies in use; a table up to this size becomes part of the expression.
 MAX_INLINE_RATES = 250
@@ -18,6 +22,11 @@ class DollarRates:
         self._table = table.select("currency", "rate").dropna()
         self._head = self._table.take(MAX_INLINE_RATES + 1)
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> DollarRates:
+        """The rates of :data:`DEFAULT_RATES`."""
+        return cls(small_frame(spark, list(DEFAULT_RATES.items()), SCHEMAS["fx_rates"]))
+
     def convert(self, payments: DataFrame) -> DataFrame:
         """Add ``amount_usd`` and ``rate_known``. An amount without a rate is taken as it is."""
         if len(self._head) > MAX_INLINE_RATES:

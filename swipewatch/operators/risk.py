@@ -95,6 +95,20 @@ def with_three_flags(counted: DataFrame, rules: RiskRules = THREE_FLAG_RULES) ->
     return counted.withColumns(flags).withColumns(verdict)
 
 
+def window_verdicts(
+    payments: DataFrame, time: str, rules: RiskRules = THREE_FLAG_RULES
+) -> DataFrame:
+    """One row per payment and sliding window around it, with the three-flag verdict there."""
+    paired = velocity.with_sliding_windows(payments, time, rules.velocity.seconds, "tx_count_5s")
+    return with_three_flags(paired, rules)
+
+
+def peak_verdicts(payments: DataFrame, time: str, rules: RiskRules = THREE_FLAG_RULES) -> DataFrame:
+    """One row per payment, with the three-flag verdict of its busiest sliding window."""
+    peaks = velocity.with_peak_count(payments, time, rules.velocity.seconds).drop("fixed_count")
+    return with_three_flags(peaks.withColumnRenamed("peak_count", "tx_count_5s"), rules)
+
+
 def compare_rules(
     payments: DataFrame,
     time: str,

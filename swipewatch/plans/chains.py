@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from swipewatch.models.boosting import TreeSettings
 from swipewatch.models.run_log import RunLog, utc_now
 from swipewatch.operators.currency import DollarRates
-from swipewatch.operators.evaluation import CELLS
+from swipewatch.operators.evaluation import CELLS, SERVING_THRESHOLD
 from swipewatch.operators.predictions import ALERT_RATIO, fraud_ratio
 from swipewatch.plans import monitoring, preparation, scoring, training
-from swipewatch.plans.training import TREE_MODEL
+from swipewatch.plans.training import LOGISTIC_MODEL, TREE_MODEL
 from swipewatch.sources import datasets, tables
 from swipewatch.streaming import landing
 from swipewatch.streaming.feeds import Feed
@@ -85,6 +85,7 @@ def inference_chain(
     model_name: str = TREE_MODEL,
     stage: str = "Production",
     run_time: datetime | None = None,
+    threshold: float | str = SERVING_THRESHOLD,
     alert_ratio: float = ALERT_RATIO,
     registry: str | None = None,
 ) -> DataFrame:
@@ -102,6 +103,7 @@ def inference_chain(
         model_name=model_name,
         stage=stage,
         run_time=run_time,
+        threshold=threshold,
     )
     return fraud_ratio(_stored_predictions(spark, at), ["run_date"]).select(
         "run_date",
@@ -146,6 +148,28 @@ def full_chain(
     )
 
 
+def burst_chain(feed: Feed, at: Locations, model_name: str = LOGISTIC_MODEL) -> DataFrame:
+    """Land older-layout messages, prepare them, train the logistic model and score with it.
+
+    Returns the stored predictions.
+    """
+    spark = feed.stream.sparkSession
+    payments = run_stage(
+        "land", lambda: landing.land_legacy_payments(feed, at.landed, at.checkpoint)
+    )
+    run_stage("prepare", lambda: preparation.prepare_burst_features(payments, at.model_ready))
+    trained = run_stage(
+        "train", lambda: training.train_logistic(spark, at.model_ready, at.tracking, model_name)
+    )
+
+    def score() -> DataFrame:
+        return scoring.score_scaled_payments(
+            spark, at.tracking, trained.run.run_id, at.model_ready, at.predictions
+        )
+
+    return run_stage("score", score)
+
+
 def _prepare_and_train(
     spark: SparkSession,
     at: Locations,

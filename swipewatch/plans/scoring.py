@@ -21,6 +21,9 @@ from swipewatch.sources import datasets
 SCORING_EXPERIMENT = "batch_scoring"
 SCORING_RUN_PREFIX = "batch_inference_"
 
+# In place of a threshold, stands for the best-F1 threshold of the model's own training run.
+TRAINED = "trained"
+
 
 def score_scaled_payments(
     spark: SparkSession, registry: str, run_id: str, model_ready: str, output: str
@@ -45,22 +48,25 @@ def score_landed(
     model_name: str = TREE_MODEL,
     stage: str = "Production",
     run_time: datetime | None = None,
-    threshold: float = SERVING_THRESHOLD,
+    threshold: float | str = SERVING_THRESHOLD,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Score all landed rows with the stage's highest version and store them under the run's date.
 
     Only that date's folder below ``output`` is replaced, and its rows are returned. ``run_time``
-    is UTC clock time, by default now. ``keep`` names further input columns to store.
+    is UTC clock time, by default now. ``threshold`` is a probability or :data:`TRAINED`. ``keep``
+    names further input columns to store.
     """
     run_time = run_time or utc_now()
     stamp = int(run_time.replace(tzinfo=timezone.utc).timestamp())
     run_name = f"{SCORING_RUN_PREFIX}{stamp}"
     with RunLog(spark, tracking).start_run(SCORING_EXPERIMENT, run_name) as run:
-        run.params.update(input_path=landed, output_path=output, threshold=threshold)
+        run.params.update(input_path=landed, output_path=output, model_name=model_name)
         rows = features.scoring_features(spark.read.parquet(landed))
         version = ModelRegistry(spark, registry).load(model_name, stage)
-        run.params.update(model_name=model_name, stage=stage, model_version=version.version)
+        if threshold == TRAINED:
+            threshold = float(RunLog(spark, registry).param(version.run_id, "best_threshold"))
+        run.params.update(stage=stage, model_version=version.version, threshold=threshold)
 
         verdicts = rows.withColumn("fraud_probability", version.model.probability()).select(
             *keep,

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.search import random_settings
 from swipewatch.operators import runs
-from swipewatch.plans import chains, preparation, training, validation
+from swipewatch.plans import chains, preparation, scoring, training, validation
 from swipewatch.plans.chains import Locations
-from swipewatch.queries.common import backlog_by_day, stored_rates
+from swipewatch.queries.common import backlog, backlog_by_day, stored_rates
 from swipewatch.sources.storage import new_folder
 from swipewatch.sources.tables import read_table, table_path
 
@@ -55,6 +57,33 @@ def ingest_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.full_chain(feed, stored_rates(spark, data_dir), Locations.below(folder))
 
 
+def legacy_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the logistic model's jobs in order, from the older-layout messages to predictions."""
+    at = Locations.below(new_folder(spark, "burst-chain"))
+    return chains.burst_chain(backlog(spark, data_dir, "legacy_messages"), at)
+
+
+def score_at_trained_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train trees, promote them, and score the landed rows at the threshold that training chose."""
+    landed = table_path(data_dir, "landed_features")
+    at = Locations.below(new_folder(spark, "promotion"))
+    trained = training.train_trees(spark, landed, at.tracking)
+    ModelRegistry(spark, at.tracking).promote(trained.version.name, "Production")
+    stored = scoring.score_landed(
+        spark,
+        landed,
+        at.predictions,
+        registry=at.tracking,
+        tracking=at.tracking,
+        threshold=scoring.TRAINED,
+        keep=["is_fraudulent"],
+    )
+    threshold = F.lit(trained.run.params["best_threshold"]).alias("threshold")
+    return stored.select(
+        "transaction_id", "is_fraudulent", "fraud_probability", threshold, "predicted_fraud"
+    )
+
+
 def train_past_score_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's landed rows, scored by trees that know only the weeks before."""
     return validation.backtest(_landed(spark, data_dir)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.rules import BURST, SPREE
-from swipewatch.operators import quality, velocity
+from swipewatch.operators import quality, risk, velocity
 from swipewatch.queries.common import (
     COMPLETE_PAYMENTS_SQL,
     DECODED_LEGACY_PAYMENTS_SQL,
@@ -152,23 +152,45 @@ BURST_EPISODES_SQL = f"""
     GROUP BY ALL"""
 
 
+def sliding_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored payment with a three-flag verdict for each of its sliding windows."""
+    payments = read_table(spark, data_dir, "card_transactions").drop("type", "merchant")
+    return risk.window_verdicts(payments, _TIME)
+
+
+def _verdicts_sql(payments: str, key: str, columns: str) -> str:
+    """``columns`` and a verdict per window for ``payments``, in which ``key`` is unique."""
+    return f"""
+        WITH payments AS MATERIALIZED ({payments})
+        SELECT {columns}, window_start, coalesce(amount > 400, false)::INT AS is_high_value,
+               {IS_FOREIGN_SQL} AS is_foreign_tx, coalesce(tx_count, 1) AS tx_count_5s,
+               (tx_count_5s > 2)::INT AS is_rapid_tx, tx_count_5s > 2 AS is_rapid_tx_flag,
+               is_high_value + is_foreign_tx + is_rapid_tx AS flag_score,
+               flag_score >= 2 AS is_fraudulent
+        FROM payments LEFT JOIN (
+            SELECT {key}, window_start, tx_count
+            FROM ({sliding_pairs_sql("SELECT * FROM payments")})) USING ({key})"""
+
+
+STORED_WINDOW_VERDICTS_SQL = _verdicts_sql(
+    "SELECT *, row_number() OVER () AS row_no FROM card_transactions",
+    "row_no",
+    "transaction_id, user_id, amount, currency, country, timestamp_ts",
+)
+
+
 def stream_sliding_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the older-layout messages, with a three-flag verdict for each of their windows."""
     folder, feed = new_folder(spark, "verdicts"), backlog(spark, data_dir, "legacy_messages")
     return sliding_risk.land_window_verdicts(feed, f"{folder}/verdicts", f"{folder}/checkpoint")
 
 
-WINDOW_VERDICTS_SQL = f"""
-    WITH payments AS ({DECODED_LEGACY_PAYMENTS_SQL})
-    SELECT message_id, window_start, transaction_id, user_id, amount, currency, country, type,
-           timestamp_ts AS event_time, coalesce(amount > 400, false)::INT AS is_high_value,
-           {IS_FOREIGN_SQL} AS is_foreign_tx, coalesce(tx_count, 1) AS tx_count_5s,
-           (tx_count_5s > 2)::INT AS is_rapid_tx, tx_count_5s > 2 AS is_rapid_tx_flag,
-           is_high_value + is_foreign_tx + is_rapid_tx AS flag_score,
-           flag_score >= 2 AS is_fraudulent
-    FROM payments LEFT JOIN (
-        SELECT message_id, window_start, tx_count
-        FROM ({sliding_pairs_sql("SELECT * FROM payments")})) USING (message_id)"""
+WINDOW_VERDICTS_SQL = _verdicts_sql(
+    DECODED_LEGACY_PAYMENTS_SQL,
+    "message_id",
+    """message_id, transaction_id, user_id, amount, currency, country, type,
+       timestamp_ts AS event_time""",
+)
 
 
 def stream_peak_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty folder with a name of its own below the shared folder."""
-    folder = f"{shared_folder(spark)}/swipewatch/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """Make an empty folder with a name of its own, by default below the shared folder."""
+    folder = f"{parent or shared_folder(spark) + '/swipewatch'}/{purpose}-{uuid.uuid4().hex}"
     make_folder(spark, folder)
     return folder
 

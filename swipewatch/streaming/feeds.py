@@ -7,6 +7,7 @@ broker topic, works off a stored backlog, or replays that backlog one day at a t
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 # A message id holds the broker's partition above this many bits of offset.
 _OFFSET_BITS = 48
 
+_POLL_SECONDS = 0.05
+
 
 class Feed:
     """A stream and its pace.
@@ -46,10 +49,12 @@ class Feed:
             if self.until_idle:
                 query.processAllAvailable()
                 return
-            while not query.awaitTermination(1):
-                for other in alongside:
-                    if failure := other.exception():
-                        raise failure
+            # An interrupt that arrives during a call to the JVM would break the connection to it.
+            while query.isActive and all(other.isActive for other in alongside):
+                time.sleep(_POLL_SECONDS)
+            for each in (*alongside, query):
+                if not each.isActive:
+                    each.awaitTermination()
 
 
 class DailyFeed(Feed):
@@ -60,10 +65,10 @@ class DailyFeed(Feed):
     checkpoint, which refers to its files: a restart goes on with the day that was interrupted.
     """
 
-    def __init__(self, backlog: Feed, folder: str, time: str = "broker_time"):
+    def __init__(self, backlog: Feed, folder: str, arrival: str = "broker_time"):
         self._backlog = backlog
         self._folder = folder
-        self._day = F.col(time).cast("date")
+        self._day = F.col(arrival).cast("date")
         spark = backlog.stream.sparkSession
         storage.make_folder(spark, f"{folder}/released")
         super().__init__(follow_folder(spark, f"{folder}/released", backlog.stream.schema))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from swipewatch.functions import clock
 from swipewatch.functions.arithmetic import all_present
 from swipewatch.functions.rules import THREE_FLAG_RULES, THREE_FLAGS, RiskRules
-from swipewatch.operators import quality, risk, velocity
+from swipewatch.operators import quality, risk
 from swipewatch.sources import datasets, messages, storage
 from swipewatch.streaming.feeds import Feed, each_batch, follow_folder, running
 from swipewatch.streaming.landing import SHOWN_ROWS
@@ -50,14 +50,10 @@ def land_window_verdicts(
     """
     spark = feed.stream.sparkSession
 
-    def judge(payments: DataFrame) -> DataFrame:
-        seconds = rules.velocity.seconds
-        paired = velocity.with_sliding_windows(payments, "event_time", seconds, "tx_count_5s")
-        return risk.with_three_flags(paired, rules)
-
     def show(batch: DataFrame, _load_id: str) -> None:
         quality.log_preview(batch, "Latest verdicts", SHOWN_ROWS)
 
+    judge = risk.window_verdicts
     storing = _judge_when_complete(feed, judge, output, checkpoint, rules, lateness_seconds)
     view = follow_folder(spark, output, WINDOW_VERDICT_SCHEMA, ignoreMissingFiles="true").select(
         "event_time", "user_id", "amount", "country", *THREE_FLAGS, "flag_score", "is_fraudulent"
@@ -76,19 +72,14 @@ def land_peak_verdicts(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
     """Append one verdict per message, from the busiest of its sliding windows."""
-
-    def judge(payments: DataFrame) -> DataFrame:
-        peaks = velocity.with_peak_count(payments, "event_time", rules.velocity.seconds)
-        counted = peaks.withColumnRenamed("peak_count", "tx_count_5s").drop("fixed_count")
-        return risk.with_three_flags(counted, rules)
-
+    judge = risk.peak_verdicts
     feed.run(_judge_when_complete(feed, judge, output, checkpoint, rules, lateness_seconds))
     return datasets.read_dataset(feed.stream.sparkSession, output, PEAK_VERDICT_SCHEMA)
 
 
 def _judge_when_complete(
     feed: Feed,
-    judge: Callable[[DataFrame], DataFrame],
+    judge: Callable[[DataFrame, str, RiskRules], DataFrame],
     output: str,
     checkpoint: str,
     rules: RiskRules,
@@ -113,8 +104,8 @@ def _judge_when_complete(
             horizon = (known.agg(F.max(second)).first()[0] or 0) - lateness_seconds
             is_backlog = F.lit(previous_load is None)
             complete = is_backlog | second.isNull() | (second + seconds <= horizon)
-            verdicts = judge(known).where(complete & ~F.col("landed")).drop("landed")
-            datasets.append_load(verdicts, output, load_id)
+            verdicts = judge(known, "event_time", rules).where(complete & ~F.col("landed"))
+            datasets.append_load(verdicts.drop("landed"), output, load_id)
             # Landed messages stay for as long as they may share a window with one that is not.
             still_needed = known.where(second + 2 * seconds > horizon)
             held.update(still_needed.withColumn("landed", F.col("landed") | complete), load_id)

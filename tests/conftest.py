@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from swipewatch.operators.skew import HOT_ROWS_SETTING
-from swipewatch.session import overridden
 from tests.awkward_tables import write_tables
+from tests.support import settings
 
 # The tests' jobs are too short to gain from the JVM's optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -36,7 +36,7 @@ def strained(spark):
 
     Its time zone skips the very hour in which the tests' payments lie.
     """
-    with overridden(
+    with settings(
         spark,
         {
             HOT_ROWS_SETTING: "40",

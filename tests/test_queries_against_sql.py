@@ -34,6 +34,7 @@ STATED = [
     (velocity.user_window_fanout, velocity.USER_WINDOW_SUMMARY_SQL),
     (velocity.rolling_five_minute_counts, velocity.ROLLING_COUNTS_SQL),
     (velocity.rapid_burst_episodes, velocity.BURST_EPISODES_SQL),
+    (velocity.sliding_window_verdicts, velocity.STORED_WINDOW_VERDICTS_SQL),
     (velocity.stream_sliding_risk, velocity.WINDOW_VERDICTS_SQL),
     (velocity.stream_peak_risk, velocity.PEAK_VERDICTS_SQL),
     (velocity.stream_final_window_counts, velocity.FINAL_SLIDING_COUNTS_SQL),
