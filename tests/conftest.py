@@ -71,3 +71,8 @@ def empty_dir(tmp_path_factory, data_dir):
     target = str(tmp_path_factory.mktemp("empty"))
     write_tables(target, data_dir, empty=True)
     return target
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

@@ -47,10 +47,18 @@ def table_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def tuples(frame, *columns):
+def files_below(folder):
+    """The time of the last change of every file, by path."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def in_order(rows):
     """The rows as plain tuples in a fixed order, nulls first."""
-    selected = frame.select(*columns) if columns else frame
-    return sorted(map(tuple, selected.collect()), key=_sort_key)
+    return sorted(map(tuple, rows), key=_sort_key)
+
+
+def tuples(frame, *columns):
+    return in_order((frame.select(*columns) if columns else frame).collect())
 
 
 def sql_rows(sql, data_dir):
@@ -70,8 +78,7 @@ def assert_matches_sql(frame, sql, data_dir):
     assert actual.num_rows == expected.num_rows
     names = sorted(types, key=lambda name: types[name] == "double")
     ordered = [
-        sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key)
-        for table in (actual, expected)
+        in_order(zip(*(table[name].to_pylist() for name in names))) for table in (actual, expected)
     ]
     for got, wanted in zip(*ordered):
         assert all(map(_agree, got, wanted)), f"{names}\n{got}\n{wanted}"
@@ -86,6 +93,16 @@ def roc_auc(labelled_scores):
     return won / (len(positives) * len(negatives))
 
 
+def f1_by_threshold(labelled_scores):
+    """For every score, the F1 of predicting label 1 from that score on."""
+    pairs = sorted(labelled_scores, key=lambda pair: -pair[1])
+    positives, hits, f1 = sum(label for label, _ in pairs), 0, {}
+    for flagged, (label, score) in enumerate(pairs, start=1):
+        hits += label
+        f1[score] = 2 * hits / (flagged + positives)
+    return f1
+
+
 def final_plan(frame):
     """The physical plan after running it, as text."""
     frame.collect()
