@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame
 from swipewatch.models.classifiers import LogisticModel
 from swipewatch.operators.scaling import scaled_name
 
+# A Newton step this small leaves an error of about its square.
+LAST_STEP = 1e-6
+MAX_NEWTON_STEPS = 20
+
 
 def fit_logistic(
     scaled: DataFrame,
@@ -18,7 +23,6 @@ def fit_logistic(
     label: str,
     iterations: int = 10,
     penalty: float = 0.0,
-    tolerance: float = 1e-6,
 ) -> LogisticModel:
     """Minimise the mean logistic loss plus ``penalty`` times the sum of the squared weights."""
     assembler = VectorAssembler(inputCols=list(map(scaled_name, features)), outputCol="features")
@@ -27,7 +31,38 @@ def fit_logistic(
         family="binomial",
         maxIter=iterations,
         regParam=2 * penalty,
-        tol=tolerance,
         standardization=False,
     ).fit(assembler.transform(scaled).select("features", label))
     return LogisticModel(tuple(features), fitted.intercept, tuple(map(float, fitted.coefficients)))
+
+
+def fit_to_optimum(
+    scaled: DataFrame, features: Sequence[str], label: str, penalty: float
+) -> LogisticModel:
+    """The exact minimum for :func:`fit_logistic`, given a positive penalty and both labels.
+
+    Spark ML stops when the loss no longer falls, which leaves half of the weights' digits open.
+    From there, two or three Newton steps of one aggregation each settle the rest.
+    """
+    model = fit_logistic(scaled, features, label, iterations=100, penalty=penalty)
+    for _ in range(MAX_NEWTON_STEPS):
+        step = _newton_step(scaled, model, label, penalty)
+        intercept, *weights = (np.array([model.intercept, *model.weights]) + step).tolist()
+        model = LogisticModel(model.features, intercept, tuple(weights))
+        if np.abs(step).max() < LAST_STEP:
+            return model
+    raise RuntimeError(f"The logistic fit did not converge in {MAX_NEWTON_STEPS} Newton steps")
+
+
+def _newton_step(scaled: DataFrame, model: LogisticModel, label: str, penalty: float) -> np.ndarray:
+    terms = ["1", *map(scaled_name, model.features)]
+    rows, columns = np.triu_indices(len(terms))
+    slopes = [f"avg((_p - {label}) * {term})" for term in terms]
+    bends = [f"avg(_p * (1 - _p) * {terms[i]} * {terms[j]})" for i, j in zip(rows, columns)]
+    means = scaled.withColumn("_p", model.probability()).selectExpr(*slopes, *bends).first()
+
+    ridge = np.diag([0.0, *[2 * penalty] * len(model.weights)])
+    gradient = ridge @ [model.intercept, *model.weights] + means[: len(terms)]
+    hessian = np.empty_like(ridge)
+    hessian[rows, columns] = hessian[columns, rows] = means[len(terms) :]
+    return -np.linalg.solve(hessian + ridge, gradient)

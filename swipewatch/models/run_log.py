@@ -40,7 +40,7 @@ class Run:
 
 
 class RunLog:
-    """The tables ``tracking_runs``, ``run_entries`` and ``notices`` in ``folder``."""
+    """The runs, their entries and confusion matrices, and the notices that lie in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -64,6 +64,10 @@ class RunLog:
             raise LookupError(f"Run {run_id} in {self.folder} has logged no {key}")
         return latest.text_value
 
+    def confusion_matrices(self) -> DataFrame:
+        """One row per choice of a threshold for a model's hold-out, with its named cells."""
+        return tables.read_table_if_any(self.spark, self.folder, "confusion_matrices")
+
     def notices(self) -> DataFrame:
         """What people should be told. Delivering it is left to whoever reads this table."""
         return tables.read_table_if_any(self.spark, self.folder, "notices")
@@ -115,14 +119,14 @@ class RunLog:
             *[entry("metric", key, nothing, F.col(name)) for key, name in metrics.items()],
         )
         facts = [F.lit(experiment), "run_name", F.lit("FINISHED"), F.lit("active"), now, now]
-        additions = {
-            "run_entries": results.select("run_id", F.inline(logged), now),
-            "tracking_runs": results.select("run_id", *facts),
-        }
-        for name, rows in additions.items():
-            stored = tables.read_table_if_any(self.spark, self.folder, name)
-            unseen = rows.toDF(*stored.columns).join(stored, "run_id", "left_anti")
-            unseen.write.mode("append").parquet(tables.table_path(self.folder, name))
+        self.add_unseen_runs("run_entries", results.select("run_id", F.inline(logged), now))
+        self.add_unseen_runs("tracking_runs", results.select("run_id", *facts))
+
+    def add_unseen_runs(self, table: str, rows: DataFrame) -> None:
+        """Append rows, in the columns of the named table, unless their run is in it already."""
+        stored = tables.read_table_if_any(self.spark, self.folder, table)
+        unseen = rows.toDF(*stored.columns).join(stored, "run_id", "left_anti")
+        unseen.write.mode("append").parquet(tables.table_path(self.folder, table))
 
     def _store(self, run: Run, experiment: str, run_name: str, status: str) -> None:
         ended = utc_now()

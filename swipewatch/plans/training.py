@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.models.boosting import FittedTrees, TreeSettings, fit_trees
 from swipewatch.models.cells import training_cells
-from swipewatch.models.logistic import fit_logistic
+from swipewatch.models.logistic import fit_logistic, fit_to_optimum
 from swipewatch.models.registry import ModelRegistry, ModelVersion
 from swipewatch.models.run_log import Run, RunLog
 from swipewatch.models.search import search
@@ -20,7 +20,7 @@ from swipewatch.operators import evaluation, features, quality, splits
 from swipewatch.operators.features import BURST_FEATURES, BURST_LABEL, RISK_FEATURES, RISK_LABEL
 from swipewatch.operators.predictions import decision
 from swipewatch.operators.scaling import Scaling, scaled_name
-from swipewatch.sources import datasets, storage
+from swipewatch.sources import storage
 from swipewatch.sources.tables import small_frame
 
 LOGISTIC_MODEL = "burst_logistic"
@@ -132,7 +132,7 @@ def record_best_thresholds(holdout: DataFrame, tracking: str) -> DataFrame:
     params = {name: name for name in ("model_id", "best_threshold")}
     run_log.record_results(runs, "threshold_selection", params, metrics)
     matrices = runs.select("run_id", "model_id", evaluation.named_confusion_matrix())
-    datasets.replace_dataset(matrices, f"{tracking}/artifacts/confusion_matrices")
+    run_log.add_unseen_runs("confusion_matrices", matrices)
     return report
 
 
@@ -147,7 +147,7 @@ def odds_factors(landed: DataFrame, penalty: float = 0.005) -> DataFrame:
     factors: Sequence[float | None] = [None] * len(terms)
     scaling = Scaling.fit(rows, [*RISK_FEATURES, RISK_LABEL])
     if scaling.deviations[RISK_LABEL] > 0:
-        model = fit_logistic(scaling.apply(rows), RISK_FEATURES, RISK_LABEL, 200, penalty, 1e-15)
+        model = fit_to_optimum(scaling.apply(rows), RISK_FEATURES, RISK_LABEL, penalty)
         factors = [math.exp(value) for value in (model.intercept, *model.weights)]
     schema = "term string, odds_factor double"
     return small_frame(landed.sparkSession, list(zip(terms, factors)), schema)

@@ -15,6 +15,7 @@ _PAYMENT = (
     "transaction_id string, user_id string, amount double, currency string, country string, "
     "type string, merchant string"
 )
+_PREDICTED = "struct<predicted_non_fraud: bigint, predicted_fraud: bigint>"
 MESSAGE_SCHEMA = "message_id bigint, message_key string, value binary, broker_time timestamp_ntz"
 
 SCHEMAS = {
@@ -39,6 +40,10 @@ SCHEMAS = {
         "run_id string, kind string, entry_key string, text_value string, number_value double, "
         "logged_at timestamp_ntz"
     ),
+    "confusion_matrices": (
+        "run_id string, model_id bigint, "
+        f"confusion_matrix struct<actual_non_fraud: {_PREDICTED}, actual_fraud: {_PREDICTED}>"
+    ),
     "notices": "subject string, body string, recorded_at timestamp_ntz",
     "fx_rates": "currency string, rate double",
     "model_versions": (
