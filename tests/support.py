@@ -37,10 +37,20 @@ def messages_frame(spark, values, first_id=0, arrival=0):
     return small_frame(spark, rows, MESSAGE_SCHEMA)
 
 
-def deliver(spark, inbox, values, first_id=0, arrival=0):
-    """Add one file of messages to a folder that a stream reads."""
-    frame = messages_frame(spark, values, first_id, arrival)
-    frame.coalesce(1).write.mode("append").parquet(inbox)
+def fail_first(monkeypatch, owner, name, times, after_working=False):
+    """Make the first calls of a function fail. Returns a list that grows with every call."""
+    original, calls = getattr(owner, name), []
+
+    def unreliable(*args, **kwargs):
+        calls.append(args)
+        if len(calls) > times:
+            return original(*args, **kwargs)
+        if after_working:
+            original(*args, **kwargs)
+        raise OSError("provoked by the test")
+
+    monkeypatch.setattr(owner, name, unreliable)
+    return calls
 
 
 def table_rows(data_dir, name):
