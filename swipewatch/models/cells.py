@@ -32,14 +32,14 @@ BIN_EDGES = {
 
 
 def training_cells(rows: DataFrame) -> DataFrame:
-    """Count labelled rows with filled features, as ``copies``, by their bins, label and any fold."""
+    """Count labelled rows with filled features, as ``copies``, by bins, label and any fold."""
     keys = [name for name in (RISK_LABEL, "fold") if name in rows.columns]
     bins = [_bin_number(feature).alias(feature) for feature in RISK_FEATURES]
     return pin(rows.groupBy(*bins, *keys).agg(F.count("*").alias("copies")))
 
 
 def with_lowest_values(cells: DataFrame) -> DataFrame:
-    """Replace each bin number by the lowest value in that bin, so that trees can score the cells."""
+    """Replace each bin number by the bin's lowest value, so that trees can score the cells."""
     lowest = {name: F.lit([-math.inf, *map(float, edges)]) for name, edges in BIN_EDGES.items()}
     return cells.withColumns({name: F.get(values, name) for name, values in lowest.items()})
 

@@ -20,7 +20,7 @@ _LEAST_GAIN = 1e-6
 
 
 class Trial:
-    """One setting on cells with ``bins`` by feature, and ``negatives`` and ``positives`` by fold."""
+    """One setting on cells with ``bins`` by feature, ``negatives`` and ``positives`` by fold."""
 
     def __init__(self, cells: pa.Table, settings: Mapping[str, float], seed: int):
         bins, negatives, positives = (
@@ -54,7 +54,7 @@ class Trial:
         return float(np.mean(scores))
 
     def trees(self) -> pa.Table:
-        """A row per tree grown on all folds. Forks are in level order; without gain, all go left."""
+        """A row per tree grown on all folds, its forks in level order; without gain all go left."""
         return pa.Table.from_pylist(self._boost(folds=np.ones(self._positives.shape[1]))[0])
 
     def _boost(self, folds: np.ndarray) -> tuple[list[dict], np.ndarray]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock
@@ -34,12 +36,16 @@ def with_lag(messages: DataFrame, time: str) -> DataFrame:
     return seen.withColumn("lag_micros", F.greatest(behind, F.lit(0)))
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Of each transaction id, the message that arrived first; ties go to the lowest message id."""
+def first_deliveries(messages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Of each transaction id, the message that arrived first, and the aggregates ``extra``.
+
+    Ties go to the lowest message id.
+    """
     content = [name for name in messages.columns if name not in ("transaction_id", *ARRIVAL_ORDER)]
     return (
         messages.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, *content)).alias("_first"))
-        .select("transaction_id", "_first.*")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, *content)).alias("_first"), *extra)
+        .select("*", "_first.*")
+        .drop("_first")
     )

@@ -86,10 +86,9 @@ def confusion_at(scores: DataFrame, by: By, thresholds: Mapping[str, float]) ->
 def class_metrics(scores: DataFrame, by: By, threshold: float = NEUTRAL_THRESHOLD) -> DataFrame:
     """Metrics with each label as the positive one; scores strictly above the threshold are 1."""
     cells = confusion_cells(F.col("label"), F.col("score") > threshold)
-    mirrored = {"tp": "tn", "fp": "fn", "fn": "fp", "tn": "tp"}
+    mirrored = [F.col(cell).alias(name) for name, cell in zip(CELLS, reversed(CELLS))]
     views = F.array(
-        F.struct(F.lit(0).alias("label"), *[F.col(old).alias(new) for new, old in mirrored.items()]),
-        F.struct(F.lit(1).alias("label"), *mirrored),
+        F.struct(F.lit(0).alias("label"), *mirrored), F.struct(F.lit(1).alias("label"), *CELLS)
     )
     support, both_labels = F.col("tp") + F.col("fn"), Window.partitionBy(*by)
     metrics = confusion_metrics()

@@ -50,7 +50,7 @@ def burst_features(payments: DataFrame, limit: VelocityLimit = SPREE) -> DataFra
 
 
 def with_event_clock(landed: DataFrame) -> DataFrame:
-    """Add hour and weekday of ``event_time`` as stored. Rows without that column stay as they are."""
+    """Add hour and weekday of ``event_time`` as stored, if the rows have that column."""
     if "event_time" not in landed.columns:
         return landed
     return landed.withColumns(

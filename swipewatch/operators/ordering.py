@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import named
-from swipewatch.operators.skew import broadcast_if_small
+from swipewatch.operators.skew import broadcast_if_small, shuffle_width
 from swipewatch.sources.storage import pin
 
 # Up to this many totals, a few numbers each, are broadcast to the rows.
@@ -24,9 +24,11 @@ Order = Sequence[Column | str]
 
 def with_positions(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``position``, counting from 1 in ``order`` within each group, and ``group_size``."""
-    ranged = _in_ranges(rows, by, order).sortWithinPartitions(*by, *order)
+    # Left to choose their number, Spark would merge ranges of equal rows for their small size.
+    ranged = rows.repartitionByRange(shuffle_width(rows), *by, *order)
     # These ids are consecutive within a range, which spares shuffling the rows a second time.
-    numbered = pin(ranged.withColumn("_serial", F.monotonically_increasing_id()))
+    serial = F.monotonically_increasing_id()
+    numbered = _pin_ranges(ranged.sortWithinPartitions(*by, *order).withColumn("_serial", serial))
     ranges = numbered.groupBy("_range", *by).agg(
         F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )
@@ -68,7 +70,7 @@ def _with_running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    ranged = pin(_in_ranges(rows, by, order))
+    ranged = _pin_ranges(rows.repartitionByRange(*by, *order))
     ranges = ranged.groupBy("_range", *by).agg(*[aggregate(name).alias(name) for name in columns])
     group = Window.partitionBy(*by)
     earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,9 +85,9 @@ def _with_running(
     return _join_ranges(ranged, ranges, by, offsets).select(*rows.columns, *results)
 
 
-def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Number the ranges. Their bounds are sampled, so pin the result before reading it twice."""
-    return rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+def _pin_ranges(ranged: DataFrame) -> DataFrame:
+    """Number the ranges and pin them: their bounds are sampled, and could differ the next time."""
+    return pin(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _join_ranges(

@@ -1,4 +1,4 @@
-"""Watching stored predictions: how many are fraud, how they change, and how they meet the labels."""
+"""Watching stored predictions: how many are fraud, how they change, and how they meet labels."""
 
 from __future__ import annotations
 
@@ -118,7 +118,8 @@ def verdict_changes(predictions: DataFrame) -> DataFrame:
 
 def agreement_with_labels(predictions: DataFrame, landed: DataFrame) -> DataFrame:
     """Per run date, the confusion cells against each payment's greatest landed label."""
-    labels = _identified(landed).groupBy("transaction_id").agg(F.max("is_fraudulent").alias("label"))
+    greatest_label = F.max("is_fraudulent").alias("label")
+    labels = _identified(landed).groupBy("transaction_id").agg(greatest_label)
     # Counting first leaves a hot or missing id at most two rows per date to join.
     verdicts = predictions.groupBy("transaction_id", "run_date", "predicted_fraud").count()
     label, copies, metrics = F.col("label"), F.col("count"), confusion_metrics()

@@ -19,12 +19,14 @@ REPORTED_METRICS = {
 
 
 def newest_first(runs: DataFrame, experiment: str | None = None) -> DataFrame:
-    """The active runs, of one experiment or of all, numbered from the latest in their experiment."""
+    """The active runs of one experiment or of all, numbered from their experiment's latest."""
     listed = _active(runs).select("run_id", "experiment", "status", "start_time")
     if experiment is not None:
         listed = listed.where(F.col("experiment") == experiment)
     numbered = with_positions(listed, ["experiment"], [F.desc("start_time"), "run_id"])
-    return numbered.withColumnsRenamed({"position": "run_position", "group_size": "experiment_runs"})
+    return numbered.withColumnsRenamed(
+        {"position": "run_position", "group_size": "experiment_runs"}
+    )
 
 
 def final_metrics(runs: DataFrame, entries: DataFrame) -> DataFrame:

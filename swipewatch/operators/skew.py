@@ -21,7 +21,7 @@ from swipewatch.functions.arithmetic import all_present, named
 
 # A group is hot from about this many rows on.
 HOT_ROWS_SETTING = "spark.swipewatch.hotKeyRows"
-DEFAULT_HOT_ROWS = 200_000
+DEFAULT_HOT_ROWS = 100_000
 
 # How many rows of a group that is just hot the sample should hold.
 SAMPLED_PER_HOT_GROUP = 50
@@ -54,6 +54,11 @@ def find_hot(rows: DataFrame, *groupings: Keys) -> list[Column | None]:
     return [digest.isin(values) if values else None for digest, values in zip(digests, found)]
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Keys, hot: Column | None) -> DataFrame:
     """Left-join a table of any size with one row per key, given ``hot`` from :func:`find_hot`.
 
@@ -63,8 +68,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Keys, hot: Column | Non
     added = [name for name in table.columns if name not in keys]
     if hot is None:
         return rows.join(table, list(keys), "left").select(*rows.columns, *added)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(hot, partitions).otherwise(1)
+    lanes = F.when(hot, shuffle_width(rows)).otherwise(1)
     spread = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     # A key is recognised as hot by its hash, which depends on its type.
     alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})

@@ -288,11 +288,12 @@ def _counted_seconds(
 
 
 def _window_openers(payments: DataFrame, time: str, seconds: int) -> DataFrame:
-    """The occupied seconds, with ``opened``: the counts of the windows in which each is the first."""
+    """The occupied seconds, with the counts of the windows that each is first in as ``opened``."""
     second = F.col("second")
     idle = second - F.lag(second).over(Window.partitionBy(*_USER_BLOCK).orderBy(second))
     opened = F.slice("window_counts", 1, F.least(idle, F.lit(seconds)).cast("int"))
-    return _counted_seconds(payments, time, seconds).withColumn("opened", opened).where(_is_at_home())
+    counted = _counted_seconds(payments, time, seconds)
+    return counted.withColumn("opened", opened).where(_is_at_home())
 
 
 def _with_window_counts(payments: DataFrame, time: str, seconds: int) -> DataFrame:

@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipewatch.queries import (
-    audits,
-    evaluation,
-    ingestion,
-    monitoring,
-    preparation,
-    rules,
-    scoring,
-    training,
-    velocity,
-)
+from swipewatch import queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (audits, evaluation, ingestion, monitoring, preparation, rules, scoring, training, velocity)
+_HELPER_MODULES = ("catalog", "common")
 
 
 def queries_by_name() -> dict[str, Query]:
-    """The public functions that the topic modules define."""
+    """The public functions that the modules of this package define."""
+    topics = [
+        importlib.import_module(f"{queries.__name__}.{module.name}")
+        for module in pkgutil.iter_modules(queries.__path__)
+        if module.name not in _HELPER_MODULES
+    ]
     return {
         name: function
-        for topic in TOPICS
+        for topic in topics
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }

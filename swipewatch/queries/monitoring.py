@@ -45,7 +45,8 @@ def run_date_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_ALERTS_SQL = """
-    SELECT *, fraud_ratio > 0.05 AS alert, alert AND coalesce(previous_ratio, 0) <= 0.05 AS new_alert
+    SELECT *, fraud_ratio > 0.05 AS alert,
+           alert AND coalesce(previous_ratio, 0) <= 0.05 AS new_alert
     FROM (SELECT run_date, count(*) AS row_count, avg(predicted_fraud) AS fraud_ratio,
                  avg(fraud_probability) AS mean_probability,
                  lag(avg(predicted_fraud)) OVER (ORDER BY run_date) AS previous_ratio
@@ -83,7 +84,7 @@ def rethreshold_prediction_date(
     run_date: date | None = None,
     threshold: float = NEUTRAL_THRESHOLD,
 ) -> DataFrame:
-    """A copy of the stored predictions in which one date, by default the latest, is decided anew."""
+    """A copy of the stored predictions with one date, by default the latest, decided anew."""
     stored, folder = _stored(spark, data_dir), new_folder(spark, "rethreshold")
     datasets.replace_dataset(stored, folder, ["run_date"])
     if run_date := run_date or _latest_run_date(stored):
@@ -98,7 +99,7 @@ RETHRESHOLDED_PREDICTIONS_SQL = """
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current prediction per payment: the table of the earlier dates, merged with the latest."""
+    """One current prediction per payment: the earlier dates' table, merged with the latest."""
     stored, table = _stored(spark, data_dir), new_folder(spark, "current-predictions")
     latest = F.lit(_latest_run_date(stored)).cast("date")
     scoring.merge_into_current(stored.where(F.col("run_date") < latest), table)

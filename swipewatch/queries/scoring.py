@@ -37,7 +37,7 @@ def _trees(spark: SparkSession, data_dir: str, stage: str = "Production") -> Cla
 
 
 def score_logistic_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Score the stored payments with the logistic model of a run, by default the latest version's."""
+    """Score the stored payments with a run's logistic model, by default the latest version."""
     at = Locations.below(new_folder(spark, "logistic-scoring"))
     run_id = run_id or ModelRegistry(spark, data_dir).load(LOGISTIC_MODEL).run_id
     payments = read_table(spark, data_dir, "card_transactions")

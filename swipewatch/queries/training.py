@@ -20,7 +20,7 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the burst features and train the logistic model; return each row's split and score."""
+    """Prepare burst features and train the logistic model; return each row's split and score."""
     at = Locations.below(new_folder(spark, "logistic"))
     payments = read_table(spark, data_dir, "card_transactions")
     preparation.prepare_burst_features(payments, at.model_ready)
@@ -147,7 +147,8 @@ FINAL_METRICS_SQL = """
         WHERE if(kind = 'param', text_value IS NOT NULL, number_value IS NOT NULL)
         QUALIFY row_number() OVER (
             PARTITION BY run_id, kind, entry_key
-            ORDER BY logged_at DESC, if(kind = 'param', text_value, '') DESC, number_value DESC) = 1),
+            ORDER BY logged_at DESC, if(kind = 'param', text_value, '') DESC,
+                     number_value DESC) = 1),
     logged AS (
         SELECT run_id,
             max(text_value) FILTER (kind = 'param' AND entry_key = 'model_type') AS model_type,

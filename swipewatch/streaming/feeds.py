@@ -102,7 +102,7 @@ def folder_stream(
 def follow_folder(
     spark: SparkSession, path: str, schema: StructType | str, **options: str
 ) -> DataFrame:
-    """The rows of all Parquet files that appear below ``path``, whatever their folders are called."""
+    """The rows of all Parquet files that appear below ``path``, in folders of any name."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     return reader.parquet(path)
 

@@ -125,35 +125,28 @@ def land_with_history_flags(
 def land_first_deliveries(feed: Feed, output: str, checkpoint: str) -> DataFrame:
     """Keep the first delivery of each payment, however long its copies take to arrive.
 
-    The landed rows are themselves the memory of which ids were seen, so it needs no expiry and
-    outlives restarts. If a delivery turns up after a later one has landed, it is added and marked
-    ``supersedes``; the rows returned are free of the deliveries that it supersedes.
+    The checkpoint remembers every id, so a batch never reads what has landed. If a delivery turns
+    up after a later one has landed, it is added and marked ``supersedes``; the rows returned are
+    free of the deliveries that it supersedes.
     """
     spark, fields = feed.stream.sparkSession, ["transaction_id", "user_id", "amount"]
     deliveries = messages.decode_payments(feed.stream, fields).select(
         "transaction_id", "message_id", "broker_time", "user_id", "amount", "timestamp_utc"
     )
-    ledger = StructType([*deliveries.schema]).add("supersedes", "boolean")
-    ledger.add(datasets.LOAD_COLUMN, "string")
-    arrival = F.struct(*arrivals.ARRIVAL_ORDER)
+    # In a stream the current time is that of the batch, and stays the same if it is redone.
+    stamped, batch_time = deliveries.withColumn("_batch", F.current_timestamp()), F.col("_batch")
+    span = [F.min(batch_time).alias("_first_batch"), F.max(batch_time).alias("_last_batch")]
+    news = (
+        arrivals.first_deliveries(stamped, span)
+        .where(batch_time == F.col("_last_batch"))
+        .select(*deliveries.columns, (batch_time > F.col("_first_batch")).alias("supersedes"))
+    )
 
     def land(batch: DataFrame, load_id: str) -> None:
-        seen = (
-            datasets.read_dataset(spark, output, ledger)
-            .where(F.col(datasets.LOAD_COLUMN) != load_id)
-            .groupBy("transaction_id")
-            .agg(F.min(arrival).alias("_seen"))
-        )
-        news = (
-            arrivals.first_deliveries(batch)
-            .join(seen, "transaction_id", "left")
-            .where(F.col("_seen").isNull() | (arrival < F.col("_seen")))
-            .select(*deliveries.columns, F.col("_seen").isNotNull().alias("supersedes"))
-        )
-        datasets.append_load(news, output, load_id)
+        datasets.append_load(batch, output, load_id)
 
     storage.make_folder(spark, output)
-    feed.run(each_batch(deliveries, land, checkpoint))
-    stored = datasets.read_dataset(spark, output, ledger)
+    feed.run(each_batch(news, land, checkpoint).outputMode("update"))
+    stored = datasets.read_dataset(spark, output, news.schema)
     in_order = stored.where("supersedes").isEmpty()
     return (stored if in_order else arrivals.first_deliveries(stored)).select(*deliveries.columns)

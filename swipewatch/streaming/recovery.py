@@ -24,7 +24,7 @@ def restart_drill(raw: DataFrame, folder: str) -> DataFrame:
 
     The first start sees the messages before the latest arrival day and stops. The second sees all
     and crashes after writing. The third redoes that batch, and the fourth finds nothing to do.
-    Every message should come back once, with ``after_restart`` set unless the first start landed it.
+    Every message should come back once, marked ``after_restart`` unless the first start landed it.
     """
     spark, inbox, output = raw.sparkSession, f"{folder}/inbox", f"{folder}/landed"
     day = F.col("broker_time").cast("date")

@@ -71,7 +71,8 @@ def test_estimates_hold_where_many_scores_crowd(spark):
     rows = [(model, *pair) for model, pairs in by_model.items() for pair in pairs]
     scores = small_frame(spark, rows, "model_id long, label int, score double")
     assert_areas_are_close(evaluation.estimated_roc_auc(scores, ["model_id"]), by_model)
-    assert_thresholds_are_nearly_best(evaluation.near_best_threshold(scores, ["model_id"]), by_model)
+    thresholds = evaluation.near_best_threshold(scores, ["model_id"])
+    assert_thresholds_are_nearly_best(thresholds, by_model)
 
 
 def test_thresholds_are_found_for_more_models_than_may_be_broadcast(

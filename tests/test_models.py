@@ -45,8 +45,8 @@ def night_frauds(size=600):
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    schema = ", ".join([*(f"{name} double" for name in RISK_FEATURES), f"{RISK_LABEL} int, fold int"])
-    return small_frame(spark, list(night_frauds()), schema)
+    features = ", ".join(f"{name} double" for name in RISK_FEATURES)
+    return small_frame(spark, list(night_frauds()), f"{features}, {RISK_LABEL} int, fold int")
 
 
 @pytest.fixture(scope="module")

@@ -30,9 +30,10 @@ def test_high_value_is_strictly_above_the_limit_in_dollars(spark):
 
 
 def test_foreign_needs_both_currency_and_country_known_and_away(spark):
-    places = [("EUR", "DE"), ("usd", "US"), ("EUR", "UK"), ("USD", "DE"), (None, "DE"), ("EUR", None)]
-    rows = flagged(spark, [payment(currency=unit, country=land) for unit, land in places])
-    assert tuples(rows.where("is_foreign_tx = 1"), "currency", "country") == places[:2]
+    away = [("EUR", "DE"), ("usd", "US")]
+    others = [("EUR", "UK"), ("USD", "DE"), (None, "DE"), ("EUR", None)]
+    rows = flagged(spark, [payment(currency=unit, country=land) for unit, land in away + others])
+    assert tuples(rows.where("is_foreign_tx = 1"), "currency", "country") == away
 
 
 def test_an_amount_can_only_stand_out_among_eleven(spark):
