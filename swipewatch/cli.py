@@ -54,6 +54,12 @@ def inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     return preparation.inspect_dataset(spark.read.parquet(landed), landed)
 
 
+def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the model-ready dataset with the features and labels of the landed rows."""
+    at = _locations(args)
+    return preparation.prepare_risk_features(spark, at.landed, at.model_ready)
+
+
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Prepare the landed rows, train boosted trees on them and register the model."""
     return chains.training_chain(spark, _locations(args), args.model, _candidates(args))
@@ -134,9 +140,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def build_parser() -> ArgumentParser:
     """The parser of all commands. It leaves the function that runs a command in ``job``."""
     parser = ArgumentParser("swipewatch", description=__doc__)
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
+    _add_pairs(parser, "--conf", "a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Job, *groups: Options) -> ArgumentParser:
@@ -150,6 +154,7 @@ def build_parser() -> ArgumentParser:
     command(land, _workspace_options, _feed_options, _rates_option)
     command(backfill, _workspace_options, _rates_option).add_argument("--payments", required=True)
     command(inspect, _workspace_options)
+    command(prepare, _workspace_options)
     command(train, _workspace_options, _training_options)
     command(promote, _workspace_options, _stage_options).add_argument("--version", type=int)
     command(score, _workspace_options, _stage_options, _decision_options, _alert_option)
@@ -172,8 +177,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("swipewatch").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    spark = build_session(f"swipewatch {args.job.__name__}", settings)
+    spark = build_session(f"swipewatch {args.job.__name__}", dict(args.conf))
     try:
         args.job(spark, args).show(truncate=False)
     except KeyboardInterrupt:
@@ -181,6 +185,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _add_pairs(parser: ArgumentParser, option: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    parser.add_argument(
+        option, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )
+
+
 def _workspace_options(parser: ArgumentParser) -> None:
     parser.add_argument("workspace", help="the folder below which the jobs keep their data")
     for location in fields(Locations):
@@ -197,16 +211,18 @@ def _feed_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--messages", metavar="PATH", help="a Parquet dataset of messages")
     source.add_argument("--broker", nargs=2, metavar=("SERVERS", "TOPIC"), help="a Kafka topic")
+    _add_pairs(parser, "--source-option", "for the source, such as maxFilesPerTrigger=1000")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", help="keep running, with a batch every, say, '30 seconds'")
     pace.add_argument("--by-day", action="store_true", help="make a batch of each arrival day")
 
 
 def _feed(spark: SparkSession, args: Namespace) -> Feed:
+    options = dict(args.source_option)
     if args.broker:
-        feed = Feed(broker_stream(spark, *args.broker), args.interval)
+        feed = Feed(broker_stream(spark, *args.broker, **options), args.interval)
     else:
-        feed = Feed(folder_stream(spark, args.messages), args.interval)
+        feed = Feed(folder_stream(spark, args.messages, **options), args.interval)
     return DailyFeed(feed, f"{_locations(args).checkpoint}/replay") if args.by_day else feed
 
 

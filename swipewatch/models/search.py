@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from statistics import fmean
 
@@ -93,21 +93,34 @@ def _counts_by_fold(cells: DataFrame) -> DataFrame:
     return grouped.agg(by_fold(0).alias("negatives"), by_fold(1).alias("positives"))
 
 
-def _f1_in_tasks(counts: DataFrame, candidates: Sequence[TreeSettings]) -> list[float]:
+def _run_trials(
+    counts: DataFrame,
+    candidates: Sequence[TreeSettings],
+    outcome: Callable[[int, trial.Trial], pa.Table],
+    schema: str,
+) -> list[Row]:
+    """Give each candidate a task, and gather what ``outcome`` makes of its number and trial."""
     all_settings = list(map(asdict, candidates))
 
-    def cross_validate(table: pa.Table) -> pa.Table:
-        number = table["candidate"][0].as_py()
-        f1 = trial.Trial(table, all_settings[number], SEED).mean_f1()
-        return pa.table({"candidate": [number], "f1": [f1]})
+    def run(cells: pa.Table) -> pa.Table:
+        number = cells["candidate"][0].as_py()
+        return outcome(number, trial.Trial(cells, all_settings[number], SEED))
 
-    scores = (
+    return (
         counts.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
         .repartitionById(len(candidates), "candidate")
         .groupBy("candidate")
-        .applyInArrow(cross_validate, "candidate bigint, f1 double")
+        .applyInArrow(run, schema)
+        .collect()
     )
-    return [row.f1 for row in sorted(scores.collect())]
+
+
+def _f1_in_tasks(counts: DataFrame, candidates: Sequence[TreeSettings]) -> list[float]:
+    def judge(number: int, each: trial.Trial) -> pa.Table:
+        return pa.table({"candidate": [number], "f1": [each.mean_f1()]})
+
+    scores = _run_trials(counts, candidates, judge, "candidate long, f1 double")
+    return [row.f1 for row in sorted(scores)]
 
 
 def _f1_distributed(cells: DataFrame, candidates: Sequence[TreeSettings]) -> list[float]:
@@ -126,12 +139,7 @@ def _f1_distributed(cells: DataFrame, candidates: Sequence[TreeSettings]) -> lis
 
 
 def _fit_in_task(counts: DataFrame, settings: TreeSettings, classes: ClassCounts) -> FittedTrees:
-    plain_settings = asdict(settings)
-
-    def fit(table: pa.Table) -> pa.Table:
-        return trial.Trial(table, plain_settings, SEED).trees()
-
-    trees = counts.groupBy().applyInArrow(fit, _TREE_SCHEMA).collect()
+    trees = _run_trials(counts, [settings], lambda _, only: only.trees(), _TREE_SCHEMA)
     gains = sum(np.bincount(tree.features, tree.gains, len(RISK_FEATURES)) for tree in trees)
     importances = dict(zip(RISK_FEATURES, (gains / (gains.sum() or 1)).tolist()))
     ensemble = TreeEnsemble(RISK_FEATURES, 0.0, tuple(map(_subtree, trees)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.arithmetic import named, ratio_or_zero
 from swipewatch.operators.features import labelled
 from swipewatch.operators.ordering import with_running_sums
-from swipewatch.operators.skew import broadcast_if_small
+from swipewatch.operators.skew import look_up_small
 
 CELLS = ("tp", "fp", "fn", "tn")
 
@@ -207,10 +207,9 @@ def near_best_threshold(scores: DataFrame, by: By) -> DataFrame:
             _quantiles(F.when(F.col("label") == 1, F.col("score")), offset=1).alias("_points"),
         )
     )
-    candidates = broadcast_if_small(sketches, MAX_BROADCAST_SKETCHES)
-    rows = labelled(scores, "label").select(*by, "label", "score").join(candidates, list(by))
+    rows = labelled(scores, "label").select(*by, "label", "score")
     steps = (
-        _with_floor_point(rows)
+        _with_floor_point(look_up_small(rows, sketches, by, MAX_BROADCAST_SKETCHES))
         .groupBy(*by, "positives", "threshold")
         .agg(F.sum("label").alias("hits"), F.count("*").alias("flagged"))
     )

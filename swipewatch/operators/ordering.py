@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import named
-from swipewatch.operators.skew import broadcast_if_small, shuffle_width
+from swipewatch.operators.skew import look_up_small, shuffle_width
 from swipewatch.sources.storage import pin
 
 # Up to this many totals, a few numbers each, are broadcast to the rows.
@@ -95,5 +95,5 @@ def _join_ranges(
 ) -> DataFrame:
     # As a struct, the key also matches where a grouping value is null.
     part = F.struct("_range", *by).alias("_part")
-    lookup = broadcast_if_small(ranges.select(part, *named(offsets)), MAX_BROADCAST_TOTALS)
-    return rows.select("*", part).join(lookup, "_part")
+    totals = ranges.select(part, *named(offsets))
+    return look_up_small(rows.select("*", part), totals, ["_part"], MAX_BROADCAST_TOTALS)

@@ -21,20 +21,20 @@ from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.skew import with_group_figures
 
 # What `with_five_flags` adds to a payment.
-RISK_COLUMNS = {
-    "amount_usd": "double",
-    "is_high_value": "int",
-    "is_foreign_tx": "int",
-    "tx_count_5s": "bigint",
-    "is_rapid_tx": "int",
-    "avg_amount_user": "double",
-    "std_amount_user": "double",
-    "merchant_count_user": "bigint",
-    "is_new_merchant": "int",
-    "is_amount_anomaly": "int",
-    "flag_score": "int",
-    "is_fraudulent": "int",
-}
+RISK_COLUMNS = (
+    "amount_usd",
+    "is_high_value",
+    "is_foreign_tx",
+    "tx_count_5s",
+    "is_rapid_tx",
+    "avg_amount_user",
+    "std_amount_user",
+    "merchant_count_user",
+    "is_new_merchant",
+    "is_amount_anomaly",
+    "flag_score",
+    "is_fraudulent",
+)
 
 # Batch lengths in seconds, each a whole multiple of the next.
 BATCH_LENGTHS = {"day": 86_400, "hour": 3_600, "minute": 60}

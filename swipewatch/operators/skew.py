@@ -81,12 +81,13 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Keys) -> DataFrame:
     return salted_join(rows, table, keys, *find_hot(rows, keys))
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``frame`` for broadcast if it has at most ``max_rows``, and else for a shuffle join."""
-    head = frame.limit(max_rows + 1).toArrow()
+def look_up_small(rows: DataFrame, table: DataFrame, keys: Keys, max_rows: int) -> DataFrame:
+    """Like :func:`look_up`, but by a broadcast if the table turns out to have few enough rows."""
+    head = table.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return frame.hint("merge")
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+        return look_up(rows, table.hint("merge"), keys)
+    whole = table.sparkSession.createDataFrame(head, table.schema)
+    return salted_join(rows, F.broadcast(whole), keys, hot=None)
 
 
 def with_group_figures(

@@ -16,6 +16,7 @@ from swipewatch.functions.arithmetic import all_present, named
 from swipewatch.functions.rules import BURST, SPREE, VelocityLimit
 from swipewatch.operators.ordering import with_running_sums
 from swipewatch.operators.skew import with_group_figures, with_step_figures
+from swipewatch.sources.storage import pin
 
 # For sliding and rolling windows, a user's time line is cut into blocks of this length.
 BLOCK_SECONDS = 3_600
@@ -107,7 +108,7 @@ def with_user_window_summary(
         )
 
     def from_steps(steps: DataFrame) -> DataFrame:
-        windows = steps.withColumnRenamed("copies", "own_tx_count")
+        windows = pin(steps.withColumnRenamed("copies", "own_tx_count"))
         hot_users = windows.groupBy("user_id").agg(*named(user_figures(F.lit(True))))
         return windows.join(F.broadcast(hot_users), "user_id")
 

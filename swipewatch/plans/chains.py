@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 from typing import TypeVar
 
@@ -37,6 +38,13 @@ class Locations:
     predictions: str
     tracking: str
 
+    def __post_init__(self) -> None:
+        # A stage replaces what lies in its location, and must not take another's data with it.
+        folders = {name: path.rstrip("/") + "/" for name, path in asdict(self).items()}
+        for inner, outer in itertools.permutations(folders, 2):
+            if folders[inner].startswith(folders[outer]):
+                raise ValueError(f"The location of {inner} lies within that of {outer}")
+
     @classmethod
     def below(cls, root: str, **elsewhere: str) -> Locations:
         """One folder per location in ``root``, except for those given by name."""
@@ -178,7 +186,7 @@ def _prepare_and_train(
     stage: str,
 ) -> tuple[DataFrame, training.Training]:
     def prepare() -> DataFrame:
-        return preparation.prepare_risk_features(spark.read.parquet(at.landed), at.model_ready)
+        return preparation.prepare_risk_features(spark, at.landed, at.model_ready)
 
     def train() -> training.Training:
         return training.train_trees(

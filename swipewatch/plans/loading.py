@@ -11,16 +11,25 @@ from swipewatch.operators import risk
 from swipewatch.operators.arrivals import local_payments
 from swipewatch.operators.currency import DollarRates
 from swipewatch.sources import datasets, messages, storage
+from swipewatch.sources.tables import LANDED_SCHEMA, as_struct
 
 
 def backfill(
     payments: DataFrame, rates: DollarRates, output: str, rules: RiskRules = FIVE_FLAG_RULES
 ) -> DataFrame:
-    """Flag and label stored payments as one batch, and replace the landed dataset with them."""
-    flagged = risk.with_five_flags(payments, "timestamp_ts", rates, rules)
-    dated = risk.with_local_time(flagged, "timestamp_ts")
-    columns = [*payments.columns, "event_time", "event_date", *risk.RISK_COLUMNS]
-    return datasets.replace_dataset(dated.select(*columns), output, ["event_date"])
+    """Flag and label stored payments as one batch, and replace the landed dataset with them.
+
+    They are laid out as one load of the stream, which can go on to append to them.
+    """
+    timed = payments.withColumnRenamed("timestamp_ts", "timestamp_utc")
+    flagged = risk.with_five_flags(timed, "timestamp_utc", rates, rules)
+    load = (
+        risk.with_local_time(flagged, "timestamp_utc")
+        .to(as_struct(LANDED_SCHEMA))
+        .withColumn(datasets.LOAD_COLUMN, F.lit("backfill"))
+    )
+    stored = datasets.replace_dataset(load, output, ["event_date", datasets.LOAD_COLUMN])
+    return stored.drop(datasets.LOAD_COLUMN)
 
 
 def unify_layouts(current: DataFrame, legacy: DataFrame, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import features, quality, quantiles
@@ -33,17 +33,21 @@ def inspect_dataset(rows: DataFrame, name: str) -> DataFrame:
     return small_frame(rows.sparkSession, per_column, counts.schema)
 
 
-def prepare_risk_features(landed: DataFrame, output: str) -> DataFrame:
+def prepare_risk_features(spark: SparkSession, landed: str, output: str) -> DataFrame:
     """Replace the tree model's training dataset: nine features, nulls as 0, and the label."""
-    prepared = features.risk_features(landed).select(*features.RISK_FEATURES, features.RISK_LABEL)
+    featured = features.risk_features(spark.read.parquet(landed))
+    prepared = featured.select(*features.RISK_FEATURES, features.RISK_LABEL)
     return datasets.replace_dataset(prepared, output)
 
 
-def prepare_burst_features(payments: DataFrame, output: str) -> DataFrame:
+def prepare_burst_features(
+    payments: DataFrame, output: str, scaling: Scaling | None = None
+) -> DataFrame:
     """Replace the logistic model's dataset: complete payments with six features, raw and scaled.
 
     The features are stored as columns and as the vectors ``features_vector`` and
-    ``scaled_features``. The scaling is saved with them, for payments that come later.
+    ``scaled_features``. The scaling is fitted to these payments and saved with them. To score later
+    payments with a model that was trained on these, pass that ``scaling`` when preparing them.
     """
     quality.log_schema(payments, f"{payments.count()} payments before cleaning")
     featured = features.burst_features(payments)
@@ -55,7 +59,7 @@ def prepare_burst_features(payments: DataFrame, output: str) -> DataFrame:
     # Nothing is cached: each figure reads only the columns it needs, and only the write all.
     medians = quantiles.exact_medians(featured, [name for name in IMPUTED_FEATURES if nulls[name]])
     imputed = quantiles.with_imputed(featured, IMPUTED_FEATURES, medians)
-    scaling = Scaling.fit(featured, features.BURST_FEATURES)
+    scaling = scaling or Scaling.fit(featured, features.BURST_FEATURES)
     stored = datasets.replace_dataset(_with_vectors(scaling.apply(imputed)), output)
     scaling.save(payments.sparkSession, f"{output}/{SCALING_FILE}")
     return stored

@@ -48,7 +48,9 @@ DAILY_FLAGGED_MESSAGES_SQL = f"""
 def backfill_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all stored payments with five flags and a fraud label, judged as one batch."""
     payments = read_table(spark, data_dir, "card_transactions")
-    return loading.backfill(payments, stored_rates(spark, data_dir), new_folder(spark, "backfill"))
+    rates, output = stored_rates(spark, data_dir), new_folder(spark, "backfill")
+    landed = loading.backfill(payments, rates, output)
+    return landed.drop("message_id").withColumnRenamed("timestamp_utc", "timestamp_ts")
 
 
 FLAGGED_PAYMENTS_SQL = five_flags_sql("SELECT * FROM card_transactions", "timestamp_ts")

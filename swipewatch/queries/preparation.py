@@ -18,7 +18,7 @@ from swipewatch.queries.common import (
     scaled_sql,
 )
 from swipewatch.sources.storage import new_folder
-from swipewatch.sources.tables import read_table
+from swipewatch.sources.tables import read_table, table_path
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ SCALED_FEATURES_SQL = f"""
 
 def prepare_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tree model's dataset: the nine features and the label of every landed row."""
-    landed = read_table(spark, data_dir, "landed_features")
-    return preparation.prepare_risk_features(landed, new_folder(spark, "risk-features"))
+    landed = table_path(data_dir, "landed_features")
+    return preparation.prepare_risk_features(spark, landed, new_folder(spark, "risk-features"))
 
 
 MODEL_READY_SQL = f"SELECT {ZERO_FILLED_SQL}, is_fraudulent FROM ({RISK_FEATURES_SQL})"

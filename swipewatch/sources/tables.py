@@ -18,6 +18,14 @@ _PAYMENT = (
 _PREDICTED = "struct<predicted_non_fraud: bigint, predicted_fraud: bigint>"
 MESSAGE_SCHEMA = "message_id bigint, message_key string, value binary, broker_time timestamp_ntz"
 
+# What the stream and the backfill both land. A payment that came from no message has no id of one.
+LANDED_SCHEMA = (
+    f"message_id bigint, {_PAYMENT}, timestamp_utc timestamp_ntz, event_time timestamp_ntz, "
+    "event_date date, amount_usd double, is_high_value int, is_foreign_tx int, tx_count_5s bigint, "
+    "is_rapid_tx int, avg_amount_user double, std_amount_user double, merchant_count_user bigint, "
+    "is_new_merchant int, is_amount_anomaly int, flag_score int, is_fraudulent int"
+)
+
 SCHEMAS = {
     "card_transactions": f"{_PAYMENT}, timestamp_ts timestamp_ntz",
     "tx_messages": MESSAGE_SCHEMA,

@@ -32,9 +32,9 @@ _POLL_SECONDS = 0.05
 class Feed:
     """A stream and its pace.
 
-    Without an ``interval``, a run takes all that is waiting as one batch and ends. With one, such
-    as '30 seconds', it starts a batch that often until it is interrupted or, given ``until_idle``,
-    until nothing new has arrived.
+    Without an ``interval``, a run takes all that is waiting and ends; that is one batch unless the
+    source limits their size. With one, such as '30 seconds', it starts a batch that often until it
+    is interrupted or, given ``until_idle``, until nothing new has arrived.
     """
 
     def __init__(self, stream: DataFrame, interval: str | None = None, until_idle: bool = False):
@@ -90,13 +90,13 @@ class DailyFeed(Feed):
 
 
 def folder_stream(
-    spark: SparkSession, path: str, schema: StructType | str = MESSAGE_SCHEMA
+    spark: SparkSession, path: str, schema: StructType | str = MESSAGE_SCHEMA, **options: str
 ) -> DataFrame:
     """The rows of a Parquet dataset, from the earliest, and those of files that are added to it."""
     parent, _, name = path.rpartition("/")
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     source = f"{parent}/{{{name}}}" if storage.is_file(spark, path) else path
-    return spark.readStream.schema(schema).parquet(source)
+    return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
 def follow_folder(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from swipewatch.functions.arithmetic import all_present, indicator
 from swipewatch.functions.rules import FIVE_FLAG_RULES, RiskRules
@@ -12,6 +11,7 @@ from swipewatch.operators import arrivals, baselines, quality, risk
 from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.skew import find_hot, salted_join
 from swipewatch.sources import datasets, messages, storage
+from swipewatch.sources.tables import LANDED_SCHEMA
 from swipewatch.streaming.feeds import Feed, append_to_parquet, each_batch
 
 # How many rows of a batch the monitoring views show.
@@ -31,8 +31,6 @@ def land_with_risk(
     """
     spark = feed.stream.sparkSession
     payments = arrivals.local_payments(feed.stream)
-    added = ", ".join(f"{name} {kind}" for name, kind in risk.RISK_COLUMNS.items())
-    schema = StructType([*payments.schema, *StructType.fromDDL(added)])
     shown = ["event_time", "user_id", "merchant", "amount", *risk.RISK_COLUMNS]
 
     def land(batch: DataFrame, load_id: str) -> None:
@@ -41,12 +39,12 @@ def land_with_risk(
             datasets.append_load(flagged, output, load_id, ["event_date"])
         # Reading a few rows back is far cheaper than computing the batch again to show them.
         folders = datasets.load_folders(spark, output, load_id, ["event_date"])
-        landed = spark.read.schema(schema).parquet(*folders)
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(*folders)
         quality.log_preview(landed.select(*shown), f"Landed load {load_id}", SHOWN_ROWS)
 
     storage.make_folder(spark, output)
     feed.run(each_batch(payments, land, checkpoint))
-    return datasets.read_dataset(spark, output, schema)
+    return datasets.read_dataset(spark, output, LANDED_SCHEMA)
 
 
 def land_legacy_payments(feed: Feed, output: str, checkpoint: str) -> DataFrame:

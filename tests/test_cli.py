@@ -42,15 +42,23 @@ def test_from_legacy_messages_to_logistic_predictions(spark, run, awkward_dir, f
     assert spark.read.parquet(f"{folder}/elsewhere").count() == prepared.count() > 0
 
 
-def test_the_commands_that_need_no_earlier_one(run, awkward_dir, folder):
-    payments, rates, current, legacy = (
-        table_path(awkward_dir, name)
-        for name in ("card_transactions", "fx_rates", "tx_messages", "legacy_messages")
+def test_the_stream_goes_on_from_a_backfill(spark, run, awkward_dir, folder):
+    payments, rates, messages = (
+        table_path(awkward_dir, name) for name in ("card_transactions", "fx_rates", "tx_messages")
     )
+    run("backfill", folder, "--payments", payments, "--rates", rates)
+    assert "hour_of_day" in run("prepare", folder)
+    run("run-all", folder, "--messages", messages, "--source-option", "maxFilesPerTrigger=1")
+    stored, streamed = (spark.read.parquet(path).count() for path in (payments, messages))
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    counts = predictions.selectExpr("count(*)", "count(DISTINCT message_id)")
+    assert counts.first() == (stored + streamed, streamed)
+
+
+def test_the_commands_that_stand_alone(run, awkward_dir, folder):
+    legacy = table_path(awkward_dir, "legacy_messages")
     assert "|25 " in run("check-storage", folder, "--rows", "25")
-    assert "amount_usd" in run("backfill", f"{folder}/a", "--payments", payments, "--rates", rates)
-    assert "window_start" in run("judge-windows", f"{folder}/b", "--messages", legacy)
-    assert "alert" in run("run-all", f"{folder}/c", "--messages", current)
+    assert "window_start" in run("judge-windows", folder, "--messages", legacy)
 
 
 def test_a_query_by_name(spark, run, awkward_dir, folder):

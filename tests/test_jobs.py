@@ -52,6 +52,13 @@ def test_burst_features_are_stored_as_vectors_with_their_scaling(spark, awkward_
     assert list(saved.deviations.values()) == pytest.approx(list(scaler.std))
 
 
+def test_later_payments_can_be_prepared_with_an_earlier_scaling(spark, awkward_dir, folder):
+    halving = Scaling(dict.fromkeys(features.BURST_FEATURES, 2.0))
+    payments = read_table(spark, awkward_dir, "card_transactions")
+    prepared = preparation.prepare_burst_features(payments, folder, halving)
+    assert tuples(prepared.selectExpr("scaled_amount = amount / 2").distinct()) == [(True,)]
+
+
 def test_a_constant_feature_scales_to_zero(spark):
     rows = spark.range(0, 1000, 1, 7).selectExpr("0.1D AS flat")
     assert tuples(Scaling.fit(rows, ["flat"]).apply(rows).distinct()) == [(0.1, 0.0)]
@@ -140,6 +147,12 @@ def test_thresholds_are_logged_once_with_their_confusion_matrices(spark, awkward
     assert len(hits) == 4 and hits[0] == (1, report.tp)
 
 
+@pytest.mark.parametrize("model_ready", ["ws/predictions/", "ws"])
+def test_a_stage_cannot_be_pointed_at_the_data_of_another(model_ready):
+    with pytest.raises(ValueError, match="lies within"):
+        Locations.below("ws", model_ready=model_ready)
+
+
 def test_a_chain_survives_one_failure_of_a_stage(spark, at, monkeypatch):
     calls = fail_first(monkeypatch, preparation, "prepare_risk_features", times=1)
     chains.training_chain(spark, at, candidates=[TreeSettings(trees=1, depth=1)])

@@ -114,9 +114,10 @@ def test_looking_up_equals_a_left_join_even_if_the_key_types_differ(strained):
 
 @pytest.mark.parametrize(("max_rows", "join"), [(50, "BroadcastHashJoin"), (49, "SortMergeJoin")])
 def test_only_a_table_of_checked_size_is_broadcast(spark, max_rows, join):
-    joined = spark.range(100).join(skew.broadcast_if_small(spark.range(50), max_rows), "id")
+    table = spark.range(50).withColumn("twice", 2 * F.col("id"))
+    joined = skew.look_up_small(spark.range(49, 51), table, ["id"], max_rows)
     assert join in final_plan(joined)
-    assert joined.count() == 50
+    assert tuples(joined) == [(49, 98), (50, None)]
 
 
 @pytest.mark.parametrize("broadcast_totals", [0, ordering.MAX_BROADCAST_TOTALS])

@@ -4,6 +4,7 @@ import logging
 import signal
 from collections import Counter
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -84,7 +85,7 @@ def test_an_interrupt_stops_a_live_job_and_a_restart_goes_on(site, monkeypatch):
 
     site.deliver(legacy_message(0))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(feeds.time, "sleep", interrupt_once_landed)
+        patch.setattr(feeds, "time", SimpleNamespace(sleep=interrupt_once_landed))
         landing.land_legacy_payments(site.feed(interval="1 second"), *site.folders)
     site.deliver(legacy_message(1))
     landed = landing.land_legacy_payments(site.feed(), *site.folders)
