@@ -30,6 +30,9 @@ from swipewatch.sources import storage
 from swipewatch.streaming import landing, sliding_risk
 from swipewatch.streaming.feeds import DailyFeed, Feed, broker_stream, folder_stream
 
+SHOWN_ROWS = 40
+
+# The exit status by which shells recognise an interrupt.
 INTERRUPTED = 130
 
 Job = Callable[[SparkSession, Namespace], DataFrame]
@@ -179,7 +182,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("swipewatch").setLevel(logging.INFO)
     spark = build_session(f"swipewatch {args.job.__name__}", dict(args.conf))
     try:
-        args.job(spark, args).show(truncate=False)
+        args.job(spark, args).show(SHOWN_ROWS, truncate=False)
     except KeyboardInterrupt:
         return INTERRUPTED
     return 0

@@ -60,31 +60,18 @@ class FittedTrees:
 def fit_trees(cells: DataFrame, settings: TreeSettings = TreeSettings()) -> FittedTrees:
     """Fit boosted trees in which all positives together weigh as much as all negatives."""
     classes = ClassCounts.of(cells, copies="copies")
-    # Without negatives there is nothing to balance, and a weight of 0 would leave nothing to fit.
-    positive_weight = classes.positive_weight() or 1.0
-    total_weight = classes.negatives + positive_weight * classes.positives
-    class_weight = F.when(F.col(RISK_LABEL) == 1, positive_weight).otherwise(1.0)
-    model = GBTClassifier(
-        labelCol=RISK_LABEL,
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        # Spark ML measures gain per unit of weight, on labels that are twice as far apart.
-        minInfoGain=4 * settings.min_gain / total_weight,
-        minWeightFractionPerNode=min(settings.min_child_weight / total_weight, 0.49),
-        seed=SEED,
-    ).fit(_as_vectors(cells).withColumn("weight", F.col("copies") * class_weight))
-    importances = dict(zip(RISK_FEATURES, model.featureImportances.toArray().tolist()))
-    return FittedTrees(as_ensemble(model), settings, classes, importances)
+    classes.require_positives()
+    return _fit(cells, settings, classes)
 
 
 def fit_per_fold(cells: DataFrame, settings: TreeSettings) -> list[FittedTrees]:
-    """For each fold, the trees fitted to all other folds."""
-    others = [cells.where(F.col("fold") != fold) for fold in range(FOLDS)]
-    return side_by_side(cells.sparkSession, lambda part: fit_trees(part, settings), others)
+    """For each fold, the trees fitted to all other folds, even if those hold no positive."""
+
+    def fit_without(fold: int) -> FittedTrees:
+        others = cells.where(F.col("fold") != fold)
+        return _fit(others, settings, ClassCounts.of(others, copies="copies"))
+
+    return side_by_side(cells.sparkSession, fit_without, range(FOLDS))
 
 
 def as_ensemble(model: GBTClassificationModel) -> TreeEnsemble:
@@ -111,6 +98,30 @@ def side_by_side(
         pool.shutdown(cancel_futures=True)
 
 
+def _fit(cells: DataFrame, settings: TreeSettings, classes: ClassCounts) -> FittedTrees:
+    if not any(classes):
+        raise ValueError("Cannot fit trees: there is no labelled row")
+    # With one class alone there is nothing to balance.
+    positive_weight = classes.positive_weight() if all(classes) else 1.0
+    total_weight = classes.negatives + positive_weight * classes.positives
+    class_weight = F.when(F.col(RISK_LABEL) == 1, positive_weight).otherwise(1.0)
+    model = GBTClassifier(
+        labelCol=RISK_LABEL,
+        weightCol="weight",
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        # Spark ML measures gain per unit of weight, on labels that are twice as far apart.
+        minInfoGain=4 * settings.min_gain / total_weight,
+        minWeightFractionPerNode=min(settings.min_child_weight / total_weight, 0.49),
+        seed=SEED,
+    ).fit(_as_vectors(cells).withColumn("weight", F.col("copies") * class_weight))
+    importances = dict(zip(RISK_FEATURES, model.featureImportances.toArray().tolist()))
+    return FittedTrees(as_ensemble(model), settings, classes, importances)
+
+
 def _as_vectors(cells: DataFrame) -> DataFrame:
     """Add ``features``. The fixed layout makes Spark ML's seeded sampling repeatable."""
     tasks = max(1, math.ceil(cells.count() / CELLS_PER_TASK))

@@ -51,6 +51,7 @@ def daily_alerts(predictions: DataFrame, threshold: float = ALERT_RATIO) -> Data
 
 def cumulative_alerts(daily: DataFrame, threshold: float = ALERT_RATIO) -> DataFrame:
     """From one row of :func:`fraud_ratio` per run date, the ratio and alert up to each date."""
+    # With one row per run date, one window may see them all.
     so_far = Window.orderBy("run_date")
     rows, frauds = F.sum("row_count").over(so_far), F.sum("fraud_count").over(so_far)
     return daily.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.operators.features import RISK_LABEL, labelled
 from swipewatch.operators.ordering import with_positions
+from swipewatch.operators.skew import shuffle_width
 
 SEED = 42
 FOLDS = 3
@@ -69,6 +70,7 @@ def first_recent_day(rows: DataFrame, day: Column, days: int = 7) -> date | None
 def class_balance(rows: DataFrame, label: str = RISK_LABEL) -> DataFrame:
     """One row per label: its rows, their share, and the weight that makes both classes equal."""
     counts = labelled(rows, label).groupBy(label).agg(F.count("*").alias("row_count"))
+    # There are two labels, so one window may see them all.
     size, both_labels = F.col("row_count"), Window.partitionBy()
     negatives = F.sum(size * (1 - F.col(label))).over(both_labels)
     return counts.withColumns(
@@ -120,7 +122,8 @@ def _with_copy_numbers(rows: DataFrame) -> DataFrame:
     many = (
         counted.where(copies > COPIES_PER_TASK)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
-        .repartition(*rows.columns, "_first")
+        # With no number given, Spark would merge these few rows into one partition again.
+        .repartition(shuffle_width(rows), *rows.columns, "_first")
     )
     numbers = F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))
     return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias("_copy"))

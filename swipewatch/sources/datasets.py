@@ -13,6 +13,9 @@ from swipewatch.sources.tables import as_struct, small_frame
 
 LOAD_COLUMN = "load_id"
 
+# When a whole dataset is replaced, even a folder that is small in bytes may get this many writers.
+WRITERS_PER_FOLDER = 4
+
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The columns of ``schema``, in its order, from a folder that may hold no rows yet."""
@@ -22,7 +25,7 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def replace_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the dataset, and return them as read back from it."""
-    _overwrite(_gathered(rows, partition_by), path, partition_by, "static")
+    _overwrite(_gathered(rows, partition_by, WRITERS_PER_FOLDER), path, partition_by, "static")
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
@@ -108,9 +111,12 @@ class MergedTable:
         return max(((int(number), change_id) for _, number, change_id in names), default=(0, None))
 
 
-def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _gathered(rows: DataFrame, partition_by: Sequence[str], writers: int = 1) -> DataFrame:
     """Bring each folder's rows together for few files; Spark splits folders that are too large."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    if not partition_by:
+        return rows
+    dealt = rows.withColumn("_writer", F.spark_partition_id() % writers)
+    return dealt.hint("rebalance", *partition_by, "_writer").drop("_writer")
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:

@@ -133,12 +133,9 @@ def land_first_deliveries(feed: Feed, output: str, checkpoint: str) -> DataFrame
     )
     # In a stream the current time is that of the batch, and stays the same if it is redone.
     stamped, batch_time = deliveries.withColumn("_batch", F.current_timestamp()), F.col("_batch")
-    span = [F.min(batch_time).alias("_first_batch"), F.max(batch_time).alias("_last_batch")]
-    news = (
-        arrivals.first_deliveries(stamped, span)
-        .where(batch_time == F.col("_last_batch"))
-        .select(*deliveries.columns, (batch_time > F.col("_first_batch")).alias("supersedes"))
-    )
+    seen_before = (F.min(batch_time) != F.max(batch_time)).alias("supersedes")
+    firsts = arrivals.first_deliveries(stamped, [seen_before])
+    news = firsts.where(batch_time == F.current_timestamp()).drop("_batch")
 
     def land(batch: DataFrame, load_id: str) -> None:
         datasets.append_load(batch, output, load_id)

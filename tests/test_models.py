@@ -111,6 +111,14 @@ def test_converted_trees_score_as_spark_ml_does(cells):
         assert converted == pytest.approx(original[1])
 
 
+def test_folds_are_fitted_even_if_one_holds_the_only_positive(spark):
+    constant = [f"1D AS {name}" for name in RISK_FEATURES]
+    rows = spark.range(9).selectExpr(*constant, f"int(id = 0) AS {RISK_LABEL}", "id % 3 AS fold")
+    per_fold = boosting.fit_per_fold(training_cells(rows), TreeSettings(trees=2))
+    assert [fitted.classes for fitted in per_fold] == [(6, 0), (5, 1), (5, 1)]
+    assert {share for fitted in per_fold for share in fitted.importances.values()} == {0}
+
+
 def test_trials_on_cells_equal_boosting_row_by_row(rows, cells):
     settings = TreeSettings(trees=4, depth=3, learning_rate=0.3, min_gain=0.5, min_child_weight=12)
     found = search.search(cells, [settings])

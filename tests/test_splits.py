@@ -39,11 +39,13 @@ def test_the_random_split_keeps_every_complete_payment(spark, any_dir):
         assert_about_a_fifth_is_for_testing([r.split for r in rows if r.timestamp_ts.date() == day])
 
 
-def test_more_copies_than_one_task_writes_are_all_kept_and_drawn_apart(spark):
-    size = 2 * splits.COPIES_PER_TASK + 7
-    drawn = splits.with_random_split(spark.range(size).selectExpr("'same' AS name")).collect()
-    assert len(drawn) == size
-    assert_about_a_fifth_is_for_testing([row.split for row in drawn])
+def test_many_copies_are_all_kept_drawn_apart_and_spread_over_tasks(spark):
+    size = 20 * splits.COPIES_PER_TASK + 7
+    drawn = splits.with_random_split(spark.range(size).selectExpr("'same' AS name"))
+    columns = drawn.selectExpr("split", "spark_partition_id() AS task").toArrow().to_pydict()
+    assert len(columns["split"]) == size
+    assert_about_a_fifth_is_for_testing(columns["split"])
+    assert max(Counter(columns["task"]).values()) < size / 2
 
 
 def test_the_stratified_split_deals_out_every_labelled_row(strained, any_dir):

@@ -26,6 +26,11 @@ def test_replacing_a_dataset_leaves_no_old_partition(spark, folder):
     assert tuples(datasets.replace_dataset(fresh, folder, ["part"])) == [(0, 7)]
 
 
+def test_a_folder_of_many_equal_rows_is_written_by_several_tasks(strained, folder):
+    rows = strained.range(0, 800, 1, 8).selectExpr("'same' AS name", "1 AS part")
+    assert len(datasets.replace_dataset(rows, folder, ["part"]).inputFiles()) > 1
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_replacing_a_partition_touches_no_other(spark, folder, size):
     for day in (MONDAY, TUESDAY):

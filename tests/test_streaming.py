@@ -218,6 +218,7 @@ def test_the_running_ratio_never_reads_earlier_predictions_again(site, awkward_d
     stored = read_table(site.spark, awkward_dir, "stored_predictions")
     site.add(stored.where("fraud_probability < 0.6"))
     alerts.track_fraud_ratio(site.feed(stored.schema), *site.folders)
+    # The damage is made up for the test: reading these files again would now fail.
     for path in files_below(site.inbox):
         path.write_bytes(b"no longer readable")
     site.add(stored.where("fraud_probability >= 0.6"))
