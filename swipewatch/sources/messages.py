@@ -23,6 +23,7 @@ _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"[+-]\d\d:\d\d"
 _LEGACY_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}"
 
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -96,9 +97,9 @@ def _parse_in_envelope(value: Column, fields: Sequence[str]) -> Column:
     means bad syntax and never a bad field.
     """
     text_fields = "|".join(name for name in fields if name != "amount")
-    # Spark respells a fractional number when it reads it as text; quotes preserve the spelling.
-    fraction = rf':(?=\s*-?\d)(?<="(?:{text_fields})"\s?:)\s*(-?\d+(?:\.\d+|[eE][+-]?\d+)+)'
-    text = F.regexp_replace(F.try_validate_utf8(value.cast("string")), fraction, ':"$1"')
+    # Spark respells a number such as 1.50 when it reads it as text; quotes preserve the spelling.
+    number = rf':(?=\s*-?\d)(?<="(?:{text_fields})"\s{{0,8}}:)\s*({_NUMBER})'
+    text = F.regexp_replace(F.try_validate_utf8(value.cast("string")), number, ':"$1"')
     body = ", ".join(f"{name}: {'variant' if name == 'amount' else 'string'}" for name in fields)
     return F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),

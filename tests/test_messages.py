@@ -30,6 +30,8 @@ UNREADABLE = [
     b"{'user_id': 'u'}",
     b'{"user_id": "u", "amount": NaN}',
     b'{"user_id": "\xff"}',
+    b'{"user_id": 01.5}',
+    b'{"user_id": 1' + b".1" * 20_000 + b"}",
 ]
 
 FIELDS = [
@@ -41,7 +43,8 @@ FIELDS = [
     (b'{"user_id": ""}', "user_id", ""),
     (b'{"user_id": 1007}', "user_id", "1007"),
     (b'{"user_id": 1.50}', "user_id", "1.50"),
-    (b'{"user_id": 1e3}', "user_id", "1e3"),
+    (b'{"user_id"  :  1e3}', "user_id", "1e3"),
+    (b'{"user_id": -0}', "user_id", "-0"),
     (b'{"user_id": true}', "user_id", "true"),
     (b'{"user_id": [1,2]}', "user_id", "[1,2]"),
     (payload(merchant='Café "Nord"\n'), "merchant", 'Café "Nord"\n'),
