@@ -37,7 +37,10 @@ def _as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def check_landed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the landed dataset and the nulls in each of its columns."""
+    """The size of the landed dataset and the nulls in each of its columns.
+
+    The schema and the first rows go to the log, for a look at the data before training.
+    """
     landed = _as_stored(spark, data_dir, "landed_features")
     return preparation.inspect_dataset(landed, "landed_features")
 
@@ -101,7 +104,10 @@ SCORING_READINESS_SQL = " UNION ALL ".join(
 
 
 def repeated_landings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that landed more than once, and whether their copies disagree."""
+    """The payments that landed more than once, and whether their copies disagree.
+
+    Equal copies point to a replay; differing amounts or labels need someone to look at them.
+    """
     return quality.repeated_payments(_landed(spark, data_dir))
 
 
@@ -137,7 +143,10 @@ EXPOSURE_BY_DAY_SQL = f"""
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 20 riskiest users, for manual review."""
+    """Each day's 20 riskiest users, for manual review.
+
+    Users rank by their payments labelled fraud, then by their highest flag score, then by id.
+    """
     return review.riskiest_users(_landed(spark, data_dir))
 
 

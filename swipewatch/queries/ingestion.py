@@ -33,7 +33,11 @@ PARSED_MESSAGES_SQL = f"""
 
 
 def stream_enrich_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages a day at a time, and land them with five flags and a fraud label."""
+    """Stream the messages a day at a time, and land them with five flags and a fraud label.
+
+    A payment is judged against its user's others of the same arrival day. Every message lands once,
+    under its local payment date, however late or damaged it is.
+    """
     folder = new_folder(spark, "landing")
     feed = backlog_by_day(spark, data_dir, "tx_messages", folder)
     rates = stored_rates(spark, data_dir)
@@ -46,7 +50,11 @@ DAILY_FLAGGED_MESSAGES_SQL = f"""
 
 
 def backfill_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all stored payments with five flags and a fraud label, judged as one batch."""
+    """Land all stored payments with five flags and a fraud label, judged as one batch.
+
+    This rebuilds the landed dataset after the rules have changed, with baselines that know each
+    user's whole history.
+    """
     payments = read_table(spark, data_dir, "card_transactions")
     rates, output = stored_rates(spark, data_dir), new_folder(spark, "backfill")
     landed = loading.backfill(payments, rates, output)
@@ -57,7 +65,10 @@ FLAGGED_PAYMENTS_SQL = five_flags_sql("SELECT * FROM card_transactions", "timest
 
 
 def land_legacy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the older-layout messages into a dataset of typed payments."""
+    """Stream the older-layout messages into a dataset of typed payments.
+
+    The logistic model's preparation reads that dataset. The time is also kept as it was sent.
+    """
     folder, feed = new_folder(spark, "legacy"), backlog(spark, data_dir, "legacy_messages")
     return landing.land_legacy_payments(feed, f"{folder}/payments", f"{folder}/checkpoint")
 
@@ -67,7 +78,10 @@ LEGACY_PAYMENTS_SQL = f"""
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the stream into usable and unusable messages; list the latter with their reasons."""
+    """Divide the stream into usable and unusable messages; list the latter with their reasons.
+
+    The quarantine keeps the original bytes, so that a message can be repaired and sent again.
+    """
     folder, feed = new_folder(spark, "quarantine"), backlog(spark, data_dir, "tx_messages")
     rejected = landing.sort_out_unusable(
         feed, f"{folder}/accepted", f"{folder}/quarantine", f"{folder}/checkpoint"
@@ -88,7 +102,10 @@ REJECTED_MESSAGES_SQL = f"""
 
 
 def unify_message_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the messages of both layouts as one payments dataset."""
+    """Store the messages of both layouts as one payments dataset.
+
+    Nothing is merged: a message id is unique only together with its layout.
+    """
     current = read_table(spark, data_dir, "tx_messages")
     legacy = read_table(spark, data_dir, "legacy_messages")
     return loading.unify_layouts(current, legacy, new_folder(spark, "unified"))
@@ -104,7 +121,10 @@ UNIFIED_PAYMENTS_SQL = f"""
 
 
 def append_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages day by day, and tell for each payment date which loads reached it."""
+    """Load the messages day by day, and tell for each payment date which loads reached it.
+
+    More than one load on a date means that payments arrived late, or after local midnight.
+    """
     raw = read_table(spark, data_dir, "tx_messages")
     loaded = loading.load_by_arrival_day(raw, new_folder(spark, "loads"))
     return loaded.groupBy("event_date").agg(
@@ -124,7 +144,11 @@ LOADS_BY_EVENT_DATE_SQL = f"""
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each message lags behind the stream, against allowances of 10 s and 10 min."""
+    """How far each message lags behind the stream, against allowances of 10 s and 10 min.
+
+    The stream's frontier is the latest payment time among the messages that arrived strictly
+    earlier. The share of late messages is what an allowance would put at risk.
+    """
     decoded = messages.decode_payments(read_table(spark, data_dir, "tx_messages"), fields=[])
     timed = pin(decoded.select("message_id", "broker_time", "timestamp_utc").dropna())
     lag = F.col("lag_micros")
@@ -155,7 +179,10 @@ RECOVERED_MESSAGES_SQL = f"""
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages and keep only the first delivery of each payment."""
+    """Stream the messages and keep only the first delivery of each payment.
+
+    Resent copies would otherwise make a user look rapid. Messages without an id are left out.
+    """
     folder, feed = new_folder(spark, "deliveries"), backlog(spark, data_dir, "tx_messages")
     return landing.land_first_deliveries(feed, f"{folder}/first", f"{folder}/checkpoint")
 

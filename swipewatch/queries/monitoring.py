@@ -28,7 +28,10 @@ def _latest_run_date(stored: DataFrame) -> date | None:
 def monitor_fraud_ratio(
     spark: SparkSession, data_dir: str, threshold: float = predictions.ALERT_RATIO
 ) -> DataFrame:
-    """The share of predicted fraud in all stored predictions, and whether it calls for an alert."""
+    """The share of predicted fraud in all stored predictions, and whether it calls for an alert.
+
+    A share strictly above the threshold records a notice.
+    """
     return monitoring.monitor(_stored(spark, data_dir), new_folder(spark, "monitor"), threshold)
 
 

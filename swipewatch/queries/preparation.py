@@ -51,7 +51,10 @@ CALENDAR_FEATURES_SQL = """
 
 
 def prepare_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the logistic model's dataset; return it without its vectors and imputed copies."""
+    """Store the logistic model's dataset; return it without its vectors and imputed copies.
+
+    Incomplete payments are dropped. Each of the six features is divided by its sample deviation.
+    """
     output = new_folder(spark, "burst-features")
     stored = preparation.prepare_burst_features(_payments(spark, data_dir), output)
     imputed = [f"{name}_imputed" for name in IMPUTED_FEATURES]
@@ -63,7 +66,10 @@ SCALED_FEATURES_SQL = f"""
 
 
 def prepare_model_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tree model's dataset: the nine features and the label of every landed row."""
+    """Store the tree model's dataset: the nine features and the label of every landed row.
+
+    A missing feature becomes 0. Unlabelled rows stay, and training passes over them.
+    """
     landed = table_path(data_dir, "landed_features")
     return preparation.prepare_risk_features(spark, landed, new_folder(spark, "risk-features"))
 
@@ -72,7 +78,10 @@ MODEL_READY_SQL = f"SELECT {ZERO_FILLED_SQL}, is_fraudulent FROM ({RISK_FEATURES
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All payments, with missing amounts and window counts filled by the exact median."""
+    """All payments, with missing amounts and window counts filled by the exact median.
+
+    Of two middle values the lower is taken, and 0 for a column without any value.
+    """
     counted = velocity.with_fixed_window_count(
         _payments(spark, data_dir), "timestamp_ts", SPREE.seconds, "user_tx_count"
     ).select("transaction_id", *IMPUTED_FEATURES)
@@ -92,7 +101,10 @@ MEDIAN_IMPUTED_SQL = """
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated medians of the landed numeric features, from a single pass."""
+    """Estimated medians of the landed numeric features, from a single pass.
+
+    Each is one of the column's own values, within 0.02% of the middle rank.
+    """
     landed = read_table(spark, data_dir, "landed_features")
     return quantiles.estimated_medians(landed, ["amount", "avg_amount_user", "std_amount_user"])
 

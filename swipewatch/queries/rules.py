@@ -38,7 +38,10 @@ def _in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usd_static_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment in dollars, with the flags of both rule sets that need no other payment."""
+    """Each payment in dollars, with the flags of both rule sets that need no other payment.
+
+    An amount in a currency without a rate is taken as dollars, and ``rate_known`` says so.
+    """
     return _in_dollars(spark, data_dir).select(
         "transaction_id",
         "amount",
@@ -61,7 +64,10 @@ STATIC_FLAGS_SQL = f"""
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated upper quantiles of the dollar amounts per currency, to calibrate 'high value'."""
+    """Estimated upper quantiles of the dollar amounts per currency, to calibrate 'high value'.
+
+    Each is one of the currency's own values, within 0.02% of the rank that it stands for.
+    """
     return quantiles.dollar_quantiles(_in_dollars(spark, data_dir))
 
 
@@ -154,7 +160,10 @@ FLAGS_BY_BATCH_SCOPE_SQL = " UNION ALL ".join(
 
 
 def stream_history_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages, judging merchant and amount by each user's stored payments."""
+    """Stream the messages, judging merchant and amount by each user's stored payments.
+
+    The history stays fixed, so these flags do not depend on how the stream is cut into batches.
+    """
     folder, feed = new_folder(spark, "history-flags"), backlog(spark, data_dir, "tx_messages")
     return landing.land_with_history_flags(
         feed, _payments(spark, data_dir), f"{folder}/flagged", f"{folder}/checkpoint"

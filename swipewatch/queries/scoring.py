@@ -61,7 +61,11 @@ LOGISTIC_PREDICTIONS_SQL = f"""
 def score_production_model(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Score all landed rows with the Production trees, and store them under the run's date."""
+    """Score all landed rows with the Production trees, and store them under the run's date.
+
+    A probability of 0.98 or more is predicted fraud. Null features stay null, and other dates'
+    predictions stay as they are.
+    """
     at = Locations.below(new_folder(spark, "scoring"))
     landed = table_path(data_dir, "landed_features")
     return scoring.score_landed(
@@ -123,7 +127,10 @@ SCORECARD_PREDICTIONS_SQL = f"""
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the Production score of rows with gaps depends on whether the gaps are filled with 0."""
+    """How the Production score of rows with gaps depends on whether the gaps are filled with 0.
+
+    Training fills them and scoring does not, so these rows can be decided otherwise than trained.
+    """
     landed = read_table(spark, data_dir, "landed_features")
     return scoring.compare_null_handling(landed, _trees(spark, data_dir))
 
@@ -140,7 +147,10 @@ NULL_HANDLING_SQL = f"""{PRODUCTION_SCORES_SQL},
 
 
 def compare_staging_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the Staging trees would decide otherwise than the Production trees."""
+    """Where the Staging trees would decide otherwise than the Production trees.
+
+    The labels in each cell tell which of the two is right there, before anyone promotes a model.
+    """
     landed = read_table(spark, data_dir, "landed_features")
     production, staging = _trees(spark, data_dir), _trees(spark, data_dir, "Staging")
     return scoring.compare_models(landed, production, staging)

@@ -20,7 +20,11 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare burst features and train the logistic model; return each row's split and score."""
+    """Prepare burst features and train the logistic model; return each row's split and score.
+
+    It learns to recognise rapid payments from a random 80% of the rows. The other 20% give the
+    metrics in the run log, and the model is registered under the run's id.
+    """
     at = Locations.below(new_folder(spark, "logistic"))
     payments = read_table(spark, data_dir, "card_transactions")
     preparation.prepare_burst_features(payments, at.model_ready)
@@ -30,7 +34,11 @@ def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the best of 20 random tree settings; return each labelled row's split and score."""
+    """Train the best of 20 random tree settings; return each labelled row's split and score.
+
+    The settings compete by mean F1 over three stratified folds of 80% of the rows. The other 20%
+    choose the decision threshold and give the metrics, and the model is registered.
+    """
     source, tracking = table_path(data_dir, "landed_features"), new_folder(spark, "search")
     trained = training.train_trees(spark, source, tracking, candidates=random_settings())
     return trained.scored.select(
@@ -44,14 +52,21 @@ def train_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_train_notify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training chain on the landed rows, and report on it in one row."""
+    """Run the training chain on the landed rows, and report on it in one row.
+
+    The chain stores the model-ready rows, trains and registers boosted trees, and records a notice
+    once all of that has succeeded.
+    """
     landed = table_path(data_dir, "landed_features")
     at = Locations.below(new_folder(spark, "training-chain"), landed=landed)
     return chains.training_chain(spark, at)
 
 
 def ingest_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from the stored messages to the alert; return each message's prediction."""
+    """Run everything from the stored messages to the alert; return each message's prediction.
+
+    The stages land, prepare, train, score and monitor. One that fails twice stops the chain.
+    """
     folder = new_folder(spark, "full-chain")
     feed = backlog_by_day(spark, data_dir, "tx_messages", folder)
     return chains.full_chain(feed, stored_rates(spark, data_dir), Locations.below(folder))
@@ -85,14 +100,20 @@ def score_at_trained_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_past_score_recent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest week's landed rows, scored by trees that know only the weeks before."""
+    """The latest week's landed rows, scored by trees that know only the weeks before.
+
+    A deployed model meets its rows in this order, which a random split does not show.
+    """
     return validation.backtest(_landed(spark, data_dir)).select(
         "transaction_id", "event_date", "is_fraudulent", "fraud_probability", "predicted_fraud"
     )
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled row, scored by trees that never saw it."""
+    """Every labelled row, scored by trees that never saw it.
+
+    The rows lie in three stratified folds, and each comes with its fold's F1 at a threshold of 0.5.
+    """
     return validation.out_of_fold_scores(_landed(spark, data_dir)).select(
         "transaction_id", "is_fraudulent", "fold", "fraud_probability", "fold_f1"
     )

@@ -29,7 +29,10 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's payments per 5-second window, with a window starting every second."""
+    """Each user's payments per 5-second window, with a window starting every second.
+
+    Only occupied windows appear. One with more than two payments is rapid.
+    """
     return velocity.sliding_window_counts(_payments(spark, data_dir), _TIME)
 
 
@@ -44,7 +47,10 @@ SLIDING_COUNTS_SQL = _sliding_counts_sql(PLACED_PAYMENTS_SQL)
 
 
 def tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's payments per fixed window of 5 seconds and of 5 minutes."""
+    """Each user's payments per fixed window of 5 seconds and of 5 minutes.
+
+    A short window is rapid with more than two payments, a long one with more than five.
+    """
     return velocity.fixed_window_counts(_payments(spark, data_dir), _TIME)
 
 
@@ -93,7 +99,11 @@ PEAK_COUNTS_SQL = f"""
 
 
 def user_window_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each complete payment beside a summary of all 5-minute windows of its user."""
+    """Each complete payment beside a summary of all 5-minute windows of its user.
+
+    Matching payments and windows on the user alone multiplies the rows. This tells what such a join
+    would hold for each payment, without forming it.
+    """
     payments = quality.complete_payments(read_table(spark, data_dir, "card_transactions"))
     return velocity.with_user_window_summary(payments.select(*_IDENTITY), _TIME)
 
@@ -180,7 +190,11 @@ STORED_WINDOW_VERDICTS_SQL = _verdicts_sql(
 
 
 def stream_sliding_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the older-layout messages, with a three-flag verdict for each of their windows."""
+    """Stream the older-layout messages, with a three-flag verdict for each of their windows.
+
+    A message gives five rows, or one if it has no user or no time. A second query shows the
+    verdicts as they land.
+    """
     folder, feed = new_folder(spark, "verdicts"), backlog(spark, data_dir, "legacy_messages")
     return sliding_risk.land_window_verdicts(feed, f"{folder}/verdicts", f"{folder}/checkpoint")
 
@@ -206,7 +220,11 @@ PEAK_VERDICTS_SQL = f"""
 
 
 def stream_final_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the older-layout messages, and emit the sliding counts that can no longer change."""
+    """Stream the older-layout messages, and emit the sliding counts that can no longer change.
+
+    A window is final once it ends ten minutes or more before the latest payment. Later windows stay
+    in the checkpoint.
+    """
     folder, feed = new_folder(spark, "final-counts"), backlog(spark, data_dir, "legacy_messages")
     return windows.land_final_sliding_counts(feed, f"{folder}/counts", f"{folder}/checkpoint")
 
@@ -218,7 +236,10 @@ FINAL_SLIDING_COUNTS_SQL = f"""
 
 
 def stream_late_tolerant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the older-layout messages by day into fixed counts that wait 10 minutes for more."""
+    """Stream the older-layout messages by day into fixed counts that wait 10 minutes for more.
+
+    Older windows are forgotten, which bounds the state; a message for one of them is not counted.
+    """
     folder = new_folder(spark, "running-counts")
     feed = backlog_by_day(spark, data_dir, "legacy_messages", folder)
     return windows.track_fixed_counts(feed, f"{folder}/counts", f"{folder}/checkpoint")

@@ -55,7 +55,10 @@ def track_fixed_counts(
 
 
 def _window_counts(raw: DataFrame, seconds: int, slide: int, lateness_seconds: int) -> DataFrame:
-    """Counts per user and window, whose state Spark forgets once the allowance has passed."""
+    """Counts per user and window, whose state Spark forgets once the allowance has passed.
+
+    Spark's watermark starts at the epoch, so a payment dated before 1970 is always late.
+    """
     payments = velocity.placed(messages.decode_legacy_payments(raw, ["user_id"]), "timestamp_ts")
     return (
         payments.select("user_id", clock.utc_instant(F.col("timestamp_ts")).alias("paid_at"))
