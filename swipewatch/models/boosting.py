@@ -105,6 +105,7 @@ def _fit(cells: DataFrame, settings: TreeSettings, classes: ClassCounts) -> Fitt
     positive_weight = classes.positive_weight() if all(classes) else 1.0
     total_weight = classes.negatives + positive_weight * classes.positives
     class_weight = F.when(F.col(RISK_LABEL) == 1, positive_weight).otherwise(1.0)
+    size = cells.count()
     model = GBTClassifier(
         labelCol=RISK_LABEL,
         weightCol="weight",
@@ -116,16 +117,24 @@ def _fit(cells: DataFrame, settings: TreeSettings, classes: ClassCounts) -> Fitt
         # Spark ML measures gain per unit of weight, on labels that are twice as far apart.
         minInfoGain=4 * settings.min_gain / total_weight,
         minWeightFractionPerNode=min(settings.min_child_weight / total_weight, 0.49),
+        # Spark ML looks for splits among maxBins squared cells. A mere sample that happens to
+        # hold a heavy cell makes it overlook the value 0, and so lose a flag altogether.
+        maxBins=max(32, math.isqrt(size) + 1),
         seed=SEED,
-    ).fit(_as_vectors(cells).withColumn("weight", F.col("copies") * class_weight))
+    ).fit(_as_vectors(cells, size).withColumn("weight", F.col("copies") * class_weight))
     importances = dict(zip(RISK_FEATURES, model.featureImportances.toArray().tolist()))
     return FittedTrees(as_ensemble(model), settings, classes, importances)
 
 
-def _as_vectors(cells: DataFrame) -> DataFrame:
-    """Add ``features``. The fixed layout makes Spark ML's seeded sampling repeatable."""
-    tasks = max(1, math.ceil(cells.count() / CELLS_PER_TASK))
-    arranged = cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
+def _as_vectors(cells: DataFrame, size: int) -> DataFrame:
+    """Merge the folds and add ``features``. The fixed layout makes seeded draws repeatable."""
+    keys = [*RISK_FEATURES, RISK_LABEL]
+    arranged = (
+        cells.repartition(math.ceil(size / CELLS_PER_TASK), *keys)
+        .groupBy(*keys)
+        .agg(F.sum("copies").alias("copies"))
+        .sortWithinPartitions(*keys)
+    )
     assembler = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features")
     return assembler.transform(pin(arranged))
 

@@ -111,6 +111,19 @@ def test_converted_trees_score_as_spark_ml_does(cells):
         assert converted == pytest.approx(original[1])
 
 
+@pytest.mark.parametrize("heavy_cell", range(31, 320, 32))
+def test_a_cell_of_very_many_copies_hides_no_flag(spark, heavy_cell):
+    flags = [f"id >> {bit} & 1" for bit in range(5)]
+    bins = [*flags, "id DIV 32 % 24", "id DIV 768 % 8", "id DIV 6144", "0"]
+    cells = spark.range(40_000).selectExpr(
+        *[f"int({value}) AS {name}" for value, name in zip(bins, RISK_FEATURES)],
+        f"int(id % 2) AS {RISK_LABEL}",
+        f"if(id = {heavy_cell}, 20000, 1) AS copies",
+    )
+    fitted = boosting.fit_trees(cells, TreeSettings(trees=1, depth=1))
+    assert fitted.importances["is_high_value"] == 1
+
+
 def test_folds_are_fitted_even_if_one_holds_the_only_positive(spark):
     constant = [f"1D AS {name}" for name in RISK_FEATURES]
     rows = spark.range(9).selectExpr(*constant, f"int(id = 0) AS {RISK_LABEL}", "id % 3 AS fold")
