@@ -116,6 +116,9 @@ def train_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
 def score_logistic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the predictions with those of a training run's logistic model."""
     at, run_id = _locations(args), args.run_id
+    if args.payments:
+        payments = spark.read.parquet(args.payments)
+        return scoring.score_new_payments(payments, at.tracking, run_id, at.predictions)
     return scoring.score_scaled_payments(spark, at.tracking, run_id, at.model_ready, at.predictions)
 
 
@@ -168,7 +171,7 @@ def build_parser() -> ArgumentParser:
     command(judge_windows, _workspace_options, _feed_options)
     command(land_legacy, _workspace_options, _feed_options)
     command(train_logistic, _workspace_options)
-    command(score_logistic, _workspace_options).add_argument("--run-id", required=True)
+    command(score_logistic, _workspace_options, _logistic_options)
     command(runs, _workspace_options).add_argument("--experiment")
     command(check_storage, _workspace_options).add_argument("--rows", type=int, default=1_000_000)
     command(query, _query_options)
@@ -261,6 +264,11 @@ def _decision_options(parser: ArgumentParser) -> None:
     )
 
 
+def _logistic_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-id", required=True, help="the run that trained the model")
+    parser.add_argument("--payments", metavar="PATH", help="instead of the model-ready dataset")
+
+
 def _alert_option(parser: ArgumentParser) -> None:
     parser.add_argument("--alert-ratio", type=float, default=ALERT_RATIO)
 

@@ -64,6 +64,10 @@ class RunLog:
             raise LookupError(f"Run {run_id} in {self.folder} has logged no {key}")
         return latest.text_value
 
+    def artifact(self, run_id: str, name: str) -> Any:
+        """The document that a run kept with :meth:`Run.save_json`."""
+        return storage.read_json(self.spark, f"{self._artifacts(run_id)}/{name}.json")
+
     def confusion_matrices(self) -> DataFrame:
         """One row per choice of a threshold for a model's hold-out, with its named cells."""
         return tables.read_table_if_any(self.spark, self.folder, "confusion_matrices")
@@ -81,7 +85,7 @@ class RunLog:
     def start_run(self, experiment: str, run_name: str) -> Iterator[Run]:
         """Record the block as a run that ends FINISHED, FAILED or, if interrupted, KILLED."""
         run_id = uuid.uuid4().hex
-        run = Run(self.spark, run_id, f"{self.folder}/artifacts/{run_id}", utc_now())
+        run = Run(self.spark, run_id, self._artifacts(run_id), utc_now())
         status = "KILLED"
         try:
             yield run
@@ -128,6 +132,9 @@ class RunLog:
         unseen = rows.toDF(*stored.columns).join(stored, "run_id", "left_anti")
         unseen.write.mode("append").parquet(tables.table_path(self.folder, table))
 
+    def _artifacts(self, run_id: str) -> str:
+        return f"{self.folder}/artifacts/{run_id}"
+
     def _store(self, run: Run, experiment: str, run_name: str, status: str) -> None:
         ended = utc_now()
         params = {key: value for key, value in run.params.items() if value is not None}

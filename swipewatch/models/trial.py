@@ -32,16 +32,10 @@ class Trial:
         bins, self._negatives, self._positives = bins[order], negatives[order], positives[order]
         self._settings, self._random = settings, np.random.default_rng(seed)
         self._sizes = bins.max(axis=0) + 1
+        # A cut is a possible fork: a feature, and the last of its bins that goes left.
         self._cut_features = np.repeat(range(len(self._sizes)), self._sizes)
         self._cut_bins = np.concatenate([np.arange(size) for size in self._sizes])
-        codes, sides = [], []
-        for positions in _FEATURE_SETS:
-            joint = np.ravel_multi_index(bins[:, positions].T, self._sizes[positions])
-            _, examples, code = np.unique(joint, return_index=True, return_inverse=True)
-            codes.append(code + sum(map(len, sides)))
-            above = bins[examples][:, self._cut_features] > self._cut_bins
-            sides.append(above & np.isin(self._cut_features, positions))
-        self._codes, self._right_of_cut = np.stack(codes), np.vstack(sides).astype(float)
+        self._codes, self._right_of_cut = self._joint_values(bins)
 
     def mean_f1(self) -> float:
         """The mean F1 of the folds, each predicted by trees that were grown on the others."""
@@ -57,6 +51,17 @@ class Trial:
         """A row per tree grown on all folds, its forks in level order; without gain all go left."""
         return pa.Table.from_pylist(self._boost(folds=np.ones(self._positives.shape[1]))[0])
 
+    def _joint_values(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every cell's joint value in each feature set, and which values each cut sends right."""
+        codes, sides = [], []
+        for positions in _FEATURE_SETS:
+            joint = np.ravel_multi_index(bins[:, positions].T, self._sizes[positions])
+            _, examples, code = np.unique(joint, return_index=True, return_inverse=True)
+            codes.append(code + sum(map(len, sides)))
+            above = bins[examples][:, self._cut_features] > self._cut_bins
+            sides.append(above & np.isin(self._cut_features, positions))
+        return np.stack(codes), np.vstack(sides).astype(float)
+
     def _boost(self, folds: np.ndarray) -> tuple[list[dict], np.ndarray]:
         """The trees for the folds that are marked with 1, and the log odds they give every cell."""
         positives, negatives = self._positives @ folds, self._negatives @ folds

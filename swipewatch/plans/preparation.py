@@ -40,14 +40,11 @@ def prepare_risk_features(spark: SparkSession, landed: str, output: str) -> Data
     return datasets.replace_dataset(prepared, output)
 
 
-def prepare_burst_features(
-    payments: DataFrame, output: str, scaling: Scaling | None = None
-) -> DataFrame:
+def prepare_burst_features(payments: DataFrame, output: str) -> DataFrame:
     """Replace the logistic model's dataset: complete payments with six features, raw and scaled.
 
     The features are stored as columns and as the vectors ``features_vector`` and
-    ``scaled_features``. The scaling is fitted to these payments and saved with them. To score later
-    payments with a model that was trained on these, pass that ``scaling`` when preparing them.
+    ``scaled_features``. The scaling is saved with them, and training keeps it with the model.
     """
     quality.log_schema(payments, f"{payments.count()} payments before cleaning")
     featured = features.burst_features(payments)
@@ -59,7 +56,7 @@ def prepare_burst_features(
     # Nothing is cached: each figure reads only the columns it needs, and only the write all.
     medians = quantiles.exact_medians(featured, [name for name in IMPUTED_FEATURES if nulls[name]])
     imputed = quantiles.with_imputed(featured, IMPUTED_FEATURES, medians)
-    scaling = scaling or Scaling.fit(featured, features.BURST_FEATURES)
+    scaling = Scaling.fit(featured, features.BURST_FEATURES)
     stored = datasets.replace_dataset(_with_vectors(scaling.apply(imputed)), output)
     scaling.save(payments.sparkSession, f"{output}/{SCALING_FILE}")
     return stored

@@ -8,13 +8,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.models.classifiers import Classifier
+from swipewatch.models.classifiers import Classifier, LogisticModel
 from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.run_log import RunLog, utc_now
 from swipewatch.operators import features, predictions, quality, review
 from swipewatch.operators.evaluation import SERVING_THRESHOLD
 from swipewatch.operators.predictions import decision
-from swipewatch.operators.scaling import scaled_name
+from swipewatch.operators.scaling import Scaling, scaled_name
 from swipewatch.plans.training import TREE_MODEL
 from swipewatch.sources import datasets
 
@@ -24,18 +24,26 @@ SCORING_RUN_PREFIX = "batch_inference_"
 # In place of a threshold, stands for the best-F1 threshold of the model's own training run.
 TRAINED = "trained"
 
+_PAYMENT_CONTEXT = ("transaction_id", "user_id", "amount", features.BURST_LABEL)
+
 
 def score_scaled_payments(
     spark: SparkSession, registry: str, run_id: str, model_ready: str, output: str
 ) -> DataFrame:
     """Replace ``output`` with the verdicts of a training run's logistic model."""
     model = ModelRegistry(spark, registry).load_run(run_id).model
-    context = ["transaction_id", "user_id", "amount", features.BURST_LABEL]
     scaled = spark.read.parquet(model_ready)
-    quality.require_columns(scaled, [*context, *map(scaled_name, model.features)])
+    quality.require_columns(scaled, [*_PAYMENT_CONTEXT, *map(scaled_name, model.features)])
     quality.require_rows(scaled, model_ready)
-    prediction = (model.log_odds() > 0).cast("double").alias("prediction")
-    return datasets.replace_dataset(scaled.select(*context, prediction), output)
+    return _store_verdicts(scaled, model, output)
+
+
+def score_new_payments(payments: DataFrame, tracking: str, run_id: str, output: str) -> DataFrame:
+    """Like :func:`score_scaled_payments` for unprepared payments, scaled as in that run."""
+    spark = payments.sparkSession
+    model = ModelRegistry(spark, tracking).load_run(run_id).model
+    scaling = Scaling(RunLog(spark, tracking).artifact(run_id, "scaling"))
+    return _store_verdicts(scaling.apply(features.burst_features(payments)), model, output)
 
 
 def score_landed(
@@ -135,3 +143,8 @@ def compare_models(landed: DataFrame, production: Classifier, staging: Classifie
         )
         .agg(*review.label_counts(), F.avg(F.abs(current - candidate)).alias("mean_gap"))
     )
+
+
+def _store_verdicts(scaled: DataFrame, model: LogisticModel, output: str) -> DataFrame:
+    prediction = (model.log_odds() > 0).cast("double").alias("prediction")
+    return datasets.replace_dataset(scaled.select(*_PAYMENT_CONTEXT, prediction), output)

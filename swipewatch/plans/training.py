@@ -20,6 +20,7 @@ from swipewatch.operators import evaluation, features, quality, splits
 from swipewatch.operators.features import BURST_FEATURES, BURST_LABEL, RISK_FEATURES, RISK_LABEL
 from swipewatch.operators.predictions import decision
 from swipewatch.operators.scaling import Scaling, scaled_name
+from swipewatch.plans.preparation import SCALING_FILE
 from swipewatch.sources import storage
 from swipewatch.sources.tables import small_frame
 
@@ -57,6 +58,7 @@ def train_logistic(
             run.metrics[f"recall_label_{row.label}"] = row.recall_score
             if row.label == 1:
                 run.metrics.update(_logged_metrics(row), weighted_f1=row.weighted_f1)
+        run.save_json("scaling", Scaling.load(spark, f"{model_ready}/{SCALING_FILE}").deviations)
         version = ModelRegistry(spark, tracking).register(model_name, model, run.run_id)
     is_rapid = F.col("probability") > evaluation.NEUTRAL_THRESHOLD
     return Training(version, run, scored.withColumn("prediction", is_rapid.cast("double")))

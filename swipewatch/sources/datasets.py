@@ -40,7 +40,7 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: object) ->
     content = rows.drop(column)
     if content.isEmpty():
         # Without a row to name it, a staged write would not know which folder to replace.
-        _overwrite(spark.createDataFrame([], content.schema), folder, (), "static")
+        _overwrite(small_frame(spark, [], content.schema), folder, (), "static")
     else:
         _overwrite(content.withColumn(column, F.lit(value)), path, [column], "dynamic")
     return read_dataset(spark, folder, content.schema).withColumn(column, F.lit(value))

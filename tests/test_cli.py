@@ -38,8 +38,10 @@ def test_from_legacy_messages_to_logistic_predictions(spark, run, awkward_dir, f
     assert "weighted_f1" in run("train-logistic", folder)
     ((run_id,),) = tuples(RunLog(spark, f"{folder}/tracking").runs(), "run_id")
     run("score-logistic", folder, "--run-id", run_id, "--predictions", f"{folder}/elsewhere")
-    prepared = spark.read.parquet(f"{folder}/model_ready")
-    assert spark.read.parquet(f"{folder}/elsewhere").count() == prepared.count() > 0
+    run("score-logistic", folder, "--run-id", run_id, "--payments", f"{folder}/landed")
+    from_prepared = tuples(spark.read.parquet(f"{folder}/elsewhere"))
+    assert len(from_prepared) == spark.read.parquet(f"{folder}/model_ready").count() > 0
+    assert tuples(spark.read.parquet(f"{folder}/predictions")) == from_prepared
 
 
 def test_the_stream_goes_on_from_a_backfill(spark, run, awkward_dir, folder):

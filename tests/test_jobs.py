@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StandardScaler
 
 from swipewatch.models.boosting import TreeSettings
+from swipewatch.models.classifiers import LogisticModel
+from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.run_log import RunLog
 from swipewatch.operators import features, runs
 from swipewatch.operators.scaling import Scaling
@@ -52,11 +54,15 @@ def test_burst_features_are_stored_as_vectors_with_their_scaling(spark, awkward_
     assert list(saved.deviations.values()) == pytest.approx(list(scaler.std))
 
 
-def test_later_payments_can_be_prepared_with_an_earlier_scaling(spark, awkward_dir, folder):
-    halving = Scaling(dict.fromkeys(features.BURST_FEATURES, 2.0))
+def test_new_payments_are_scaled_as_in_the_training_run(spark, awkward_dir, at):
     payments = read_table(spark, awkward_dir, "card_transactions")
-    prepared = preparation.prepare_burst_features(payments, folder, halving)
-    assert tuples(prepared.selectExpr("scaled_amount = amount / 2").distinct()) == [(True,)]
+    with RunLog(spark, at.tracking).start_run("trials", "by hand") as run:
+        run.save_json("scaling", {"amount": 400.0})
+    above_one = LogisticModel(("amount",), -1.0, (1.0,))
+    ModelRegistry(spark, at.tracking).register("large", above_one, run.run_id)
+    scored = scoring.score_new_payments(payments, at.tracking, run.run_id, at.predictions)
+    verdicts = scored.selectExpr("amount > 400", "prediction").distinct()
+    assert tuples(verdicts) == [(False, 0.0), (True, 1.0)]
 
 
 def test_a_constant_feature_scales_to_zero(spark):
