@@ -98,7 +98,7 @@ def _parse_in_envelope(value: Column, fields: Sequence[str]) -> Column:
     """
     text_fields = "|".join(name for name in fields if name != "amount")
     # Spark respells a number such as 1.50 when it reads it as text; quotes preserve the spelling.
-    number = rf':(?=\s*-?\d)(?<="(?:{text_fields})"\s{{0,8}}:)\s*({_NUMBER})'
+    number = rf':(?=\s*(?:-0|-?\d+[.eE]))(?<="(?:{text_fields})"\s{{0,8}}:)\s*({_NUMBER})'
     text = F.regexp_replace(F.try_validate_utf8(value.cast("string")), number, ':"$1"')
     body = ", ".join(f"{name}: {'variant' if name == 'amount' else 'string'}" for name in fields)
     return F.from_json(

@@ -70,8 +70,10 @@ class DailyFeed(Feed):
         self._folder = folder
         self._day = F.col(arrival).cast("date")
         spark = backlog.stream.sparkSession
-        storage.make_folder(spark, f"{folder}/released")
-        super().__init__(follow_folder(spark, f"{folder}/released", backlog.stream.schema))
+        released = f"{folder}/released"
+        storage.make_folder(spark, released)
+        # The file source would pass over a day that has waited for more than a week.
+        super().__init__(follow_folder(spark, released, backlog.stream.schema, maxFileAge="36500d"))
 
     def run(self, writer: DataStreamWriter, alongside: Sequence[StreamingQuery] = ()) -> None:
         spark, waiting = self.stream.sparkSession, f"{self._folder}/waiting"
@@ -152,6 +154,7 @@ def each_batch(
 
 def append_to_parquet(feed: Feed, rows: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Run ``rows``, built on the feed, into Spark's exactly-once file sink, and read it back."""
+    storage.make_folder(rows.sparkSession, output)
     feed.run(rows.writeStream.format("parquet").options(path=output, checkpointLocation=checkpoint))
     return datasets.read_dataset(rows.sparkSession, output, rows.schema)
 

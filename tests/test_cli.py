@@ -1,5 +1,9 @@
 """The commands, called one after the other on a workspace as a scheduler would."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from swipewatch import cli
@@ -68,3 +72,14 @@ def test_a_query_by_name(spark, run, awkward_dir, folder):
     assert_matches_sql(spark.read.parquet(f"{folder}/weights"), CLASS_WEIGHTS_SQL, awkward_dir)
     with pytest.raises(SystemExit):
         run("query", "read_table", awkward_dir)
+
+
+def test_the_package_starts_a_session_of_its_own(awkward_dir):
+    command = ["--conf", "spark.sql.shuffle.partitions=2", "query", "roc_auc_exact", awkward_dir]
+    shown = subprocess.check_output(
+        [sys.executable, "-m", "swipewatch", *command],
+        cwd=Path(cli.__file__).parents[1],
+        text=True,
+        timeout=300,
+    )
+    assert "|model_id|positives|negatives|roc_auc" in shown

@@ -1,6 +1,7 @@
 """Decoding messages. The damaged ones are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pytest
@@ -47,6 +48,7 @@ FIELDS = [
     (b'{"user_id": -0}', "user_id", "-0"),
     (b'{"user_id": true}', "user_id", "true"),
     (b'{"user_id": [1,2]}', "user_id", "[1,2]"),
+    (b'{"user_id": {"type":1}}', "user_id", '{"type":1}'),
     (payload(merchant='Café "Nord"\n'), "merchant", 'Café "Nord"\n'),
     (rb'{"merchant": "x \"type\":1.5"}', "merchant", 'x "type":1.5'),
     (payload(merchant="m" * 50_000), "merchant", "m" * 50_000),
@@ -115,6 +117,24 @@ def test_every_cut_of_a_message_is_unreadable(spark):
     assert [row.well_formed for row in rows] == [False] * len(whole) + [True]
 
 
+def test_randomly_damaged_messages_read_as_in_python(spark):
+    draw, whole = random.Random(2), payload(user_id="u 7", fee=[1.5, {"amount": 2}], amount=10.25)
+
+    def damaged():
+        place, insert = draw.randrange(len(whole)), bytes([draw.choice(b'"\\{}[],:09.e-+ \n\xc3')])
+        return whole[:place] + insert * draw.randrange(2) + whole[place + draw.randrange(2) :]
+
+    def by_python(value):
+        try:
+            fields = json.loads(value.decode())
+        except ValueError:
+            return False, None, None
+        return True, fields.get("user_id"), fields.get("amount")
+
+    for row in decoded(spark, [damaged() for _ in range(5_000)]):
+        assert (row.well_formed, row.user_id, row.amount) == by_python(row.value), row.value
+
+
 def test_current_times_become_utc_in_any_session_zone(strained):
     rows = decoded(strained, [payload(timestamp_utc=text) for text in CURRENT_TIMES])
     assert dict(zip(CURRENT_TIMES, (row.timestamp_utc for row in rows))) == CURRENT_TIMES

@@ -1,6 +1,7 @@
 """The streaming jobs across batches, failures, interrupts and restarts."""
 
 import logging
+import os
 import signal
 from collections import Counter
 from datetime import timedelta
@@ -78,6 +79,22 @@ def test_a_batch_that_fails_after_writing_is_redone_and_lands_once(site, monkeyp
     assert land().count() == 4 and files_below(site.folders[0]) == before
 
 
+def test_a_day_that_has_long_been_waiting_is_still_replayed(site, monkeypatch):
+    def land():
+        feed = DailyFeed(site.feed(), f"{site.root}/replay")
+        return tuples(landing.land_legacy_payments(feed, *site.folders), "message_id")
+
+    assert land() == []
+    site.deliver(legacy_message(0), arrival=DAY)
+    fail_first(monkeypatch, feeds.storage, "move", times=1)
+    with pytest.raises(OSError, match="provoked"):
+        land()
+    for path in files_below(site.root / "replay" / "waiting"):
+        os.utime(path, (0, path.stat().st_mtime - 30 * DAY))
+    site.deliver(legacy_message(0))
+    assert land() == [(0,), (1,)]
+
+
 def test_an_interrupt_stops_a_live_job_and_a_restart_goes_on(site, monkeypatch):
     def interrupt_once_landed(_seconds):
         if site.spark.streams.active[0].lastProgress:
