@@ -2,6 +2,7 @@
 
 import logging
 import os
+import random
 import signal
 from collections import Counter
 from datetime import timedelta
@@ -175,6 +176,20 @@ def test_after_the_backlog_a_verdict_waits_ten_minutes_for_stragglers(site, monk
     assert deliver(-DAY) == [(at(-DAY), 1), *complete]
 
 
+def test_disorder_within_the_allowance_changes_no_verdict(site, strained):
+    draw, allowance = random.Random(4), 20
+    payments = [(draw.randrange(400) / 4, draw.choice("aaab")) for _ in range(240)]
+    payments.sort(key=lambda payment: payment[0] + draw.choice([0, allowance]))
+    backlog, closing = [(-DAY, "a")], [(DAY, "closing")]
+    for batch in (backlog, *(payments[first : first + 60] for first in range(0, 240, 60)), closing):
+        site.deliver(*[legacy_message(*payment) for payment in batch])
+        in_batches = sliding_risk.land_peak_verdicts(
+            site.feed(), *site.folders, lateness_seconds=allowance
+        )
+    at_once = sliding_risk.land_peak_verdicts(site.feed(), f"{site.root}/all", f"{site.root}/new")
+    assert tuples(in_batches) == tuples(at_once.where("user_id <> 'closing'"))
+
+
 def test_window_verdicts_reach_the_live_view_and_survive_a_restart(site, caplog):
     site.deliver(legacy_message(0, user="watched"), b"")
     with caplog.at_level(logging.INFO, "swipewatch"):
