@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import all_present, indicator
 from swipewatch.functions.rules import FIVE_FLAG_RULES, RiskRules
-from swipewatch.operators import arrivals, baselines, quality, risk
+from swipewatch.operators import arrivals, baselines, features, quality, risk
 from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.skew import find_hot, salted_join
 from swipewatch.sources import datasets, messages, storage
@@ -39,7 +39,7 @@ def land_with_risk(
             datasets.append_load(flagged, output, load_id, ["event_date"])
         # Reading a few rows back is far cheaper than computing the batch again to show them.
         folders = datasets.load_folders(spark, output, load_id, ["event_date"])
-        landed = spark.read.schema(LANDED_SCHEMA).parquet(*folders)
+        landed = features.labelled(spark.read.schema(LANDED_SCHEMA).parquet(*folders))
         quality.log_preview(landed.select(*shown), f"Landed load {load_id}", SHOWN_ROWS)
 
     storage.make_folder(spark, output)

@@ -136,7 +136,7 @@ def test_every_message_is_accepted_or_quarantined_once(site):
     assert tuples(site.spark.read.parquet(accepted), "message_id", "amount") == [(0, 1), (2, 1)]
 
 
-def test_the_first_delivery_stands_whenever_its_copies_come(site):
+def test_the_first_delivery_stands_whenever_its_copies_come(site, monkeypatch):
     def deliver(amount, arrival, *ids):
         values = [current_message(0, transaction_id=each, amount=amount) for each in ids]
         site.deliver(*values, arrival=arrival)
@@ -144,7 +144,10 @@ def test_the_first_delivery_stands_whenever_its_copies_come(site):
         return tuples(firsts, "transaction_id", "message_id", "amount")
 
     assert deliver(1, 10, "a", "a", None) == [("a", 0, 1)]
-    assert deliver(2, 400 * DAY, "a", "b") == [("a", 0, 1), ("b", 4, 2)]
+    fail_first(monkeypatch, datasets, "append_load", times=1, after_working=True)
+    with pytest.raises(StreamingQueryException, match="provoked"):
+        deliver(2, 400 * DAY, "a", "b")
+    assert deliver(None, 0) == [("a", 0, 1), ("b", 4, 2)]
     assert deliver(3, 20, "a", "b") == [("a", 0, 1), ("b", 6, 3)]
 
 
