@@ -32,7 +32,7 @@ from swipewatch.sources.storage import pin
 # The module travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trial)
 
-# A trial holds about 400 bytes per cell.
+# A trial holds about 500 bytes per cell.
 MAX_CELLS_PER_TRIAL = 1_000_000
 
 # The values among which the search chooses.
