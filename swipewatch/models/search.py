@@ -3,7 +3,8 @@
 Twenty settings in three folds grow some 12,000 trees, and Spark ML runs a job for every level of
 every tree. So the search spreads its work the other way round where it can: each setting gets a
 task of its own, and the shuffle hands it the counts of the cells. Their number is checked first.
-Beyond :data:`MAX_CELLS_PER_TRIAL`, Spark ML distributes every single fit instead.
+Beyond :data:`MAX_CELLS_PER_TRIAL`, Spark ML distributes every single fit instead. That takes far
+longer, and its gradient steps give similar trees but not the same.
 """
 
 from __future__ import annotations
