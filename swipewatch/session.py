@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import os
-from collections.abc import Mapping
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from swipewatch.sources import storage
+
+PACKAGE_ARCHIVE = "swipewatch-sources.zip"
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -58,3 +66,36 @@ def build_session(
     configured = SparkContext.getOrCreate(conf).getConf()
     missing = {key: value for key, value in SQL_DEFAULTS.items() if not configured.contains(key)}
     return SparkSession.builder.config(map=missing | settings).getOrCreate()
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[SparkSession]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield spark
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed.
+
+    Nothing is sent twice, nor if the package was itself submitted as an archive.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{storage.new_folder(spark, 'sources')}/{PACKAGE_ARCHIVE}"
+    storage.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)

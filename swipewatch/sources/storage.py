@@ -74,6 +74,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or None if it is in a store such as HDFS or S3."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make the folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
@@ -93,10 +100,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a small JSON document as one file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file."""
     system, location = _resolve(spark, path)
-    content = json.dumps(document, indent=2).encode()
     stream = system.create(location, True)
     try:
         stream.write(content)
@@ -104,6 +110,11 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a small JSON document as one file."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document stored by :func:`write_json`."""
     system, location = _resolve(spark, path)
