@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_REPEATS_AT_ONCE = 1 << 16
+
 
 def row_key(id_col: str, *content: str) -> Column:
     """The ``key`` of a document: its id and a hash of its content, since ids may repeat or lack."""
@@ -12,6 +14,15 @@ def row_key(id_col: str, *content: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*hashes).alias("content")).alias("key")
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered from 0 in ``repeat``."""
+    last = F.col(times) - 1
+    starts = F.sequence(F.lit(0), last, F.lit(_REPEATS_AT_ONCE))
+    numbers = F.sequence("repeat", F.least(F.col("repeat") + (_REPEATS_AT_ONCE - 1), last))
+    started = rows.where(last >= 0).withColumn("repeat", F.explode(starts))
+    return started.withColumn("repeat", F.explode(numbers))
+
+
 def take_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """The documents named in ``wanted`` (``key``, ``copies``), each that many times.
 
@@ -19,5 +30,4 @@ def take_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     the columns of ``docs``, whatever their names, and costs one shuffle of them.
     """
     packed = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    taken = packed.join(wanted.where(F.col("copies") > 0), "key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeat_rows(packed.join(wanted.select("key", "copies"), "key"), "copies").select("row.*")

@@ -50,10 +50,10 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     """A column function from one that maps a slice of texts, and more columns, to a value each."""
     ship_package(SparkSession.active())
 
-    def by_slice(*columns):
+    def by_slice(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*part) for part in text_slices(*columns)])
 
-    function = F.arrow_udf(by_slice, result_type, F.ArrowUDFType.SCALAR)
+    function = F.arrow_udf(by_slice, result_type)
     return lambda text, *others: function(text_or_empty(text), *others)
 
 
