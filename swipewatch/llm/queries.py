@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm import exact_dedup, packing, token_counts
+from swipewatch.llm import (
+    exact_dedup,
+    kneser_ney,
+    language,
+    mixing,
+    packing,
+    quality,
+    search,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from swipewatch.llm.additive import AdditiveModel
+from swipewatch.llm.labelled import in_fold
 from swipewatch.llm.vocabulary import tokenizer_path
 from swipewatch.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
+MIXTURE = mixing.Mixture(weights=(3, 1, 2), budget=1.5, max_copies=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +67,84 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counted = token_counts.with_token_counts(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.with_toxicity(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a network that has not seen a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
+    model = language.fit_languages(docs.where(~held_out))
+    return language.with_language(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the smallest id among its near copies."""
+    groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """The quality classifier, learned without the third of the labels that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out_of_quality())
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by :func:`quality_model`."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality.with_quality(docs, quality_model(spark, data_dir))
+    return scored.select("doc_id", _held_out_of_quality(), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 1)
+    model = kneser_ney.fit_ngram_model(docs.where(~held_out), order=3)
+    return kneser_ney.with_ngram_scores(docs, model).select(
+        *["doc_id", held_out, "n_tokens", "n_known"],
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        *["base_score", "score", "perplexity"],
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    vectors = search.integer_vectors(read_table(spark, data_dir, "embeddings"), scale=256)
+    return search.top_inner_products(vectors.where(F.col("id") % 50 == 0), vectors, k=5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the training mix takes of each document, and its source's target."""
+    drawn = mixing.draw_mixture(read_table(spark, data_dir, "documents"), MIXTURE)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return in_fold("doc_id", folds, fold).alias("held_out")
+
+
+def _held_out_of_quality() -> Column:
+    return _held_out(3, 1)
