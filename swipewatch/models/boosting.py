@@ -1,147 +1,202 @@
-"""Fitting class-weighted boosted trees to training cells with Spark ML."""
+"""Fitting class-weighted boosted trees, any number of models in the same passes over the rows.
+
+The trees take Newton steps on the logistic loss, as in Chen and Guestrin (KDD 2016). A pass is one
+distributed aggregation, from which the driver gives every tree in progress its next level. Each
+fit starts a new tree in every pass, so its trees overlap like roof tiles: a tree's upper forks are
+chosen a few steps early, and its last forks and its leaves when all earlier trees are in. So 300
+trees of depth 5 take 304 passes, for one model or for the 80 of a search, where Spark ML would run
+1,500 jobs for each model.
+"""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from typing import TypeVar
+from operator import methodcaller
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.models.cells import split_after_bin
+from swipewatch.models.bins import MAX_BINS, FeatureBins
 from swipewatch.models.classifiers import Tree, TreeEnsemble
+from swipewatch.models.row_blocks import Level, RowBlocks, Sapling
 from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
-from swipewatch.operators.splits import FOLDS, SEED, ClassCounts
+from swipewatch.operators.splits import FOLDS, SEED, ClassCounts, with_row_seeds
 from swipewatch.sources.storage import pin
 
-CELLS_PER_TASK = 25_000
-CONCURRENT_FITS = 16
-
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# Bounds on a task's share, in rows times fits: what is worth a core, and what it should hold.
+LEAST_TASK_LOAD = 100_000
+MOST_TASK_LOAD = 20_000_000
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+# The penalty on squared leaf values, and the gain below which a split is only rounding error.
+_RIDGE = 1.0
+_LEAST_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to grow the trees. The defaults take few, long steps, which suits nine coarse features.
+    """How to grow the trees. Each draws its own share of the rows and of the features.
 
-    ``row_share`` is drawn among cells. ``min_gain`` and ``min_child_weight`` are totals over the
-    weighted rows, not shares of them.
+    With G and H the summed slope and curvature of a node's weighted loss, a fork must raise the sum
+    of ``G ** 2 / (H + 1)`` by over ``min_gain``, and leave each side an H of ``min_child_weight``.
     """
 
-    trees: int = 12
+    trees: int = 20
     depth: int = 4
-    learning_rate: float = 0.8
+    learning_rate: float = 0.4
     row_share: float = 1.0
     feature_share: float = 1.0
     min_gain: float = 0.0
     min_child_weight: float = 1.0
 
 
+class Fit(NamedTuple):
+    """A model to be fitted: its settings, and the fold that it must not learn from, if any."""
+
+    settings: TreeSettings
+    held_out: int | None = None
+
+
 @dataclass(frozen=True)
 class FittedTrees:
-    """Trees, what they were fitted with, and each feature's share of their splits' improvement."""
+    """Trees, what they were fitted with, and each feature's share of their splits' improvement.
+
+    ``held_out_f1`` predicts fraud above 0.5, and is 0 without a held-out positive.
+    """
 
     ensemble: TreeEnsemble
     settings: TreeSettings
     classes: ClassCounts
     importances: dict[str, float]
+    held_out_f1: float
 
 
-def fit_trees(cells: DataFrame, settings: TreeSettings = TreeSettings()) -> FittedTrees:
+def fit_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> FittedTrees:
     """Fit boosted trees in which all positives together weigh as much as all negatives."""
-    classes = ClassCounts.of(cells, copies="copies")
-    classes.require_positives()
-    return _fit(cells, settings, classes)
+    return fit_together(rows, [Fit(settings)])[0]
 
 
-def fit_per_fold(cells: DataFrame, settings: TreeSettings) -> list[FittedTrees]:
+def fit_per_fold(rows: DataFrame, settings: TreeSettings) -> list[FittedTrees]:
     """For each fold, the trees fitted to all other folds, even if those hold no positive."""
+    return fit_together(rows, [Fit(settings, fold) for fold in range(FOLDS)])
+
 
-    def fit_without(fold: int) -> FittedTrees:
-        others = cells.where(F.col("fold") != fold)
-        return _fit(others, settings, ClassCounts.of(others, copies="copies"))
-
-    return side_by_side(cells.sparkSession, fit_without, range(FOLDS))
-
-
-def as_ensemble(model: GBTClassificationModel) -> TreeEnsemble:
-    """A Spark ML model over bin numbers as the same trees over the unbinned features."""
-    # Python sees the nodes only in this description, which lists each tree in pre-order.
-    nodes = _NODE.findall(model.toDebugString)
-    if len(nodes) != model.totalNumNodes:
-        raise RuntimeError("Spark ML describes its trees in an unknown form")
-    remaining = iter(nodes)
-    # Spark ML's trees add up to half the log odds.
-    trees = [_next_tree(remaining, 2 * weight) for weight in model.treeWeights]
-    return TreeEnsemble(RISK_FEATURES, 0.0, tuple(trees))
-
-
-def side_by_side(
-    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run several fits concurrently. Each is a chain of small jobs that leaves most cores idle."""
-    pool = ThreadPoolExecutor(CONCURRENT_FITS)
-    try:
-        running = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [future.result() for future in running]
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
-def _fit(cells: DataFrame, settings: TreeSettings, classes: ClassCounts) -> FittedTrees:
-    if not any(classes):
-        raise ValueError("Cannot fit trees: there is no labelled row")
-    # With one class alone there is nothing to balance.
-    positive_weight = classes.positive_weight() if all(classes) else 1.0
-    total_weight = classes.negatives + positive_weight * classes.positives
-    class_weight = F.when(F.col(RISK_LABEL) == 1, positive_weight).otherwise(1.0)
-    size = cells.count()
-    model = GBTClassifier(
-        labelCol=RISK_LABEL,
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        # Spark ML measures gain per unit of weight, on labels that are twice as far apart.
-        minInfoGain=4 * settings.min_gain / total_weight,
-        minWeightFractionPerNode=min(settings.min_child_weight / total_weight, 0.49),
-        # Spark ML looks for splits among maxBins squared cells. A mere sample that happens to
-        # hold a heavy cell makes it overlook the value 0, and so lose a flag altogether.
-        maxBins=max(32, math.isqrt(size) + 1),
-        seed=SEED,
-    ).fit(_as_vectors(cells, size).withColumn("weight", F.col("copies") * class_weight))
-    importances = dict(zip(RISK_FEATURES, model.featureImportances.toArray().tolist()))
-    return FittedTrees(as_ensemble(model), settings, classes, importances)
-
-
-def _as_vectors(cells: DataFrame, size: int) -> DataFrame:
-    """Merge the folds and add ``features``. The fixed layout makes seeded draws repeatable."""
-    keys = [*RISK_FEATURES, RISK_LABEL]
-    arranged = (
-        cells.repartition(math.ceil(size / CELLS_PER_TASK), *keys)
-        .groupBy(*keys)
-        .agg(F.sum("copies").alias("copies"))
-        .sortWithinPartitions(*keys)
-    )
-    assembler = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features")
-    return assembler.transform(pin(arranged))
-
-
-def _next_tree(nodes: Iterator[tuple[str, str, str]], scale: float) -> Tree:
-    index, threshold, leaf = next(nodes)
-    if leaf:
-        return scale * float(leaf)
-    left, right = _next_tree(nodes, scale), _next_tree(nodes, scale)
-    return split_after_bin(int(index), math.floor(float(threshold)), left, right)
+def fit_together(
+    rows: DataFrame, fits: Sequence[Fit], max_bins: int = MAX_BINS
+) -> list[FittedTrees]:
+    """Fit several models to all of some labelled rows with filled features, and maybe a ``fold``.
+
+    A model depends neither on the others nor on the order and partitions of the rows. Raises a
+    ``ValueError`` if no row is positive.
+    """
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
+    rows = pin(with_row_seeds(rows.select(*RISK_FEATURES, RISK_LABEL, fold.alias("fold"))))
+    sizes = rows.groupBy("fold", RISK_LABEL).count().collect()
+
+    def classes(held_out: int | None) -> ClassCounts:
+        learned = [(label, size) for own_fold, label, size in sizes if own_fold != held_out]
+        return ClassCounts(*(sum(size for own, size in learned if own == y) for y in (0, 1)))
+
+    classes(None).require_positives()
+    bins = FeatureBins.fit(rows, max_bins)
+    boosters = [_Booster(at, fit, classes(fit.held_out), bins) for at, fit in enumerate(fits)]
+    load, cores = sum(classes(None)) * len(fits), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, load // LEAST_TASK_LOAD), math.ceil(load / MOST_TASK_LOAD))
+
+    with closing(RowBlocks(rows, bins, len(fits), tasks)) as blocks:
+        while trees := [tree for booster in boosters for tree in booster.next_trees()]:
+            sums = blocks.total(methodcaller("histograms", trees, len(bins.slot_features)))
+            ends = np.cumsum([1 << len(tree.levels) for tree in trees])
+            own_sums = np.split(sums, ends[:-1], axis=1)
+            grown = [boosters[tree.fit].grow(tree, own) for tree, own in zip(trees, own_sums)]
+            if finished := list(filter(None, grown)):
+                blocks.boost(finished)
+        confusions = blocks.total(methodcaller("confusion", [fit.held_out for fit in fits]))
+    return [booster.result(own) for booster, own in zip(boosters, confusions)]
+
+
+class _Booster:
+    """The driver's side of one fit: it chooses forks from sums, and never sees a row."""
+
+    def __init__(self, number: int, fit: Fit, classes: ClassCounts, bins: FeatureBins):
+        self._number, self._fit, self._classes, self._bins = number, fit, classes, bins
+        self._random = np.random.default_rng(SEED)
+        self._growing: list[Sapling] = []
+        self._trees: list[Tree] = []
+        self._gains = np.zeros(len(RISK_FEATURES))
+
+    def next_trees(self) -> list[Sapling]:
+        """The trees that :meth:`grow` is to be called for after the next pass."""
+        trees, self._growing = self._growing, []
+        if len(self._trees) + len(trees) < self._fit.settings.trees:
+            trees.append(self._plant())
+        return trees
+
+    def grow(self, tree: Sapling, sums: np.ndarray) -> tuple[Sapling, np.ndarray] | None:
+        """Give a tree its next level. If that is its last, return it with its leaves' values."""
+        level, (slopes, curvatures) = self._best_forks(sums, len(tree.features))
+        tree = tree._replace(levels=(*tree.levels, level))
+        if len(tree.levels) < self._fit.settings.depth:
+            self._growing.append(tree)
+            return None
+        leaves = -self._fit.settings.learning_rate * slopes / (curvatures + _RIDGE)
+        self._trees.append(self._subtree(tree.levels, leaves))
+        return tree, leaves
+
+    def result(self, confusion: np.ndarray) -> FittedTrees:
+        """The model, given the counts of its held-out rows by label and prediction."""
+        (_, fp), (fn, tp) = confusion.tolist()
+        shares = self._gains / (self._gains.sum() or 1)
+        return FittedTrees(
+            TreeEnsemble(RISK_FEATURES, 0.0, tuple(self._trees)),
+            self._fit.settings,
+            self._classes,
+            dict(zip(RISK_FEATURES, shares.tolist())),
+            2 * tp / (2 * tp + fp + fn) if tp else 0.0,
+        )
+
+    def _plant(self) -> Sapling:
+        settings, count = self._fit.settings, len(RISK_FEATURES)
+        return Sapling(
+            fit=self._number,
+            held_out=self._fit.held_out,
+            # With one class alone there is nothing to balance.
+            positive_weight=self._classes.positive_weight() if all(self._classes) else 1.0,
+            row_share=settings.row_share,
+            salt=self._random.integers(2**64, dtype=np.uint64) | np.uint64(1),
+            features=self._random.permutation(count)[: max(1, int(settings.feature_share * count))],
+            levels=(),
+        )
+
+    def _best_forks(self, sums: np.ndarray, drawn_features: int) -> tuple[Level, np.ndarray]:
+        """Each open node's fork, and the sums of its two sides. Without a fork all rows go left."""
+        settings, features = self._fit.settings, self._bins.slot_features
+        running = sums.cumsum(axis=2)
+        whole = running[..., -1:] / drawn_features
+        left = running - (running - sums)[..., self._bins.first_slots[features]]
+        right = whole - left
+        gains = _merit(*left) + _merit(*right) - _merit(*whole)
+        gains *= np.minimum(left[1], right[1]) >= settings.min_child_weight
+
+        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
+        forks = gains[nodes, best] > max(settings.min_gain, _LEAST_GAIN)
+        np.add.at(self._gains, features[best], gains[nodes, best] * forks)
+        going_right = right[:, nodes, best] * forks
+        sides = np.dstack([whole[..., 0] - going_right, going_right]).reshape(2, -1)
+        return Level(features[best], np.where(forks, best, len(features))), sides
+
+    def _subtree(self, levels: Sequence[Level], leaves: np.ndarray, node: int = 0) -> Tree:
+        if not levels:
+            return float(leaves[node])
+        slot, left = levels[0].last_left[node], self._subtree(levels[1:], leaves, 2 * node)
+        if slot == len(self._bins.slot_features):
+            return left
+        return self._bins.split_after(slot, left, self._subtree(levels[1:], leaves, 2 * node + 1))
+
+
+def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return slope**2 / (curvature + _RIDGE)

@@ -1,40 +1,22 @@
-"""Choosing tree settings by cross-validation, and fitting the best.
+"""Choosing tree settings by cross-validation.
 
-Twenty settings in three folds grow some 12,000 trees, and Spark ML runs a job for every level of
-every tree. So the search spreads its work the other way round where it can: each setting gets a
-task of its own, and the shuffle hands it the counts of the cells. Their number is checked first.
-Beyond :data:`MAX_CELLS_PER_TRIAL`, Spark ML distributes every single fit instead. That takes far
-longer, and its gradient steps give similar trees but not the same.
+All fits share their passes over the rows. That includes one per candidate on all folds, so the
+winner is ready when it is known and the rows are not gone through a second time.
 """
 
 from __future__ import annotations
 
 import itertools
 import random
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from statistics import fmean
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from swipewatch.models import boosting, trial
-from swipewatch.models.boosting import FittedTrees, TreeSettings
-from swipewatch.models.cells import split_after_bin, with_lowest_values
-from swipewatch.models.classifiers import Tree, TreeEnsemble
-from swipewatch.operators import evaluation
-from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
-from swipewatch.operators.splits import FOLDS, SEED, ClassCounts
-from swipewatch.sources.storage import pin
-
-# The module travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trial)
-
-# A trial holds about 500 bytes per cell.
-MAX_CELLS_PER_TRIAL = 1_000_000
+from swipewatch.models.bins import MAX_BINS
+from swipewatch.models.boosting import Fit, FittedTrees, TreeSettings, fit_together
+from swipewatch.operators.splits import FOLDS, SEED
 
 # The values among which the search chooses.
 SEARCH_SPACE = {
@@ -47,10 +29,6 @@ SEARCH_SPACE = {
     "min_child_weight": (1.0, 3.0, 5.0),
 }
 
-_TREE_SCHEMA = (
-    "features array<long>, last_left_bins array<long>, gains array<double>, leaves array<double>"
-)
-
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -67,92 +45,13 @@ def random_settings(count: int = 20, seed: int = SEED) -> list[TreeSettings]:
 
 
 def search(
-    cells: DataFrame, candidates: Sequence[TreeSettings], max_cells: int = MAX_CELLS_PER_TRIAL
+    rows: DataFrame, candidates: Sequence[TreeSettings], max_bins: int = MAX_BINS
 ) -> SearchResult:
-    """Cross-validate the candidates on training cells with folds; of equals, the first wins."""
-    classes = ClassCounts.of(cells, copies="copies")
-    classes.require_positives()
-    counts = pin(_counts_by_fold(cells))
-    in_tasks = counts.count() <= max_cells
-    # The longest trials start first, so that none is left to run alone at the end.
-    by_effort = sorted(candidates, key=lambda settings: -settings.trees * settings.depth)
-    scores = _f1_in_tasks(counts, by_effort) if in_tasks else _f1_distributed(cells, by_effort)
-    mean_f1 = {settings: scores[by_effort.index(settings)] for settings in candidates}
-    best = max(mean_f1, key=mean_f1.get)
-    fitted = _fit_in_task(counts, best, classes) if in_tasks else boosting.fit_trees(cells, best)
-    return SearchResult(fitted, mean_f1)
-
-
-def _counts_by_fold(cells: DataFrame) -> DataFrame:
-    """One row per cell, in the form that a trial takes."""
-
-    def by_fold(label: int) -> Column:
-        own = [(F.col(RISK_LABEL) == label) & (F.col("fold") == fold) for fold in range(FOLDS)]
-        return F.array(*[F.sum(F.when(holds, F.col("copies")).otherwise(0)) for holds in own])
-
-    grouped = cells.groupBy(F.array(*RISK_FEATURES).alias("bins"))
-    return grouped.agg(by_fold(0).alias("negatives"), by_fold(1).alias("positives"))
-
-
-def _run_trials(
-    counts: DataFrame,
-    candidates: Sequence[TreeSettings],
-    outcome: Callable[[int, trial.Trial], pa.Table],
-    schema: str,
-) -> list[Row]:
-    """Give each candidate a task, and gather what ``outcome`` makes of its number and trial."""
-    all_settings = list(map(asdict, candidates))
-
-    def run(cells: pa.Table) -> pa.Table:
-        number = cells["candidate"][0].as_py()
-        return outcome(number, trial.Trial(cells, all_settings[number], SEED))
-
-    return (
-        counts.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
-        .repartitionById(len(candidates), "candidate")
-        .groupBy("candidate")
-        .applyInArrow(run, schema)
-        .collect()
-    )
-
-
-def _f1_in_tasks(counts: DataFrame, candidates: Sequence[TreeSettings]) -> list[float]:
-    def judge(number: int, each: trial.Trial) -> pa.Table:
-        return pa.table({"candidate": [number], "f1": [each.mean_f1()]})
-
-    scores = _run_trials(counts, candidates, judge, "candidate long, f1 double")
-    return [row.f1 for row in sorted(scores)]
-
-
-def _f1_distributed(cells: DataFrame, candidates: Sequence[TreeSettings]) -> list[float]:
-    outcomes = evaluation.confusion_cells(F.col(RISK_LABEL), F.col("predicted"), F.col("copies"))
-
-    def held_out_f1(fitted: FittedTrees, fold: int) -> float:
-        held_out = with_lowest_values(cells.where(F.col("fold") == fold))
-        predicted = fitted.ensemble.probability() > evaluation.NEUTRAL_THRESHOLD
-        counted = held_out.withColumn("predicted", predicted).agg(*outcomes)
-        return counted.select(evaluation.confusion_metrics()["f1_score"]).first()[0]
-
-    def mean_f1(settings: TreeSettings) -> float:
-        return fmean(map(held_out_f1, boosting.fit_per_fold(cells, settings), range(FOLDS)))
-
-    return boosting.side_by_side(cells.sparkSession, mean_f1, candidates)
-
-
-def _fit_in_task(counts: DataFrame, settings: TreeSettings, classes: ClassCounts) -> FittedTrees:
-    trees = _run_trials(counts, [settings], lambda _, only: only.trees(), _TREE_SCHEMA)
-    gains = sum(np.bincount(tree.features, tree.gains, len(RISK_FEATURES)) for tree in trees)
-    importances = dict(zip(RISK_FEATURES, (gains / (gains.sum() or 1)).tolist()))
-    ensemble = TreeEnsemble(RISK_FEATURES, 0.0, tuple(map(_subtree, trees)))
-    return FittedTrees(ensemble, settings, classes, importances)
-
-
-def _subtree(tree: Row, node: int = 0) -> Tree:
-    forks = len(tree.gains)
-    if node >= forks:
-        return tree.leaves[node - forks]
-    left = _subtree(tree, 2 * node + 1)
-    if not tree.gains[node]:
-        return left
-    right = _subtree(tree, 2 * node + 2)
-    return split_after_bin(tree.features[node], tree.last_left_bins[node], left, right)
+    """Cross-validate the candidates on labelled rows with a ``fold``; of equals, the first wins."""
+    fits = [Fit(settings, fold) for settings in candidates for fold in (*range(FOLDS), None)]
+    fitted = dict(zip(fits, fit_together(rows, fits, max_bins)))
+    mean_f1 = {
+        settings: fmean(fitted[Fit(settings, fold)].held_out_f1 for fold in range(FOLDS))
+        for settings in candidates
+    }
+    return SearchResult(fitted[Fit(max(mean_f1, key=mean_f1.get))], mean_f1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from swipewatch.operators.features import RISK_LABEL, labelled
 from swipewatch.operators.ordering import with_positions
 from swipewatch.operators.skew import shuffle_width
+from swipewatch.sources.storage import pin
 
 SEED = 42
 FOLDS = 3
@@ -23,11 +24,24 @@ FOLDS = 3
 COPIES_PER_TASK = 10_000
 
 
+def with_row_seeds(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``seed``, a long that looks random. Equal rows get different ones."""
+    drawn = F.xxhash64(F.lit(seed), *rows.columns, "_copy")
+    return _with_copy_numbers(rows).withColumn("seed", drawn).drop("_copy")
+
+
 def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' with the given chance, else 'train'. Equal rows are drawn apart."""
-    draw = F.xxhash64(F.lit(seed), *rows.columns, "_copy") / 2.0**64 + 0.5
-    split = F.when(draw < test_share, "test").otherwise("train")
-    return _with_copy_numbers(rows).withColumn("split", split).drop("_copy")
+    split = _split(F.col("seed") / 2.0**64 + 0.5, test_share)
+    return with_row_seeds(rows, seed).withColumn("split", split).drop("seed")
+
+
+def pinned_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Like :func:`with_random_split` without its shuffle, for rows that are to be pinned anyway.
+
+    This draw follows the rows' order, so it is the checkpoint that keeps it from changing.
+    """
+    return pin(rows.withColumn("split", _split(F.rand(seed), test_share)))
 
 
 def with_stratified_split(
@@ -88,10 +102,9 @@ class ClassCounts(NamedTuple):
     positives: int
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str = RISK_LABEL, copies: str | None = None) -> ClassCounts:
-        """Count the labelled rows, each ``copies`` times."""
-        size = F.sum(copies) if copies else F.count("*")
-        counts = dict(labelled(rows, label).groupBy(label).agg(size).collect())
+    def of(cls, rows: DataFrame, label: str = RISK_LABEL) -> ClassCounts:
+        """Count the labelled rows."""
+        counts = dict(labelled(rows, label).groupBy(label).count().collect())
         return cls(counts.get(0, 0), counts.get(1, 0))
 
     def require_positives(self) -> None:
@@ -105,6 +118,10 @@ class ClassCounts(NamedTuple):
         return self.negatives / self.positives
 
 
+def _split(draw: Column, test_share: float) -> Column:
+    return F.when(draw < test_share, "test").otherwise("train")
+
+
 def _shuffled(rows: DataFrame, label: str, seed: int) -> DataFrame:
     """The labelled rows with a random ``position`` within their label."""
     # Equal rows draw alike and are interchangeable; their origin lets the ranges divide them.

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.models.boosting import FittedTrees, TreeSettings, fit_trees
-from swipewatch.models.cells import training_cells
 from swipewatch.models.logistic import fit_logistic, fit_to_optimum
 from swipewatch.models.registry import ModelRegistry, ModelVersion
 from swipewatch.models.run_log import Run, RunLog
@@ -46,7 +45,7 @@ def train_logistic(
         stored = spark.read.parquet(model_ready)
         quality.require_columns(stored, needed)
         quality.require_rows(stored, model_ready)
-        rows = storage.pin(splits.with_random_split(stored.select(*needed)))
+        rows = splits.pinned_random_split(stored.select(*needed))
         model = fit_logistic(_part(rows, "train"), BURST_FEATURES, BURST_LABEL)
         scored = rows.withColumn("probability", model.probability())
 
@@ -82,7 +81,7 @@ def train_trees(
         featured = features.risk_features(spark.read.parquet(source))
         context = ["transaction_id"] if "transaction_id" in featured.columns else []
         rows = splits.with_stratified_split(featured.select(*context, *RISK_FEATURES, RISK_LABEL))
-        fitted = _fit_best(run, training_cells(_part(rows, "train")), candidates)
+        fitted = _fit_best(run, _part(rows, "train"), candidates)
 
         scored = rows.withColumn("fraud_probability", fitted.ensemble.probability())
         summary = evaluation.curve_summary(_held_out(scored, RISK_LABEL, "fraud_probability"), [])
@@ -155,10 +154,10 @@ def odds_factors(landed: DataFrame, penalty: float = 0.005) -> DataFrame:
     return small_frame(landed.sparkSession, list(zip(terms, factors)), schema)
 
 
-def _fit_best(run: Run, cells: DataFrame, candidates: Sequence[TreeSettings]) -> FittedTrees:
+def _fit_best(run: Run, rows: DataFrame, candidates: Sequence[TreeSettings]) -> FittedTrees:
     if len(candidates) == 1:
-        return fit_trees(cells, candidates[0])
-    found = search(cells, candidates)
+        return fit_trees(rows, candidates[0])
+    found = search(rows, candidates)
     run.metrics["cross_validated_f1"] = found.mean_f1[found.best.settings]
     run.save_json("search", [asdict(each) | {"f1": f1} for each, f1 in found.mean_f1.items()])
     return found.best

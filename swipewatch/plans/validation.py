@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.models import boosting
-from swipewatch.models.boosting import TreeSettings
-from swipewatch.models.cells import training_cells
+from swipewatch.models.boosting import Fit, TreeSettings
 from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.run_log import RunLog
 from swipewatch.operators import evaluation, features, splits
@@ -26,7 +25,7 @@ def backtest(
     rows, day = features.risk_features(landed), F.col("event_date")
     first_recent = F.lit(splits.first_recent_day(rows, day, days)).cast("date")
     past = features.labelled(rows.where(day < first_recent))
-    model = boosting.fit_trees(training_cells(past), settings).ensemble
+    model = boosting.fit_trees(past, settings).ensemble
     scored = rows.where(day >= first_recent).withColumn("fraud_probability", model.probability())
     return scored.withColumn("predicted_fraud", decision(F.col("fraud_probability")))
 
@@ -35,7 +34,7 @@ def out_of_fold_scores(landed: DataFrame, settings: TreeSettings = TreeSettings(
     """Score each labelled row with trees fitted to the other folds, and give its fold's F1."""
     featured = features.risk_features(landed).select("transaction_id", *RISK_FEATURES, RISK_LABEL)
     rows = splits.with_stratified_folds(featured)
-    models = boosting.fit_per_fold(training_cells(rows), settings)
+    models = boosting.fit_per_fold(rows, settings)
     per_fold = [
         F.when(F.col("fold") == fold, fitted.ensemble.probability())
         for fold, fitted in enumerate(models)
@@ -55,8 +54,7 @@ def weigh_features(
     """Fit trees to all labelled rows, register them, and return each feature's importance."""
     spark = landed.sparkSession
     with RunLog(spark, tracking).start_run(EXPERIMENT, "feature_importances") as run:
-        cells = training_cells(features.labelled(features.risk_features(landed)))
-        fitted = boosting.fit_trees(cells, settings)
+        fitted = boosting.fit_trees(features.labelled(features.risk_features(landed)), settings)
         register_trees(run, ModelRegistry(spark, tracking), TREE_MODEL, fitted)
     rows = [(index, *named) for index, named in enumerate(fitted.importances.items())]
     return small_frame(spark, rows, "feature_index int, feature string, importance double")
@@ -66,10 +64,8 @@ def check_registry(landed: DataFrame, tracking: str, depths: tuple[int, ...] = (
     """Register one model per depth, and score every row with the last as fitted and as loaded."""
     spark = landed.sparkSession
     rows = features.risk_features(landed)
-    cells = training_cells(features.labelled(rows))
-    models = boosting.side_by_side(
-        spark, lambda depth: boosting.fit_trees(cells, TreeSettings(depth=depth)), depths
-    )
+    fits = [Fit(TreeSettings(depth=depth)) for depth in depths]
+    models = boosting.fit_together(features.labelled(rows), fits)
     registry = ModelRegistry(spark, tracking)
     for fitted in models:
         with RunLog(spark, tracking).start_run(EXPERIMENT, f"depth_{fitted.settings.depth}") as run:

@@ -43,12 +43,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def pin(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` in the shared folder, so that losing an executor cannot change it."""
-    spark = frame.sparkSession
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Have Spark write its checkpoints to the shared folder."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
+
+
+def pin(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` in the shared folder, so that losing an executor cannot change it."""
+    enable_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 

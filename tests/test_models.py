@@ -1,19 +1,15 @@
 """Fitting, searching, storing and applying models."""
 
 import itertools
-import math
 import random
 from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from swipewatch.models import boosting, search, supplied
-from swipewatch.models.boosting import TreeSettings
-from swipewatch.models.cells import BIN_EDGES, training_cells, with_lowest_values
+from swipewatch.models import bins, boosting, row_blocks, search, supplied
+from swipewatch.models.boosting import Fit, TreeSettings
 from swipewatch.models.classifiers import LogisticModel, Split, TreeEnsemble
 from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.run_log import RunLog
@@ -49,35 +45,39 @@ def rows(spark):
     return small_frame(spark, list(night_frauds()), f"{features}, {RISK_LABEL} int, fold int")
 
 
-@pytest.fixture(scope="module")
-def cells(rows):
-    return training_cells(rows)
+def generated(spark, size, label, **features):
+    """Rows whose label and features are SQL over their ``id``; other features are 0."""
+    columns = [f"double({features.get(name, 0)}) AS {name}" for name in RISK_FEATURES]
+    return spark.range(size).selectExpr(*columns, f"int({label}) AS {RISK_LABEL}", "id % 3 AS fold")
 
 
 def boost_row_by_row(matrix, is_training, settings):
-    """Every row's log odds, from trees that try each bin edge on the unaggregated rows."""
+    """Every row's log odds, from overlapping trees that try each value of each feature."""
     labels = matrix[:, 9]
     balance = (1 - labels[is_training]).sum() / labels[is_training].sum()
     weights, log_odds = np.where(labels, balance, 1.0) * is_training, np.zeros(len(matrix))
-    lefts = [matrix[:, at] < edge for at, edges in enumerate(BIN_EDGES.values()) for edge in edges]
+    lefts = [column <= value for column in matrix.T[:9] for value in np.unique(column)]
 
-    def tree(part, depth, slope, curvature):
-        def merit(rows):
-            return slope[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+    def merit(rows):
+        return slope[rows].sum() ** 2 / (curvature[rows].sum() + 1)
 
+    def fork(part):
         def gain(sides):
             heavy = all(curvature[side].sum() >= settings.min_child_weight for side in sides)
-            return heavy * (sum(map(merit, sides)) - merit(part))
+            return heavy * round(sum(map(merit, sides)) - merit(part), 9)
 
         best = max(((part & left, part & ~left) for left in lefts), key=gain)
-        if depth and gain(best) > settings.min_gain:
-            return sum(tree(side, depth - 1, slope, curvature) for side in best)
-        return part * -slope[part].sum() / (curvature[part].sum() + 1)
-
-    for _ in range(settings.trees):
-        chance = sigmoid(log_odds)
-        derivatives = weights * (chance - labels), weights * chance * (1 - chance)
-        log_odds += settings.learning_rate * tree(labels >= 0, settings.depth, *derivatives)
+        return best if gain(best) > settings.min_gain else [part]
+
+    trees = [[labels >= 0] for _ in range(settings.trees)]
+    for step in range(settings.trees + settings.depth - 1):
+        chance, oldest = sigmoid(log_odds), step - settings.depth + 1
+        slope, curvature = weights * (chance - labels), weights * chance * (1 - chance)
+        for tree in trees[max(oldest, 0) : step + 1]:
+            tree[:] = [side for part in tree for side in fork(part)]
+        for leaf in trees[oldest] if oldest >= 0 else []:
+            value = -slope[leaf].sum() / (curvature[leaf].sum() + 1)
+            log_odds[leaf] += settings.learning_rate * value
     return log_odds
 
 
@@ -95,51 +95,49 @@ def test_a_supplied_model_gets_the_features_in_order(rows):
     assert [row[0] for row in scored.collect()] == pytest.approx(expected)
 
 
-def test_cells_count_every_row_and_do_not_grow_with_them(rows, cells):
-    doubled = training_cells(rows.union(rows))
-    assert doubled.agg(F.count("*"), F.sum("copies")).first() == (cells.count(), 2 * rows.count())
-    assert math.prod(len(edges) + 1 for edges in BIN_EDGES.values()) < 4.2e6
-
-
-def test_converted_trees_score_as_spark_ml_does(cells):
-    vectors = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform(cells)
-    model = GBTClassifier(labelCol=RISK_LABEL, maxIter=3, maxDepth=4).fit(vectors)
-    both = with_lowest_values(model.transform(vectors)).select(
-        "probability", boosting.as_ensemble(model).probability()
-    )
-    for original, converted in both.collect():
-        assert converted == pytest.approx(original[1])
-
-
-@pytest.mark.parametrize("heavy_cell", range(31, 320, 32))
-def test_a_cell_of_very_many_copies_hides_no_flag(spark, heavy_cell):
-    flags = [f"id >> {bit} & 1" for bit in range(5)]
-    bins = [*flags, "id DIV 32 % 24", "id DIV 768 % 8", "id DIV 6144", "0"]
-    cells = spark.range(40_000).selectExpr(
-        *[f"int({value}) AS {name}" for value, name in zip(bins, RISK_FEATURES)],
-        f"int(id % 2) AS {RISK_LABEL}",
-        f"if(id = {heavy_cell}, 20000, 1) AS copies",
-    )
-    fitted = boosting.fit_trees(cells, TreeSettings(trees=1, depth=1))
+@pytest.mark.parametrize("offset", [520, -1e7, 5e9])
+def test_split_points_follow_the_training_rows(spark, offset):
+    rows = generated(spark, 480, "id > 240", avg_amount_user=f"{offset} + id")
+
+    def errors(max_bins):
+        (fitted,) = boosting.fit_together(rows, [Fit(TreeSettings(trees=1, depth=1))], max_bins)
+        assert fitted.importances["avg_amount_user"] == 1
+        return rows.where(F.round(fitted.ensemble.probability()) != F.col(RISK_LABEL)).count()
+
+    assert errors(bins.MAX_BINS) <= 480 / bins.MAX_BINS / 2
+    assert errors(512) == 0
+
+
+def test_a_flag_that_the_sample_misses_can_still_be_split_on(spark, monkeypatch):
+    monkeypatch.setattr(bins, "SAMPLED_PER_BIN", 1)
+    rows = generated(spark, 40_000, "id = 7", is_high_value="id = 7")
+    fitted = boosting.fit_trees(rows, TreeSettings(trees=1, depth=1))
     assert fitted.importances["is_high_value"] == 1
 
 
+def test_the_row_share_is_drawn_among_rows_even_if_they_are_equal(spark):
+    rows = generated(spark, 20_000, "id % 2", is_rapid_tx="id % 2")
+    settings = TreeSettings(trees=1, depth=1, learning_rate=1, row_share=0.6)
+    (stump,) = boosting.fit_trees(rows, settings).ensemble.trees
+    # A first leaf of n rows with one label has the size (n / 2) / (n / 4 + 1).
+    drawn = [4 * abs(leaf) / (2 - abs(leaf)) for leaf in (stump.left, stump.right)]
+    assert drawn == pytest.approx([6_000, 6_000], rel=0.03)
+
+
 def test_folds_are_fitted_even_if_one_holds_the_only_positive(spark):
-    constant = [f"1D AS {name}" for name in RISK_FEATURES]
-    rows = spark.range(9).selectExpr(*constant, f"int(id = 0) AS {RISK_LABEL}", "id % 3 AS fold")
-    per_fold = boosting.fit_per_fold(training_cells(rows), TreeSettings(trees=2))
+    per_fold = boosting.fit_per_fold(generated(spark, 9, "id = 0"), TreeSettings(trees=2))
     assert [fitted.classes for fitted in per_fold] == [(6, 0), (5, 1), (5, 1)]
     assert {share for fitted in per_fold for share in fitted.importances.values()} == {0}
 
 
-def test_trials_on_cells_equal_boosting_row_by_row(rows, cells):
-    settings = TreeSettings(trees=4, depth=3, learning_rate=0.3, min_gain=0.5, min_child_weight=12)
-    found = search.search(cells, [settings])
+def test_the_search_equals_boosting_row_by_row(rows):
+    settings = TreeSettings(trees=6, depth=3, learning_rate=0.3, min_gain=0.5, min_child_weight=12)
+    found = search.search(rows, [settings])
     matrix = np.array(list(night_frauds()))
     labels, folds = matrix[:, 9], matrix[:, 10]
 
     scored = [row[0] for row in rows.select(found.best.ensemble.probability()).collect()]
-    assert scored == pytest.approx(sigmoid(boost_row_by_row(matrix, folds >= 0, settings)))
+    assert scored == pytest.approx(sigmoid(boost_row_by_row(matrix, folds >= 0, settings)), 1e-5)
 
     def f1(fold):
         flagged = (boost_row_by_row(matrix, folds != fold, settings) > 0) & (folds == fold)
@@ -148,11 +146,10 @@ def test_trials_on_cells_equal_boosting_row_by_row(rows, cells):
     assert found.mean_f1[settings] == pytest.approx(np.mean([f1(fold) for fold in range(3)]))
 
 
-@pytest.mark.parametrize("max_cells", [search.MAX_CELLS_PER_TRIAL, 0])
-def test_the_search_prefers_trees_deep_enough_for_the_pattern(cells, max_cells):
+def test_the_search_prefers_trees_deep_enough_for_the_pattern(rows):
     deep = TreeSettings(trees=2, depth=3, row_share=0.8)
     shallow = replace(deep, trees=1, depth=1)
-    found = search.search(cells, [shallow, deep], max_cells)
+    found = search.search(rows, [shallow, deep])
     assert found.best.settings == deep
     assert found.mean_f1[deep] > 0.85 > 0.5 > found.mean_f1[shallow]
     causes = ("is_foreign_tx", "hour_of_day", "avg_amount_user")
@@ -160,9 +157,26 @@ def test_the_search_prefers_trees_deep_enough_for_the_pattern(cells, max_cells):
     assert sum(map(found.best.importances.get, causes)) > 0.8
 
 
-def test_a_search_with_random_shares_is_repeatable(cells):
-    candidates = [TreeSettings(trees=5, row_share=0.6, feature_share=0.6)]
-    assert search.search(cells, candidates) == search.search(cells.repartition(5), candidates)
+def test_a_model_depends_neither_on_the_tasks_nor_on_the_other_fits(rows, monkeypatch):
+    fit = Fit(TreeSettings(trees=5, row_share=0.6, feature_share=0.6), held_out=1)
+    (alone,) = boosting.fit_together(rows, [fit])
+    monkeypatch.setattr(boosting, "MOST_TASK_LOAD", 200)
+    monkeypatch.setattr(row_blocks, "_SUMS_PER_TASK", 3)
+    assert boosting.fit_together(rows.repartition(5), [Fit(TreeSettings(2)), fit])[1] == alone
+
+
+def test_boosting_survives_the_loss_of_its_cached_rows(rows, monkeypatch):
+    settings, total = TreeSettings(trees=5, depth=2, row_share=0.8), row_blocks.RowBlocks.total
+    undisturbed = boosting.fit_trees(rows, settings)
+
+    def total_then_lose_cache(blocks, measure):
+        sums = total(blocks, measure)
+        blocks._blocks.unpersist(blocking=True)
+        return sums
+
+    monkeypatch.setattr(row_blocks, "CHECKPOINT_PASSES", 3)
+    monkeypatch.setattr(row_blocks.RowBlocks, "total", total_then_lose_cache)
+    assert boosting.fit_trees(rows, settings) == undisturbed
 
 
 def test_random_settings_are_different_points_of_the_space():
