@@ -23,6 +23,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -255,7 +256,8 @@ def _score(model: NgramModel, texts: pa.Array) -> pa.Array:
     outcomes = unigrams.distinct + 1
     probabilities = 1 / outcomes
     total, freed = (unigrams.total, unigrams.freed) if unigrams.total else (1, 1)
-    for level, hashes in zip(model.levels, tokens.ngrams(len(model.levels))):
+    by_length = tokens.ngrams(len(model.levels))
+    for level, longer, hashes in zip_longest(model.levels, model.levels[1:], by_length):
         distinct, entries = np.unique(hashes, return_inverse=True)
         found, discounts = level.table.look_up(distinct), level.discounts
         adjusted = _adjusted(found)
@@ -263,11 +265,11 @@ def _score(model: NgramModel, texts: pa.Array) -> pa.Array:
         probabilities = (discounted[entries] + freed * probabilities) / total
         if level is unigrams:
             seen = found[:, _SEEN][entries]
-        if level is not model.levels[-1]:
+        if longer:
             # An unseen history passes the probability of the shorter one on as it is.
             histories, unseen = np.roll(entries, 1), found[:, _TOTAL] == 0
             total = (found[:, _TOTAL] + unseen)[histories]
-            freed = (found[:, _FOLLOWERS] @ discounts[1:] + unseen)[histories]
+            freed = (found[:, _FOLLOWERS] @ longer.discounts[1:] + unseen)[histories]
 
     base = (seen + 0.5) / (unigrams.seen + 0.5 * outcomes)
     sums = map(tokens.total, [(seen > 0).astype(np.int64), np.log10(base), np.log10(probabilities)])
