@@ -7,6 +7,7 @@ that is not one complete JSON object gives null in every field.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,14 @@ _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"[+-]\d\d:\d\d"
 _LEGACY_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,6}"
 
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# No sender can know this, so what carries it was put into a message here.
+_SEAL = f"s{uuid.uuid4().hex}"
+
+# From the end of the last match, across whole strings, to the next number that is a value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -75,34 +83,44 @@ def _spelled(text: Column, pattern: str) -> Column:
 
 def _decode(messages: DataFrame, fields: Sequence[str], derived: dict[str, Column]) -> DataFrame:
     """Add the JSON fields of ``value`` as columns, and the columns ``derived`` from them."""
-    envelope = F.col("_envelope")
-    whole = envelope["closed"] & envelope["damage"].isNull() & (F.size(envelope["body"]) == 1)
+    content, body = F.col("_envelope")[_SEAL], F.col("_body")
+    sealed = (F.size(content) == 2) & F.get(content, 1)[_SEAL]
+    whole = sealed & F.col("_envelope.damage").isNull()
+    values = [(_number if name == "amount" else _text)(body[name]).alias(name) for name in fields]
     parsed = (
         messages.withColumn("_envelope", _parse_in_envelope(F.col("value"), fields))
-        .withColumn("_body", F.when(whole, F.get(envelope["body"], 0)))
-        .select(*messages.columns, "_body.*", F.col("_body").isNotNull().alias("well_formed"))
+        .withColumn("_body", F.when(whole, F.get(content, 0)))
+        .select(*messages.columns, *values, body.isNotNull().alias("well_formed"))
     )
-    columns = {name: F.col(name) for name in (*fields, "well_formed")} | derived
-    if "amount" in columns:
-        # Written as JSON again, only a number reads as a double: text keeps its quotes.
-        columns["amount"] = F.to_json("amount").try_cast("double")
-    return with_columns_once(parsed, columns)
+    columns = {name: F.col(name) for name in (*fields, "well_formed")}
+    return with_columns_once(parsed, columns | derived)
 
 
 def _parse_in_envelope(value: Column, fields: Sequence[str]) -> Column:
-    """Parse ``value`` as the content of an array in an enclosing object.
+    """Parse ``value`` as the first of two elements of an array in an enclosing object.
 
-    ``from_json`` stops after the first object and overlooks whatever follows; inside the envelope,
-    leftovers damage the whole. Every field has a type that takes any JSON value, so damage always
-    means bad syntax and never a bad field.
+    ``from_json`` stops after the first object and overlooks whatever follows. Inside the envelope,
+    leftovers damage the whole or part the value from the seal behind it. Every field is read as
+    text, which takes any JSON value, so damage always means bad syntax and never a bad field.
+    Numbers become sealed strings first: that tells them from text, and Spark cannot respell them.
     """
-    text_fields = "|".join(name for name in fields if name != "amount")
-    # Spark respells a number such as 1.50 when it reads it as text; quotes preserve the spelling.
-    number = rf':(?=\s*(?:-0|-?\d+[.eE]))(?<="(?:{text_fields})"\s{{0,8}}:)\s*({_NUMBER})'
-    text = F.regexp_replace(F.try_validate_utf8(value.cast("string")), number, ':"$1"')
-    body = ", ".join(f"{name}: {'variant' if name == 'amount' else 'string'}" for name in fields)
+    valid = F.try_validate_utf8(value.cast("string"))
+    text = F.regexp_replace(valid, _NEXT_NUMBER, f'$1"{_SEAL}$2"')
+    body = ", ".join(f"{name}: string" for name in fields)
     return F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        f"body array<struct<{body}>>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{body}, {_SEAL}: boolean>>, damage string",
         _STRICT_JSON,
     )
+
+
+def _text(field: Column) -> Column:
+    """A string as it is, and any other value as JSON, with its numbers as they were sent."""
+    unsealed = F.regexp_replace(field, f'"?{_SEAL}([^"]++)"?', "$1")
+    return F.when(field.contains(_SEAL), unsealed).otherwise(field)
+
+
+def _number(field: Column) -> Column:
+    """A number as a double, unless it is too large for one; null for any other value."""
+    number = F.substr(field, F.lit(len(_SEAL) + 1)).try_cast("double")
+    return F.when(field.startswith(_SEAL) & (F.abs(number) < float("inf")), number)

@@ -28,6 +28,10 @@ UNREADABLE = [
     b'{"user_id": "u"}{"user_id": "v"}',
     b'{"user_id": "u"},{"user_id": "v"}',
     b'{"user_id": "u"}]}',
+    b'{"user_id": "u"}],"x":[',
+    b'{"user_id": "u"}],"body":[{"user_id": "other"}',
+    b'{"user_id": "u"},{}]}',
+    b'{"user_id": "u", 1: 2}',
     b"{'user_id': 'u'}",
     b'{"user_id": "u", "amount": NaN}',
     b'{"user_id": "\xff"}',
@@ -49,6 +53,14 @@ FIELDS = [
     (b'{"user_id": true}', "user_id", "true"),
     (b'{"user_id": [1,2]}', "user_id", "[1,2]"),
     (b'{"user_id": {"type":1}}', "user_id", '{"type":1}'),
+    (b'{"user_id":{"type":1.5}}', "user_id", '{"type":1.5}'),
+    (b'{"user_id": [1.50,"2.50",-0]}', "user_id", '[1.50,"2.50",-0]'),
+    (b'{"user_id"' + b" " * 9 + b":\n1.50\t}", "user_id", "1.50"),
+    (b'{"user_id": ":1.50,"}', "user_id", ":1.50,"),
+    (b'{"fee": ' + b"9" * 1_200 + b', "user_id": "a"}', "user_id", "a"),
+    (b'{"fee": [' + b'"\\n",' * 50_000 + b'0], "amount": 2}', "amount", 2.0),
+    (b'{"amount": {"a":1,"a":2}, "user_id": "a"}', "user_id", "a"),
+    (rb'{"\u0061mount": 3}', "amount", 3.0),
     (payload(merchant='Café "Nord"\n'), "merchant", 'Café "Nord"\n'),
     (rb'{"merchant": "x \"type\":1.5"}', "merchant", 'x "type":1.5'),
     (payload(merchant="m" * 50_000), "merchant", "m" * 50_000),
@@ -154,6 +166,7 @@ def test_legacy_times_have_one_spelling_and_keep_their_text(strained):
         (b"{}", "no_transaction_id"),
         (payload(transaction_id=""), "no_user_id"),
         (payload(transaction_id="t", user_id="u", amount="1"), "no_amount"),
+        (b'{"transaction_id":"t","user_id":"u","amount":{"a":1,"a":2}}', "no_amount"),
         (payload(transaction_id="t", user_id="u", amount=0), "no_timestamp"),
         (payload(transaction_id="t", user_id="u", amount=0, timestamp_utc=NOON.isoformat()), None),
     ],
