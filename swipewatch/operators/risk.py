@@ -117,7 +117,8 @@ def compare_rules(
     new: RiskRules = FIVE_FLAG_RULES,
 ) -> DataFrame:
     """Count the placed payments by their three-flag score and their five-flag score."""
-    flagged = with_five_flags(velocity.placed(payments, time), time, rates, new)
+    needed = payments.select("user_id", time, "amount", "currency", "country", "merchant")
+    flagged = with_five_flags(velocity.placed(needed, time), time, rates, new)
     static_flags = old.is_high_value(F.col("amount")) + old.is_foreign()
     apart = [static_flags.alias("_static_flags"), F.col("flag_score").alias("new_score")]
     old_score = F.col("_static_flags") + old.velocity.exceeded_by(F.array_max("window_counts"))
@@ -152,7 +153,7 @@ def flags_by_batch_scope(
         batch = tuple(starts)[:depth]
         finer[batch] = baselines.amount_aggregates(prefix=f"{scope}_")
         finer[("merchant", *batch)] = {f"{scope}_visits": F.count("*")}
-    rows = velocity.placed(payments, time).withColumns(starts)
+    rows = velocity.placed(payments, time).select("user_id", "merchant", "amount", *named(starts))
     measured = with_group_figures(rows, ["user_id"], finer.pop(()), finer)
 
     tallies = []

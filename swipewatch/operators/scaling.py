@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.sources import storage
@@ -16,6 +16,13 @@ def scaled_name(feature: str) -> str:
     return f"scaled_{feature}"
 
 
+def deviations(features: Sequence[str]) -> Column:
+    """The aggregate that a :class:`Scaling` is made of: a struct with each feature's deviation."""
+    # A constant column can leave a deviation of rounding error, which must not be divided by.
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in features]
+    return F.struct(*(each.otherwise(0.0).alias(name) for name, each in zip(features, spreads)))
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Each feature's sample standard deviation; 0 where it is constant or has under two values.
@@ -29,10 +36,7 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
         """Measure the features in one pass."""
-        # A constant column can leave a deviation of rounding error, which must not be divided by.
-        spreads = [F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in features]
-        measured = rows.agg(*spreads).first()
-        return cls({name: value or 0.0 for name, value in zip(features, measured)})
+        return cls(rows.agg(deviations(features)).first()[0].asDict())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scaling:

@@ -5,9 +5,10 @@ under one key. Aggregating such a key is harmless, because every task combines i
 Joining the result back or windowing over the key is not: it sends all those rows to one task.
 
 So one narrow job first looks for *hot* groups in a sample of the keys. Rows of all other groups
-are shuffled once and get their figures from a window. Hot groups are aggregated, and the result is
-joined back in a way that leaves their rows spread out. The sample only chooses a row's route:
-every row is kept, and its figures are exact on either.
+are shuffled once and get their figures from a window. The rows of hot groups are set aside in the
+shared folder and aggregated there, and the result is joined back in a way that leaves them spread
+out. So the input is read three times at most. The sample only chooses a row's route: every row is
+kept, and its figures are exact on either.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import all_present, named
+from swipewatch.sources.storage import pin
 
 # A group is hot from about this many rows on.
 HOT_ROWS_SETTING = "spark.swipewatch.hotKeyRows"
@@ -114,7 +116,7 @@ def with_group_figures(
     if is_hot is None:
         return ordinary
 
-    crowded = measured = rows.where(is_hot)
+    crowded = measured = pin(rows.where(is_hot))
     # Rows that are partitioned for a coarse level are partitioned for the levels below it, too.
     for level in sorted(levels)[1:]:
         if hot[level] is None:
@@ -137,7 +139,7 @@ def with_step_figures(
     is_hot, is_hot_step = find_hot(rows, keys, [*keys, step])
     if is_hot is None:
         return from_rows(rows)
-    crowded = rows.where(is_hot)
+    crowded = pin(rows.where(is_hot))
     steps = from_steps(crowded.groupBy(*keys, step).agg(F.count("*").alias("copies")))
     measured = salted_join(crowded, steps.drop("copies"), [*keys, step], is_hot_step)
     return from_rows(rows.where(~is_hot)).unionByName(measured)

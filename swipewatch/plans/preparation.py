@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators import features, quality, quantiles
-from swipewatch.operators.scaling import Scaling, scaled_name
-from swipewatch.sources import datasets
+from swipewatch.operators.scaling import Scaling, deviations, scaled_name
+from swipewatch.sources import datasets, storage
 from swipewatch.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
@@ -47,17 +47,21 @@ def prepare_burst_features(payments: DataFrame, output: str) -> DataFrame:
     ``scaled_features``. The scaling is saved with them, and training keeps it with the model.
     """
     quality.log_schema(payments, f"{payments.count()} payments before cleaning")
-    featured = features.burst_features(payments)
-    per_column = quality.null_counts(featured).collect()
-    nulls = {column.column_name: column.null_count for column in per_column}
-    quality.log_schema(featured, f"{per_column[0].row_count} payments after cleaning")
-    log.info("Nulls before scaling: %s", nulls)
+    quality.log_preview(payments, "First payments before cleaning")
+    # The window counts cost a shuffle, which the figures and the write are not to repeat.
+    featured = storage.pin(features.burst_features(payments))
+    null_counts = F.struct(*(F.count_if(F.isnull(name)).alias(name) for name in featured.columns))
+    figures = featured.agg(F.count("*"), null_counts, deviations(features.BURST_FEATURES))
+    count, nulls, spreads = figures.first()
+    quality.log_schema(featured, f"{count} payments after cleaning")
+    quality.log_preview(featured, "First payments after cleaning")
+    log.info("Nulls before scaling: %s", nulls.asDict())
 
-    # Nothing is cached: each figure reads only the columns it needs, and only the write all.
     medians = quantiles.exact_medians(featured, [name for name in IMPUTED_FEATURES if nulls[name]])
     imputed = quantiles.with_imputed(featured, IMPUTED_FEATURES, medians)
-    scaling = Scaling.fit(featured, features.BURST_FEATURES)
+    scaling = Scaling(spreads.asDict())
     stored = datasets.replace_dataset(_with_vectors(scaling.apply(imputed)), output)
+    quality.log_preview(stored, "First model-ready rows")
     scaling.save(payments.sparkSession, f"{output}/{SCALING_FILE}")
     return stored
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from swipewatch.operators.skew import HOT_ROWS_SETTING
+from swipewatch.session import sql_settings
 from tests.awkward_tables import write_tables
-from tests.support import settings
 
 # The tests run thousands of tiny jobs, whose time goes into compiling and into checksum files.
 LESS_OVERHEAD = {
@@ -47,7 +47,7 @@ def strained(spark):
 
     Its time zone skips the very hour in which the tests' payments lie.
     """
-    with settings(
+    with sql_settings(
         spark,
         {
             HOT_ROWS_SETTING: "40",
@@ -67,6 +67,8 @@ def folder(tmp_path):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

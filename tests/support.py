@@ -2,7 +2,9 @@
 
 import json
 import math
+import uuid
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from swipewatch.sources.tables import MESSAGE_SCHEMA, SCHEMAS, small_frame, table_path
+from swipewatch.sources.tables import MESSAGE_SCHEMA, small_frame, table_path
 
 START = datetime(2025, 3, 9, 2)
 
@@ -74,9 +76,9 @@ def tuples(frame, *columns):
 def sql_rows(sql, data_dir):
     """The result of DuckDB SQL over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -120,18 +122,24 @@ def final_plan(frame):
 
 
 @contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def work_done(spark):
+    """Yields a counter that afterwards tells what the block's jobs have scanned and shuffled."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield spark
+        yield totals
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = store.lastStageAttempt(number)
+        if stage.numCompleteTasks():
+            graph = store.operationGraphForStage(number)
+            steps = spark._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile(graph)
+            totals["file_scans"] += steps.count("FileScanRDD")
+            totals["rows_shuffled"] += stage.shuffleWriteRecords()
 
 
 def _sort_key(row):

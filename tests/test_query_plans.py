@@ -2,8 +2,10 @@
 
 import pytest
 
+from swipewatch.plans.training import train_logistic
 from swipewatch.queries import audits, ingestion, monitoring, preparation, rules, scoring, velocity
-from tests.support import final_plan
+from swipewatch.queries.common import stored_rates
+from tests.support import final_plan, table_rows, work_done
 
 SHUFFLES = [
     (ingestion.parse_messages, 0),
@@ -33,6 +35,38 @@ def test_number_of_shuffles(spark, data_dir, query, shuffles):
         assert slow_step not in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.backfill_risk_features,
+        rules.compare_rule_versions,
+        rules.batch_scope_effect,
+        velocity.peak_sliding_velocity,
+    ],
+)
+def test_a_hot_user_costs_three_scans_at_most(strained, awkward_dir, query):
+    with work_done(strained) as reading_rates:
+        if query in (ingestion.backfill_risk_features, rules.compare_rule_versions):
+            stored_rates(strained, awkward_dir)
+    with work_done(strained) as work:
+        result = query(strained, awkward_dir)
+        # The backfill has done its work by now, and returns what it wrote.
+        if query is not ingestion.backfill_risk_features:
+            result.collect()
+    assert work["file_scans"] - reading_rates["file_scans"] == 3
+
+
+def test_preparing_and_training_the_logistic_model_shuffles_each_row_once(spark, data_dir, folder):
+    with work_done(spark) as preparing:
+        prepared = preparation.prepare_scaled_features(spark, data_dir)
+    with work_done(spark) as training:
+        train_logistic(spark, prepared.inputFiles()[0].rpartition("/")[0], folder)
+    payments = len(table_rows(data_dir, "card_transactions"))
+    assert 0.9 * payments < preparing["rows_shuffled"] < payments
+    # Only the held-out fifth is shuffled again, to be ranked.
+    assert training["rows_shuffled"] < 0.7 * payments
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = final_plan(rules.user_amount_profiles(spark, data_dir))
     assert "PushedFilters: [IsNotNull(user_id)]" in plan

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from swipewatch.functions import clock
 from swipewatch.operators import ordering, risk, skew, splits, velocity
 from swipewatch.operators.currency import DollarRates
+from swipewatch.session import sql_settings
 from swipewatch.sources.tables import small_frame
-from tests.support import final_plan, settings, tuples
+from tests.support import final_plan, tuples
 
 ROWS = 6_000
 TASKS = 24
@@ -36,7 +37,7 @@ OPERATORS = {
 
 @pytest.fixture
 def wide(strained):
-    with settings(strained, {"spark.sql.shuffle.partitions": str(TASKS)}):
+    with sql_settings(strained, {"spark.sql.shuffle.partitions": str(TASKS)}):
         yield strained
 
 
