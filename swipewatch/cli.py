@@ -18,6 +18,7 @@ from swipewatch.models.boosting import TreeSettings
 from swipewatch.models.registry import STAGES, ModelRegistry
 from swipewatch.models.run_log import RunLog
 from swipewatch.models.search import random_settings
+from swipewatch.models.supplied import SuppliedModel
 from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.evaluation import SERVING_THRESHOLD
 from swipewatch.operators.predictions import ALERT_RATIO
@@ -78,7 +79,8 @@ def promote(spark: SparkSession, args: Namespace) -> DataFrame:
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the landed rows into the run date's predictions, then monitor all predictions."""
     options = {name: getattr(args, name) for name in ("run_time", "threshold", "alert_ratio")}
-    return chains.inference_chain(spark, _locations(args), args.model, args.stage, **options)
+    model = SuppliedModel.load(spark, args.model_folder) if args.model_folder else args.model
+    return chains.inference_chain(spark, _locations(args), model, args.stage, **options)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -255,6 +257,7 @@ def _stage_options(parser: ArgumentParser) -> None:
 
 
 def _decision_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--model-folder", metavar="PATH", help="a saved Spark ML model to use")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
     parser.add_argument(
         "--threshold",

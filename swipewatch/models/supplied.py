@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.ml import PipelineModel, classification
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.operators.features import RISK_FEATURES
+from swipewatch.operators.features import RISK_FEATURES, risk_features
+
+_PROBABILITY = "fraud_probability"
 
 # Maps a matrix with one row per payment and one column per feature to one probability per row.
 Predictor = Callable[[np.ndarray], np.ndarray]
@@ -26,6 +32,46 @@ def supplied_probability(predict: Predictor, features: Sequence[str] = RISK_FEAT
     return probability(*[F.col(name).cast("double") for name in features])
 
 
+@dataclass(frozen=True)
+class SuppliedModel:
+    """A name for the run log, and a function that adds ``fraud_probability`` to landed rows.
+
+    Both kinds get the nine risk features with nulls as 0, as training does.
+    """
+
+    name: str
+    score: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_function(cls, name: str, predict: Predictor) -> SuppliedModel:
+        """A model of any library, given as its function from a matrix to probabilities."""
+        probability = supplied_probability(predict)
+        return cls(name, lambda rows: risk_features(rows).withColumn(_PROBABILITY, probability))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SuppliedModel:
+        """The pipeline or classifier that Spark ML has saved in ``folder``; it runs in the JVM.
+
+        A pipeline gets the features as columns, and a bare classifier as one vector in their order.
+        """
+        saved_as = spark.read.json(f"{folder}/metadata").first()["class"].rpartition(".")[2]
+        kind = {"PipelineModel": PipelineModel, **vars(classification)}.get(saved_as)
+        model = kind and kind.load(folder)
+        stages = model.stages if kind is PipelineModel else [model]
+        if not isinstance(stages[-1], classification.ProbabilisticClassificationModel):
+            raise ValueError(f"The {saved_as} in {folder} gives no probabilities")
+        if len(stages) == 1:
+            vector = stages[0].getFeaturesCol()
+            stages = [VectorAssembler(inputCols=list(RISK_FEATURES), outputCol=vector), *stages]
+
+        def score(rows: DataFrame) -> DataFrame:
+            probability = vector_to_array(F.col(stages[-1].getProbabilityCol()))[1]
+            scored = PipelineModel(stages).transform(risk_features(rows))
+            return scored.withColumn(_PROBABILITY, probability)
+
+        return cls(folder, score)
+
+
 def scorecard() -> Predictor:
     """A hand-set model over the nine risk features, for use before any has been trained."""
 

@@ -14,12 +14,17 @@ from swipewatch.operators.skew import look_up
 from swipewatch.sources.messages import PAYMENT_FIELDS, decode_payments
 
 ARRIVAL_ORDER = ("broker_time", "message_id")
+LOCAL_PAYMENT = ("message_id", *PAYMENT_FIELDS, "timestamp_utc", "event_time", "event_date")
+
+
+def with_local_payment(raw: DataFrame) -> DataFrame:
+    """Add the typed payment, with its local time and date, to messages of the current layout."""
+    return with_local_time(decode_payments(raw), "timestamp_utc")
 
 
 def local_payments(raw: DataFrame) -> DataFrame:
-    """One typed row per message of the current layout, with its local time and date."""
-    payments = decode_payments(raw).select("message_id", *PAYMENT_FIELDS, "timestamp_utc")
-    return with_local_time(payments, "timestamp_utc")
+    """The columns :data:`LOCAL_PAYMENT` of each message of the current layout."""
+    return with_local_payment(raw).select(*LOCAL_PAYMENT)
 
 
 def with_lag(messages: DataFrame, time: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.arithmetic import all_present, named
@@ -45,34 +45,29 @@ def amount_profiles(payments: DataFrame, extra: Sequence[Column] = ()) -> DataFr
     return settle_baseline(grouped.agg(*named(counts | amount_aggregates()), *extra))
 
 
-def merge_profiles(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The profiles of two sets of payments together, given the profiles of each.
+def merge_profiles(parts: DataFrame) -> DataFrame:
+    """One profile per user, from a few profiles of different payments of that user.
 
-    Both hold the columns of :func:`amount_profiles` and ``last_paid_at``. Deviations are combined
-    by the pairwise formula of Chan, Golub and LeVeque, which does not cancel as sums of squares do.
+    They hold the columns of :func:`amount_profiles` and ``last_paid_at``. Squares are summed within
+    and between the parts, around the means, so that they do not cancel as plain sums of squares do.
     """
-
-    def sides(name: str) -> tuple[Column, Column]:
-        return F.col(f"known.{name}"), F.col(f"fresh.{name}")
-
-    def filled(name: str) -> list[Column]:
-        return [F.coalesce(side, F.lit(0)) for side in sides(name)]
-
-    (rows_a, rows_b), (n_a, n_b) = filled("tx_count"), filled("amount_count")
-    (mean_a, mean_b), (std_a, std_b) = filled("avg_amount_user"), filled("std_amount_user")
-    n, gap = n_a + n_b, mean_b - mean_a
-    share_b = F.try_divide(n_b, n)
-    squares = std_a**2 * (n_a - 1) + std_b**2 * (n_b - 1) + gap**2 * n_a * share_b
-    paired = known.alias("known").join(fresh.alias("fresh"), "user_id", "full")
-    merged = paired.select(
-        "user_id",
-        (rows_a + rows_b).alias("tx_count"),
-        n.alias("amount_count"),
-        (mean_a + gap * share_b).alias("avg_amount_user"),
-        F.when(n > 1, F.sqrt(F.try_divide(squares, n - 1))).alias("std_amount_user"),
-        F.least(*sides("lowest_amount")).alias("lowest_amount"),
-        F.greatest(*sides("highest_amount")).alias("highest_amount"),
-        F.greatest(*sides("last_paid_at")).alias("last_paid_at"),
+    count, mean, deviation = map(F.col, ["amount_count", "avg_amount_user", "std_amount_user"])
+    user = Window.partitionBy("user_id")
+    common_mean = F.try_divide(F.sum(count * mean).over(user), F.sum(count).over(user))
+    within = F.coalesce(deviation**2 * (count - 1), F.lit(0.0))
+    squares = F.sum(within + count * (mean - F.col("_mean")) ** 2)
+    merged = (
+        parts.withColumn("_mean", common_mean)
+        .groupBy("user_id")
+        .agg(
+            F.sum("tx_count").alias("tx_count"),
+            F.sum(count).alias("amount_count"),
+            F.max("_mean").alias("avg_amount_user"),
+            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_amount_user"),
+            F.min("lowest_amount").alias("lowest_amount"),
+            F.max("highest_amount").alias("highest_amount"),
+            F.max("last_paid_at").alias("last_paid_at"),
+        )
     )
     return settle_baseline(merged)
 

@@ -77,21 +77,14 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
     )
 
 
-def merge_current(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Combine two results of :func:`current_predictions`. Order and repetition don't matter."""
-
-    def packed(current: DataFrame, side: str) -> DataFrame:
-        return current.withColumn("_current", F.struct(*RECENCY)).alias(side)
-
-    dates = [F.coalesce(f"{side}.run_dates", F.array()) for side in ("known", "fresh")]
+def merge_current(parts: DataFrame) -> DataFrame:
+    """Combine a few results of :func:`current_predictions`. Order and repetition don't matter."""
     return (
-        packed(known, "known")
-        .join(packed(fresh, "fresh"), "transaction_id", "full")
-        .select(
-            "transaction_id",
-            F.greatest("known._current", "fresh._current").alias("_current"),
-            F.array_union(*dates).alias("run_dates"),
-            F.greatest("known.ever_flagged", "fresh.ever_flagged").alias("ever_flagged"),
+        parts.groupBy("transaction_id")
+        .agg(
+            F.max(F.struct(*RECENCY)).alias("_current"),
+            F.array_distinct(F.flatten(F.collect_list("run_dates"))).alias("run_dates"),
+            F.max("ever_flagged").alias("ever_flagged"),
         )
         .select("transaction_id", "_current.*", "run_dates", "ever_flagged")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.models.boosting import TreeSettings
 from swipewatch.models.run_log import RunLog, utc_now
+from swipewatch.models.supplied import SuppliedModel
 from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.evaluation import CELLS, SERVING_THRESHOLD
 from swipewatch.operators.predictions import ALERT_RATIO, fraud_ratio
@@ -90,7 +91,7 @@ def training_chain(
 def inference_chain(
     spark: SparkSession,
     at: Locations,
-    model_name: str = TREE_MODEL,
+    model: str | SuppliedModel = TREE_MODEL,
     stage: str = "Production",
     run_time: datetime | None = None,
     threshold: float | str = SERVING_THRESHOLD,
@@ -99,16 +100,16 @@ def inference_chain(
 ) -> DataFrame:
     """Score the landed rows into the run's date, then monitor all stored predictions.
 
-    The model comes from ``registry``, by default the tracking folder. Returns one row per stored
-    run date, beside the overall ratio and alert.
+    A named model comes from ``registry``, by default the tracking folder. Returns one row per
+    stored run date, beside the overall ratio and alert.
     """
     run_time = run_time or utc_now()
     _, status = _score_and_monitor(
         spark,
         at,
         alert_ratio,
-        registry=registry or at.tracking,
-        model_name=model_name,
+        registry=registry,
+        model=model,
         stage=stage,
         run_time=run_time,
         threshold=threshold,
@@ -139,12 +140,7 @@ def full_chain(
     run_stage("land", lambda: landing.land_with_risk(feed, rates, at.landed, at.checkpoint))
     _prepare_and_train(spark, at, model_name, candidates, "Production")
     scored, status = _score_and_monitor(
-        spark,
-        at,
-        alert_ratio,
-        registry=at.tracking,
-        model_name=model_name,
-        keep=("message_id", "is_fraudulent"),
+        spark, at, alert_ratio, model=model_name, keep=("message_id", "is_fraudulent")
     )
     return scored.select(
         "message_id",

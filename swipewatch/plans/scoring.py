@@ -1,7 +1,8 @@
-"""Jobs that score stored rows with a registered model and maintain the stored predictions."""
+"""Jobs that score stored rows with a model and maintain the stored predictions."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from swipewatch.models.classifiers import Classifier, LogisticModel
 from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.run_log import RunLog, utc_now
+from swipewatch.models.supplied import SuppliedModel
 from swipewatch.operators import features, predictions, quality, review
 from swipewatch.operators.evaluation import SERVING_THRESHOLD
 from swipewatch.operators.predictions import decision
 from swipewatch.operators.scaling import Scaling, scaled_name
 from swipewatch.plans.training import TREE_MODEL
 from swipewatch.sources import datasets
+from swipewatch.sources.versions import DeltaTable
 
 SCORING_EXPERIMENT = "batch_scoring"
 SCORING_RUN_PREFIX = "batch_inference_"
@@ -51,32 +54,42 @@ def score_landed(
     landed: str,
     output: str,
     *,
-    registry: str,
     tracking: str,
-    model_name: str = TREE_MODEL,
+    registry: str | None = None,
+    model: str | SuppliedModel = TREE_MODEL,
     stage: str = "Production",
     run_time: datetime | None = None,
     threshold: float | str = SERVING_THRESHOLD,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Score all landed rows with the stage's highest version and store them under the run's date.
+    """Score all landed rows, store them under the run's date and log the run.
 
-    Only that date's folder below ``output`` is replaced, and its rows are returned. ``run_time``
-    is UTC clock time, by default now. ``threshold`` is a probability or :data:`TRAINED`. ``keep``
-    names further input columns to store.
+    ``model`` is one that was trained elsewhere, or the name whose highest version in ``stage`` is
+    taken from ``registry``, by default the tracking folder. Only the date's folder below ``output``
+    is replaced, and its rows are returned. ``run_time`` is UTC clock time, by default now.
+    ``threshold`` is a probability or :data:`TRAINED`. ``keep`` names further columns to store.
     """
+    is_supplied, registry = isinstance(model, SuppliedModel), registry or tracking
+    if is_supplied and threshold == TRAINED:
+        raise ValueError("A supplied model has no training run to take a threshold from")
     run_time = run_time or utc_now()
     stamp = int(run_time.replace(tzinfo=timezone.utc).timestamp())
     run_name = f"{SCORING_RUN_PREFIX}{stamp}"
     with RunLog(spark, tracking).start_run(SCORING_EXPERIMENT, run_name) as run:
+        model_name = model.name if is_supplied else model
         run.params.update(input_path=landed, output_path=output, model_name=model_name)
         rows = features.scoring_features(spark.read.parquet(landed))
-        version = ModelRegistry(spark, registry).load(model_name, stage)
-        if threshold == TRAINED:
-            threshold = float(RunLog(spark, registry).param(version.run_id, "best_threshold"))
-        run.params.update(stage=stage, model_version=version.version, threshold=threshold)
-
-        verdicts = rows.withColumn("fraud_probability", version.model.probability()).select(
+        if is_supplied:
+            scored = model.score(rows)
+        else:
+            version = ModelRegistry(spark, registry).load(model_name, stage)
+            if threshold == TRAINED:
+                threshold = float(RunLog(spark, registry).param(version.run_id, "best_threshold"))
+            run.params.update(stage=stage, model_version=version.version)
+            scored = rows.withColumn("fraud_probability", version.model.probability())
+        run.params.update(threshold=threshold)
+
+        verdicts = scored.select(
             *keep,
             "transaction_id",
             decision(F.col("fraud_probability"), threshold).alias("predicted_fraud"),
@@ -97,10 +110,13 @@ def rethreshold(spark: SparkSession, output: str, run_date: date, threshold: flo
 
 
 def merge_into_current(fresh: DataFrame, path: str) -> DataFrame:
-    """Merge predictions into the table of one current prediction per payment, and return it."""
+    """Merge predictions into the table of one current prediction per payment, and return it.
+
+    Only the payments in ``fresh`` are written, and merging them again changes no result.
+    """
     changes = predictions.current_predictions(fresh)
-    table = datasets.MergedTable(fresh.sparkSession, path, changes.schema)
-    table.update(predictions.merge_current(table.read(), changes), "merge")
+    table = DeltaTable(fresh.sparkSession, path, changes.schema, predictions.merge_current)
+    table.add(changes, uuid.uuid4().hex)
     return table.read().select(
         "transaction_id",
         *predictions.RECENCY,

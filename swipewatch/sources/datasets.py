@@ -71,46 +71,6 @@ def load_folders(
     return storage.matching_paths(spark, "/".join([path, *levels, f"{LOAD_COLUMN}={load_id}"]))
 
 
-class MergedTable:
-    """A Parquet table whose rows are updated by writing a merged copy beside the current one.
-
-    A copy counts once a marker with its number lies in it, so readers never see half a change and
-    a failed job changes nothing. Three folders take turns, which bounds the space used.
-    """
-
-    _COPIES = 3
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first update."""
-        number, _ = self._latest()
-        if number == 0:
-            return small_frame(self.spark, [], self.schema)
-        return read_dataset(self.spark, self._folder(number), self.schema)
-
-    def last_change(self) -> str | None:
-        """The id of the latest update, by which a batch that is redone knows that it is in."""
-        return self._latest()[1]
-
-    def update(self, rows: DataFrame, change_id: str) -> None:
-        """Make ``rows``, usually derived from :meth:`read`, the current rows."""
-        number = self._latest()[0] + 1
-        _overwrite(rows, self._folder(number), (), "static")
-        storage.write_json(self.spark, f"{self._folder(number)}/_change.{number}.{change_id}", {})
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/copy-{number % self._COPIES}"
-
-    def _latest(self) -> tuple[int, str | None]:
-        markers = storage.matching_paths(self.spark, f"{self.path}/copy-*/_change.*")
-        names = [marker.rpartition("/")[2].split(".", 2) for marker in markers]
-        return max(((int(number), change_id) for _, number, change_id in names), default=(0, None))
-
-
 def _gathered(rows: DataFrame, partition_by: Sequence[str], writers: int = 1) -> DataFrame:
     """Bring each folder's rows together for few files; Spark splits folders that are too large."""
     if not partition_by:

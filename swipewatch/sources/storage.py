@@ -39,8 +39,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = _resolve(spark, folder)
-        system.delete(location, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A folder for unfinished work, which a block that fails leaves for the next run.
+
+    It is removed when the block succeeds, provided that this very call has made it.
+    """
+    folder = f"{parent}/{name}"
+    is_own = not exists(spark, folder)
+    make_folder(spark, folder)
+    yield folder
+    if is_own:
+        _remove(spark, folder)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -129,6 +142,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

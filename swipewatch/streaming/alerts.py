@@ -9,7 +9,7 @@ from swipewatch.functions.fence import with_columns_once
 from swipewatch.models.classifiers import Classifier
 from swipewatch.operators import features, predictions
 from swipewatch.operators.evaluation import SERVING_THRESHOLD
-from swipewatch.sources import datasets
+from swipewatch.sources.versions import SnapshotTable
 from swipewatch.streaming.feeds import Feed, append_to_parquet, each_batch
 
 RATIO_SCHEMA = (
@@ -41,7 +41,7 @@ def track_fraud_ratio(
 
     The counts per date live in the checkpoint, so earlier predictions are never read again.
     """
-    table = datasets.MergedTable(feed.stream.sparkSession, path, RATIO_SCHEMA)
+    table = SnapshotTable(feed.stream.sparkSession, path, RATIO_SCHEMA)
     daily = predictions.fraud_ratio(feed.stream, ["run_date"])
     counts = daily.select("run_date", "row_count", "fraud_count")
 

@@ -10,6 +10,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,14 @@ class Feed:
         self.interval = interval
         self.until_idle = until_idle
 
+    def decoded(self, decode: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> Feed:
+        """The same feed with only ``columns``, of its own and of those that ``decode`` adds."""
+        return Feed(decode(self.stream).select(*columns), self.interval, self.until_idle)
+
+    def drain(self, writer: DataStreamWriter, alongside: Sequence[StreamingQuery] = ()) -> None:
+        """Like :meth:`run`, but end with what is waiting now, whatever the feed's pace."""
+        (Feed(self.stream) if self.interval else self).run(writer, alongside)
+
     def run(self, writer: DataStreamWriter, alongside: Sequence[StreamingQuery] = ()) -> None:
         """Run the query to its end. Its failure, or that of one ``alongside`` it, is raised."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -52,43 +61,51 @@ class Feed:
             # An interrupt that arrives during a call to the JVM would break the connection to it.
             while query.isActive and all(other.isActive for other in alongside):
                 time.sleep(_POLL_SECONDS)
-            for each in (*alongside, query):
-                if not each.isActive:
-                    each.awaitTermination()
+            _raise_failure([*alongside, query])
 
 
 class DailyFeed(Feed):
     """A backlog replayed in order, with all rows of one day in one batch.
 
-    One pass sorts what is new in the backlog into days. These are then moved, one at a time and
-    while the query is at rest, into the folder that it reads. ``folder`` belongs with the job's
-    checkpoint, which refers to its files: a restart goes on with the day that was interrupted.
+    One pass sorts what is new in the backlog into days, with only the decoded columns that the job
+    has asked for. The days are then renamed, one at a time, into the folder that one running query
+    follows, and are removed when all are done. ``folder`` belongs with the job's checkpoint, which
+    refers to its files: a restart goes on with the day that was interrupted.
     """
 
     def __init__(self, backlog: Feed, folder: str, arrival: str = "broker_time"):
         self._backlog = backlog
         self._folder = folder
-        self._day = F.col(arrival).cast("date")
+        self._arrival = arrival
         spark = backlog.stream.sparkSession
         released = f"{folder}/released"
         storage.make_folder(spark, released)
         # The file source would pass over a day that has waited for more than a week.
         super().__init__(follow_folder(spark, released, backlog.stream.schema, maxFileAge="36500d"))
 
+    def decoded(self, decode: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> Feed:
+        staged = list(dict.fromkeys([*columns, self._arrival]))
+        feed = DailyFeed(self._backlog.decoded(decode, staged), self._folder, self._arrival)
+        feed.stream = feed.stream.select(*columns)
+        return feed
+
     def run(self, writer: DataStreamWriter, alongside: Sequence[StreamingQuery] = ()) -> None:
         spark, waiting = self.stream.sparkSession, f"{self._folder}/waiting"
 
         def sort_into_days(batch: DataFrame, load_id: str) -> None:
-            dated = batch.withColumn("day", self._day)
+            dated = batch.withColumn("day", F.col(self._arrival).cast("date"))
             datasets.append_load(dated, waiting, load_id, ["day"], few_files=False)
 
         sorting = each_batch(self._backlog.stream, sort_into_days, f"{self._folder}/checkpoint")
-        self._backlog.run(sorting)
-        if storage.matching_paths(spark, f"{self._folder}/released/*"):
-            super().run(writer, alongside)
-        for day in storage.matching_paths(spark, f"{waiting}/day=*"):
-            storage.move(spark, day, f"{self._folder}/released/{uuid.uuid4().hex}")
-            super().run(writer, alongside)
+        self._backlog.drain(sorting)
+        with (
+            storage.staging_folder(spark, f"{self._folder}/released", uuid.uuid4().hex) as released,
+            running(writer.trigger(processingTime="0 seconds")) as query,
+        ):
+            _catch_up(query, alongside)
+            for number, day in enumerate(storage.matching_paths(spark, f"{waiting}/day=*")):
+                storage.move(spark, day, f"{released}/{number}")
+                _catch_up(query, alongside)
 
 
 def folder_stream(
@@ -170,3 +187,23 @@ def running(writer: DataStreamWriter) -> Iterator[StreamingQuery]:
         raise
     finally:
         query.stop()
+
+
+def _catch_up(query: StreamingQuery, alongside: Sequence[StreamingQuery]) -> None:
+    """Wait until the query has committed all that has arrived, in a way that can be interrupted."""
+    waiter = ThreadPoolExecutor(1)
+    try:
+        # The first wait may be ended by a look at the source that began before the arrival.
+        for _ in range(2):
+            waiter.submit(query.processAllAvailable).result()
+    finally:
+        waiter.shutdown(wait=False)
+    _raise_failure([*alongside, query])
+    if not query.isActive:
+        raise RuntimeError(f"Query {query.id} was stopped before the backlog was done")
+
+
+def _raise_failure(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        if not query.isActive:
+            query.awaitTermination()

@@ -30,7 +30,7 @@ def land_with_risk(
     Late, resent and unreadable messages all land. Returns the rows of the whole folder.
     """
     spark = feed.stream.sparkSession
-    payments = arrivals.local_payments(feed.stream)
+    feed = feed.decoded(arrivals.with_local_payment, arrivals.LOCAL_PAYMENT)
     shown = ["event_time", "user_id", "merchant", "amount", *risk.RISK_COLUMNS]
 
     def land(batch: DataFrame, load_id: str) -> None:
@@ -43,7 +43,7 @@ def land_with_risk(
         quality.log_preview(landed.select(*shown), f"Landed load {load_id}", SHOWN_ROWS)
 
     storage.make_folder(spark, output)
-    feed.run(each_batch(payments, land, checkpoint))
+    feed.run(each_batch(feed.stream, land, checkpoint))
     return datasets.read_dataset(spark, output, LANDED_SCHEMA)
 
 

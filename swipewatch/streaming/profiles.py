@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.operators import baselines
-from swipewatch.sources import datasets, messages
+from swipewatch.sources import messages
+from swipewatch.sources.versions import DeltaTable
 from swipewatch.streaming.feeds import Feed, each_batch
 
 PROFILE_SCHEMA = (
@@ -17,16 +20,18 @@ PROFILE_SCHEMA = (
 
 
 def maintain_profiles(feed: Feed, path: str, checkpoint: str) -> DataFrame:
-    """Merge every batch into the stored table of user profiles, exactly once, and return it."""
-    table = datasets.MergedTable(feed.stream.sparkSession, path, PROFILE_SCHEMA)
+    """Merge every batch into the stored table of user profiles, exactly once, and return it.
+
+    A batch writes the profiles of its own payments only, however many users the table knows.
+    """
+    table = DeltaTable(feed.stream.sparkSession, path, PROFILE_SCHEMA, baselines.merge_profiles)
     fields = ["user_id", "amount"]
-    payments = messages.decode_payments(feed.stream, fields).select(*fields, "timestamp_utc")
+    decode = partial(messages.decode_payments, fields=fields)
+    feed = feed.decoded(decode, [*fields, "timestamp_utc"])
     last_paid = F.max("timestamp_utc").alias("last_paid_at")
 
     def merge(batch: DataFrame, load_id: str) -> None:
-        if table.last_change() != load_id:
-            fresh = baselines.amount_profiles(batch, extra=[last_paid])
-            table.update(baselines.merge_profiles(table.read(), fresh), load_id)
+        table.add(baselines.amount_profiles(batch, extra=[last_paid]), load_id)
 
-    feed.run(each_batch(payments, merge, checkpoint))
+    feed.run(each_batch(feed.stream, merge, checkpoint))
     return table.read()

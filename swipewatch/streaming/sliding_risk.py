@@ -2,25 +2,27 @@
 
 A message can only be judged when its windows are complete. A watermark would hold the last minutes
 of a backlog until newer payments arrive, and would pass the whole backlog, five times over, through
-the state store. So these jobs judge the backlog, which is their first batch, at once. From then on
-they hold a message back until the lateness allowance has passed, in a table that never has more
-than those last minutes. A message that comes later still is landed too, but can only be counted
-with what is held then.
+the state store. So these jobs first gather the backlog, which is all that waits when they first
+start, in however many batches it comes, and judge it as a whole. From then on they hold a message
+back until the lateness allowance has passed, in a table that never has more than those last
+minutes. A message that comes later still is landed too, but can only be counted with what is held
+then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.functions import clock
 from swipewatch.functions.arithmetic import all_present
 from swipewatch.functions.rules import THREE_FLAG_RULES, THREE_FLAGS, RiskRules
 from swipewatch.operators import quality, risk
 from swipewatch.sources import datasets, messages, storage
+from swipewatch.sources.versions import SnapshotTable
 from swipewatch.streaming.feeds import Feed, each_batch, follow_folder, running
 from swipewatch.streaming.landing import SHOWN_ROWS
 from swipewatch.streaming.windows import LATENESS_SECONDS
@@ -53,13 +55,13 @@ def land_window_verdicts(
     def show(batch: DataFrame, _load_id: str) -> None:
         quality.log_preview(batch, "Latest verdicts", SHOWN_ROWS)
 
-    judge = risk.window_verdicts
-    storing = _judge_when_complete(feed, judge, output, checkpoint, rules, lateness_seconds)
+    storage.make_folder(spark, output)
     view = follow_folder(spark, output, WINDOW_VERDICT_SCHEMA, ignoreMissingFiles="true").select(
         "event_time", "user_id", "amount", "country", *THREE_FLAGS, "flag_score", "is_fraudulent"
     )
     with running(each_batch(view, show, f"{checkpoint}/view")) as live_view:
-        feed.run(storing, alongside=[live_view])
+        judge = risk.window_verdicts
+        _land_when_complete(feed, judge, output, checkpoint, rules, lateness_seconds, [live_view])
         live_view.processAllAvailable()
     return datasets.read_dataset(spark, output, WINDOW_VERDICT_SCHEMA)
 
@@ -72,43 +74,60 @@ def land_peak_verdicts(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
     """Append one verdict per message, from the busiest of its sliding windows."""
-    judge = risk.peak_verdicts
-    feed.run(_judge_when_complete(feed, judge, output, checkpoint, rules, lateness_seconds))
+    _land_when_complete(feed, risk.peak_verdicts, output, checkpoint, rules, lateness_seconds)
     return datasets.read_dataset(feed.stream.sparkSession, output, PEAK_VERDICT_SCHEMA)
 
 
-def _judge_when_complete(
+def _land_when_complete(
     feed: Feed,
     judge: Callable[[DataFrame, str, RiskRules], DataFrame],
     output: str,
     checkpoint: str,
     rules: RiskRules,
     lateness_seconds: int,
-) -> DataStreamWriter:
-    """A query that lands what ``judge`` makes of each message once its windows are complete."""
+    alongside: Sequence[StreamingQuery] = (),
+) -> None:
+    """Run the feed, and land what ``judge`` makes of each message once its windows are complete.
+
+    The first version of the table of held messages marks the end of the backlog.
+    """
     spark, seconds = feed.stream.sparkSession, rules.velocity.seconds
-    payments = messages.decode_legacy_payments(feed.stream).select(
-        "message_id",
-        *messages.LEGACY_FIELDS,
-        F.col("timestamp_ts").alias("event_time"),
-        F.lit(False).alias("landed"),
-    )
-    held = datasets.MergedTable(spark, f"{checkpoint}/held", payments.schema)
+    columns = ["message_id", *messages.LEGACY_FIELDS, "timestamp_ts"]
+    feed = feed.decoded(messages.decode_legacy_payments, columns)
+    payments = feed.stream.withColumnRenamed("timestamp_ts", "event_time")
+    payments = payments.withColumn("landed", F.lit(False))
+    held = SnapshotTable(spark, f"{checkpoint}/held", payments.schema, retention=1)
     second = F.when(all_present(["user_id"]), clock.epoch_second(F.col("event_time")))
-
-    def land(batch: DataFrame, load_id: str) -> None:
-        previous_load = held.last_change()
-        if previous_load == load_id:
-            return
-        with storage.cached(batch.unionByName(held.read())) as known:
-            horizon = (known.agg(F.max(second)).first()[0] or 0) - lateness_seconds
-            is_backlog = F.lit(previous_load is None)
-            complete = is_backlog | second.isNull() | (second + seconds <= horizon)
-            verdicts = judge(known, "event_time", rules).where(complete & ~F.col("landed"))
-            datasets.append_load(verdicts.drop("landed"), output, load_id)
-            # Landed messages stay for as long as they may share a window with one that is not.
-            still_needed = known.where(second + 2 * seconds > horizon)
-            held.update(still_needed.withColumn("landed", F.col("landed") | complete), load_id)
+    progress = f"{checkpoint}/progress"
+
+    def land(known: DataFrame, load_id: str, is_backlog: bool) -> None:
+        horizon = (known.agg(F.max(second)).first()[0] or 0) - lateness_seconds
+        complete = F.lit(is_backlog) | second.isNull() | (second + seconds <= horizon)
+        verdicts = judge(known, "event_time", rules).where(complete & ~F.col("landed"))
+        datasets.append_load(verdicts.drop("landed"), output, load_id)
+        # Landed messages stay for as long as they may share a window with one that is not.
+        still_needed = known.where(second + 2 * seconds > horizon)
+        held.update(still_needed.withColumn("landed", F.col("landed") | complete), load_id)
+
+    def land_batch(batch: DataFrame, load_id: str) -> None:
+        if held.last_change() != load_id:
+            with storage.cached(batch.unionByName(held.read())) as known:
+                land(known, load_id, is_backlog=False)
+
+    def land_backlog(staged: str) -> None:
+        def stage(batch: DataFrame, load_id: str) -> None:
+            datasets.append_load(batch, staged, load_id)
+
+        feed.drain(each_batch(payments, stage, progress), alongside)
+        if loads := datasets.load_folders(spark, staged, "*"):
+            query_id = loads[0].rpartition("=")[2].rpartition("-")[0]
+            backlog = datasets.read_dataset(spark, staged, payments.schema)
+            land(backlog, f"{query_id}-backlog", is_backlog=True)
 
     storage.make_folder(spark, output)
-    return each_batch(payments, land, f"{checkpoint}/progress")
+    in_backlog = held.last_change() is None
+    if in_backlog:
+        with storage.staging_folder(spark, checkpoint, "backlog") as staged:
+            land_backlog(staged)
+    if feed.interval or not in_backlog:
+        feed.run(each_batch(payments, land_batch, progress), alongside)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions import clock
@@ -14,6 +16,9 @@ from swipewatch.streaming.feeds import Feed, append_to_parquet, each_batch
 # How far behind the latest payment a message may be and still count.
 LATENESS_SECONDS = 600
 
+# Spark's watermark starts in 1970, so times are moved by over 2,000 years while they are counted.
+_SHIFT_SECONDS = 64 * 10**9
+
 
 def land_final_sliding_counts(
     feed: Feed,
@@ -23,6 +28,7 @@ def land_final_sliding_counts(
     lateness_seconds: int = LATENESS_SECONDS,
 ) -> DataFrame:
     """Append each sliding window's count once, when no message can change it any more."""
+    feed = _payments(feed)
     counts = _window_counts(feed.stream, limit.seconds, 1, lateness_seconds)
     final = counts.withColumn("is_rapid_tx", limit.exceeded_by(F.col("tx_count")))
     return append_to_parquet(feed, final, output, checkpoint)
@@ -37,6 +43,7 @@ def track_fixed_counts(
 ) -> DataFrame:
     """Append a fixed window's count whenever it changes. Returns every window's last count."""
     spark = feed.stream.sparkSession
+    feed = _payments(feed)
     counts = _window_counts(feed.stream, limit.seconds, limit.seconds, lateness_seconds)
     changes = counts.drop("window_end")
 
@@ -54,21 +61,27 @@ def track_fixed_counts(
     )
 
 
-def _window_counts(raw: DataFrame, seconds: int, slide: int, lateness_seconds: int) -> DataFrame:
-    """Counts per user and window, whose state Spark forgets once the allowance has passed.
+def _payments(feed: Feed) -> Feed:
+    decode = partial(messages.decode_legacy_payments, fields=["user_id"])
+    return feed.decoded(decode, ["user_id", "timestamp_ts"])
+
+
+def _window_counts(
+    payments: DataFrame, seconds: int, slide: int, lateness_seconds: int
+) -> DataFrame:
+    """Counts per user and window, whose state Spark forgets once the allowance has passed."""
+    shift_micros = _SHIFT_SECONDS // slide * slide * 1_000_000
+    paid_at = F.timestamp_micros(clock.epoch_micros(F.col("timestamp_ts")) + shift_micros)
+
+    def edge(name: str) -> Column:
+        micros = F.unix_micros(f"window.{name}") - shift_micros
+        return clock.from_epoch(micros, "MICROSECOND").alias(f"window_{name}")
 
-    Spark's watermark starts at the epoch, so a payment dated before 1970 is always late.
-    """
-    payments = velocity.placed(messages.decode_legacy_payments(raw, ["user_id"]), "timestamp_ts")
     return (
-        payments.select("user_id", clock.utc_instant(F.col("timestamp_ts")).alias("paid_at"))
+        velocity.placed(payments, "timestamp_ts")
+        .select("user_id", paid_at.alias("paid_at"))
         .withWatermark("paid_at", f"{lateness_seconds} seconds")
         .groupBy("user_id", F.window("paid_at", f"{seconds} seconds", f"{slide} seconds"))
         .agg(F.count("*").alias("tx_count"))
-        .select(
-            "user_id",
-            clock.utc_clock(F.col("window.start")).alias("window_start"),
-            clock.utc_clock(F.col("window.end")).alias("window_end"),
-            "tx_count",
-        )
+        .select("user_id", edge("start"), edge("end"), "tx_count")
     )

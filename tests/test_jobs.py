@@ -5,12 +5,15 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from swipewatch.models.boosting import TreeSettings
 from swipewatch.models.classifiers import LogisticModel
 from swipewatch.models.registry import ModelRegistry
 from swipewatch.models.run_log import RunLog
+from swipewatch.models.supplied import SuppliedModel
 from swipewatch.operators import features, runs
 from swipewatch.operators.scaling import Scaling
 from swipewatch.plans import chains, monitoring, preparation, scoring, training
@@ -101,6 +104,27 @@ def test_scoring_replaces_only_its_own_date_and_logs_the_run(spark, awkward_dir,
     assert tuples(logged, "number_value") == [(size,)] * 3
 
 
+def test_a_model_saved_by_spark_ml_goes_through_the_scoring_job(spark, at, folder):
+    rows = features.risk_features(spark.read.parquet(at.landed))
+    assembler = VectorAssembler(inputCols=list(features.RISK_FEATURES), outputCol="inputs")
+    trees = GBTClassifier(featuresCol="inputs", labelCol=features.RISK_LABEL, maxIter=2, maxDepth=2)
+    pipeline = Pipeline(stages=[assembler, trees]).fit(features.labelled(rows))
+    expected = sorted(row.probability[1] for row in pipeline.transform(rows).collect())
+
+    for name, model in (("bare", pipeline.stages[-1]), ("pipeline", pipeline)):
+        model.save(f"{folder}/{name}")
+        supplied = SuppliedModel.load(spark, f"{folder}/{name}")
+        chains.inference_chain(spark, at, supplied, run_time=MONDAY)
+        stored = spark.read.parquet(f"{at.predictions}/run_date=2025-03-03")
+        assert [value for (value,) in tuples(stored, "fraud_probability")] == pytest.approx(expected)
+    names = RunLog(spark, at.tracking).entries().where("entry_key = 'model_name'")
+    assert tuples(names, "text_value") == [(f"{folder}/bare",), (f"{folder}/pipeline",)]
+
+    assembler.save(f"{folder}/assembler")
+    with pytest.raises(ValueError, match="VectorAssembler .* gives no probabilities"):
+        SuppliedModel.load(spark, f"{folder}/assembler")
+
+
 def test_a_new_threshold_rewrites_no_other_date(spark, stored, folder):
     datasets.replace_dataset(stored, folder, ["run_date"])
     other = files_below(f"{folder}/run_date=2025-03-09")

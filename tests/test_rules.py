@@ -86,7 +86,8 @@ def test_merged_profiles_keep_a_small_spread_of_large_amounts(spark):
         return baselines.amount_profiles(payments, [F.max("timestamp_ts").alias("last_paid_at")])
 
     amounts = [1e9 + cents / 4 for cents in range(9)]
-    merged = baselines.merge_profiles(profile(amounts[:1] + [None]), profile(amounts[1:])).first()
+    parts = profile(amounts[:1]).union(profile([None])).union(profile(amounts[1:]))
+    merged = baselines.merge_profiles(parts).first()
     assert (merged.tx_count, merged.amount_count) == (10, 9)
     assert merged.avg_amount_user == pytest.approx(fmean(amounts), rel=1e-15)
     assert merged.std_amount_user == pytest.approx(stdev(amounts), rel=1e-6)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swipewatch.plans import loading
 from swipewatch.session import object_store_settings
 from swipewatch.sources import datasets, storage
+from swipewatch.sources.versions import DeltaTable, SnapshotTable
 from tests.support import current_message, files_below, messages_frame, tuples
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -63,8 +64,8 @@ def test_late_rows_reach_older_folders_and_a_repeated_load_adds_nothing(spark, f
     assert len(loaded.inputFiles()) == 4
 
 
-def test_a_merged_table_shows_only_whole_updates_in_bounded_space(spark, folder):
-    table = datasets.MergedTable(spark, folder, "id long")
+def test_a_snapshot_table_shows_only_whole_updates_in_bounded_space(spark, folder):
+    table = SnapshotTable(spark, folder, "id long", retention=2)
     assert (tuples(table.read()), table.last_change()) == ([], None)
     for number in range(5):
         table.update(table.read().union(spark.range(number, number + 1)), f"load-{number}")
@@ -74,6 +75,51 @@ def test_a_merged_table_shows_only_whole_updates_in_bounded_space(spark, folder)
     assert len(list(Path(folder).iterdir())) == 3
 
 
+def tallies(spark, folder, **options):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("times").alias("times"))
+
+    return DeltaTable(spark, folder, "id long, times long", add_up, **options)
+
+
+def once_each(spark, ids):
+    return spark.range(0, ids, 1, 1).selectExpr("id", "1L AS times")
+
+
+def test_a_small_change_writes_only_its_own_rows_and_counts_once(spark, folder):
+    table = tallies(spark, folder)
+    table.add(once_each(spark, 1_000), "first")
+    before = files_below(folder)
+    with pytest.raises(PySparkException, match="lost"):
+        table.add(failing(once_each(spark, 2)), "second")
+    for _ in range(2):
+        table.add(once_each(spark, 2), "second")
+    assert files_below(folder).items() > before.items()
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 1_002
+    assert tuples(table.read().groupBy("times").count()) == [(1, 998), (2, 2)]
+
+
+def test_changes_are_combined_now_and_then_and_a_reader_survives_three(spark, folder):
+    table, readers = tallies(spark, folder, retention=3), []
+    for number in range(1, 20):
+        table.add(once_each(spark, 1), f"load-{number}")
+        readers.append(table.read())
+        if number > 3:
+            assert tuples(readers[-4]) == [(0, number - 3)]
+    assert len(readers[-1].inputFiles()) == 3
+    assert len(list(Path(folder).iterdir())) == 10
+
+
+def test_a_staging_folder_goes_only_with_the_run_that_made_it(spark, folder):
+    with storage.staging_folder(spark, folder, "own") as own:
+        assert storage.exists(spark, own)
+    with pytest.raises(KeyError), storage.staging_folder(spark, folder, "inherited"):
+        raise KeyError
+    with storage.staging_folder(spark, folder, "inherited") as inherited:
+        pass
+    assert storage.exists(spark, inherited) and not storage.exists(spark, own)
+
+
 def test_pinned_rows_lie_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(storage.CHECKPOINT_SETTING)
     before = files_below(shared)

@@ -19,6 +19,7 @@ from swipewatch.queries.monitoring import CUMULATIVE_ALERTS_SQL
 from swipewatch.queries.velocity import stream_late_tolerant_counts
 from swipewatch.sources import datasets
 from swipewatch.sources.tables import MESSAGE_SCHEMA, read_table
+from swipewatch.sources.versions import DeltaTable, SnapshotTable
 from swipewatch.streaming import alerts, feeds, landing, profiles, sliding_risk, windows
 from swipewatch.streaming.feeds import DailyFeed, Feed, folder_stream
 from tests.support import (
@@ -80,6 +81,25 @@ def test_a_batch_that_fails_after_writing_is_redone_and_lands_once(site, monkeyp
     assert land().count() == 4 and files_below(site.folders[0]) == before
 
 
+def test_days_pass_through_one_query_and_leave_no_copy(site, monkeypatch):
+    for day in range(3):
+        site.deliver(current_message(0), current_message(1), arrival=day * DAY)
+    staged, move = set(), feeds.storage.move
+
+    def note_columns(spark, source, target):
+        staged.update(spark.read.parquet(source).columns)
+        move(spark, source, target)
+
+    monkeypatch.setattr(feeds.storage, "move", note_columns)
+    starts = fail_first(monkeypatch, feeds, "running", times=0)
+    feed = DailyFeed(site.feed(), f"{site.root}/replay")
+    landed = landing.land_with_risk(feed, DollarRates.default(site.spark), *site.folders)
+    assert tuples(landed, "tx_count_5s") == [(2,)] * 6
+    assert len(starts) == 2, "one query sorts the days and one lands them"
+    assert "user_id" in staged and "value" not in staged
+    assert not list((site.root / "replay").rglob("*.parquet"))
+
+
 def test_a_day_that_has_long_been_waiting_is_still_replayed(site, monkeypatch):
     def land():
         feed = DailyFeed(site.feed(), f"{site.root}/replay")
@@ -155,7 +175,7 @@ def test_a_batch_that_is_redone_counts_once_in_the_profiles(site, monkeypatch):
     site.deliver(current_message(0, amount=1), current_message(9, amount=None))
     profiles.maintain_profiles(site.feed(), *site.folders)
     site.deliver(current_message(1, amount=2), current_message(2, amount=3))
-    fail_first(monkeypatch, datasets.MergedTable, "update", times=1, after_working=True)
+    fail_first(monkeypatch, DeltaTable, "add", times=1, after_working=True)
     with pytest.raises(StreamingQueryException, match="provoked"):
         profiles.maintain_profiles(site.feed(), *site.folders)
     table = profiles.maintain_profiles(site.feed(), *site.folders)
@@ -171,7 +191,7 @@ def test_after_the_backlog_a_verdict_waits_ten_minutes_for_stragglers(site, monk
     backlog = [(at(0), 2), (at(1), 2)]
     assert deliver(0, 1) == backlog
     assert deliver(2, 100, 101, 600) == backlog
-    fail_first(monkeypatch, datasets.MergedTable, "update", times=1)
+    fail_first(monkeypatch, SnapshotTable, "update", times=1)
     with pytest.raises(StreamingQueryException, match="provoked"):
         deliver(102, 707)
     complete = [*backlog, *[(at(second), 3) for second in (2, 100, 101, 102)]]
@@ -179,6 +199,31 @@ def test_after_the_backlog_a_verdict_waits_ten_minutes_for_stragglers(site, monk
     assert deliver(-DAY) == [(at(-DAY), 1), *complete]
 
 
+@pytest.mark.parametrize("land", [sliding_risk.land_peak_verdicts, sliding_risk.land_window_verdicts])
+def test_it_does_not_matter_how_the_backlog_is_cut_into_batches(site, monkeypatch, land):
+    draw = random.Random(5)
+    for day in range(3):
+        seconds = [draw.randrange(3) * DAY + draw.randrange(40) / 2 for _ in range(40)]
+        site.deliver(*map(legacy_message, seconds), arrival=day * DAY)
+
+    def verdicts(feed, name):
+        return tuples(land(feed, f"{site.root}/{name}/output", f"{site.root}/{name}/checkpoint"))
+
+    at_once = verdicts(site.feed(), "at-once")
+    assert len({row[0] for row in at_once}) == site.delivered
+    assert verdicts(DailyFeed(site.feed(), f"{site.root}/replay"), "by-day") == at_once
+    assert not (site.root / "by-day" / "checkpoint" / "backlog").exists()
+
+    by_file = folder_stream(site.spark, site.inbox, maxFilesPerTrigger="1")
+    assert verdicts(Feed(by_file, "1 second", until_idle=True), "live") == at_once
+    fail_first(monkeypatch, datasets, "append_load", times=1, after_working=True)
+    fail_first(monkeypatch, SnapshotTable, "update", times=1)
+    for _ in range(2):
+        with pytest.raises((StreamingQueryException, OSError), match="provoked"):
+            verdicts(Feed(by_file), "restarted")
+    assert verdicts(Feed(by_file), "restarted") == at_once
+
+
 def test_disorder_within_the_allowance_changes_no_verdict(site, strained):
     draw, allowance = random.Random(4), 20
     payments = [(draw.randrange(400) / 4, draw.choice("aaab")) for _ in range(240)]
@@ -219,6 +264,16 @@ def test_a_sliding_count_is_emitted_once_when_it_is_final(site):
     assert deliver(-100, 3, 604.999) == [(at(1), 1), (at(2), 1), (at(3), 1), (at(4), 2)]
 
 
+def test_payments_before_1970_are_counted(site):
+    long_ago = -100 * 365 * DAY
+    site.deliver(*map(legacy_message, [long_ago, long_ago + 1, 0]))
+    fixed = windows.track_fixed_counts(site.feed(), *site.folders)
+    assert tuples(fixed, "window_start", "tx_count") == [(at(long_ago), 2), (at(0), 1)]
+    final = windows.land_final_sliding_counts(site.feed(), f"{site.root}/all", f"{site.root}/new")
+    counts = zip(range(long_ago - 4, long_ago + 2), [1, 2, 2, 2, 2, 1])
+    assert tuples(final, "window_start", "tx_count") == [(at(s), count) for s, count in counts]
+
+
 def test_fixed_counts_lose_none_but_late_messages(spark, any_dir):
     placed = f"""
         SELECT user_id, time_bucket(INTERVAL 5 SECOND, timestamp_ts) AS start, timestamp_ts,
