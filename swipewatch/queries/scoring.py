@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +129,48 @@ SCORECARD_PREDICTIONS_SQL = f"""
           FROM (SELECT transaction_id, {ZERO_FILLED_SQL} FROM ({RISK_FEATURES_SQL})))"""
 
 
+def score_landed_by_function(
+    spark: SparkSession, data_dir: str, predict: supplied.Predictor | None = None
+) -> DataFrame:
+    """Run the scoring job with a model given as a function, by default the scorecard.
+
+    Unlike a bare call of the model, this stores the predictions under the run's date and logs it.
+    """
+    model = supplied.SuppliedModel.of_function("supplied", predict or supplied.scorecard())
+    return _run_scoring_job(spark, data_dir, model)
+
+
+STORED_SCORECARD_PREDICTIONS_SQL = f"""
+    SELECT *, 1740967200 AS inference_timestamp, DATE '2025-03-03' AS run_date
+    FROM ({SCORECARD_PREDICTIONS_SQL})"""
+
+
+def score_landed_by_saved_model(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
+    """Run the scoring job with a model that Spark ML has saved; each label stays with its score.
+
+    Without a folder, a logistic pipeline is first fitted to the labelled rows and saved.
+    """
+    if model_folder is None:
+        model_folder = f"{new_folder(spark, 'saved-model')}/logistic"
+        assembler = VectorAssembler(inputCols=list(features.RISK_FEATURES), outputCol="features")
+        learner = LogisticRegression(labelCol=features.RISK_LABEL, family="binomial", maxIter=20)
+        rows = features.risk_features(read_table(spark, data_dir, "landed_features"))
+        Pipeline(stages=[assembler, learner]).fit(features.labelled(rows)).save(model_folder)
+    model = supplied.SuppliedModel.load(spark, model_folder)
+    return _run_scoring_job(spark, data_dir, model, keep=(features.RISK_LABEL,))
+
+
+def _run_scoring_job(
+    spark: SparkSession, data_dir: str, model: supplied.SuppliedModel, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    at = Locations.below(new_folder(spark, "supplied-scoring"))
+    options = {"tracking": at.tracking, "model": model, "run_time": RUN_TIME, "keep": keep}
+    landed = table_path(data_dir, "landed_features")
+    return scoring.score_landed(spark, landed, at.predictions, **options)
+
+
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the Production score of rows with gaps depends on whether the gaps are filled with 0.
 

@@ -78,6 +78,7 @@ STATED = [
     (scoring.score_production_model, scoring.PRODUCTION_PREDICTIONS_SQL),
     (scoring.score_and_monitor, scoring.RESCORED_DATES_SQL),
     (scoring.score_with_supplied_model, scoring.SCORECARD_PREDICTIONS_SQL),
+    (scoring.score_landed_by_function, scoring.STORED_SCORECARD_PREDICTIONS_SQL),
     (scoring.train_serve_skew, scoring.NULL_HANDLING_SQL),
     (scoring.compare_staging_model, scoring.MODEL_COMPARISON_SQL),
     (scoring.stream_model_alerts, scoring.PREDICTED_FRAUDS_SQL),

@@ -18,6 +18,7 @@ from swipewatch.plans import training, validation
 from swipewatch.queries import training as queries
 from swipewatch.queries.ingestion import DAILY_FLAGGED_MESSAGES_SQL, LEGACY_PAYMENTS_SQL
 from swipewatch.queries.preparation import MODEL_READY_SQL, SCALED_FEATURES_SQL
+from swipewatch.queries.scoring import score_landed_by_saved_model
 from swipewatch.sources.tables import read_table, table_path
 from tests.support import f1_by_threshold, roc_auc, sql_rows, table_rows, tuples
 
@@ -148,6 +149,12 @@ def test_a_promoted_model_decides_at_its_own_threshold(spark, data_dir, landed,
     assert threshold > max(row.fraud_probability for row in rows if not row.predicted_fraud)
 
 
+def test_a_saved_pipeline_scores_every_landed_row(spark, data_dir, landed, flags_auc):
+    rows = score_landed_by_saved_model(spark, data_dir).collect()
+    assert labels_by_id(rows) == labels_by_id(landed)
+    assert roc_auc(pairs(rows)) >= flags_auc - 0.05
+
+
 def test_trees_from_the_past_score_the_latest_week(spark, data_dir, landed, flags_auc):
     rows = queries.train_past_score_recent(spark, data_dir).collect()
     dated = [row for row in landed if row["event_date"]]
