@@ -22,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.llm.hashing import Distinct
 from swipewatch.llm.text import matrix_rows
 from swipewatch.session import sql_settings
 from swipewatch.sources import storage
@@ -53,15 +54,18 @@ class HashTable:
             spark.sparkContext.addFile(path, recursive=True)
         return cls(folder or path.rpartition("/")[2], shards, width)
 
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """On a worker, a row of counts for each of some sorted hashes; zeros for an unknown one."""
-        found = np.zeros((len(hashes), self.width))
+    def look_up(self, hashes: np.ndarray, width: int | None = None) -> np.ndarray:
+        """On a worker, the first ``width`` counts of some sorted hashes, by count and then by hash.
+
+        An unknown hash has zeros.
+        """
+        found = np.zeros((min(width or self.width, self.width), len(hashes)))
         for shard, some in _by_shard(hashes, self.shards):
             stored, rows, numbers = self._shard(shard)
             if len(stored):
-                places = np.minimum(stored.searchsorted(hashes[some]), len(stored) - 1)
-                known = stored[places] == hashes[some]
-                rows.take(numbers[places] * known, axis=0, out=found[some], mode="clip")
+                places = _interpolation_search(stored, hashes[some])
+                known = stored.take(places) == hashes[some]
+                found[:, some] = rows.take(numbers.take(places) * known, axis=0).T[: len(found)]
         return found
 
     def census(self, spark: SparkSession) -> DataFrame:
@@ -88,7 +92,7 @@ def to_blocks(hashes: np.ndarray, amounts: np.ndarray, shards: int) -> pa.Record
     for shard, some in _by_shard(hashes, shards):
         # The steps between sorted hashes are small, so their upper bytes shrink to nothing.
         steps = np.diff(hashes[some], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
-        contents = steps.T.tobytes(), amounts[some].astype(np.float64, copy=False).tobytes()
+        contents = np.ascontiguousarray(steps.T), np.ascontiguousarray(amounts[some], np.float64)
         blocks.append((shard, len(steps), *(codec.compress(x, asbytes=True) for x in contents)))
     fields = dict(shard=pa.int32(), entries=pa.int32(), hashes=pa.binary(), amounts=pa.binary())
     return pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(fields)))
@@ -120,6 +124,25 @@ def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
         yield int(numbers[start]), slice(start, stop)
 
 
+def _interpolation_search(stored: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, a place among sorted ones: its own, if it is there.
+
+    Hashes are spread evenly, so three guesses come within a few places of nearly all. That touches
+    far fewer pages of a mapped file than bisection, which is left to find the rest.
+    """
+    density, places = len(stored) / (int(stored[-1]) - int(stored[0]) + 1), 0
+    for _ in range(3):
+        ahead = (hashes - stored.take(places, mode="clip")).view(np.int64)
+        places = places + (ahead * density).astype(np.intp)
+    places -= 8
+    for step in (8, 4, 2, 1):
+        places += step * (stored.take(places + step, mode="clip") <= hashes)
+    at, after = stored.take(places, mode="clip"), stored.take(places + 1, mode="clip")
+    missed = np.flatnonzero((at > hashes) | (after <= hashes))
+    places[missed] = stored.searchsorted(hashes[missed])
+    return np.minimum(places, len(stored) - 1, out=places)
+
+
 def _shard_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (block for batch in batches for block in batch.to_pylist())
     for shard, own in groupby(blocks, itemgetter("shard")):
@@ -129,7 +152,7 @@ def _shard_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting += block["entries"]
             if waiting > _ENTRIES_BEFORE_MERGING:
                 parts, waiting = [_merged(parts)], 0
-        content = _file_content(*_merged(parts))
+        content = _file_content(*(_merged(parts) if waiting else parts[0]))
         yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": [content]})
 
 
@@ -144,18 +167,23 @@ def _from_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The sums for each hash, given parts in which no hash occurs twice."""
-    hashes, places = np.unique(np.concatenate([own for own, _ in parts]), return_inverse=True)
-    sums, start = np.zeros((len(hashes), parts[0][1].shape[1])), 0
-    for _, amounts in parts:
-        sums[places[start : start + len(amounts)]] += amounts
-        start += len(amounts)
-    return hashes, sums
+    distinct = Distinct.of(np.concatenate([hashes for hashes, _ in parts]))
+    numbers, width = distinct.numbers(), parts[0][1].shape[1]
+    sums = np.empty((len(distinct.hashes), width), order="F")
+    for column in range(width):
+        sums[:, column] = np.bincount(numbers, np.concatenate([own[:, column] for _, own in parts]))
+    return distinct.hashes, sums
 
 
 def _file_content(hashes: np.ndarray, sums: np.ndarray) -> bytes:
     counts, numbers = np.rint(sums, out=sums), np.zeros(len(hashes), np.int64)
+    # Each row is read as the digits of one number, with short digits where it would get too long.
     for column in counts.T:
-        numbers = _numbered(numbers << 32 | _numbered(column))
+        digits = column.astype(np.int64)
+        if (int(numbers.max()) + 1) * (int(digits.max()) + 1) >= 2**63:
+            numbers, digits = _numbered(numbers), _numbered(digits)
+        numbers = numbers * (digits.max() + 1) + digits
+    numbers = _numbered(numbers)
     examples = np.empty(numbers.max() + 1, np.intp)
     examples[numbers] = np.arange(len(numbers))
     # Row 0 holds the zeros that an unknown hash gets.

@@ -32,18 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.llm.hash_arrays import BLOCK_SCHEMA, HashTable, store_sums, to_blocks
-from swipewatch.llm.text import (
-    Parts,
-    batch_slices,
-    chain_hashes,
-    text_function,
-    text_or_empty,
-    xxh64,
-)
+from swipewatch.llm.hashing import Distinct, chain_hashes, word_hashes
+from swipewatch.llm.text import batch_slices, text_function, text_or_empty
 from swipewatch.session import ship_package
 from swipewatch.sources import storage
 
-TEXT_BYTES_PER_SHARD = 6 << 20
+TEXT_BYTES_PER_SHARD = 10 << 20
 
 # For counts of one, two and more, where a corpus is too small or too odd to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -53,8 +47,8 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _SEEN, _ADJUSTED, _TOTAL, _FOLLOWERS = 0, 1, 2, slice(3, 6)
 _WIDTH = 6
 
-# No word has a space, so these differ from all words.
-_START, _END = xxh64(pa.array([" start", " end"]))
+# The hashes of the marks around a text.
+_START, _END = np.uint64(1), np.uint64(2)
 
 _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
@@ -165,13 +159,10 @@ class _Tokens:
     """The hashed words of several texts in a row, each text between a start and an end."""
 
     def __init__(self, texts: pa.Array):
-        words = Parts.words(pc.ascii_lower(texts))
-        self.starts = words.bounds[:-1] + 2 * np.arange(len(texts))
-        self.counts = words.counts + 1
-        self._hashes = np.full(len(words.codes) + 2 * len(texts), _END)
-        self._hashes[self.starts] = _START
-        places = np.arange(len(words.codes)) + 2 * words.owners + 1
-        self._hashes[places] = xxh64(words.distinct)[words.codes]
+        words, bounds = word_hashes(pc.ascii_lower(texts))
+        self.starts = bounds[:-1] + 2 * np.arange(len(texts))
+        self.counts = np.diff(bounds) + 1
+        self._hashes = np.insert(words, bounds.repeat(2)[1:-1], np.tile([_START, _END], len(texts)))
 
     def ngrams(self, order: int) -> Iterator[np.ndarray]:
         """For lengths 1 to ``order``, the hash of the n-gram that ends at each place."""
@@ -194,28 +185,28 @@ def _count(
 ) -> Iterator[pa.RecordBatch]:
     """What each slice of texts adds to the table of one length, given that of the next."""
     for (texts,) in batch_slices(batches):
-        *_, own, extended = _Tokens(texts).ngrams(length + 1)
+        tokens = _Tokens(texts)
         if longer is None:
-            hashes, seen = np.unique(own[own != _START], return_counts=True)
-            yield to_blocks(hashes, seen[:, None], shards)
+            *_, own = tokens.ngrams(length)
+            ngrams = Distinct.of(np.delete(own, tokens.starts))
+            yield to_blocks(ngrams.hashes, ngrams.counts()[:, None], shards)
         else:
-            yield to_blocks(*_lower_order_amounts(own, extended, longer), shards)
+            *_, own, extended = tokens.ngrams(length + 1)
+            ngrams = Distinct.of(own)
+            amounts = _lower_order_amounts(ngrams, Distinct.of(extended), longer)
+            yield to_blocks(ngrams.hashes, amounts, shards)
 
 
-def _lower_order_amounts(
-    own: np.ndarray, extended: np.ndarray, longer: HashTable
-) -> tuple[np.ndarray, np.ndarray]:
-    hashes, entries = np.unique(own, return_inverse=True)
-    extensions, numbers, seen_here = np.unique(extended, return_inverse=True, return_counts=True)
-    seen_here[extensions == _START] = 0
-    places = np.empty(len(extensions), np.intp)
-    places[numbers] = np.arange(len(extended))
-    suffixes, histories = entries[places], entries[places - 1]
+def _lower_order_amounts(ngrams: Distinct, extensions: Distinct, longer: HashTable) -> np.ndarray:
+    """A row for each n-gram, from the n-grams one word longer that end at the same places."""
+    seen_here = extensions.counts() * (extensions.hashes != _START)
+    numbers, places = ngrams.numbers(), extensions.firsts()
+    suffixes, histories = numbers.take(places), numbers.take(places - 1)
 
-    found = longer.look_up(extensions)
-    if (found[:, _SEEN] < seen_here).any():
+    found = longer.look_up(extensions.hashes, _ADJUSTED + 1)
+    if (found[_SEEN] < seen_here).any():
         raise ValueError("The texts have changed while their n-grams were counted")
-    worth, adjusted = seen_here / np.maximum(found[:, _SEEN], 1), _adjusted(found)
+    worth, adjusted = seen_here / np.maximum(found[_SEEN], 1), _adjusted(found)
     additions = [
         (suffixes, seen_here),
         (suffixes, worth),
@@ -224,14 +215,11 @@ def _lower_order_amounts(
         (histories, worth * (adjusted == 2)),
         (histories, worth * (adjusted > 2)),
     ]
-    amounts = np.empty((len(hashes), _WIDTH))
-    for column, (targets, values) in enumerate(additions):
-        amounts[:, column] = np.bincount(targets, values, len(hashes))
-    return hashes, amounts
+    return np.stack([np.bincount(*each, len(ngrams.hashes)) for each in additions]).T
 
 
 def _adjusted(found: np.ndarray) -> np.ndarray:
-    return found[:, _ADJUSTED if found.shape[1] == _WIDTH else _SEEN]
+    return found[_ADJUSTED if len(found) > _ADJUSTED else _SEEN]
 
 
 def _figures(spark: SparkSession, table: HashTable) -> dict:
@@ -258,18 +246,18 @@ def _score(model: NgramModel, texts: pa.Array) -> pa.Array:
     total, freed = (unigrams.total, unigrams.freed) if unigrams.total else (1, 1)
     by_length = tokens.ngrams(len(model.levels))
     for level, longer, hashes in zip_longest(model.levels, model.levels[1:], by_length):
-        distinct, entries = np.unique(hashes, return_inverse=True)
-        found, discounts = level.table.look_up(distinct), level.discounts
+        ngrams = Distinct.of(hashes)
+        found, entries = level.table.look_up(ngrams.hashes), ngrams.numbers()
         adjusted = _adjusted(found)
-        discounted = adjusted - discounts[np.minimum(adjusted, 3).astype(np.intp)]
+        discounted = adjusted - level.discounts.take(adjusted.astype(np.intp), mode="clip")
         probabilities = (discounted[entries] + freed * probabilities) / total
         if level is unigrams:
-            seen = found[:, _SEEN][entries]
+            seen = found[_SEEN][entries]
         if longer:
             # An unseen history passes the probability of the shorter one on as it is.
-            histories, unseen = np.roll(entries, 1), found[:, _TOTAL] == 0
-            total = (found[:, _TOTAL] + unseen)[histories]
-            freed = (found[:, _FOLLOWERS] @ longer.discounts[1:] + unseen)[histories]
+            histories, unseen = np.roll(entries, 1), found[_TOTAL] == 0
+            total = (found[_TOTAL] + unseen)[histories]
+            freed = (longer.discounts[1:] @ found[_FOLLOWERS] + unseen)[histories]
 
     base = (seen + 0.5) / (unigrams.seen + 0.5 * outcomes)
     sums = map(tokens.total, [(seen > 0).astype(np.int64), np.log10(base), np.log10(probabilities)])

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.additive import AdditiveModel, AdditiveSettings, fit_additive
 from swipewatch.llm.characters import Kind, kind_counts, share
+from swipewatch.llm.hashing import chain_hashes
 from swipewatch.llm.labelled import labelled_examples
-from swipewatch.llm.text import Parts, chain_hashes, matrix_rows, rows_matrix, text_function
+from swipewatch.llm.text import Parts, matrix_rows, rows_matrix, text_function
 
 THRESHOLD = 0.5
 

@@ -10,7 +10,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,22 +74,6 @@ def rows_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
 
 
-def xxh64(values: pa.Array, seed: int = 42) -> np.ndarray:
-    """The XXH64 of each string's UTF-8 bytes."""
-    digest = xxhash.xxh64_intdigest
-    encoded = np.asarray(values.cast(pa.large_binary())).tolist()
-    return np.array([digest(value, seed) for value in encoded], dtype=np.uint64)
-
-
-def chain_hashes(earlier: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hashes of sequences, from the hash of all but their last word and the hash of that word."""
-    # The multipliers are those of the SplitMix64 generator.
-    mixed = earlier * np.uint64(0xBF58476D1CE4E5B9) + last
-    mixed ^= mixed >> np.uint64(31)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    return mixed
-
-
 @dataclass(frozen=True)
 class Parts:
     """The words or lines of several texts in one array; text ``i`` owns ``bounds[i:i + 2]``."""
