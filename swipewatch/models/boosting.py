@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from operator import methodcaller
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.models.bins import MAX_BINS, FeatureBins
 from swipewatch.models.classifiers import Tree, TreeEnsemble
-from swipewatch.models.row_blocks import Level, RowBlocks, Sapling
+from swipewatch.models.row_blocks import RowBlocks, Sapling
 from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
 from swipewatch.operators.splits import FOLDS, SEED, ClassCounts, with_row_seeds
 from swipewatch.sources.storage import pin
@@ -109,18 +110,52 @@ def fit_together(
 
     with closing(RowBlocks(rows, bins, len(fits), tasks)) as blocks:
         while trees := [tree for booster in boosters for tree in booster.next_trees()]:
-            sums = blocks.total(methodcaller("histograms", trees, len(bins.slot_features)))
-            ends = np.cumsum([1 << len(tree.levels) for tree in trees])
-            own_sums = np.split(sums, ends[:-1], axis=1)
-            grown = [boosters[tree.fit].grow(tree, own) for tree, own in zip(trees, own_sums)]
+            sums = blocks.total(methodcaller("histograms", trees))
+            forks = _best_forks(sums, trees, [fits[tree.fit].settings for tree in trees], bins)
+            grown = [boosters[tree.fit].grow(tree, own) for tree, own in zip(trees, forks)]
             if finished := list(filter(None, grown)):
                 blocks.boost(finished)
         confusions = blocks.total(methodcaller("confusion", [fit.held_out for fit in fits]))
     return [booster.result(own) for booster, own in zip(boosters, confusions)]
 
 
+class _Forks(NamedTuple):
+    """For some nodes: the last slot that goes left, the gain, and the Newton step of either side.
+
+    Where no fork is worthwhile the gain is 0, and the cut lies beyond all slots.
+    """
+
+    cuts: np.ndarray
+    gains: np.ndarray
+    steps: np.ndarray
+
+
+def _best_forks(
+    sums: np.ndarray, trees: Sequence[Sapling], settings: Sequence[TreeSettings], bins: FeatureBins
+) -> list[_Forks]:
+    """The forks for the open nodes of each tree."""
+    sizes, width = [tree.open_nodes for tree in trees], len(bins.slot_features)
+    limits = [(len(t.features), s.min_gain, s.min_child_weight) for t, s in zip(trees, settings)]
+    drawn_features, min_gain, min_child_weight = np.repeat(limits, sizes, axis=0).T
+
+    by_feature = np.split(sums, bins.first_slots[1:], axis=2)
+    left = np.concatenate([each.cumsum(axis=2) for each in by_feature], axis=2)
+    whole = sums.sum(axis=2) / drawn_features
+    right = whole[..., None] - left
+    gains = _merit(*left) + _merit(*right) - _merit(*whole)[:, None]
+    gains *= np.minimum(left[1], right[1]) >= min_child_weight[:, None]
+
+    best, gain = gains.argmax(axis=1), gains.max(axis=1)
+    worthwhile = gain > np.maximum(min_gain, _LEAST_GAIN)
+    going_right = right[:, np.arange(len(best)), best] * worthwhile
+    slopes, curvatures = np.dstack([whole - going_right, going_right])
+    forks = np.where(worthwhile, best, width), gain * worthwhile, -slopes / (curvatures + _RIDGE)
+    bounds = pairwise(accumulate(sizes, initial=0))
+    return [_Forks(*(column[start:stop] for column in forks)) for start, stop in bounds]
+
+
 class _Booster:
-    """The driver's side of one fit: it chooses forks from sums, and never sees a row."""
+    """The driver's side of one fit: it keeps the trees, and never sees a row."""
 
     def __init__(self, number: int, fit: Fit, classes: ClassCounts, bins: FeatureBins):
         self._number, self._fit, self._classes, self._bins = number, fit, classes, bins
@@ -136,15 +171,15 @@ class _Booster:
             trees.append(self._plant())
         return trees
 
-    def grow(self, tree: Sapling, sums: np.ndarray) -> tuple[Sapling, np.ndarray] | None:
+    def grow(self, tree: Sapling, forks: _Forks) -> tuple[Sapling, list[float]] | None:
         """Give a tree its next level. If that is its last, return it with its leaves' values."""
-        level, (slopes, curvatures) = self._best_forks(sums, len(tree.features))
-        tree = tree._replace(levels=(*tree.levels, level))
-        if len(tree.levels) < self._fit.settings.depth:
+        np.add.at(self._gains, self._bins.slot_features.take(forks.cuts, mode="clip"), forks.gains)
+        tree = tree._replace(cuts=(*tree.cuts, *forks.cuts.tolist()))
+        if tree.open_nodes < 2**self._fit.settings.depth:
             self._growing.append(tree)
             return None
-        leaves = -self._fit.settings.learning_rate * slopes / (curvatures + _RIDGE)
-        self._trees.append(self._subtree(tree.levels, leaves))
+        leaves = (self._fit.settings.learning_rate * forks.steps).ravel().tolist()
+        self._trees.append(self._subtree(tree.cuts, leaves))
         return tree, leaves
 
     def result(self, confusion: np.ndarray) -> FittedTrees:
@@ -160,42 +195,25 @@ class _Booster:
         )
 
     def _plant(self) -> Sapling:
-        settings, count = self._fit.settings, len(RISK_FEATURES)
+        settings = self._fit.settings
+        features = self._random.permutation(len(RISK_FEATURES)).tolist()
         return Sapling(
             fit=self._number,
             held_out=self._fit.held_out,
             # With one class alone there is nothing to balance.
             positive_weight=self._classes.positive_weight() if all(self._classes) else 1.0,
             row_share=settings.row_share,
-            salt=self._random.integers(2**64, dtype=np.uint64) | np.uint64(1),
-            features=self._random.permutation(count)[: max(1, int(settings.feature_share * count))],
-            levels=(),
+            salt=int.from_bytes(self._random.bytes(8), "little") | 1,
+            features=tuple(features[: max(1, int(settings.feature_share * len(features)))]),
         )
 
-    def _best_forks(self, sums: np.ndarray, drawn_features: int) -> tuple[Level, np.ndarray]:
-        """Each open node's fork, and the sums of its two sides. Without a fork all rows go left."""
-        settings, features = self._fit.settings, self._bins.slot_features
-        running = sums.cumsum(axis=2)
-        whole = running[..., -1:] / drawn_features
-        left = running - (running - sums)[..., self._bins.first_slots[features]]
-        right = whole - left
-        gains = _merit(*left) + _merit(*right) - _merit(*whole)
-        gains *= np.minimum(left[1], right[1]) >= settings.min_child_weight
-
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-        forks = gains[nodes, best] > max(settings.min_gain, _LEAST_GAIN)
-        np.add.at(self._gains, features[best], gains[nodes, best] * forks)
-        going_right = right[:, nodes, best] * forks
-        sides = np.dstack([whole[..., 0] - going_right, going_right]).reshape(2, -1)
-        return Level(features[best], np.where(forks, best, len(features))), sides
-
-    def _subtree(self, levels: Sequence[Level], leaves: np.ndarray, node: int = 0) -> Tree:
-        if not levels:
-            return float(leaves[node])
-        slot, left = levels[0].last_left[node], self._subtree(levels[1:], leaves, 2 * node)
-        if slot == len(self._bins.slot_features):
+    def _subtree(self, cuts: Sequence[int], leaves: Sequence[float], node: int = 0) -> Tree:
+        if node >= len(cuts):
+            return leaves[node - len(cuts)]
+        left = self._subtree(cuts, leaves, 2 * node + 1)
+        if cuts[node] == len(self._bins.slot_features):
             return left
-        return self._bins.split_after(slot, left, self._subtree(levels[1:], leaves, 2 * node + 1))
+        return self._bins.split_after(cuts[node], left, self._subtree(cuts, leaves, 2 * node + 2))
 
 
 def _merit(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,63 +33,76 @@ _GRAIN = 2.0**-20
 _SUMS_PER_TASK = 64
 
 
-class Level(NamedTuple):
-    """For each node of one level of a tree: its feature, and the last slot that goes left."""
-
-    features: np.ndarray
-    last_left: np.ndarray
-
-
 class Sapling(NamedTuple):
-    """A tree in progress: its fit, the rows and features drawn for it, and its levels so far."""
+    """A tree in progress: its fit, the rows and features drawn for it, and its forks so far.
+
+    ``cuts`` has the last slot that goes left for every node of the finished levels, in level order.
+    """
 
     fit: int
     held_out: int | None
     positive_weight: float
     row_share: float
-    salt: np.uint64
-    features: np.ndarray
-    levels: tuple[Level, ...]
+    salt: int
+    features: tuple[int, ...]
+    cuts: tuple[int, ...] = ()
+
+    @property
+    def open_nodes(self) -> int:
+        """The number of nodes below the finished levels."""
+        return len(self.cuts) + 1
 
 
 class Block(NamedTuple):
     """Some rows. ``slots`` is by feature and row, ``log_odds`` by fit and row."""
 
+    slot_features: np.ndarray
     slots: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     seeds: np.ndarray
     log_odds: np.ndarray
 
-    def boosted(self, finished: Sequence[tuple[Sapling, np.ndarray]]) -> Block:
+    def boosted(self, finished: Sequence[tuple[Sapling, list[float]]]) -> Block:
         """The block after adding some trees, each with the values of its leaves, to their fits."""
         log_odds = self.log_odds.copy()
         for tree, leaves in finished:
-            log_odds[tree.fit] += leaves[_nodes(self.slots, tree.levels)]
+            log_odds[tree.fit] += np.take(leaves, self._nodes(self.slots, tree))
         return self._replace(log_odds=log_odds)
 
-    def histograms(self, trees: Sequence[Sapling], width: int) -> np.ndarray:
+    def histograms(self, trees: Sequence[Sapling]) -> np.ndarray:
         """The slope and the curvature of the loss, summed by open node of the trees and slot."""
-        sums, derivatives = [], {}
-        for tree in trees:
-            if tree.fit not in derivatives:
-                derivatives = {tree.fit: self._derivatives(tree)}
-            draws = self.seeds * tree.salt >> np.uint64(32)
-            rows = np.flatnonzero((draws < int(tree.row_share * 2**32)) & self._learns(tree))
-            slots, size = self.slots.take(rows, axis=1), width << len(tree.levels)
-            cells = (slots[tree.features].T + width * _nodes(slots, tree.levels)[:, None]).ravel()
-            amounts = derivatives[tree.fit].take(rows, axis=1).repeat(len(tree.features), axis=1)
-            sums.append([np.bincount(cells, each, size) for each in amounts])
+        sums, width = [], len(self.slot_features)
+        for _, of_one_fit in groupby(trees, operator.attrgetter("fit")):
+            first, *others = of_one_fit
+            derivatives, learns = self._derivatives(first), ~self._in_fold(first.held_out)
+            for tree in (first, *others):
+                drawn = self.seeds * np.uint64(tree.salt) < int(tree.row_share * 2**64)
+                rows = np.flatnonzero(drawn & learns)
+                slots = self.slots.take(rows, axis=1)
+                cells = (slots.take(tree.features, axis=0) + width * self._nodes(slots, tree)).ravel()
+                amounts = np.tile(derivatives.take(rows, axis=1), len(tree.features))
+                sums.append([np.bincount(cells, each, width * tree.open_nodes) for each in amounts])
         return np.hstack(sums).reshape(2, -1, width)
 
     def confusion(self, held_out: Sequence[int | None]) -> np.ndarray:
         """For each fit, its held-out rows by label and by whether it predicts fraud for them."""
         outcomes = 2 * self.labels + (self.log_odds > 0)
-        own = (each[self.folds == fold] for each, fold in zip(outcomes, held_out))
+        own = (each[self._in_fold(fold)] for each, fold in zip(outcomes, held_out))
         return np.reshape([np.bincount(each, minlength=4) for each in own], (-1, 2, 2))
 
-    def _learns(self, tree: Sapling) -> np.ndarray | bool:
-        return tree.held_out is None or self.folds != tree.held_out
+    def _in_fold(self, fold: int | None) -> np.ndarray:
+        return np.zeros(len(self.folds), bool) if fold is None else self.folds == fold
+
+    def _nodes(self, slots: np.ndarray, tree: Sapling) -> np.ndarray:
+        """The open node that each row reaches, counted from the left."""
+        cuts, rows = np.array(tree.cuts, np.intp), np.arange(slots.shape[1])
+        feature_starts = self.slot_features.take(cuts, mode="clip") * len(rows)
+        nodes = 0
+        for _ in range(len(cuts).bit_length()):
+            own_slots = slots.take(feature_starts.take(nodes) + rows)
+            nodes = 2 * nodes + 1 + (own_slots > cuts.take(nodes))
+        return np.subtract(nodes, len(cuts))
 
     def _derivatives(self, tree: Sapling) -> np.ndarray:
         chances = 0.5 + 0.5 * np.tanh(self.log_odds[tree.fit] / 2, dtype=np.float64)
@@ -109,7 +122,7 @@ class RowBlocks:
         self._superseded = []
         self._updates = 0
 
-    def boost(self, finished: Sequence[tuple[Sapling, np.ndarray]]) -> None:
+    def boost(self, finished: Sequence[tuple[Sapling, list[float]]]) -> None:
         """Add trees to their fits. The work is done as part of the next :meth:`total`."""
         self._superseded.append(self._blocks)
         self._blocks = self._blocks.map(lambda block: block.boosted(finished))
@@ -137,14 +150,5 @@ def _as_blocks(rows: Iterable[Row], bins: FeatureBins, fits: int) -> Iterator[Bl
     while some := list(islice(remaining, BLOCK_ROWS)):
         *features, labels, folds, seeds = map(np.array, zip(*some))
         marks = labels.astype(np.int8), folds.astype(np.int8), seeds.astype(np.uint64)
-        yield Block(bins.slots(features), *marks, np.zeros((fits, len(some)), np.float32))
-
-
-def _nodes(slots: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """The node that each row reaches below the levels, counted from the left."""
-    rows = np.arange(slots.shape[1])
-    nodes = np.zeros_like(rows)
-    for features, last_left in levels:
-        own_slots = slots.take((features * len(rows)).take(nodes) + rows)
-        nodes = 2 * nodes + (own_slots > last_left.take(nodes))
-    return nodes
+        log_odds = np.zeros((fits, len(some)), np.float32)
+        yield Block(bins.slot_features, bins.slots(features), *marks, log_odds)
