@@ -7,9 +7,12 @@ rows; the operators' docstrings tell the rest.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.llm import exact_dedup, mixing, quality, queries, simhash
+from swipewatch.session import build_session
 from swipewatch.sources import storage
 
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder below which the stages' results are stored")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)

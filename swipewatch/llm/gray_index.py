@@ -35,7 +35,7 @@ def close_links(nodes: DataFrame, max_distance: int, shard_rows: int = SHARD_ROW
     """Links (``node``, ``other``) that connect just what all close pairs of nodes would connect.
 
     ``nodes`` has a struct ``node`` with a distinct long ``fingerprint``, and first a ``rank``. Each
-    shard links the members of a cluster to the one of least rank, so links are never more than rows.
+    shard links the members of a cluster to the one of least rank, so it has fewer links than rows.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits")
@@ -133,8 +133,8 @@ def _shards(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
         if masks:
             all_lanes = F.sequence(F.lit(0), F.lit(LANES - 1))
             sizes = per_lane(crowded.withColumn("lanes", all_lanes))
-            sized = dealt.select("*", lane_of("node")).join(sizes, ["mask", "shard", "lane"], "left")
-            sized = pin(sized)
+            laned = dealt.select("*", lane_of("node"))
+            sized = pin(laned.join(sizes, ["mask", "shard", "lane"], "left"))
             groups, dealt = sized.dropna(subset="count"), sized.where(F.col("count").isNull())
         settled.append(dealt.select("shard", "node"))
     return reduce(DataFrame.union, settled)

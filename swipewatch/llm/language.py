@@ -114,7 +114,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 
 
 def byte_windows(texts: pa.Array) -> Parts:
-    """The UTF-8 bytes of the texts in lower case, in windows of which each text's last is padded."""
+    """The UTF-8 bytes of the texts in lower case, in windows; each text's last is padded."""
     encoded = pc.utf8_lower(texts).cast(pa.binary())
     missing = -pc.binary_length(encoded).to_numpy() % WINDOW_BYTES
     padding = pc.binary_repeat(bytes([PAD]), missing)

@@ -38,7 +38,9 @@ MAX_SOURCES = 200_000
 # What a block passes on undecided. Far more than two, so that the last block has a choice.
 UNITS_LEFT = 64
 
-_PLAN_SCHEMA = "source string, number int, source_size long, target double, rate double, blocks long"
+_PLAN_SCHEMA = (
+    "source string, number int, source_size long, target double, rate double, blocks long"
+)
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """Every row as often as :func:`draw_mixture` takes it, with its id and all columns unchanged."""
+    """Every row as often as :func:`draw_mixture` takes it, with all columns unchanged."""
     units = _draw_units(docs, mixture, id_col, text_col, source_col)
     return take_copies(docs, row_key(id_col, text_col, source_col), units)
 
@@ -135,7 +137,8 @@ def _draw_units(
         flown = pin(_fly_blocks(undecided, [mixture.seed, len(decided)], last=False))
         is_decided = F.col("chance").isin(0.0, 1.0)
         decided.append(flown.where(is_decided))
-        undecided = flown.where(~is_decided).withColumn("block", F.expr(f"block div {merged_blocks}"))
+        next_block = F.expr(f"block div {merged_blocks}")
+        undecided = flown.where(~is_decided).withColumn("block", next_block)
         most_blocks = math.ceil(most_blocks / merged_blocks)
     decided.append(_fly_blocks(undecided, [mixture.seed, len(decided)], last=True))
 
@@ -151,11 +154,10 @@ def _plan(units: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
         raise ValueError(f"A mixture cannot have more than {MAX_SOURCES} sources")
     sizes = {source: size for source, _, size in totals}
     blocks = {source: math.ceil(rows / mixture.block_units) for source, rows, _ in totals}
-    plan = [
-        (source, number, size, float(target), float(target / max(size, 1)), blocks[source])
-        for number, (source, target) in enumerate(mixture.targets(sizes).items())
-        for size in [sizes[source]]
-    ]
+    plan = []
+    for number, (source, target) in enumerate(mixture.targets(sizes).items()):
+        rate = target / max(sizes[source], 1)
+        plan.append((source, number, sizes[source], float(target), float(rate), blocks[source]))
     frame = small_frame(units.sparkSession, plan, _PLAN_SCHEMA)
     return F.broadcast(frame), max(blocks.values(), default=0)
 

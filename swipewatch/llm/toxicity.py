@@ -64,9 +64,9 @@ def fit_toxicity(
     """
     examples = labelled_examples(docs, labels, label_col, max_examples, id_col, text_col)
     examples = pin(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
-    for_trees = F.col("fold") >= CALIBRATION_FOLDS
+    for_trees, label = F.col("fold") >= CALIBRATION_FOLDS, F.col("label")
     total, toxic, labels_for_trees = examples.agg(
-        F.count("*"), F.count_if(F.col("label") == 1), F.collect_set(F.when(for_trees, F.col("label")))
+        F.count("*"), F.count_if(label == 1), F.collect_set(F.when(for_trees, label))
     ).first()
     base_score = toxic / (total + 1)
     if len(labels_for_trees) < 2:
@@ -79,10 +79,8 @@ def fit_toxicity(
     measured = pin(measured.repartition(tasks).sortWithinPartitions("order"))
 
     # Some features at each split, so that the trees do not all lean on the one that is best here.
-    booster = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=256, featureSubsetStrategy="0.5", seed=1
-    )
-    fitted = booster.fit(measured.where(for_trees))
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=256, seed=1)
+    fitted = booster.setFeatureSubsetStrategy("0.5").fit(measured.where(for_trees))
     calibration = _calibrate(fitted.transform(measured.where(~for_trees)))
     return ToxicityModel(base_score, lexicon, fitted, calibration)
 
@@ -161,8 +159,8 @@ def _calibrate(predictions: DataFrame) -> IsotonicRegressionModel:
     ends = small_frame(
         predictions.sparkSession, [([1, 0], 0), ([0, 1], 1)], "probability array<double>, label int"
     ).withColumn("probability", array_to_vector(F.col("probability")))
-    regression = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-    return regression.fit(predictions.select(*ends.columns).unionByName(ends))
+    isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
+    return isotonic.fit(predictions.select(*ends.columns).unionByName(ends))
 
 
 def _peaks(words: Parts, places: np.ndarray, values: np.ndarray) -> np.ndarray:

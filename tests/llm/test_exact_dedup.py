@@ -24,9 +24,8 @@ def keepers_and_sizes():
 @each_digest
 def test_every_row_learns_its_group_whatever_the_digest(strained, odd_docs, digest):
     groups = keepers_and_sizes()
-    expected = [
-        (doc_id, *groups[text or ""], doc_id == groups[text or ""][0]) for doc_id, text in odd_rows()
-    ]
+    rows = [(doc_id, *groups[text or ""]) for doc_id, text in odd_rows()]
+    expected = [(doc_id, keeper, size, doc_id == keeper) for doc_id, keeper, size in rows]
     found = exact_dedup.copy_groups(odd_docs, digest=digest)
     assert tuples(found.drop("digest")) == in_order(expected)
 

@@ -117,7 +117,8 @@ def test_a_model_of_no_documents_is_sure_of_the_unknown_word(spark, no_docs):
 @pytest.mark.parametrize("power", [1, 8])
 @pytest.mark.parametrize("size", [1, 2, 20, 5_000])
 def test_the_search_finds_every_stored_hash_even_if_they_are_uneven(size, power):
-    stored = np.unique((np.random.default_rng(size).random(size) ** power * 2**64).astype(np.uint64))
+    spread = np.random.default_rng(size).random(size) ** power
+    stored = np.unique((spread * 2**64).astype(np.uint64))
     extremes = np.array([0, 2**64 - 1], np.uint64)
     wanted = np.unique(np.concatenate([stored, stored + np.uint64(1), extremes]))
     places = hash_arrays._interpolation_search(stored, wanted)

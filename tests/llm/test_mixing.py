@@ -60,7 +60,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def drawn(spark, rows):
-    return mixing.draw_mixture(with_clashing_columns(documents(spark, rows)), SMALL_BLOCKS).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    return mixing.draw_mixture(docs, SMALL_BLOCKS).collect()
 
 
 def test_each_source_meets_its_target_in_words_and_in_documents(rows, drawn):

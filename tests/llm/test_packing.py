@@ -71,7 +71,8 @@ def test_the_pieces_hold_every_token_once_in_gapless_sequences(odd_docs, name):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
         assert (piece.offset, piece.length) == (filled[piece.sequence_id], len(ids))
         filled[piece.sequence_id] += len(ids)
-        found.update((piece.doc_id, piece.doc_tokens, *each) for each in enumerate(ids, piece.start))
+        tokens = enumerate(ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *token) for token in tokens)
     assert found == expected
     assert max(filled.values()) == 128 and filled.total() > 0.98 * 128 * len(filled)
 

@@ -92,9 +92,9 @@ def test_features_by_hand_and_apart_from_the_neighbours():
 
 
 def test_repeated_and_conflicting_labels_make_one_example(spark):
-    docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, "c"), (None, "d")])
+    rows = [(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, "c"), (None, "d")]
     marks = [(1, 0), (1, 0), (1, 1), (2, 0), (3, 1), (4, 0), (5, None), (5, 7), (None, 1), (9, 1)]
-    examples = labelled_examples(docs, labels(spark, marks), "quality", 100)
+    examples = labelled_examples(documents(spark, rows), labels(spark, marks), "quality", 100)
     assert tuples(examples) == [("", 0), ("a", 0), ("b", 1)]
 
 

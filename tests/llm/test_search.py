@@ -55,7 +55,8 @@ def test_results_equal_brute_force_with_ties_and_any_lengths(spark, block_compon
     rows += [(800, []), (802, [0.0] * 37), (804, [-1.0, 2.0]), (806, [5.0] * 40)]
     rows += [(900 + n, [4e6 + n / 256, -4e6]) for n in range(8)]
     found = vectors(spark, rows)
-    best = search.top_inner_products(found.where("id % 2 = 0"), found, 5, (12, 4, 2), block_components)
+    queries = found.where("id % 2 = 0")
+    best = search.top_inner_products(queries, found, 5, (12, 4, 2), block_components)
     assert tuples(best) == list(by_brute_force(rows, [n for n, _ in rows if n % 2 == 0], 5))
 
 

@@ -105,7 +105,8 @@ def corpus():
             rows.append((family + 9 - edit, " ".join(words)))
     prints = [fingerprint(text) for _, text in rows]
     ids = ({rows[place][0] for place in each} - {None} for each in clusters(prints, 2))
-    return [(*row, signed(bits), min(own, default=None)) for row, bits, own in zip(rows, prints, ids)]
+    smallest = (min(own, default=None) for own in ids)
+    return [(*row, signed(bits), first) for row, bits, first in zip(rows, prints, smallest)]
 
 
 def test_every_row_gets_its_fingerprint_and_component(spark, corpus):
