@@ -80,7 +80,8 @@ class Block(NamedTuple):
                 drawn = self.seeds * np.uint64(tree.salt) < int(tree.row_share * 2**64)
                 rows = np.flatnonzero(drawn & learns)
                 slots = self.slots.take(rows, axis=1)
-                cells = (slots.take(tree.features, axis=0) + width * self._nodes(slots, tree)).ravel()
+                node_starts = width * self._nodes(slots, tree)
+                cells = (slots.take(tree.features, axis=0) + node_starts).ravel()
                 amounts = np.tile(derivatives.take(rows, axis=1), len(tree.features))
                 sums.append([np.bincount(cells, each, width * tree.open_nodes) for each in amounts])
         return np.hstack(sums).reshape(2, -1, width)
@@ -111,7 +112,7 @@ class Block(NamedTuple):
 
 
 class RowBlocks:
-    """Rows with features, label, ``fold`` and ``seed``, cached as blocks in ``tasks`` partitions."""
+    """Rows with features, label, ``fold`` and ``seed``, as blocks in ``tasks`` partitions."""
 
     def __init__(self, rows: DataFrame, bins: FeatureBins, fits: int, tasks: int):
         ship_package(rows.sparkSession)

@@ -38,7 +38,7 @@ def log_schema(rows: DataFrame, title: str) -> None:
 
 
 def log_preview(rows: DataFrame, title: str, count: int = 5) -> None:
-    """Write the first rows to the log, untruncated. They are not fetched if nobody would see them."""
+    """Write the first rows to the log, untruncated; none is fetched if the log would drop it."""
     if not log.isEnabledFor(logging.INFO):
         return
     lines = [" | ".join(map(str, row)) for row in (rows.columns, *rows.take(count))]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.functions.rules import FIVE_FLAG_RULES, RiskRules
 from swipewatch.operators import risk
-from swipewatch.operators.arrivals import local_payments
+from swipewatch.operators.arrivals import LOCAL_PAYMENT, with_local_payment
 from swipewatch.operators.currency import DollarRates
 from swipewatch.sources import datasets, messages, storage
 from swipewatch.sources.tables import LANDED_SCHEMA, as_struct
@@ -56,15 +56,17 @@ def load_by_arrival_day(raw: DataFrame, output: str) -> DataFrame:
     again replaces what that day added before. Returns the whole dataset, with ``load_id``.
     """
     spark = raw.sparkSession
+    arrival_day = F.col("broker_time").cast("date").alias("arrival_day")
+    dated = with_local_payment(raw).select(*LOCAL_PAYMENT, arrival_day)
+    payment = dated.drop("arrival_day").schema
     storage.make_folder(spark, output)
     with storage.scratch_folder(spark, "arrivals") as by_day:
-        # Sorting the messages into days first lets every load read only its own.
-        dated = raw.withColumn("arrival_day", F.col("broker_time").cast("date"))
+        # Sorting the decoded payments into days first lets every load read only its own.
         dated.write.mode("append").partitionBy("arrival_day").parquet(by_day)
         for folder in storage.matching_paths(spark, f"{by_day}/arrival_day=*"):
-            payments = local_payments(datasets.read_dataset(spark, folder, raw.schema))
+            payments = datasets.read_dataset(spark, folder, payment)
             datasets.append_load(payments, output, folder.rpartition("=")[2], ["event_date"])
-    schema = StructType([*local_payments(raw).schema]).add(datasets.LOAD_COLUMN, "date")
+    schema = StructType([*payment]).add(datasets.LOAD_COLUMN, "date")
     return datasets.read_dataset(spark, output, schema)
 
 

@@ -116,7 +116,7 @@ def test_a_model_saved_by_spark_ml_goes_through_the_scoring_job(spark, at, folde
         supplied = SuppliedModel.load(spark, f"{folder}/{name}")
         chains.inference_chain(spark, at, supplied, run_time=MONDAY)
         stored = spark.read.parquet(f"{at.predictions}/run_date=2025-03-03")
-        assert [value for (value,) in tuples(stored, "fraud_probability")] == pytest.approx(expected)
+        assert sorted(row.fraud_probability for row in stored.collect()) == pytest.approx(expected)
     names = RunLog(spark, at.tracking).entries().where("entry_key = 'model_name'")
     assert tuples(names, "text_value") == [(f"{folder}/bare",), (f"{folder}/pipeline",)]
 

@@ -199,7 +199,9 @@ def test_after_the_backlog_a_verdict_waits_ten_minutes_for_stragglers(site, monk
     assert deliver(-DAY) == [(at(-DAY), 1), *complete]
 
 
-@pytest.mark.parametrize("land", [sliding_risk.land_peak_verdicts, sliding_risk.land_window_verdicts])
+@pytest.mark.parametrize(
+    "land", [sliding_risk.land_peak_verdicts, sliding_risk.land_window_verdicts]
+)
 def test_it_does_not_matter_how_the_backlog_is_cut_into_batches(site, monkeypatch, land):
     draw = random.Random(5)
     for day in range(3):
