@@ -3,35 +3,47 @@
 A table is cut into shards by ranges of the hashes. The file of a shard holds, one after the other:
 three sizes, the sorted hashes, the different rows of counts, and each hash's row number. Most
 hashes have one of a few rows, so an entry takes nine or ten bytes.
+
+A table that is too large for every worker to map is read by a join instead, which brings each row
+an excerpt with just the entries that it asks for.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import groupby, pairwise
+from functools import lru_cache, partial, reduce
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.llm.hashing import Distinct
-from swipewatch.llm.text import matrix_rows
+from swipewatch.llm.text import matrix_rows, rows_matrix
+from swipewatch.operators import skew
 from swipewatch.session import sql_settings
 from swipewatch.sources import storage
 
-BLOCK_SCHEMA = "shard int, entries int, hashes binary, amounts binary"
+# Sorted, distinct hashes, and a row of amounts for each.
+Amounts = tuple[np.ndarray, np.ndarray]
+Measure = Callable[[Iterable[pa.RecordBatch]], Iterator[Amounts]]
+
+# The size up to which a table is mapped by every worker, and sent to every executor if need be.
+MAX_MAPPED_SHARDS = 2_048
+
+# A task cuts its hashes into no more ranges than this, so that blocks never get tiny.
+FAN_OUT = 512
 
-# Linux allows a process about 65,000 mappings.
-_MAPPED_SHARDS = 30_000
 _ENTRIES_BEFORE_MERGING = 1 << 20
+_BLOCK_SCHEMA = "shard int, entries int, hashes binary, amounts binary"
 _CODEC = "zstd"
 
 # Once a table is stored, the shuffle that made it is of no more use, even if executors are lost.
@@ -40,19 +52,22 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 @dataclass(frozen=True)
 class HashTable:
-    """Where workers find a stored table: in a mounted folder, or among the files Spark sent."""
+    """A stored table. Workers map it from ``folder``, which is None if it is too large."""
 
-    folder: str
+    path: str
     shards: int
     width: int
+    folder: str | None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, shards: int, width: int) -> HashTable:
         """Map the table in place, or have each executor fetch it if it lies in a remote store."""
+        if shards > MAX_MAPPED_SHARDS:
+            return cls(path, shards, width, None)
         folder = storage.mounted_path(spark, path)
         if folder is None:
             spark.sparkContext.addFile(path, recursive=True)
-        return cls(folder or path.rpartition("/")[2], shards, width)
+        return cls(path, shards, width, folder or path.rpartition("/")[2])
 
     def look_up(self, hashes: np.ndarray, width: int | None = None) -> np.ndarray:
         """On a worker, the first ``width`` counts of some sorted hashes, by count and then by hash.
@@ -61,49 +76,74 @@ class HashTable:
         """
         found = np.zeros((min(width or self.width, self.width), len(hashes)))
         for shard, some in _by_shard(hashes, self.shards):
-            stored, rows, numbers = self._shard(shard)
+            stored, rows, numbers = _map_shard(self.folder, shard, self.width)
             if len(stored):
                 places = _interpolation_search(stored, hashes[some])
                 known = stored.take(places) == hashes[some]
                 found[:, some] = rows.take(numbers.take(places) * known, axis=0).T[: len(found)]
         return found
 
+    def excerpts(self, wanted: DataFrame) -> DataFrame:
+        """For each ``asker`` in ``wanted``, an ``excerpt`` with the entry of each ``hash``."""
+
+        def entries(hashes: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> dict:
+            return {"hash": hashes.view(np.int64), "counts": matrix_rows(rows[numbers])}
+
+        table = self._from_shards(wanted.sparkSession, entries, "hash long, counts array<double>")
+        found = skew.look_up(wanted, table.hint("merge"), ["hash"]).dropna(subset="counts")
+        excerpt = F.collect_list(F.struct("hash", "counts")).alias("excerpt")
+        return found.groupBy("asker").agg(excerpt)
+
     def census(self, spark: SparkSession) -> DataFrame:
         """The rows of ``counts`` in each shard, and how many ``entries`` have them."""
 
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for _, rows, numbers in map(self._shard, batch["id"].to_pylist()):
-                    entries = np.bincount(numbers, minlength=len(rows))
-                    counts = matrix_rows(rows.astype(np.int64))
-                    yield pa.record_batch({"counts": counts, "entries": entries})
+        def count(_: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> dict:
+            entries = np.bincount(numbers, minlength=len(rows))
+            return {"counts": matrix_rows(rows.astype(np.int64)), "entries": entries}
 
-        tasks = min(self.shards, spark.sparkContext.defaultParallelism)
-        shards = spark.range(self.shards, numPartitions=tasks)
-        return shards.mapInArrow(count, "counts array<long>, entries long")
+        return self._from_shards(spark, count, "counts array<long>, entries long")
 
-    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _map_shard(self.folder, shard, self.width)
+    def _from_shards(self, spark: SparkSession, columns: Callable, schema: str) -> DataFrame:
+        """The columns that a function makes of each shard's hashes, rows and row numbers."""
 
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for content in chain.from_iterable(batch["content"] for batch in batches):
+                arrays = _read_shard(pa.BufferReader(content.as_buffer()), self.width)
+                yield pa.record_batch(columns(*arrays))
 
-def to_blocks(hashes: np.ndarray, amounts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Sorted hashes with a row of amounts each, as one compressed block per shard."""
-    codec, blocks = pa.Codec(_CODEC, 1), []
-    for shard, some in _by_shard(hashes, shards):
-        # The steps between sorted hashes are small, so their upper bytes shrink to nothing.
-        steps = np.diff(hashes[some], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
-        contents = np.ascontiguousarray(steps.T), np.ascontiguousarray(amounts[some], np.float64)
-        blocks.append((shard, len(steps), *(codec.compress(x, asbytes=True) for x in contents)))
-    fields = dict(shard=pa.int32(), entries=pa.int32(), hashes=pa.binary(), amounts=pa.binary())
-    return pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(fields)))
+        files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.select("content").mapInArrow(read, schema)
+
+
+class Excerpt:
+    """Some rows' :meth:`HashTable.excerpts`, which answer for their hashes as the table would."""
 
+    def __init__(self, excerpts: pa.Array, width: int):
+        hashes, counts = excerpts.flatten().flatten()
+        distinct = Distinct.of(hashes.to_numpy().view(np.uint64))
+        self._hashes = pa.array(distinct.hashes)
+        self._rows = np.pad(rows_matrix(counts, width)[distinct.firsts()], ((0, 1), (0, 0)))
 
-def store_sums(blocks: DataFrame, shards: int, parent: str) -> str:
-    """Add up the amounts of each hash, to whole numbers, and store them as a new table.
+    def look_up(self, hashes: np.ndarray, width: int | None = None) -> np.ndarray:
+        """See :meth:`HashTable.look_up`."""
+        places = pc.index_in(hashes, value_set=self._hashes).fill_null(-1).to_numpy()
+        return self._rows[places].T[:width]
+
+
+def store_sums(rows: DataFrame, measure: Measure, shards: int, parent: str) -> str:
+    """Add up, to whole numbers, the amounts that ``measure`` finds for each hash, and store them.
 
-    Returns the name of the table's folder within ``parent``. Spark's text writer stores each shard
-    byte for byte, and commits it only once if tasks are redone.
+    Returns the name of the new table's folder within ``parent``. Spark's text writer stores each
+    shard byte for byte, and commits it only once if tasks are redone.
     """
+    ranges = min(shards, FAN_OUT)
+    blocks = rows.mapInArrow(partial(_measured_blocks, measure, ranges), _BLOCK_SCHEMA)
+    while ranges < shards:
+        lane = F.pmod(F.xxhash64("hashes"), F.lit(shards // ranges + 1))
+        dealt = blocks.repartition(shards, "shard", lane).sortWithinPartitions("shard")
+        ranges = min(shards, ranges * FAN_OUT)
+        blocks = dealt.mapInArrow(partial(_measured_blocks, _partial_sums, ranges), _BLOCK_SCHEMA)
+
     name = f"table-{uuid.uuid4().hex}"
     files = (
         blocks.repartitionById(shards, "shard")
@@ -143,20 +183,55 @@ def _interpolation_search(stored: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.minimum(places, len(stored) - 1, out=places)
 
 
+def _measured_blocks(
+    measure: Measure, ranges: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for hashes, amounts in measure(batches):
+        yield _to_blocks(hashes, amounts, ranges)
+
+
+def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list[Amounts]]]]:
+    """For each range, the contents of its blocks in portions of bounded size."""
+
+    def portions(blocks: Iterable[dict]) -> Iterator[list[Amounts]]:
+        portion, entries = [], 0
+        for block in blocks:
+            if entries > _ENTRIES_BEFORE_MERGING:
+                yield portion
+                portion, entries = [], 0
+            portion.append(_from_block(block))
+            entries += block["entries"]
+        yield portion
+
+    blocks = chain.from_iterable(batch.to_pylist() for batch in batches)
+    return ((number, portions(own)) for number, own in groupby(blocks, itemgetter("shard")))
+
+
+def _partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[Amounts]:
+    for _, portions in _by_range(batches):
+        yield from map(_merged, portions)
+
+
 def _shard_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (block for batch in batches for block in batch.to_pylist())
-    for shard, own in groupby(blocks, itemgetter("shard")):
-        parts, waiting = [], 0
-        for block in own:
-            parts.append(_from_block(block))
-            waiting += block["entries"]
-            if waiting > _ENTRIES_BEFORE_MERGING:
-                parts, waiting = [_merged(parts)], 0
-        content = _file_content(*(_merged(parts) if waiting else parts[0]))
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": [content]})
-
-
-def _from_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    for shard, portions in _by_range(batches):
+        (sums,) = reduce(lambda earlier, portion: [_merged(earlier + portion)], portions, [])
+        content = [_file_content(*sums)]
+        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "content": content})
+
+
+def _to_blocks(hashes: np.ndarray, amounts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Sorted hashes with a row of amounts each, as a compressed block per range of them."""
+    codec, blocks = pa.Codec(_CODEC, 1), []
+    for shard, some in _by_shard(hashes, ranges):
+        # The steps between sorted hashes are small, so their upper bytes shrink to nothing.
+        steps = np.diff(hashes[some], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+        contents = np.ascontiguousarray(steps.T), np.ascontiguousarray(amounts[some], np.float64)
+        blocks.append((shard, len(steps), *(codec.compress(x, asbytes=True) for x in contents)))
+    fields = dict(shard=pa.int32(), entries=pa.int32(), hashes=pa.binary(), amounts=pa.binary())
+    return pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(fields)))
+
+
+def _from_block(block: dict) -> Amounts:
     planes, amounts = (
         pa.CompressedInputStream(pa.BufferReader(block[name]), _CODEC).read()
         for name in ("hashes", "amounts")
@@ -165,8 +240,7 @@ def _from_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return steps.view(np.uint64).cumsum(), np.frombuffer(amounts).reshape(block["entries"], -1)
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sums for each hash, given parts in which no hash occurs twice."""
+def _merged(parts: list[Amounts]) -> Amounts:
     distinct = Distinct.of(np.concatenate([hashes for hashes, _ in parts]))
     numbers, width = distinct.numbers(), parts[0][1].shape[1]
     sums = np.empty((len(distinct.hashes), width), order="F")
@@ -198,7 +272,7 @@ def _numbered(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-@lru_cache(maxsize=_MAPPED_SHARDS)
+@lru_cache(maxsize=8 * MAX_MAPPED_SHARDS)
 def _map_shard(folder: str, shard: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's hashes, rows and row numbers, in pages that all workers of a machine share."""
     root = Path(folder if os.path.isabs(folder) else SparkFiles.get(folder)).resolve(strict=True)
@@ -206,11 +280,13 @@ def _map_shard(folder: str, shard: int, width: int) -> tuple[np.ndarray, np.ndar
     if file is None:
         return np.empty(0, np.uint64), np.zeros((1, width)), np.empty(0, np.uint8)
     with pa.memory_map(str(file)) as mapped:
-        read = partial(_read_array, mapped)
-        entries, rows, number_bytes = read("u8", 3).tolist()
-        hashes, counts = read("u8", entries), read("f8", rows * width).reshape(rows, width)
-        return hashes, counts, read(f"u{number_bytes}", entries)
+        return _read_shard(mapped, width)
+
 
+def _read_shard(file: pa.NativeFile, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def read(kind: str, length: int) -> np.ndarray:
+        return np.frombuffer(file.read_buffer(length * np.dtype(kind).itemsize), kind)
 
-def _read_array(mapped: pa.MemoryMappedFile, kind: str, length: int) -> np.ndarray:
-    return np.frombuffer(mapped.read_buffer(length * np.dtype(kind).itemsize), kind)
+    entries, rows, number_bytes = read("u8", 3).tolist()
+    hashes, counts = read("u8", entries), read("f8", rows * width).reshape(rows, width)
+    return hashes, counts, read(f"u{number_bytes}", entries)

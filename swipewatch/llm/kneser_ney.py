@@ -20,7 +20,7 @@ so that each different one adds exactly 1 to the figures of its history and of i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import zip_longest
@@ -28,10 +28,10 @@ from itertools import zip_longest
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm.hash_arrays import BLOCK_SCHEMA, HashTable, store_sums, to_blocks
+from swipewatch.llm.hash_arrays import Amounts, Excerpt, HashTable, store_sums
 from swipewatch.llm.hashing import Distinct, chain_hashes, word_hashes
 from swipewatch.llm.text import batch_slices, text_function, text_or_empty
 from swipewatch.session import ship_package
@@ -43,7 +43,7 @@ TEXT_BYTES_PER_SHARD = 10 << 20
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # The columns of a table. As an n-gram: how often it was seen, and its `a`. As a history: its total,
-# and how many words after it have an `a` of one, two and more. The highest order has only the first.
+# and how many words after it have an `a` of one, two and more. The top order has only the first.
 _SEEN, _ADJUSTED, _TOTAL, _FOLLOWERS = 0, 1, 2, slice(3, 6)
 _WIDTH = 6
 
@@ -129,8 +129,9 @@ def fit_ngram_model(
 
     levels, described, longer = [], [], None
     for length in range(order, 0, -1):
-        blocks = texts.mapInArrow(partial(_count, length, longer, shards), BLOCK_SCHEMA)
-        name, width = store_sums(blocks, shards, path), _WIDTH if longer else 1
+        rows = _with_excerpts(texts, {length + 1: longer} if longer else {})
+        name = store_sums(rows, partial(_count, length, longer), shards, path)
+        width = _WIDTH if longer else 1
         longer = HashTable.open(spark, f"{path}/{name}", shards, width)
         figures = _figures(spark, longer)
         levels.insert(0, Level(longer, **figures))
@@ -140,7 +141,7 @@ def fit_ngram_model(
 
 
 def with_ngram_scores(docs: DataFrame, model: NgramModel, text_col: str = "text") -> DataFrame:
-    """Add what the model makes of each whole text, without a shuffle.
+    """Add what the model makes of each whole text; with no shuffle if workers can map it.
 
     - ``n_tokens``: its words and its end; ``n_known``: those of them that were seen in training.
     - ``score``: the log10 probability of them all; ``perplexity``: ``10 ** (-score / n_tokens)``.
@@ -150,8 +151,13 @@ def with_ngram_scores(docs: DataFrame, model: NgramModel, text_col: str = "text"
     and no rows give no rows.
     """
     fields = ", ".join(f"{name}: {kind}" for name, kind in _SCORES.items())
-    scores = text_function(partial(_score, model), f"struct<{fields}>")(text_col)
-    scored = docs.withColumns({name: scores[name] for name in _SCORES})
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    rows = _with_excerpts(rows, dict(enumerate((level.table for level in model.levels), 1)))
+    scores = text_function(partial(_score, model), f"struct<{fields}>")(*rows.columns[1:])
+    row = F.col("row")
+    for name in _SCORES:
+        row = row.withField(name, F.col("scores")[name])
+    scored = rows.withColumn("scores", scores).select(row.alias("row")).select("row.*")
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -180,24 +186,46 @@ class _Tokens:
         return np.add.reduceat(amounts, self.starts)
 
 
+def _with_excerpts(rows: DataFrame, tables: Mapping[int, HashTable]) -> DataFrame:
+    """If workers cannot map the tables, add a column from each with the n-grams of the ``text``."""
+    if all(table.folder for table in tables.values()):
+        return rows
+    numbered = joined = storage.pin(rows.withColumn("asker", F.monotonically_increasing_id()))
+    for length, table in tables.items():
+        hashes = text_function(partial(_ngram_lists, length), "array<long>")("text")
+        wanted = numbered.select("asker", F.explode_outer(F.array_distinct(hashes)).alias("hash"))
+        excerpts = table.excerpts(wanted).withColumnRenamed("excerpt", f"excerpt_{length}")
+        joined = joined.join(excerpts, "asker", "left")
+    return joined.drop("asker")
+
+
+def _ngram_lists(length: int, texts: pa.Array) -> pa.Array:
+    tokens = _Tokens(texts)
+    *_, hashes = tokens.ngrams(length)
+    bounds = np.append(tokens.starts, len(hashes)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+
+
 def _count(
-    length: int, longer: HashTable | None, shards: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    length: int, longer: HashTable | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Amounts]:
     """What each slice of texts adds to the table of one length, given that of the next."""
-    for (texts,) in batch_slices(batches):
+    for texts, *excerpts in batch_slices(batches):
         tokens = _Tokens(texts)
         if longer is None:
             *_, own = tokens.ngrams(length)
             ngrams = Distinct.of(np.delete(own, tokens.starts))
-            yield to_blocks(ngrams.hashes, ngrams.counts()[:, None], shards)
+            yield ngrams.hashes, ngrams.counts()[:, None]
         else:
             *_, own, extended = tokens.ngrams(length + 1)
             ngrams = Distinct.of(own)
-            amounts = _lower_order_amounts(ngrams, Distinct.of(extended), longer)
-            yield to_blocks(ngrams.hashes, amounts, shards)
+            source = Excerpt(*excerpts, longer.width) if excerpts else longer
+            yield ngrams.hashes, _lower_order_amounts(ngrams, Distinct.of(extended), source)
 
 
-def _lower_order_amounts(ngrams: Distinct, extensions: Distinct, longer: HashTable) -> np.ndarray:
+def _lower_order_amounts(
+    ngrams: Distinct, extensions: Distinct, longer: HashTable | Excerpt
+) -> np.ndarray:
     """A row for each n-gram, from the n-grams one word longer that end at the same places."""
     seen_here = extensions.counts() * (extensions.hashes != _START)
     numbers, places = ngrams.numbers(), extensions.firsts()
@@ -227,8 +255,8 @@ def _figures(spark: SparkSession, table: HashTable) -> dict:
     seen = F.col("counts")[_SEEN]
     adjusted = F.col("counts")[_ADJUSTED] if table.width == _WIDTH else seen
 
-    def over_all(amount):
-        return F.sum(amount.cast("long") * F.col("entries"))
+    def over_all(amount: Column) -> Column:
+        return F.zeroifnull(F.sum(amount.cast("long") * F.col("entries")))
 
     figures = table.census(spark).agg(
         over_all(seen).alias("seen"),
@@ -239,15 +267,16 @@ def _figures(spark: SparkSession, table: HashTable) -> dict:
     return figures.first().asDict()
 
 
-def _score(model: NgramModel, texts: pa.Array) -> pa.Array:
+def _score(model: NgramModel, texts: pa.Array, *excerpts: pa.Array) -> pa.Array:
     tokens, unigrams = _Tokens(texts), model.levels[0]
     outcomes = unigrams.distinct + 1
     probabilities = 1 / outcomes
     total, freed = (unigrams.total, unigrams.freed) if unigrams.total else (1, 1)
-    by_length = tokens.ngrams(len(model.levels))
-    for level, longer, hashes in zip_longest(model.levels, model.levels[1:], by_length):
+    by_length = model.levels, model.levels[1:], tokens.ngrams(len(model.levels)), excerpts
+    for level, longer, hashes, excerpt in zip_longest(*by_length):
+        source = level.table if excerpt is None else Excerpt(excerpt, level.table.width)
         ngrams = Distinct.of(hashes)
-        found, entries = level.table.look_up(ngrams.hashes), ngrams.numbers()
+        found, entries = source.look_up(ngrams.hashes), ngrams.numbers()
         adjusted = _adjusted(found)
         discounted = adjusted - level.discounts.take(adjusted.astype(np.intp), mode="clip")
         probabilities = (discounted[entries] + freed * probabilities) / total

@@ -88,6 +88,16 @@ def test_scores_equal_the_textbook_formulas(spark, order):
     assert_scores(docs.coalesce(2), model, textbook)
 
 
+def test_a_model_too_large_to_map_is_counted_in_hops_and_read_by_joins(strained, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "MAX_MAPPED_SHARDS", 4)
+    monkeypatch.setattr(hash_arrays, "FAN_OUT", 2)
+    rows = training_rows()
+    model = fit_ngram_model(documents(strained, rows).coalesce(3), bytes_per_shard=5_000)
+    assert {level.table.folder for level in model.levels} == {None}
+    docs = with_clashing_columns(documents(strained, odd_rows(2_000) + rows[-100:])).coalesce(2)
+    assert_scores(docs, model, TextbookModel([text for _, text in rows], 3))
+
+
 def test_the_textbook_probabilities_add_up_to_one_with_estimated_discounts():
     textbook = TextbookModel([text for _, text in training_rows()], 3)
     assert tuple(textbook.discounts[3][1:]) != kneser_ney.DEFAULT_DISCOUNTS
