@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -37,10 +38,8 @@ class TokenizerFile:
     def read(cls, path: str) -> TokenizerFile:
         """Load the file, and find out whether words can be tokenized apart from their text."""
         definition = Path(path).read_text(encoding="utf-8")
-        encodings = Tokenizer.from_str(definition).encode_batch(
-            [_SPACING_PROBE, *_SPACING_PROBE.split()], add_special_tokens=False
-        )
-        whole, *words = (encoding.ids for encoding in encodings)
+        encode = partial(cls(definition, False).load().encode, add_special_tokens=False)
+        whole, *words = (encode(text).ids for text in (_SPACING_PROBE, *_SPACING_PROBE.split()))
         added = [token["content"] for token in json.loads(definition)["added_tokens"]]
         spanning = any(content.split() != [content] for content in added)
         return cls(definition, whole == sum(words, []) and not spanning)
