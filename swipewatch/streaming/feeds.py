@@ -97,6 +97,7 @@ class DailyFeed(Feed):
             datasets.append_load(dated, waiting, load_id, ["day"], few_files=False)
 
         sorting = each_batch(self._backlog.stream, sort_into_days, f"{self._folder}/checkpoint")
+        inherited = storage.matching_paths(spark, f"{waiting}/day=*")
         self._backlog.drain(sorting)
         with (
             storage.staging_folder(spark, f"{self._folder}/released", uuid.uuid4().hex) as released,
@@ -104,7 +105,9 @@ class DailyFeed(Feed):
         ):
             _catch_up(query, alongside)
             for number, day in enumerate(storage.matching_paths(spark, f"{waiting}/day=*")):
-                storage.move(spark, day, f"{released}/{number}")
+                # What an interrupted run has staged goes beside this run's folder, and stays.
+                separator = "-" if day in inherited else "/"
+                storage.move(spark, day, f"{released}{separator}{number}")
                 _catch_up(query, alongside)
 
 

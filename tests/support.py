@@ -2,7 +2,7 @@
 
 import json
 import math
-import uuid
+import tempfile
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from contextlib import contextmanager
@@ -124,22 +124,37 @@ def final_plan(frame):
 @contextmanager
 def work_done(spark):
     """Yields a counter that afterwards tells what the block's jobs have scanned and shuffled."""
-    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
+    totals = Counter()
+    with tempfile.TemporaryDirectory() as folder:
+        with _event_log(spark, folder):
+            yield totals
+        events = [json.loads(line) for line in Path(folder, "events").read_text().splitlines()]
+    for event in events:
+        if event["Event"] == "SparkListenerStageCompleted":
+            steps = event["Stage Info"]["RDD Info"]
+            totals["file_scans"] += sum(step["Name"] == "FileScanRDD" for step in steps)
+        elif metrics := event.get("Task Metrics"):
+            totals["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
+@contextmanager
+def _event_log(spark, folder):
+    """Have Spark write its event log for the length of the block."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
     try:
-        yield totals
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        stage = store.lastStageAttempt(number)
-        if stage.numCompleteTasks():
-            graph = store.operationGraphForStage(number)
-            steps = spark._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile(graph)
-            totals["file_scans"] += steps.count("FileScanRDD")
-            totals["rows_shuffled"] += stage.shuffleWriteRecords()
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
 
 
 def _sort_key(row):
