@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merge = pin(laned.groupBy(node).agg(leader, lanes_used()))
         merges.append(merge.drop("lanes"))
 
-        # Links go both ways, so turning one round leads to a lane that its other end has, too.
+        # Links go both ways, so a reversed one finds its lane at its other end, too.
         leaders, on = per_lane(merge), ["node", "lane"]
         turned = laned.join(leaders, on).select(
             lane_of(node), other.alias("node"), F.col("leader").alias("other")

@@ -60,19 +60,18 @@ def fit_languages(
     without a language or a letter are passed over, and a text that is repeated counts once.
     """
     known = docs.select(F.col(lang_col).alias("lang"), text_or_empty(text_col).alias("text"))
-    known = known.where(F.col("lang").isNotNull())
-    counts = known.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = known.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(counts) > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"{lang_col} has more values than can be learned")
     if not counts:
         return LanguageModel((), None)
 
     quota = max_examples // len(counts)
-    shares = [F.lit(value) for lang, rows in counts for value in (lang, ample_share(quota, rows))]
+    shares = [F.lit(value) for lang, size in counts for value in (lang, ample_share(quota, size))]
     spread = text_function(_spread_windows, "array<binary>")
     table = (
         known.where(draw("text") < F.create_map(*shares)[F.col("lang")])
-        .where(F.col("text").rlike(r"\p{L}"))
         .select("lang", draw("text").alias("draw"), spread("text").alias("windows"))
         .dropDuplicates(["lang", "draw"])
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))

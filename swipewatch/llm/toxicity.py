@@ -33,7 +33,7 @@ TIERS = (0.2, 0.45, 0.7)
 # A sign this many words or fewer from a pronoun of the second person is taken to address someone.
 NEAR_WORDS = 4
 
-_EXAMPLES_PER_TASK = 8_000
+_EXAMPLES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,7 @@ def fit_toxicity(
     lexicon = learn_lexicon(examples, FOLDS, base_score, TIERS[0], max_terms)
     order = F.xxhash64("text").alias("order")
     measured = examples.select(order, "label", "fold", _vectors(lexicon, "text", F.col("fold")))
+    # In few tasks and a fixed order, equally good splits are chosen alike on every run.
     tasks = 1 + total // _EXAMPLES_PER_TASK
     measured = pin(measured.repartition(tasks).sortWithinPartitions("order"))
 
