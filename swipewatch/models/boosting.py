@@ -1,7 +1,7 @@
 """Fitting class-weighted boosted trees, any number of models in the same passes over the rows.
 
 The trees take Newton steps on the logistic loss, as in Chen and Guestrin (KDD 2016). A pass is one
-distributed aggregation, from which the driver gives every tree in progress its next level. Each
+distributed aggregation, whose sums give every tree that is in progress its next level. Each
 fit starts a new tree in every pass, so its trees overlap like roof tiles: a tree's upper forks are
 chosen a few steps early, and its last forks and its leaves when all earlier trees are in. So 300
 trees of depth 5 take 304 passes, for one model or for the 80 of a search, where Spark ML would run
@@ -155,7 +155,7 @@ def _best_forks(
 
 
 class _Booster:
-    """The driver's side of one fit: it keeps the trees, and never sees a row."""
+    """The trees of one fit, finished and in progress. It never sees a row."""
 
     def __init__(self, number: int, fit: Fit, classes: ClassCounts, bins: FeatureBins):
         self._number, self._fit, self._classes, self._bins = number, fit, classes, bins
