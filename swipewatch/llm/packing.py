@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,6 +67,7 @@ def pack_documents(
     return (
         docs.select(text_or_empty(text_col).alias("text"), F.col(id_col).alias("id"))
         .sortWithinPartitions(F.xxhash64("id", "text"))
+        .withColumn("partition", F.spark_partition_id())
         .mapInArrow(pack, schema)
     )
 
@@ -187,8 +187,10 @@ def _pack_task(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     packer = SumOfSquaresPacker(capacity, max_padding)
-    sequence_ids = count(TaskContext.get().partitionId() << 32)
-    for texts, doc_ids in batch_slices(batches):
+    sequence_ids = iter(())
+    for number, (texts, doc_ids, partition) in enumerate(batch_slices(batches)):
+        if number == 0:
+            sequence_ids = count(partition[0].as_py() << 32)
         finished = []
         for doc_id, ids in zip(doc_ids.to_pylist(), _token_ids(file, texts, end_id)):
             finished += packer.add(Piece(doc_id, len(ids), 0, ids))

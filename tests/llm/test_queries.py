@@ -117,6 +117,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, docs, tmp_pat
     assert Counter(doc_id for (doc_id,) in tuples(pieces.where("start = 0"), "doc_id")) == copies
 
 
+def test_the_pipeline_runs_on_empty_tables(spark, data_dir, folder):
+    for name in ("documents", "labels"):
+        queries.read_table(spark, data_dir, name).limit(0).write.parquet(table_path(folder, name))
+    assert corpus_pipeline.run(spark, folder).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_none(spark, data_dir, odd_docs, no_docs, name, stage):
     longer_than_a_slice = (prose(random.Random(1), 1_000) + "\n") * (text.SLICE_BYTES // 5_000)
