@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import threading
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from swipewatch.sources import storage
 
 PACKAGE_ARCHIVE = "swipewatch-sources.zip"
 
+_SHIPPING = threading.Lock()
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -90,12 +93,17 @@ def ship_package(spark: SparkSession) -> None:
     Nothing is sent twice, nor if the package was itself submitted as an archive.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        is_shipped = any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles)
+        if package.is_dir() and not is_shipped:
+            path = f"{storage.new_folder(spark, 'sources')}/{PACKAGE_ARCHIVE}"
+            storage.write_bytes(spark, path, _zipped_sources(package))
+            context.addPyFile(path)
+
+
+def _zipped_sources(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    path = f"{storage.new_folder(spark, 'sources')}/{PACKAGE_ARCHIVE}"
-    storage.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
