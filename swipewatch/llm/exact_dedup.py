@@ -55,7 +55,8 @@ def copy_groups(
 
     # A digest that proved to have one text names its group, so the texts need not move again.
     contested = F.count("*").over(Window.partitionBy("digest")) > 1
-    groups = pin(winners.withColumn("proof", F.when(contested, F.col("content"))).drop("content"))
+    groups = winners.withColumn("proof", F.when(contested, F.col("content"))).drop("content")
+    groups = pin(groups.hint("rebalance", "digest"))
     matched = members.join(per_lane(groups), ["digest", "lane"])
     if groups.agg(F.count("proof")).first()[0]:
         matched = matched.where(F.col("proof").isNull() | (F.col("proof") == F.col("content")))
