@@ -67,7 +67,7 @@ def test_the_pieces_hold_every_token_once_in_gapless_sequences(odd_docs, name):
         expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
 
     found, filled = Counter(), Counter()
-    for piece in sorted(pieces.coalesce(1).collect(), key=lambda row: (row.sequence_id, row.offset)):
+    for piece in sorted(pieces.coalesce(1).collect(), key=lambda r: (r.sequence_id, r.offset)):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
         assert (piece.offset, piece.length) == (filled[piece.sequence_id], len(ids))
         filled[piece.sequence_id] += len(ids)
