@@ -36,8 +36,17 @@ Figures = Mapping[str, Column]
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark knows the input of the rows to be no more than it gives to any one task."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    return size <= rows.sparkSession._jconf.filesOpenCostInBytes()
+
+
 def find_hot(rows: DataFrame, *groupings: Keys) -> list[Column | None]:
     """For each grouping, the condition that a row lies in a hot group; None if there is none."""
+    if is_small(rows):
+        return [None] * len(groupings)
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     share = min(1.0, SAMPLED_PER_HOT_GROUP / hot_rows)
     digests = [F.xxhash64(*keys) for keys in groupings]

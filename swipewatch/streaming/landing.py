@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from swipewatch.functions.arithmetic import all_present, indicator
 from swipewatch.functions.rules import FIVE_FLAG_RULES, RiskRules
 from swipewatch.operators import arrivals, baselines, features, quality, risk
 from swipewatch.operators.currency import DollarRates
-from swipewatch.operators.skew import find_hot, salted_join
+from swipewatch.operators.skew import find_hot, is_small, salted_join
 from swipewatch.sources import datasets, messages, storage
 from swipewatch.sources.tables import LANDED_SCHEMA
 from swipewatch.streaming.feeds import Feed, append_to_parquet, each_batch
@@ -34,7 +36,8 @@ def land_with_risk(
     shown = ["event_time", "user_id", "merchant", "amount", *risk.RISK_COLUMNS]
 
     def land(batch: DataFrame, load_id: str) -> None:
-        with storage.cached(batch):
+        # A small batch is not searched for hot users, and so is read only once.
+        with nullcontext() if is_small(batch) else storage.cached(batch):
             flagged = risk.with_five_flags(batch, "timestamp_utc", rates, rules)
             datasets.append_load(flagged, output, load_id, ["event_date"])
         # Reading a few rows back is far cheaper than computing the batch again to show them.
