@@ -106,13 +106,20 @@ class HashTable:
     def _from_shards(self, spark: SparkSession, columns: Callable, schema: str) -> DataFrame:
         """The columns that a function makes of each shard's hashes, rows and row numbers."""
 
-        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+                yield pa.record_batch(columns(*_map_shard(self.folder, shard, self.width)))
+
+        def of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for content in chain.from_iterable(batch["content"] for batch in batches):
                 arrays = _read_shard(pa.BufferReader(content.as_buffer()), self.width)
                 yield pa.record_batch(columns(*arrays))
 
+        if self.folder:
+            tasks = min(self.shards, spark.sparkContext.defaultParallelism)
+            return spark.range(self.shards, numPartitions=tasks).mapInArrow(of_mapped, schema)
         files = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        return files.select("content").mapInArrow(read, schema)
+        return files.select("content").mapInArrow(of_files, schema)
 
 
 class Excerpt:
