@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from swipewatch.llm.hashing import Distinct
 from swipewatch.llm.text import matrix_rows, rows_matrix
@@ -43,7 +44,10 @@ MAX_MAPPED_SHARDS = 2_048
 FAN_OUT = 512
 
 _ENTRIES_BEFORE_MERGING = 1 << 20
-_BLOCK_SCHEMA = "shard int, entries int, hashes binary, amounts binary"
+_BLOCK = pa.schema(
+    dict(shard="int32", entries="int32", kind="string", hashes="binary", amounts="binary")
+)
+_BLOCK_SCHEMA = from_arrow_schema(_BLOCK)
 _CODEC = "zstd"
 
 # Once a table is stored, the shuffle that made it is of no more use, even if executors are lost.
@@ -228,14 +232,16 @@ def _shard_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _to_blocks(hashes: np.ndarray, amounts: np.ndarray, ranges: int) -> pa.RecordBatch:
     """Sorted hashes with a row of amounts each, as a compressed block per range of them."""
-    codec, blocks = pa.Codec(_CODEC, 1), []
+    # Single precision is exact for whole numbers below this, and ample for sums of fractions.
+    kind = "f4" if amounts.max(initial=0) < 1 << 24 else "f8"
+    quick, thorough, blocks = pa.Codec(_CODEC, 1), pa.Codec(_CODEC, 6), []
     for shard, some in _by_shard(hashes, ranges):
         # The steps between sorted hashes are small, so their upper bytes shrink to nothing.
         steps = np.diff(hashes[some], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
-        contents = np.ascontiguousarray(steps.T), np.ascontiguousarray(amounts[some], np.float64)
-        blocks.append((shard, len(steps), *(codec.compress(x, asbytes=True) for x in contents)))
-    fields = dict(shard=pa.int32(), entries=pa.int32(), hashes=pa.binary(), amounts=pa.binary())
-    return pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(fields)))
+        planes = quick.compress(np.ascontiguousarray(steps.T), asbytes=True)
+        rows = thorough.compress(np.ascontiguousarray(amounts[some], kind), asbytes=True)
+        blocks.append((shard, len(steps), kind, planes, rows))
+    return pa.RecordBatch.from_struct_array(pa.array(blocks, pa.struct(_BLOCK)))
 
 
 def _from_block(block: dict) -> Amounts:
@@ -244,7 +250,8 @@ def _from_block(block: dict) -> Amounts:
         for name in ("hashes", "amounts")
     )
     steps = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T)
-    return steps.view(np.uint64).cumsum(), np.frombuffer(amounts).reshape(block["entries"], -1)
+    rows = np.frombuffer(amounts, block["kind"]).reshape(block["entries"], -1)
+    return steps.view(np.uint64).cumsum(), rows
 
 
 def _merged(parts: list[Amounts]) -> Amounts:
