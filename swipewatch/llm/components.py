@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.lanes import lane_of, lanes_used, per_lane
 from swipewatch.operators.skew import look_up
-from swipewatch.sources.storage import pin
+from swipewatch.sources.storage import pin, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,21 +19,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, other = F.col("node"), F.col("other")
     both_ways = F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))
-    links = pin(links.select(F.inline(both_ways)))
-    merges = []
-    while not merges or links.count():
-        laned = links.select(node, other, lane_of(other))
-        leader = F.least(node, F.min(other)).alias("leader")
-        merge = pin(laned.groupBy(node).agg(leader, lanes_used()))
-        merges.append(merge.drop("lanes"))
-
-        # Links go both ways, so a reversed one finds its lane at its other end, too.
-        leaders, on = per_lane(merge), ["node", "lane"]
-        turned = laned.join(leaders, on).select(
-            lane_of(node), other.alias("node"), F.col("leader").alias("other")
-        )
-        contracted = turned.join(leaders, on).select(F.col("leader").alias("node"), other)
-        links = pin(contracted.where(node != other).distinct())
+    links, merges = links.select(F.inline(both_ways)), []
+    with scratch_folder(links.sparkSession, "links") as folder:
+        while True:
+            # Unlike a checkpoint, a table does not inherit the size estimates that joins multiply.
+            links.write.parquet(path := f"{folder}/{len(merges)}")
+            links = links.sparkSession.read.schema(links.schema).parquet(path)
+            if merges and links.isEmpty():
+                break
+            laned = links.select(node, other, lane_of(other))
+            leader = F.least(node, F.min(other)).alias("leader")
+            merge = pin(laned.groupBy(node).agg(leader, lanes_used()))
+            merges.append(merge.drop("lanes"))
+            links = _between_leaders(laned, per_lane(merge))
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -41,3 +39,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = look_up(merge, later, ["leader"])
         components = followed.select(node, F.coalesce("final", "leader").alias("leader"))
     return components
+
+
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The different links that are left when both ends are replaced by their leaders."""
+    node, other, leader, on = F.col("node"), F.col("other"), F.col("leader"), ["node", "lane"]
+    # Links go both ways, so a reversed one finds its lane at its other end, too.
+    turned = links.join(leaders, on).select(
+        lane_of(node), other.alias("node"), leader.alias("other")
+    )
+    contracted = turned.join(leaders, on).select(leader.alias("node"), other)
+    return contracted.where(node != other).distinct()
