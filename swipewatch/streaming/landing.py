@@ -126,25 +126,40 @@ def land_with_history_flags(
 def land_first_deliveries(feed: Feed, output: str, checkpoint: str) -> DataFrame:
     """Keep the first delivery of each payment, however long its copies take to arrive.
 
-    The checkpoint remembers every id, so a batch never reads what has landed. If a delivery turns
-    up after a later one has landed, it is added and marked ``supersedes``; the rows returned are
-    free of the deliveries that it supersedes.
+    The checkpoint remembers every id and when it first arrived, but nothing else of the payment,
+    and a batch never reads what has landed. If a delivery turns up after a later one has landed, it
+    is added and marked ``supersedes``; the rows returned are free of those that it supersedes.
     """
     spark, fields = feed.stream.sparkSession, ["transaction_id", "user_id", "amount"]
     deliveries = messages.decode_payments(feed.stream, fields).select(
         "transaction_id", "message_id", "broker_time", "user_id", "amount", "timestamp_utc"
     )
-    # In a stream the current time is that of the batch, and stays the same if it is redone.
-    stamped, batch_time = deliveries.withColumn("_batch", F.current_timestamp()), F.col("_batch")
-    seen_before = (F.min(batch_time) != F.max(batch_time)).alias("supersedes")
-    firsts = arrivals.first_deliveries(stamped, [seen_before])
-    news = firsts.where(batch_time == F.current_timestamp()).drop("_batch")
+    # The payments pass by the state and meet its verdict on their ids within the batch.
+    together = _earliest_arrivals(deliveries).unionByName(deliveries, allowMissingColumns=True)
 
     def land(batch: DataFrame, load_id: str) -> None:
-        datasets.append_load(batch, output, load_id)
+        # A delivery, with its null in this column, sorts just before the state's note of it.
+        seen_before = F.col("seen_before")
+        firsts = arrivals.first_deliveries(batch, [F.max(seen_before).alias("supersedes")])
+        news = firsts.where(seen_before.isNull()).drop("seen_before")
+        datasets.append_load(news, output, load_id)
 
     storage.make_folder(spark, output)
-    feed.run(each_batch(news, land, checkpoint).outputMode("update"))
-    stored = datasets.read_dataset(spark, output, news.schema)
+    feed.run(each_batch(together, land, checkpoint).outputMode("update"))
+    schema = deliveries.withColumn("supersedes", F.lit(False)).schema
+    stored = datasets.read_dataset(spark, output, schema)
     in_order = stored.where("supersedes").isEmpty()
     return (stored if in_order else arrivals.first_deliveries(stored)).select(*deliveries.columns)
+
+
+def _earliest_arrivals(deliveries: DataFrame) -> DataFrame:
+    """For each id of a batch, its earliest arrival so far and whether it was ``seen_before``."""
+    # In a stream the current time is that of the batch, and stays the same if it is redone.
+    batch_time = F.current_timestamp()
+    return (
+        deliveries.dropna(subset="transaction_id")
+        .withColumns({"arrival": F.struct(*arrivals.ARRIVAL_ORDER), "batch": batch_time})
+        .groupBy("transaction_id")
+        .agg(F.min("arrival").alias("arrival"), F.min("batch").alias("batch"))
+        .select("transaction_id", "arrival.*", (F.col("batch") != batch_time).alias("seen_before"))
+    )
