@@ -52,6 +52,11 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return loading.backfill(payments, _rates(spark, args), _locations(args).landed)
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the landed dataset to a new folder, with the loads of each date merged."""
+    return loading.compact_loads(spark, _locations(args).landed, args.output)
+
+
 def inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the landed dataset's schema, first rows and nulls."""
     landed = _locations(args).landed
@@ -161,6 +166,7 @@ def build_parser() -> ArgumentParser:
 
     command(land, _workspace_options, _feed_options, _rates_option)
     command(backfill, _workspace_options, _rates_option).add_argument("--payments", required=True)
+    command(compact, _workspace_options).add_argument("--output", metavar="PATH", required=True)
     command(inspect, _workspace_options)
     command(prepare, _workspace_options)
     command(train, _workspace_options, _training_options)

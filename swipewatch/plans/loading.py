@@ -13,6 +13,9 @@ from swipewatch.operators.currency import DollarRates
 from swipewatch.sources import datasets, messages, storage
 from swipewatch.sources.tables import LANDED_SCHEMA, as_struct
 
+# The id of a stream's load: the query's UUID and the batch's number.
+_STREAMED_LOAD = r"^([0-9a-f-]{36})-(\d+)$"
+
 
 def backfill(
     payments: DataFrame, rates: DollarRates, output: str, rules: RiskRules = FIVE_FLAG_RULES
@@ -32,6 +35,24 @@ def backfill(
     return stored.drop(datasets.LOAD_COLUMN)
 
 
+def compact_loads(spark: SparkSession, landed: str, output: str) -> DataFrame:
+    """Copy the landed dataset to the new folder ``output``, with each date's loads merged into one.
+
+    A stream adds a folder for every batch and date, which slows all readers down in time. Stop it,
+    compact, and let it go on from its checkpoint with ``output`` as its dataset. Its latest load
+    stays apart, so that it still replaces its own files if it is redone. ``landed`` is only read.
+    """
+    schema = StructType([*as_struct(LANDED_SCHEMA)]).add(datasets.LOAD_COLUMN, "string")
+    rows, load = datasets.read_dataset(spark, landed, schema), F.col(datasets.LOAD_COLUMN)
+    stream, number = (F.regexp_extract(load, _STREAMED_LOAD, group) for group in (1, 2))
+    by_stream = rows.where(load.rlike(_STREAMED_LOAD)).groupBy(stream)
+    latest = [own for _, own in by_stream.agg(F.max_by(load, number.cast("long"))).collect()]
+    merged = F.when(load.isin(latest), load).otherwise("compacted")
+    return datasets.create_dataset(
+        rows.withColumn(datasets.LOAD_COLUMN, merged), output, ["event_date", datasets.LOAD_COLUMN]
+    ).drop(datasets.LOAD_COLUMN)
+
+
 def unify_layouts(current: DataFrame, legacy: DataFrame, output: str) -> DataFrame:
     """Store the messages of both layouts as payments of one schema, told apart by ``layout``."""
     newer = messages.decode_payments(current).select(

@@ -23,6 +23,12 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(struct).parquet(path).select(*struct.names)
 
 
+def create_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` in few files to a folder that must not exist, and return them as read back."""
+    _gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
+    return read_dataset(rows.sparkSession, path, rows.schema)
+
+
 def replace_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the dataset, and return them as read back from it."""
     _overwrite(_gathered(rows, partition_by, WRITERS_PER_FOLDER), path, partition_by, "static")

@@ -59,6 +59,8 @@ def test_the_stream_goes_on_from_a_backfill(spark, run, awkward_dir, folder):
     predictions = spark.read.parquet(f"{folder}/predictions")
     counts = predictions.selectExpr("count(*)", "count(DISTINCT message_id)")
     assert counts.first() == (stored + streamed, streamed)
+    run("compact", folder, "--output", f"{folder}/compacted")
+    assert spark.read.parquet(f"{folder}/compacted").count() == stored + streamed
 
 
 def test_the_commands_that_stand_alone(run, awkward_dir, folder):

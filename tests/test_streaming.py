@@ -9,11 +9,12 @@ from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from swipewatch.models.classifiers import Split, TreeEnsemble
 from swipewatch.operators.currency import DollarRates
 from swipewatch.operators.features import RISK_FEATURES
+from swipewatch.plans.loading import compact_loads
 from swipewatch.queries.common import DECODED_LEGACY_PAYMENTS_SQL
 from swipewatch.queries.monitoring import CUMULATIVE_ALERTS_SQL
 from swipewatch.queries.velocity import stream_late_tolerant_counts
@@ -81,6 +82,30 @@ def test_a_batch_that_fails_after_writing_is_redone_and_lands_once(site, monkeyp
     assert land().count() == 4 and files_below(site.folders[0]) == before
 
 
+def test_a_stream_goes_on_in_a_compacted_copy_even_after_a_crash(site, monkeypatch):
+    def land(output):
+        feed = Feed(folder_stream(site.spark, site.inbox, maxFilesPerTrigger="1"))
+        return landing.land_with_risk(feed, DollarRates.default(site.spark), output, checkpoint)
+
+    (landed, checkpoint), compacted = site.folders, f"{site.root}/compacted"
+    for second in range(2):
+        site.deliver(current_message(second), b"")
+    land(landed)
+    site.deliver(current_message(2))
+    fail_first(monkeypatch, datasets, "load_folders", times=1)
+    with pytest.raises(StreamingQueryException, match="provoked"):
+        land(landed)
+
+    before = files_below(landed)
+    copy = compact_loads(site.spark, landed, compacted)
+    assert tuples(copy) == tuples(site.spark.read.parquet(landed), *copy.columns)
+    assert len(copy.inputFiles()) == 3, "one for the date, one for no date, and the latest load"
+    assert tuples(land(compacted), "message_id") == [(number,) for number in range(5)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        compact_loads(site.spark, compacted, landed)
+    assert files_below(landed) == before
+
+
 def test_days_pass_through_one_query_and_leave_no_copy(site, monkeypatch):
     for day in range(3):
         site.deliver(current_message(0), current_message(1), arrival=day * DAY)
@@ -170,6 +195,13 @@ def test_the_first_delivery_stands_whenever_its_copies_come(site, monkeypatch):
     assert deliver(None, 0) == [("a", 0, 1), ("b", 4, 2)]
     assert deliver(3, 20, "a", "b") == [("a", 0, 1), ("b", 6, 3)]
 
+    output, checkpoint = site.folders
+    landed = tuples(site.spark.read.parquet(output), "message_id", "supersedes")
+    assert landed == [(0, False), (4, False), (6, True)]
+    state = site.spark.read.format("statestore").load(checkpoint)
+    remembered = dict(state.dtypes)["value"]
+    assert state.count() == 2 and "string" not in remembered and "double" not in remembered
+
 
 def test_a_batch_that_is_redone_counts_once_in_the_profiles(site, monkeypatch):
     site.deliver(current_message(0, amount=1), current_message(9, amount=None))
