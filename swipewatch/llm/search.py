@@ -35,6 +35,7 @@ _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 1_024
 _COMPONENTS_AT_ONCE = 1 << 20
 _NO_SCORE = -np.iinfo(np.int64).max
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
 def integer_vectors(
@@ -73,9 +74,10 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
     ship_package(spark)
-    query_blocks = _block_count(queries, block_components)
+    queries, query_blocks = _for_blocks(queries, block_components)
+    candidates, needed_blocks = _for_blocks(candidates, block_components)
     busy_blocks = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
-    candidate_blocks = max(_block_count(candidates, block_components), busy_blocks)
+    candidate_blocks = max(needed_blocks, busy_blocks)
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return _search_blocks(some_queries, some_candidates, k, segment_lengths)
@@ -99,9 +101,18 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
-def _block_count(vectors: DataFrame, block_components: int) -> int:
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, min(rows, math.ceil(rows * max(width or 0, 32) / block_components)))
+def _for_blocks(vectors: DataFrame, block_components: int) -> tuple[DataFrame, int]:
+    """The vectors in the narrowest type that holds them, and how many blocks they need.
+
+    The type matters because a vector is shuffled once for every block of the other side.
+    """
+    magnitude = F.greatest(F.array_max("vector"), -1 - F.array_min("vector"))
+    rows, width, largest = vectors.agg(
+        F.count("*"), F.max(F.size("vector")), F.zeroifnull(F.max(magnitude))
+    ).first()
+    kind = next(kind for kind, bits in _INTEGER_BITS.items() if largest.bit_length() < bits)
+    blocks = max(1, min(rows, math.ceil(rows * max(width or 0, 32) / block_components)))
+    return vectors.withColumn("vector", F.col("vector").cast(f"array<{kind}>")), blocks
 
 
 def _own_block(blocks: int) -> Column:
@@ -123,8 +134,9 @@ class _Block:
     @classmethod
     def of(cls, rows: pa.Table, width: int, segment_lengths: Sequence[int]) -> _Block:
         rows = rows.sort_by("id")
-        vectors = np.zeros((len(rows), width), np.int64)
-        vectors[np.arange(width) < _lengths(rows)[:, None]] = pc.list_flatten(rows["vector"])
+        components = pc.list_flatten(rows["vector"]).to_numpy()
+        vectors = np.zeros((len(rows), width), components.dtype)
+        vectors[np.arange(width) < _lengths(rows)[:, None]] = components
         levels = [segment_statistics(vectors, length) for length in segment_lengths]
         return cls(rows["id"].to_numpy(), vectors, levels)
 
@@ -188,11 +200,13 @@ def _better_pairs(
 def _products(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
-    """The inner product of each listed pair."""
-    products, step = np.empty(len(rows), left.dtype), 1 + _COMPONENTS_AT_ONCE // left.shape[1]
+    """The inner product of each listed pair, in 64 bits however narrow the components are."""
+    kind = np.promote_types(left.dtype, np.int64)
+    products, step = np.empty(len(rows), kind), 1 + _COMPONENTS_AT_ONCE // left.shape[1]
     for start in range(0, len(rows), step):
         some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", left[rows[some]], right[columns[some]])
+        pairs = left.take(rows[some], axis=0), right.take(columns[some], axis=0)
+        products[some] = np.einsum("ij,ij->i", *pairs, dtype=kind)
     return products
 
 

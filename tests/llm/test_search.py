@@ -60,6 +60,16 @@ def test_results_equal_brute_force_with_ties_and_any_lengths(spark, block_compon
     assert tuples(best) == list(by_brute_force(rows, [n for n, _ in rows if n % 2 == 0], 5))
 
 
+@pytest.mark.parametrize("extreme", [-128, 128, -32_769])
+def test_components_at_the_edge_of_a_narrow_type_score_exactly(spark, extreme):
+    components = [[extreme] * 40, [extreme, 1] * 20, [-1, extreme] * 20, [3] * 40, [127] * 40]
+    rows = [(n, [x / 256 for x in vector]) for n, vector in enumerate(components)]
+    found = vectors(spark, rows)
+    for ids in ([0, 1], [3, 4]):
+        best = search.top_inner_products(found.where(found.id.isin(ids)), found, 3)
+        assert tuples(best) == list(by_brute_force(rows, ids, 3))
+
+
 def test_unusable_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
     usable = [(1, [1.0, 0.0]), (2, [-0.001, 1.0]), (3, [0.5, 0.5])]
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e300, 1.0]]
