@@ -37,7 +37,8 @@ def labelled_examples(
     several times is one example, with the label given most often, or 1 on a tie. The sample is
     drawn among the labels and then broadcast, so no other text is shuffled.
     """
-    usable = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    label = F.col(label_col).try_cast("double").alias("label")
+    usable = labels.select(F.col(id_col).alias("id"), label)
     usable = usable.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     majority = F.round(F.avg("label")).cast("int").alias("label")
     ids = usable.agg(F.approx_count_distinct("id")).first()[0]
