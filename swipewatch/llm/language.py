@@ -7,6 +7,7 @@ lets thousands of windows advance side by side however long the longest text is.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from swipewatch.llm.text import Parts, raw_bytes, text_function, text_or_empty
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-WINDOWS_PER_EXAMPLE = 12
 MAX_LANGUAGES = 1_000
 
 # So many windows' states stay in the processor's cache.
@@ -49,6 +49,7 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     max_examples: int = 8_000,
+    windows_per_example: int = 12,
     units: int = 16,
     steps: int = 400,
     lang_col: str = "lang",
@@ -56,7 +57,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` texts, as far as possible equally many per language.
 
-    Each gives at most :data:`WINDOWS_PER_EXAMPLE` windows, spread over its whole length. Rows
+    Each gives at most ``windows_per_example`` windows, spread over its whole length. Rows
     without a language or a letter are passed over, and a text that is repeated counts once.
     """
     known = docs.select(F.col(lang_col).alias("lang"), text_or_empty(text_col).alias("text"))
@@ -69,7 +70,7 @@ def fit_languages(
 
     quota = max_examples // len(counts)
     shares = [F.lit(value) for lang, size in counts for value in (lang, ample_share(quota, size))]
-    spread = text_function(_spread_windows, "array<binary>")
+    spread = text_function(partial(_spread_windows, windows_per_example), "array<binary>")
     table = (
         known.where(draw("text") < F.create_map(*shares)[F.col("lang")])
         .select("lang", draw("text").alias("draw"), spread("text").alias("windows"))
@@ -127,10 +128,10 @@ def _window_matrix(windows: pa.Array) -> np.ndarray:
     return raw_bytes(windows)[0].reshape(-1, WINDOW_BYTES)
 
 
-def _spread_windows(texts: pa.Array) -> pa.Array:
-    """For each text, at most :data:`WINDOWS_PER_EXAMPLE` windows at even distances."""
+def _spread_windows(most: int, texts: pa.Array) -> pa.Array:
+    """For each text, up to ``most`` windows at even distances."""
     windows = byte_windows(texts)
     places = np.arange(len(windows.owners)) - windows.bounds[windows.owners]
-    chosen = places * WINDOWS_PER_EXAMPLE % windows.counts[windows.owners] < WINDOWS_PER_EXAMPLE
+    chosen = places * most % windows.counts[windows.owners] < most
     offsets = np.flatnonzero(chosen).searchsorted(windows.bounds).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, windows.values.filter(chosen).cast(pa.binary()))

@@ -81,6 +81,12 @@ def test_all_of_a_long_text_counts(model):
     assert model.probabilities(pa.array([text]))[0] == pytest.approx([0.25, 0.75, 0], abs=0.05)
 
 
+def test_an_example_gives_a_bounded_number_of_windows_from_all_over_its_text():
+    long = "".join(letter * language.WINDOW_BYTES for letter in "abcdefghi")
+    windows = language._spread_windows(3, pa.array([long, "short", ""])).to_pylist()
+    assert [bytes(window[0] for window in own) for own in windows] == [b"adg", b"s", b""]
+
+
 def test_texts_without_a_letter_are_undetermined(odd_docs, no_docs, model):
     rows = tuples(language.with_language(odd_docs, model), "text", "lang_pred", "score")
     assert len(rows) == len(odd_rows())
