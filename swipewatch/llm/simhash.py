@@ -56,7 +56,7 @@ def near_copy_groups(
     members = pin(docs.select(_key(id_col, text_col), _fingerprint(text_col, shingle_words)))
     groups = per_lane(fingerprint_components(members, max_distance))
     return (
-        members.select("*", lane_of("key"))
+        members.select("*", _member_lane())
         .join(groups, ["fingerprint", "lane"])
         .select(F.col("key.id"), "fingerprint", F.col("component.id"))
         .toDF(id_col, "fingerprint", "component_id")
@@ -87,9 +87,9 @@ def fingerprint_components(
     """One row for each ``fingerprint`` of ``members``, which have a ``key`` of any ordered type.
 
     ``first`` is the smallest key with that fingerprint, ``component`` the smallest that links lead
-    to, and ``lanes`` are the lanes of the fingerprint's keys.
+    to, and ``lanes`` are the lanes of the fingerprint's members.
     """
-    laned = members.select("key", "fingerprint", lane_of("key"))
+    laned = members.select("key", "fingerprint", _member_lane())
     groups = pin(laned.groupBy("fingerprint").agg(F.min("key").alias("first"), lanes_used()))
     node = F.struct(F.xxhash64("fingerprint").alias("rank"), "fingerprint").alias("node")
     leaders = connected_components(close_links(groups.select(node), max_distance, shard_rows))
@@ -110,6 +110,11 @@ def _key(id_col: str, text_col: str) -> Column:
     return F.struct(missing, F.col(id_col).alias("id"), content).alias("key")
 
 
+def _member_lane() -> Column:
+    """Spreads even members with one key. A pinned member is always read in the same partition."""
+    return lane_of("key", F.spark_partition_id())
+
+
 def _fingerprint(text_col: str, shingle_words: int) -> Column:
     return simhash(text_col, shingle_words).alias("fingerprint")
 

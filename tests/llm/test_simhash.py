@@ -123,5 +123,12 @@ def test_one_row_of_each_component_stays(spark, corpus):
     assert tuples(kept, "doc_id") == in_order([corpus[min(each)][3]] for each in components)
 
 
+def test_very_many_copies_without_an_id_are_spread_over_the_tasks(strained):
+    docs = strained.range(0, 3_200, 1, 16).selectExpr("bigint(NULL) AS doc_id", "'same' AS text")
+    per_task = simhash.near_copy_groups(docs).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == 3_200 and max(sizes) <= 1_200
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert simhash.near_copy_groups(no_docs).collect() == []
