@@ -9,10 +9,14 @@ are shuffled once and get their figures from a window. The rows of hot groups ar
 shared folder and aggregated there, and the result is joined back in a way that leaves them spread
 out. So the input is read three times at most. The sample only chooses a row's route: every row is
 kept, and its figures are exact on either.
+
+The sample also tells how many rows there are. Where they are sorted for several levels of groups,
+that sets the number of tasks, so that a task's memory does not grow with the input.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +35,9 @@ SAMPLED_PER_HOT_GROUP = 50
 # Bounds what is collected and broadcast. Any further group is smaller than this many others.
 MAX_HOT_GROUPS = 10_000
 
+# About how many rows one task sorts for several levels of groups.
+SORTED_ROWS_PER_TASK = 250_000
+
 Keys = Sequence[str]
 Figures = Mapping[str, Column]
 Transform = Callable[[DataFrame], DataFrame]
@@ -45,24 +52,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def find_hot(rows: DataFrame, *groupings: Keys) -> list[Column | None]:
     """For each grouping, the condition that a row lies in a hot group; None if there is none."""
-    if is_small(rows):
-        return [None] * len(groupings)
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    share = min(1.0, SAMPLED_PER_HOT_GROUP / hot_rows)
-    digests = [F.xxhash64(*keys) for keys in groupings]
-    hottest = (
-        rows.sample(share, seed=0)
-        .select(F.posexplode(F.array(*digests)).alias("grouping", "digest"))
-        .groupBy("grouping", "digest")
-        .count()
-        .where(F.col("count") > hot_rows * share)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_GROUPS)
-    )
-    found: list[list[int]] = [[] for _ in groupings]
-    for group in hottest:
-        found[group.grouping].append(group.digest)
-    return [digest.isin(values) if values else None for digest, values in zip(digests, found)]
+    return list(map(_in_groups, groupings, _hot_sizes(rows, groupings, MAX_HOT_GROUPS)))
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -113,24 +103,29 @@ def with_group_figures(
     ordinary groups are still shuffled only once.
     """
     levels = {tuple(keys): figures} | {(*keys, *more): each for more, each in (finer or {}).items()}
-    hot = dict(zip(levels, find_hot(rows, *levels)))
-    is_hot = hot[tuple(keys)]
+    # Without keys, all rows are one group.
+    whole, *sizes = _hot_sizes(rows, [(), *levels], MAX_HOT_GROUPS + 1)
+    hot = dict(zip(levels, map(_in_groups, levels, sizes)))
+    is_hot, hot_rows = hot[tuple(keys)], sum(sizes[0].values())
 
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     if finer:
-        ordinary = ordinary.repartition(*keys)
-    # Rows that are sorted for a fine level are sorted for the levels above it, too.
-    for level in sorted(levels, reverse=True):
-        ordinary = _with_windowed(ordinary, level, levels[level])
+        ordinary = _dealt(ordinary, keys, sum(whole.values()) - hot_rows)
+    ordinary = _with_windowed(ordinary, levels)
     if is_hot is None:
         return ordinary
 
     crowded = measured = pin(rows.where(is_hot))
-    # Rows that are partitioned for a coarse level are partitioned for the levels below it, too.
+    # The windows come before the joins, so that the rows are sorted while they are narrow.
+    windowed = [level for level in sorted(levels) if hot[level] is None]
+    while windowed:
+        # Rows that are partitioned for a coarse level are partitioned for the levels below it, too.
+        coarse = windowed[0]
+        below = {level: levels[level] for level in windowed if set(coarse) <= set(level)}
+        measured = _with_windowed(_dealt(measured, coarse, hot_rows), below)
+        windowed = [level for level in windowed if level not in below]
     for level in sorted(levels)[1:]:
-        if hot[level] is None:
-            measured = _with_windowed(measured, level, levels[level])
-        else:
+        if hot[level] is not None:
             parts = crowded.groupBy(*level).agg(*named(levels[level]))
             measured = salted_join(measured, parts, level, hot[level])
     hot_groups = crowded.groupBy(*keys).agg(*named(figures))
@@ -154,8 +149,50 @@ def with_step_figures(
     return from_rows(rows.where(~is_hot)).unionByName(measured)
 
 
-def _with_windowed(rows: DataFrame, keys: Keys, figures: Figures) -> DataFrame:
-    known, group = all_present(keys), Window.partitionBy(*keys)
-    return rows.withColumns(
-        {name: F.when(known, aggregate.over(group)) for name, aggregate in figures.items()}
+def _hot_sizes(rows: DataFrame, groupings: Sequence[Keys], most: int) -> list[dict[int, float]]:
+    """For each grouping, its hot groups' estimated rows by digest; the ``most`` largest in all."""
+    found: list[dict[int, float]] = [{} for _ in groupings]
+    if is_small(rows):
+        return found
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    share = min(1.0, SAMPLED_PER_HOT_GROUP / hot_rows)
+    hottest = (
+        rows.sample(share, seed=0)
+        .select(F.posexplode(F.array(*map(_digest, groupings))).alias("grouping", "digest"))
+        .groupBy("grouping", "digest")
+        .count()
+        .where(F.col("count") > hot_rows * share)
+        .orderBy(F.desc("count"), "grouping")
+        .take(most)
     )
+    for grouping, digest, count in hottest:
+        found[grouping][digest] = count / share
+    return found
+
+
+def _digest(keys: Keys) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
+def _in_groups(keys: Keys, sizes: Mapping[int, float]) -> Column | None:
+    return _digest(keys).isin(*sizes) if sizes else None
+
+
+def _dealt(rows: DataFrame, keys: Keys, count: float) -> DataFrame:
+    """Partition about ``count`` rows by ``keys``, in shares that a task can sort several times."""
+    if count <= SORTED_ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    # With no number given, Spark would merge partitions by their compressed size, which is a
+    # fraction of what their sorts take, and so bring a hot group together in one task again.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / SORTED_ROWS_PER_TASK)), *keys)
+
+
+def _with_windowed(rows: DataFrame, levels: Mapping[tuple[str, ...], Figures]) -> DataFrame:
+    # Rows that are sorted for a fine level are sorted for the levels above it, too.
+    for level in sorted(levels, reverse=True):
+        known, group = all_present(level), Window.partitionBy(*level)
+        rows = rows.withColumns(
+            {name: F.when(known, figure.over(group)) for name, figure in levels[level].items()}
+        )
+    return rows

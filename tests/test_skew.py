@@ -106,6 +106,18 @@ def test_ordinary_rows_are_shuffled_once_for_all_levels(spark):
     assert final_plan(measured).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("key", ["id % 5000", "-1"], ids=["ordinary groups", "one hot group"])
+def test_a_task_sorts_few_rows_for_finer_levels_however_well_they_compress(spark, key):
+    rows = spark.range(1_000_000).selectExpr(f"{key} AS key", "id % 500 AS part")
+    finer = {("part",): {"size": F.count("*")}}
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        measured = skew.with_group_figures(rows, ["key"], {"total": F.count("*")}, finer)
+        tasks = measured.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("size <= total")))
+        shares = [share for _, share in tasks.collect()]
+    assert sum(shares) == 1_000_000
+    assert max(shares) < 350_000
+
+
 def test_looking_up_equals_a_left_join_even_if_the_key_types_differ(strained):
     rows = keyed_rows(strained)
     table = small_frame(strained, [(1000, "a"), (4, "b"), (None, "c")], "key int, name string")
