@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.models.classifiers import Split, Tree
@@ -17,6 +19,9 @@ MAX_BINS = 64
 # The quantiles are read off about this many rows per bin.
 SAMPLED_PER_BIN = 1_000
 
+# The most combinations of bins that features may have to be summed over as one.
+_BUNDLE_BINS = 1_024
+
 
 @dataclass(frozen=True)
 class FeatureBins:
@@ -48,11 +53,44 @@ class FeatureBins:
         """For each feature, the slot of its lowest bin."""
         return self.slot_features.searchsorted(np.arange(len(self.edges)))
 
-    def slots(self, columns: list[np.ndarray]) -> np.ndarray:
-        """The slot of each value, by feature and row."""
-        bins = [edges.searchsorted(values, "right") for edges, values in zip(self.edges, columns)]
-        slots = np.stack(bins) + self.first_slots[:, None]
-        return slots.astype(np.min_scalar_type(len(self.slot_features)))
+    @cached_property
+    def bundles(self) -> list[list[int]]:
+        """The features' numbers of bins, cut into runs that can share one joint histogram."""
+        bundles: list[list[int]] = []
+        for size in (len(edges) + 1 for edges in self.edges):
+            if not bundles or math.prod(bundles[-1]) * size > _BUNDLE_BINS:
+                bundles.append([])
+            bundles[-1].append(size)
+        return bundles
+
+    @cached_property
+    def feature_bundles(self) -> list[int]:
+        """For each feature, the number of its bundle."""
+        return [number for number, shape in enumerate(self.bundles) for _ in shape]
+
+    def slot_columns(self) -> list[Column]:
+        """The slot of each feature's value, under the feature's name."""
+        # Outside a higher-order function, the searches would make a method too large to compile.
+        return [
+            F.expr(f"transform(array({name}), value -> {_slot_sql(edges, first)})[0]").alias(name)
+            for name, edges, first in zip(RISK_FEATURES, self.edges, self.first_slots)
+        ]
+
+    def bundled(self, slots: np.ndarray) -> np.ndarray:
+        """For slots by feature and row, the places in the joint histograms by bundle and row."""
+        bins = iter(slots - self.first_slots[:, None])
+        places = [np.ravel_multi_index([next(bins) for _ in each], each) for each in self.bundles]
+        return np.array(places, np.min_scalar_type(max(map(math.prod, self.bundles))))
+
+    def unbundled(self, joint: Sequence[np.ndarray]) -> np.ndarray:
+        """Sums by node and slot, from each bundle's sums by node and place."""
+        by_feature = []
+        for sums, shape in zip(joint, self.bundles):
+            for size in shape:
+                by_bin = sums.reshape(len(sums), size, -1)
+                by_feature.append(by_bin.sum(axis=2))
+                sums = by_bin.sum(axis=1)
+        return np.hstack(by_feature)
 
     def split_after(self, slot: int, left: Tree, right: Tree) -> Split:
         """A fork between a slot and the next, over the unbinned feature. A null goes as 0 does."""
@@ -69,3 +107,13 @@ def quantile_edges(values: np.ndarray, max_bins: int) -> np.ndarray:
         return midways
     bin_of_value = (counts.cumsum() - counts / 2) * max_bins // len(values)
     return midways[np.diff(bin_of_value) > 0]
+
+
+def _slot_sql(edges: np.ndarray, first_slot: int) -> str:
+    """A binary search for ``value`` among the edges, as SQL."""
+    if not len(edges):
+        return str(first_slot)
+    middle = len(edges) // 2
+    lower = _slot_sql(edges[:middle], first_slot)
+    upper = _slot_sql(edges[middle + 1 :], first_slot + middle + 1)
+    return f"if(value < double('{float(edges[middle])!r}'), {lower}, {upper})"

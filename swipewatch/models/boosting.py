@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 
 from swipewatch.models.bins import MAX_BINS, FeatureBins
 from swipewatch.models.classifiers import Tree, TreeEnsemble
-from swipewatch.models.row_blocks import RowBlocks, Sapling
+from swipewatch.models.row_blocks import RowBlocks, Sapling, binned_rows
 from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
 from swipewatch.operators.splits import FOLDS, SEED, ClassCounts, with_row_seeds
 from swipewatch.sources.storage import pin
 
-# Bounds on a task's share, in rows times fits: what is worth a core, and what it should hold.
+# Bounds on a task's share, in cells times fits: what is worth a core, and what it should hold.
 LEAST_TASK_LOAD = 100_000
 MOST_TASK_LOAD = 20_000_000
 
+# A row takes about as much room as a cell does for this many fits.
+_ROW_LOAD = 3
+
 # The penalty on squared leaf values, and the gain below which a split is only rounding error.
 _RIDGE = 1.0
 _LEAST_GAIN = 1e-6
@@ -105,10 +108,9 @@ def fit_together(
     classes(None).require_positives()
     bins = FeatureBins.fit(rows, max_bins)
     boosters = [_Booster(at, fit, classes(fit.held_out), bins) for at, fit in enumerate(fits)]
-    load, cores = sum(classes(None)) * len(fits), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, load // LEAST_TASK_LOAD), math.ceil(load / MOST_TASK_LOAD))
+    binned = binned_rows(rows, bins)
 
-    with closing(RowBlocks(rows, bins, len(fits), tasks)) as blocks:
+    with closing(RowBlocks(binned, bins, len(fits), _task_count(binned, len(fits)))) as blocks:
         while trees := [tree for booster in boosters for tree in booster.next_trees()]:
             sums = blocks.total(methodcaller("histograms", trees))
             forks = _best_forks(sums, trees, [fits[tree.fit].settings for tree in trees], bins)
@@ -119,6 +121,17 @@ def fit_together(
     return [booster.result(own) for booster, own in zip(boosters, confusions)]
 
 
+def _task_count(binned: DataFrame, fits: int) -> int:
+    """The tasks of a pass. More than there are cores come in full waves, so that no core waits."""
+    rows, cells = binned.agg(F.count("*"), F.approx_count_distinct("cell")).first()
+    load = cells * fits + rows * _ROW_LOAD
+    cores = binned.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(load / MOST_TASK_LOAD)
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(2, needed, min(cores, load // LEAST_TASK_LOAD))
+
+
 class _Forks(NamedTuple):
     """For some nodes: the last slot that goes left, the gain, and the Newton step of either side.
 
@@ -167,8 +180,9 @@ class _Booster:
     def next_trees(self) -> list[Sapling]:
         """The trees that :meth:`grow` is to be called for after the next pass."""
         trees, self._growing = self._growing, []
-        if len(self._trees) + len(trees) < self._fit.settings.trees:
-            trees.append(self._plant())
+        missing = self._fit.settings.trees - len(self._trees) - len(trees)
+        if missing > 0:
+            trees.append(self._plant(is_last=missing == 1))
         return trees
 
     def grow(self, tree: Sapling, forks: _Forks) -> tuple[Sapling, list[float]] | None:
@@ -194,7 +208,7 @@ class _Booster:
             2 * tp / (2 * tp + fp + fn) if tp else 0.0,
         )
 
-    def _plant(self) -> Sapling:
+    def _plant(self, is_last: bool) -> Sapling:
         settings = self._fit.settings
         features = self._random.permutation(len(RISK_FEATURES)).tolist()
         return Sapling(
@@ -205,6 +219,7 @@ class _Booster:
             row_share=settings.row_share,
             salt=int.from_bytes(self._random.bytes(8), "little") | 1,
             features=tuple(features[: max(1, int(settings.feature_share * len(features)))]),
+            is_last=is_last,
         )
 
     def _subtree(self, cuts: Sequence[int], leaves: Sequence[float], node: int = 0) -> Tree:

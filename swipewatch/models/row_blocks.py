@@ -3,6 +3,10 @@
 Rows stay in their partitions, as blocks of arrays with each fit's log odds so far. A pass sends
 them the trees in progress and brings back sums by node and bin, added up along a tree of tasks. As
 in Spark ML, this is an RDD: hundreds of passes over the same arrays leave nothing to plan.
+
+Rows that agree in their label and in the bin of every feature form a *cell*. No tree can tell them
+apart, so log odds and derivatives are worked out once per cell. A tree still draws row by row, and
+a cell counts as often as its rows are drawn: the sums are exactly those of the single rows.
 """
 
 from __future__ import annotations
@@ -10,23 +14,28 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from functools import cache
+from itertools import accumulate, chain, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from swipewatch.models.bins import FeatureBins
 from swipewatch.operators.features import RISK_FEATURES, RISK_LABEL
 from swipewatch.session import ship_package
 from swipewatch.sources import storage
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 200_000
 
 # The most passes that have to be redone for a partition whose executor is lost.
 CHECKPOINT_PASSES = 25
 
+# Caching the blocks anew costs more than adding a few trees again, so it is done only this often.
+_CACHE_PASSES = 5
+
 # Derivatives are rounded to multiples of this. Their sums are then exact, whatever the order.
 _GRAIN = 2.0**-20
 
@@ -45,6 +54,7 @@ class Sapling(NamedTuple):
     row_share: float
     salt: int
     features: tuple[int, ...]
+    is_last: bool
     cuts: tuple[int, ...] = ()
 
     @property
@@ -53,89 +63,152 @@ class Sapling(NamedTuple):
         return len(self.cuts) + 1
 
 
+class _Draw(NamedTuple):
+    """The cells that have drawn rows, how many each has, and their ``bundles``."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+    bundles: np.ndarray
+
+
 class Block(NamedTuple):
-    """Some rows. ``slots`` is by feature and row, ``log_odds`` by fit and row."""
+    """Some rows and their cells.
 
-    slot_features: np.ndarray
-    slots: np.ndarray
-    labels: np.ndarray
+    ``cells``, ``folds`` and ``seeds`` are by row. The other arrays are by cell: ``beyond`` has
+    for each cut a bit that says "go right", ``bundles`` the place in each joint histogram, and
+    ``log_odds`` the value for each fit.
+    """
+
+    bins: FeatureBins
+    cells: np.ndarray
     folds: np.ndarray
     seeds: np.ndarray
-    log_odds: np.ndarray
+    beyond: np.ndarray
+    bundles: np.ndarray
+    labels: np.ndarray
+    log_odds: tuple[np.ndarray, ...]
 
     def boosted(self, finished: Sequence[tuple[Sapling, list[float]]]) -> Block:
         """The block after adding some trees, each with the values of its leaves, to their fits."""
-        log_odds = self.log_odds.copy()
+        log_odds = list(self.log_odds)
         for tree, leaves in finished:
-            log_odds[tree.fit] += np.take(leaves, self._nodes(self.slots, tree))
-        return self._replace(log_odds=log_odds)
+            raised = (np.take(leaves, self._nodes(tree)) + log_odds[tree.fit]).astype(np.float32)
+            # All that is still asked of a complete fit is what it predicts.
+            log_odds[tree.fit] = raised > 0 if tree.is_last else raised
+        return self._replace(log_odds=tuple(log_odds))
 
     def histograms(self, trees: Sequence[Sapling]) -> np.ndarray:
         """The slope and the curvature of the loss, summed by open node of the trees and slot."""
-        sums, width = [], len(self.slot_features)
-        for _, of_one_fit in groupby(trees, operator.attrgetter("fit")):
-            first, *others = of_one_fit
-            derivatives, learns = self._derivatives(first), ~self._in_fold(first.held_out)
-            for tree in (first, *others):
-                drawn = self.seeds * np.uint64(tree.salt) < int(tree.row_share * 2**64)
-                rows = np.flatnonzero(drawn & learns)
-                slots = self.slots.take(rows, axis=1)
-                node_starts = width * self._nodes(slots, tree)
-                cells = (slots.take(tree.features, axis=0) + node_starts).ravel()
-                amounts = np.tile(derivatives.take(rows, axis=1), len(tree.features))
-                sums.append([np.bincount(cells, each, width * tree.open_nodes) for each in amounts])
-        return np.hstack(sums).reshape(2, -1, width)
+        fits = [list(own) for _, own in groupby(trees, operator.attrgetter("fit"))]
+        sums, drawn_by_fold = {}, cache(self._drawn_by_fold)
+
+        @cache
+        def draw(salt: int, row_share: float, held_out: int | None) -> _Draw:
+            return self._draw(drawn_by_fold(salt, row_share), held_out)
+
+        # Fits that hold out the same fold share their draws. A draw of all rows needs no salt.
+        for held_out in {tree.held_out for tree in trees}:
+            for number, own in enumerate(fits):
+                if own[0].held_out == held_out:
+                    draws = [draw(t.salt * (t.row_share < 1), t.row_share, held_out) for t in own]
+                    sums[number] = self._fit_histograms(own, draws)
+            draw.cache_clear()
+        both = np.concatenate([sums[number] for number in range(len(fits))])
+        return np.stack([both.real, both.imag])
 
     def confusion(self, held_out: Sequence[int | None]) -> np.ndarray:
         """For each fit, its held-out rows by label and by whether it predicts fraud for them."""
-        outcomes = 2 * self.labels + (self.log_odds > 0)
-        own = (each[self._in_fold(fold)] for each, fold in zip(outcomes, held_out))
+        own_cells = {fold: self.cells[self.folds == fold] for fold in set(held_out)}
+        outcomes = (2 * self.labels + (each > 0) for each in self.log_odds)
+        own = (each.take(own_cells[fold]) for each, fold in zip(outcomes, held_out))
         return np.reshape([np.bincount(each, minlength=4) for each in own], (-1, 2, 2))
 
-    def _in_fold(self, fold: int | None) -> np.ndarray:
-        return np.zeros(len(self.folds), bool) if fold is None else self.folds == fold
-
-    def _nodes(self, slots: np.ndarray, tree: Sapling) -> np.ndarray:
-        """The open node that each row reaches, counted from the left."""
-        cuts, rows = np.array(tree.cuts, np.intp), np.arange(slots.shape[1])
-        feature_starts = self.slot_features.take(cuts, mode="clip") * len(rows)
-        nodes = 0
-        for _ in range(len(cuts).bit_length()):
-            own_slots = slots.take(feature_starts.take(nodes) + rows)
-            nodes = 2 * nodes + 1 + (own_slots > cuts.take(nodes))
-        return np.subtract(nodes, len(cuts))
+    def _drawn_by_fold(self, salt: int, row_share: float) -> np.ndarray:
+        """The number of drawn rows, by fold and cell."""
+        rows = np.flatnonzero(self.seeds * np.uint64(salt) < int(row_share * 2**64))
+        folds, cells = int(self.folds.max()) + 1, len(self.labels)
+        places = self.folds.take(rows).astype(np.intp) * cells + self.cells.take(rows)
+        return np.bincount(places, minlength=folds * cells).astype(np.int32).reshape(folds, cells)
+
+    def _draw(self, by_fold: np.ndarray, held_out: int | None) -> _Draw:
+        counts = by_fold[np.arange(len(by_fold)) != held_out].sum(axis=0, dtype=np.int32)
+        cells = np.flatnonzero(counts > 0)
+        return _Draw(cells, counts.take(cells), self.bundles.take(cells, axis=1))
+
+    def _fit_histograms(self, trees: Sequence[Sapling], draws: Sequence[_Draw]) -> np.ndarray:
+        """The :meth:`_derivatives` of one fit, summed by open node of its trees and slot."""
+        derivatives, sizes = self._derivatives(trees[0]), [tree.open_nodes for tree in trees]
+        joint = [np.zeros((sum(sizes), math.prod(shape)), complex) for shape in self.bins.bundles]
+        is_drawn = np.zeros((sum(sizes), len(RISK_FEATURES)), bool)
+        for tree, draw, bounds in zip(trees, draws, pairwise(accumulate(sizes, initial=0))):
+            nodes, own = self._nodes(tree).take(draw.cells), slice(*bounds)
+            amounts = derivatives.take(draw.cells)
+            amounts *= draw.counts
+            for bundle in {self.bins.feature_bundles[feature] for feature in tree.features}:
+                sums = joint[bundle][own]
+                starts = nodes.astype(np.min_scalar_type(sums.size)) * sums.shape[1]
+                np.add.at(sums.ravel(), (starts + draw.bundles[bundle]).astype(np.intp), amounts)
+            is_drawn[own, tree.features] = True
+        return self.bins.unbundled(joint) * is_drawn.take(self.bins.slot_features, axis=1)
+
+    def _nodes(self, tree: Sapling) -> np.ndarray:
+        """The open node that each cell reaches, counted from the left."""
+        nodes = np.zeros(len(self.labels), np.min_scalar_type(tree.open_nodes))
+        members = np.full((1, self.beyond.shape[1]), 255, np.uint8)
+        while (width := len(members)) < tree.open_nodes:
+            right = members & self.beyond.take(tree.cuts[width - 1 : 2 * width - 1], axis=0)
+            nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right), count=len(nodes))
+            members = np.concatenate([members ^ right, right], axis=1).reshape(2 * width, -1)
+        return nodes
 
     def _derivatives(self, tree: Sapling) -> np.ndarray:
-        chances = 0.5 + 0.5 * np.tanh(self.log_odds[tree.fit] / 2, dtype=np.float64)
+        """Slope and curvature for one row of each cell, as a complex number to add both at once."""
+        with np.errstate(over="ignore"):
+            chances = 1 / (1 + np.exp(-self.log_odds[tree.fit], dtype=np.float64))
         grains = np.where(self.labels, tree.positive_weight / _GRAIN, 1 / _GRAIN)
-        return np.rint(grains * [chances - self.labels, chances * (1 - chances)]) * _GRAIN
+        both = np.empty(len(chances), complex)
+        both.real = np.rint(grains * (chances - self.labels)) * _GRAIN
+        both.imag = np.rint(grains * (chances * (1 - chances))) * _GRAIN
+        return both
+
+
+def binned_rows(rows: DataFrame, bins: FeatureBins) -> DataFrame:
+    """The rows' features as slots, their label, ``fold`` and ``seed``, and their ``cell`` hash."""
+    binned = rows.select(*bins.slot_columns(), RISK_LABEL, "fold", "seed")
+    return binned.withColumn("cell", F.xxhash64(*RISK_FEATURES, RISK_LABEL))
 
 
 class RowBlocks:
-    """Rows with features, label, ``fold`` and ``seed``, as blocks in ``tasks`` partitions."""
+    """The result of :func:`binned_rows`, as blocks in ``tasks`` partitions."""
 
     def __init__(self, rows: DataFrame, bins: FeatureBins, fits: int, tasks: int):
         ship_package(rows.sparkSession)
         storage.enable_checkpoints(rows.sparkSession)
-        dealt = rows.select(*RISK_FEATURES, RISK_LABEL, "fold", "seed").repartition(tasks, "seed")
+        # Ranges keep a cell's rows together, yet divide a cell that is too large for one task.
+        ranged = rows.repartitionByRange(tasks, "cell", "seed").sortWithinPartitions("cell")
+        dealt = ranged.select(*RISK_FEATURES, RISK_LABEL, "fold", "seed")
         self._blocks = dealt.rdd.mapPartitions(lambda some: _as_blocks(some, bins, fits))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded = []
+        self._uncached = ()
         self._updates = 0
 
     def boost(self, finished: Sequence[tuple[Sapling, list[float]]]) -> None:
         """Add trees to their fits. The work is done as part of the next :meth:`total`."""
-        self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(lambda block: block.boosted(finished))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._uncached = (*self._uncached, *finished)
         self._updates += 1
-        if self._updates % CHECKPOINT_PASSES == 0:
+        is_checkpoint = self._updates % CHECKPOINT_PASSES == 0
+        if is_checkpoint or self._updates % _CACHE_PASSES == 0:
+            self._superseded.append(self._blocks)
+            self._blocks, self._uncached = self._current(), ()
+            self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if is_checkpoint:
             self._blocks.checkpoint()
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum over all blocks, in one job."""
         depth = max(1, math.ceil(math.log(self._blocks.getNumPartitions(), _SUMS_PER_TASK)))
-        sums = self._blocks.map(measure).treeReduce(operator.add, depth)
+        sums = self._current().map(measure).treeReduce(operator.add, depth)
         while self._superseded:
             self._superseded.pop().unpersist()
         return sums
@@ -145,11 +218,27 @@ class RowBlocks:
         for blocks in (self._blocks, *self._superseded):
             blocks.unpersist()
 
+    def _current(self) -> RDD[Block]:
+        trees = self._uncached
+        return self._blocks.map(lambda block: block.boosted(trees))
+
 
 def _as_blocks(rows: Iterable[Row], bins: FeatureBins, fits: int) -> Iterator[Block]:
-    remaining = iter(rows)
-    while some := list(islice(remaining, BLOCK_ROWS)):
-        *features, labels, folds, seeds = map(np.array, zip(*some))
-        marks = labels.astype(np.int8), folds.astype(np.int8), seeds.astype(np.uint64)
-        log_odds = np.zeros((fits, len(some)), np.float32)
-        yield Block(bins.slot_features, bins.slots(features), *marks, log_odds)
+    remaining, width = iter(rows), len(RISK_FEATURES) + 3
+    # A node that does not fork has a cut after the last slot, which no feature exceeds.
+    cut_features = [*bins.slot_features, 0]
+    while len(values := np.fromiter(chain.from_iterable(islice(remaining, BLOCK_ROWS)), np.int64)):
+        keys, (folds, seeds) = np.split(values.reshape(-1, width).T, [-2])
+        starts_cell = np.append(True, np.diff(keys).any(axis=0))
+        slots, (labels,) = np.split(keys.compress(starts_cell, axis=1), [-1])
+        beyond = [np.packbits(slots[feature] > cut) for cut, feature in enumerate(cut_features)]
+        yield Block(
+            bins,
+            cells=starts_cell.cumsum(dtype=np.int32) - 1,
+            folds=folds.astype(np.int8),
+            seeds=seeds.astype(np.uint64),
+            beyond=np.array(beyond),
+            bundles=bins.bundled(slots),
+            labels=labels.astype(np.int8),
+            log_odds=(np.zeros(len(labels), np.float32),) * fits,
+        )

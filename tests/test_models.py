@@ -165,6 +165,36 @@ def test_a_model_depends_neither_on_the_tasks_nor_on_the_other_fits(rows, monkey
     assert boosting.fit_together(rows.repartition(5), [Fit(TreeSettings(2)), fit])[1] == alone
 
 
+def test_rows_in_the_same_bins_are_boosted_once_but_not_all_in_one_task(spark, monkeypatch):
+    total, sizes = row_blocks.RowBlocks.total, []
+
+    def measure_then_total(blocks, measure):
+        sizes[:] = total(blocks, lambda block: [(len(block.seeds), len(block.log_odds[0]))])
+        return total(blocks, measure)
+
+    monkeypatch.setattr(row_blocks.RowBlocks, "total", measure_then_total)
+    rows = generated(spark, 20_000, "id < 1000", avg_amount_user="least(id, 2000)")
+    boosting.fit_trees(rows, TreeSettings(trees=1, depth=1))
+    held_rows, held_log_odds = zip(*sizes)
+    assert sum(held_rows) == 20_000 and max(held_rows) < 14_000
+    assert sum(held_log_odds) < bins.MAX_BINS
+
+
+def test_boosting_rows_of_the_same_bins_together_changes_no_model(spark, monkeypatch):
+    features = {"is_rapid_tx": "id % 2", "hour_of_day": "id % 5"}
+    rows = generated(spark, 300, "id % 10 = 1 OR id % 7 = 0", **features)
+    settings = [TreeSettings(7, 2, row_share=0.6, feature_share=0.8), TreeSettings(3, 3)]
+    fits = [Fit(each, fold) for each in settings for fold in (1, None)]
+    together = boosting.fit_together(rows, fits)
+    as_blocks = row_blocks._as_blocks
+
+    def one_block_per_row(some, *shape):
+        return (block for row in some for block in as_blocks([row], *shape))
+
+    monkeypatch.setattr(row_blocks, "_as_blocks", one_block_per_row)
+    assert boosting.fit_together(rows, fits) == together
+
+
 def test_boosting_survives_the_loss_of_its_cached_rows(rows, monkeypatch):
     settings, total = TreeSettings(trees=5, depth=2, row_share=0.8), row_blocks.RowBlocks.total
     undisturbed = boosting.fit_trees(rows, settings)
